@@ -49,6 +49,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_record")
 
 
+def also_reject(decoded: DataFrame, **faults: Column) -> DataFrame:
+    """Give the messages that are valid so far the name of their first fault as `reason`."""
+    reasons = (F.when(fault, reason) for reason, fault in faults.items())
+    return decoded.withColumn("reason", F.coalesce("reason", *reasons))
+
+
 def valid_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 

@@ -86,6 +86,22 @@ STORED_ANALYSIS = T.StructType(
     ).fields
 )
 
+STORED_REPLIES = T.StructType(
+    MODEL_REPLIES.fields
+    + _schema(
+        ("prompt", _TEXT, "What the model was given"),
+        ("retrieved_ids", _TEXT, "The price rows in the prompt, nearest first"),
+    ).fields
+)
+
+QUARANTINE = _schema(
+    ("message_id", _COUNT, "The message that was not used"),
+    ("broker_time", _TIME, "When it arrived"),
+    ("reason", _TEXT, "Why it was not used"),
+    ("metal", _TEXT, "The metal that it names, or UNKNOWN"),
+    ("payload", _TEXT, "The message, unchanged"),
+)
+
 STORED_SPIKES = _schema(
     ("event_id", _TEXT, "The price row that spiked"),
     ("metal", _TEXT, "Its symbol"),

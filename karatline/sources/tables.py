@@ -3,14 +3,14 @@
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from karatline.functions.times import utc_date
+from karatline.functions.times import instant, utc_date
 from karatline.sources import files, schemas
 
 ROWS_PER_FILE = 2_000_000
@@ -46,6 +46,15 @@ class DatedTable:
         wanted = day.isin([known for known in dates if known is not None])
         return self.read(spark).where(wanted | day.isNull() if None in dates else wanted)
 
+    def read_range(self, spark: SparkSession, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows from `start` up to but excluding `end`. Only the matching dates are read."""
+        time, day = F.col(self.time_column), F.col(self.date_column)
+        rows = self.read(spark).where((time >= instant(start)) & (day >= utc_date(instant(start))))
+        return rows.where((time < instant(end)) & (day <= utc_date(instant(end)))) if end else rows
+
+    def exists(self, spark: SparkSession) -> bool:
+        return files.exists(spark, self.path)
+
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` belong in."""
         return {row[0] for row in rows.select(utc_date(self.time_column)).distinct().collect()}
@@ -69,8 +78,10 @@ class DatedTable:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""
-        stored = self.read_dates(rows.sparkSession, self.dates_of(rows)).select(*key)
-        self.append(rows.join(stored, list(key), "left_anti"))
+        if self.exists(rows.sparkSession):
+            stored = self.read_dates(rows.sparkSession, self.dates_of(rows)).select(*key)
+            rows = rows.join(stored, list(key), "left_anti")
+        self.append(rows)
 
     def replace_dates(
         self, rows: DataFrame, dates: Dates, expected_rows: Mapping[date | None, int] | None = None
@@ -152,3 +163,13 @@ def price_table(path: str, schema: StructType = schemas.STORED_PRICES) -> DatedT
 def analysis_table(path: str, schema: StructType = schemas.STORED_ANALYSIS) -> DatedTable:
     """A table of answers: partitioned by run date, clustered by run."""
     return DatedTable(path, schema, "run_at", "run_date", "run_id")
+
+
+def reply_table(path: str) -> DatedTable:
+    """A table of whole model replies with what prompted them, laid out like the answers."""
+    return DatedTable(path, schemas.STORED_REPLIES, "run_at", "run_date", "run_id")
+
+
+def quarantine_table(path: str) -> DatedTable:
+    """A table of rejected messages: partitioned by arrival date, clustered by reason."""
+    return DatedTable(path, schemas.QUARANTINE, "broker_time", "arrival_date", "reason")
