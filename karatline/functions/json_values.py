@@ -1,35 +1,24 @@
 """Strict JSON reading that keeps numbers, text and nulls apart."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_object(rows: DataFrame, text: str, fields: Sequence[str], name: str) -> DataFrame:
-    """Add `name`: a struct of the object's top-level `fields` as variants.
+def json_object(text: Column | str, fields: str) -> Column:
+    """A struct of the top-level `fields`, given in DDL; null unless `text` is one complete JSON object.
 
-    It is null unless the column `text` holds exactly one complete JSON object.
+    Declare a field as `variant` to learn its JSON type with the functions below.
     """
-    layout = T.ArrayType(T.StructType([T.StructField(field, T.VariantType()) for field in fields]))
-    # Spark ignores whatever follows a value; between brackets that is a syntax error.
-    values = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), layout, _STRICT)
-    only_value = F.when(F.size("_values") == 1, F.get("_values", 0))
-    # Later filters stop at the generator instead of each parsing the text again.
-    return (
-        rows.withColumn("_values", values)
-        .withColumn(name, F.explode(F.array(only_value)))
-        .drop("_values")
-    )
+    # Spark ignores whatever follows a value; inside a wrapper that is a syntax error.
+    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    return F.get(F.from_json(wrapped, f"array<struct<value: struct<{fields}>>>", _STRICT), 0)["value"]
 
 
 def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number, else null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    """The value as a double if it is a JSON number, else null. Text keeps its quotes, and so fails the cast."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_integer(value: Column) -> Column:

@@ -32,4 +32,6 @@ def stable_id(kind: str, *parts: Column | str) -> Column:
     """
     values = [F.col(part) if isinstance(part, str) else part for part in parts]
     digest = F.md5(F.to_json(F.array(F.lit(kind), *(value.cast("string") for value in values))))
-    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    for digits_before in (20, 16, 12, 8):
+        digest = F.overlay(digest, F.lit("-"), digits_before + 1, 0)
+    return digest

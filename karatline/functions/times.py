@@ -12,11 +12,9 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# ISO 8601: a date, then optionally a time with optional seconds, fraction and offset.
-_ISO_8601 = (
-    r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
-_ISO_OFFSET = r"[Z+]|:\d\d(?:\.\d+)?-"
+# The parts of an ISO 8601 time.
+_DATE, _MINUTES, _SECONDS = r"^\d{4}-\d\d-\d\d", r"[T ]\d\d:\d\d", r":\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def micros(span: timedelta) -> int:
@@ -93,11 +91,16 @@ def utc_text(time: Column | str, suffix: str = "+00:00", separator: str = " ") -
 
 def parse_iso_time(text: Column) -> Column:
     """Read ISO 8601 text, as UTC unless it has an offset. Anything else gives null."""
-    zone = (
-        F.when(F.length(text) == len("2025-01-31"), "T00:00:00Z")
-        .when(text.rlike(_ISO_OFFSET), "")
-        .otherwise("Z")
+
+    def spelled(*parts: str) -> Column:
+        return text.rlike("".join(parts) + r"\z")
+
+    # Spark needs seconds and an offset. The usual spelling comes first, so most rows meet one pattern.
+    complete = (
+        F.when(spelled(_DATE, _MINUTES, _SECONDS), F.concat(text, F.lit("Z")))
+        .when(spelled(_DATE, _MINUTES, _SECONDS, _OFFSET), text)
+        .when(spelled(_DATE, _MINUTES), F.concat(text, F.lit(":00Z")))
+        .when(spelled(_DATE, _MINUTES, _OFFSET), F.regexp_replace(text, _DATE + _MINUTES, "$0:00"))
+        .when(spelled(_DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
-    # Spark reads an offset only after the seconds.
-    with_seconds = F.regexp_replace(F.concat(text, zone), r"^(.{16})(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_ISO_8601), with_seconds.try_cast("timestamp"))
+    return complete.try_cast("timestamp")

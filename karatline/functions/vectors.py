@@ -1,8 +1,6 @@
-"""Checks and distances on embedding columns."""
+"""Checks on embedding columns."""
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,16 +15,3 @@ def is_usable(vector: Column | str, size: int) -> Column:
         & (F.array_min(vector) > -math.inf)
         & (F.array_max(vector) < math.inf)
     )
-
-
-def distance(left: str, right: str, size: int) -> Column:
-    """Euclidean distance in double precision between two array columns of length `size`.
-
-    The sum is written out term by term because Spark compiles that, whereas it interprets
-    the higher-order array functions.
-    """
-    gaps = (
-        F.expr(f"double(get(`{left}`, {place})) - double(get(`{right}`, {place}))")
-        for place in range(size)
-    )
-    return F.sqrt(reduce(add, (F.pow(gap, 2) for gap in gaps)))

@@ -83,7 +83,7 @@ def answer_prompts(prompts: DataFrame, model: Model, replies: DatedTable) -> Non
     runs = prompts.withColumns(run)
     for day in sorted(replies.dates_of(runs)):
         answered = replies.read_dates(spark, [day])
-        replies.append(model(runs.where(utc_date("run_at") == day).join(answered, "run_id", "left_anti")))
+        replies.append(model(runs.where(utc_date("run_at") == day).join(answered, "run_id", "anti")))
 
 
 def query_run_market_analysis(spark: SparkSession, folder: str) -> DataFrame:

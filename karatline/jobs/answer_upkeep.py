@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karatline.operators.joins import look_up
 from karatline.plans.answers.parsing import Questions, analysis_rows, distinct_replies, question_list
 from karatline.session import materialize, work_folder
 from karatline.sources.dataset import Dataset
@@ -19,9 +20,9 @@ def replace_runs(rows: DataFrame, analysis: DatedTable) -> DataFrame:
     analysis.recover(spark)
     new = materialize(analysis.conform(rows))
     runs = new.select("run_id").distinct()
-    old = materialize(analysis.read(spark).select("run_id", "run_at").join(runs, "run_id", "left_semi").distinct())
+    old = materialize(look_up(analysis.read(spark).select("run_id", "run_at"), runs, ["run_id"], "semi").distinct())
     dates = analysis.dates_of(new.select("run_at").union(old.select("run_at")))
-    kept = analysis.read_dates(spark, dates).join(runs, "run_id", "left_anti")
+    kept = look_up(analysis.read_dates(spark, dates), runs, ["run_id"], "anti")
     analysis.replace_dates(kept.unionByName(new), dates)
     replaced = old.select("run_id", F.lit("replaced").alias("action")).distinct()
     return runs.join(replaced, "run_id", "left").fillna({"action": "inserted"})
@@ -35,7 +36,7 @@ def repair_analysis(replies: DataFrame, questions: Questions, analysis: DatedTab
 def query_repair_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a copy of the analysis table, and show it with what became of each run."""
     data, analysis = Dataset(spark, folder), analysis_table(work_folder(spark, "repair"))
-    analysis.overwrite(data["enriched_analysis"])
+    analysis.create(data["enriched_analysis"])
     actions = repair_analysis(data["model_replies"], question_list(data["analysis_questions"]), analysis)
     merged = analysis.read(spark).select(*ENRICHED_ANALYSIS.names)
-    return merged.join(actions, "run_id", "left").fillna({"action": "kept"})
+    return look_up(merged, actions, ["run_id"]).fillna({"action": "kept"})

@@ -30,7 +30,7 @@ def export_reports(prices: DataFrame, analysis: DataFrame, output: str) -> dict[
         "ratio_history": ratio_history(analysis),
     }
     for name, rows in exports.items():
-        write_json_lines(rows, f"{output}/{name}")
+        write_json_lines(rows, output, name)
     return {name: rows.schema for name, rows in exports.items()}
 
 
@@ -52,8 +52,8 @@ def describe_exports(spark: SparkSession, output: str, exports: Mapping[str, Str
 
 
 def restore_analysis(spark: SparkSession, exports_path: str, analysis: DatedTable, arrays: bool = True) -> None:
-    """Rebuild the analysis table from JSON exports: files of one array each, or of one object per line."""
-    analysis.overwrite(read_json(spark, exports_path, schemas.ENRICHED_ANALYSIS, arrays))
+    """Make a new analysis table from JSON exports: files of one array each, or of one object per line."""
+    analysis.create(read_json(spark, exports_path, schemas.ENRICHED_ANALYSIS, arrays))
 
 
 def query_export_saved_reports(spark: SparkSession, folder: str) -> DataFrame:

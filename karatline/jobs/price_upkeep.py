@@ -14,7 +14,13 @@ from karatline.operators.ranking import latest_per_key
 from karatline.rules import MAIN_METALS
 from karatline.session import cached, materialize, work_folder
 from karatline.sources.dataset import Dataset, read_table
-from karatline.sources.messages import also_reject, as_price_rows, decode_messages, rejected_messages
+from karatline.sources.messages import (
+    also_reject,
+    as_price_rows,
+    decode_messages,
+    rejected_messages,
+    without_valid_payloads,
+)
 from karatline.sources.polls import check_polls, requested_prices
 from karatline.sources.schemas import RAW_PRICES
 from karatline.sources.tables import ROWS_PER_FILE, DatedTable, Dates, price_table, quarantine_table
@@ -38,9 +44,9 @@ def deduplicate(prices: DataFrame) -> DataFrame:
 
 
 def write_deduplicated(prices: DataFrame, path: str) -> DataFrame:
-    """Store `deduplicate(prices)` as a table at `path`, and read it."""
+    """Store `deduplicate(prices)` as a new table at `path`, and read it."""
     table = price_table(path, _DEDUPLICATED)
-    table.overwrite(deduplicate(prices))
+    table.create(deduplicate(prices))
     return table.read(prices.sparkSession).drop(table.date_column)
 
 
@@ -49,9 +55,9 @@ def _lacks_key() -> Column:
 
 
 def store_by_key(prices: DataFrame, table: DatedTable, set_aside_path: str) -> None:
-    """Fill `table` with one row per poll and metal, ready for `merge_messages`."""
-    prices.where(_lacks_key()).withColumn("reason", F.lit("no_key")).write.parquet(set_aside_path, mode="overwrite")
-    table.overwrite(deduplicate(prices.where(~_lacks_key())))
+    """Create `table` with one row per poll and metal, ready for `merge_messages`."""
+    prices.where(_lacks_key()).withColumn("reason", F.lit("no_key")).write.parquet(set_aside_path)
+    table.create(deduplicate(prices.where(~_lacks_key())))
 
 
 def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTable) -> DataFrame:
@@ -64,7 +70,7 @@ def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTabl
     table.recover(spark)
     stored = table.read(spark).select(*NATURAL_KEY, F.col("ingestion_timestamp").alias("stored_time"))
     is_new = F.col("stored_time").isNull()
-    with cached(also_reject(decode_messages(messages), no_key=_lacks_key())) as decoded:
+    with cached(without_valid_payloads(also_reject(decode_messages(messages), no_key=_lacks_key()))) as decoded:
         quarantine.append_missing(rejected_messages(decoded), ["message_id"])
         incoming = as_price_rows(decoded, F.current_timestamp())
         changes = materialize(
@@ -74,7 +80,7 @@ def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTabl
         )
     old_and_new = F.explode(F.array_compact(F.array("stored_time", "ingestion_timestamp")))
     dates = table.dates_of(changes.select(old_and_new.alias(table.time_column)))
-    kept = table.read_dates(spark, dates).join(changes, NATURAL_KEY, "left_anti")
+    kept = table.read_dates(spark, dates).join(changes, NATURAL_KEY, "anti")
     table.replace_dates(kept.unionByName(table.conform(changes)), dates)
     return changes.select(*NATURAL_KEY, F.when(is_new, "inserted").otherwise("updated").alias("action"))
 
@@ -93,7 +99,7 @@ def backfill_from_polls(
     candidates = latest_per_key(
         offered.select(*NATURAL_KEY, *_PRICE_COLUMNS, "poll_id"), NATURAL_KEY, tick_order("poll_id")
     )
-    missing = candidates.join(table.read(spark).select(*NATURAL_KEY).distinct(), NATURAL_KEY, "left_anti")
+    missing = candidates.join(table.read(spark).select(*NATURAL_KEY).distinct(), NATURAL_KEY, "anti")
     table.append(missing.withColumns({"event_id": stable_id("backfill", *NATURAL_KEY), "processed_at": loaded_at}))
     return table.read(spark).where(F.col("processed_at") == loaded_at)
 
@@ -152,6 +158,6 @@ def query_merge_messages_into_prices(spark: SparkSession, folder: str) -> DataFr
 def query_backfill_prices_from_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a copy of the price table from the responses, and show the inserted rows."""
     data, table = Dataset(spark, folder), price_table(work_folder(spark, "backfill"))
-    table.overwrite(data["raw_prices"])
+    table.create(data["raw_prices"])
     inserted = backfill_from_polls(data["poll_responses"], table)
     return inserted.select(*NATURAL_KEY, *_PRICE_COLUMNS, table.date_column, "event_id")

@@ -82,7 +82,10 @@ def _answers() -> dict[int, tuple[Column, Column]]:
             F.col("last_ratio"),
             say("The ratio went from %.2f to %.2f, so silver %s gold.", "first_ratio", "last_ratio", silver),
         ),
-        5: (F.col("up") - F.col("down"), say("Metals by trend: %d up, %d down, %d sideways.", "up", "down", "sideways")),
+        5: (
+            F.col("up") - F.col("down"),
+            say("Metals by trend: %d up, %d down, %d sideways.", "up", "down", "sideways"),
+        ),
     }
 
 
@@ -115,7 +118,11 @@ def computed_answers(prices: DataFrame, questions: Questions) -> DataFrame:
 
 def write_session_report(prices: DataFrame, questions: Questions, analysis: DatedTable) -> None:
     """Store the computed runs. A half hour always has the same run id, so a rerun replaces it."""
-    replace_runs(computed_answers(prices, questions), analysis)
+    answers = computed_answers(prices, questions)
+    if analysis.exists(prices.sparkSession):
+        replace_runs(answers, analysis)
+    else:
+        analysis.create(answers)
 
 
 def query_session_report(spark: SparkSession, folder: str) -> DataFrame:

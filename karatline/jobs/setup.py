@@ -21,17 +21,18 @@ class CatalogTable:
     description: str
 
 
-def catalog_tables(location: str) -> list[CatalogTable]:
+def catalog_tables(target: Dataset) -> list[CatalogTable]:
+    """The two tables, placed so that `target` can be read as a dataset too."""
     return [
         CatalogTable(
             "raw_prices",
-            price_table(f"{location}/raw_prices", schemas.RAW_PRICES),
+            price_table(target.path("raw_prices"), schemas.RAW_PRICES),
             "raw",
             "Spot prices as they were loaded, one row per message.",
         ),
         CatalogTable(
             "enriched_analysis",
-            analysis_table(f"{location}/enriched_analysis", schemas.ENRICHED_ANALYSIS),
+            analysis_table(target.path("enriched_analysis"), schemas.ENRICHED_ANALYSIS),
             "enriched",
             "The answers of the analysis runs, one row per question.",
         ),
@@ -47,10 +48,10 @@ def recreate_tables(sources: Dataset, location: str, database: str) -> None:
     spark = sources.spark
     location = files.qualify(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
-    for table in catalog_tables(location):
+    for table in catalog_tables(Dataset(spark, location)):
         name, storage = f"`{database}`.{table.name}", table.storage
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        storage.overwrite(sources[table.name])
+        storage.replace_all(sources[table.name])
         spark.sql(
             f"""
             CREATE TABLE {name} (
@@ -85,7 +86,7 @@ def describe_partitions(spark: SparkSession, location: str, database: str) -> Da
             )
         )
 
-    return reduce(DataFrame.unionByName, map(partitions, catalog_tables(location)))
+    return reduce(DataFrame.unionByName, map(partitions, catalog_tables(Dataset(spark, location))))
 
 
 def query_recreate_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A stored spike table that is kept current as new and late prices are loaded."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +41,8 @@ class SpikeTable:
     def build(self, prices: DataFrame) -> None:
         """Compute the table afresh from all of `prices`."""
         rows = ticks(prices).select(*TICK_COLUMNS)
-        self.edges.overwrite(_day_edges(rows))
-        self.spikes.overwrite(tick_changes(rows).where(is_spike("pct_change")))
+        self.edges.replace_all(_day_edges(rows))
+        self.spikes.replace_all(tick_changes(rows).where(is_spike("pct_change")))
 
     def update(self, prices: DataFrame, loaded_since: datetime | None) -> DataFrame:
         """Bring the table in line with `prices`, of which those loaded since a moment are new.
@@ -59,17 +59,19 @@ class SpikeTable:
 
         changes = materialize(self._differences(rows, touched))
         dates = self.spikes.dates_of(changes)
-        kept = self.spikes.read_dates(spark, dates).join(changes, "event_id", "left_anti")
+        kept = self.spikes.read_dates(spark, dates).join(changes, "event_id", "anti")
         new = changes.where(F.col("new_pct").isNotNull()).withColumn("pct_change", F.col("new_pct"))
         self.spikes.replace_dates(kept.unionByName(self.spikes.conform(new)), dates)
         self.edges.replace_dates(_day_edges(rows), touched)
 
         action = (
-            F.when(F.col("old_pct").isNull(), "inserted").when(F.col("new_pct").isNull(), "deleted").otherwise("updated")
+            F.when(F.col("old_pct").isNull(), "inserted")
+            .when(F.col("new_pct").isNull(), "deleted")
+            .otherwise("updated")
         )
         return changes.select("event_id", "metal", "ingestion_timestamp", action.alias("action"), "old_pct", "new_pct")
 
-    def _differences(self, rows: DataFrame, touched: set) -> DataFrame:
+    def _differences(self, rows: DataFrame, touched: set[date]) -> DataFrame:
         """The ticks whose `new_pct` differs from the stored `old_pct`; null means no spike."""
         spark = rows.sparkSession
         on_touched_date = utc_date("ingestion_timestamp").isin(list(touched))

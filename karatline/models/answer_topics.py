@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.replies import topic_of
+from karatline.operators.frames import literal_frame
 from karatline.rules import NO_ANSWER, TOPICS
 from karatline.session import materialize, work_folder
 from karatline.sources import files
@@ -33,7 +34,7 @@ def labelled_answers(analysis: DataFrame) -> DataFrame:
 def train_topic_model(answers: DataFrame) -> PipelineModel:
     """Naive Bayes on hashed words. It only counts, so one pass gives the same model every time."""
     # Each topic's own word is one example, so that every topic has a class.
-    seeds = answers.sparkSession.createDataFrame(list(zip(TOPICS, TOPICS)), "answer string, asked_topic string")
+    seeds = literal_frame(answers.sparkSession, "answer string, asked_topic string", zip(TOPICS, TOPICS))
     label = F.array_position(F.lit(list(TOPICS)), F.col("asked_topic")) - 1
     stages = [
         RegexTokenizer(inputCol="answer", outputCol="words", pattern=r"\p{L}+", gaps=False),
@@ -46,9 +47,8 @@ def train_topic_model(answers: DataFrame) -> PipelineModel:
 def classify_answers(model: PipelineModel, answers: DataFrame) -> DataFrame:
     """Add `predicted_topic`, from the answer's text alone, and whether it differs from the one asked."""
     predicted = F.get(F.lit(list(TOPICS)), F.col("prediction").cast("int"))
-    return model.transform(answers).select(
-        *answers.columns, predicted.alias("predicted_topic"), (predicted != F.col("asked_topic")).alias("suspected_shift")
-    )
+    classified = model.transform(answers).select(*answers.columns, predicted.alias("predicted_topic"))
+    return classified.withColumn("suspected_shift", F.col("predicted_topic") != F.col("asked_topic"))
 
 
 def find_shifted_answers(analysis: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def find_shifted_answers(analysis: DataFrame, folder: str) -> DataFrame:
     answers = labelled_answers(analysis)
     is_held_out = F.right("run_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     model = train_topic_model(answers.where(~is_held_out))
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(f"{folder}/model")
     classified = materialize(classify_answers(model, answers.where(is_held_out)))
     quality = classified.agg(
         F.count("*").alias("held_out_rows"), F.avg((~F.col("suspected_shift")).cast("int")).alias("accuracy")

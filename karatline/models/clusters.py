@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from karatline.functions.vectors import distance
-from karatline.operators.cells import as_matrix, cell_sums, k_means, nearest, sample_vectors, with_cells
+from karatline.operators.cells import as_matrix, cell_sums, k_means, nearest, sample_vectors
+from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval.search import usable_vectors
 from karatline.session import work_folder
 from karatline.sources.dataset import read_table
@@ -25,16 +24,16 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
     count, size = centres.shape
     sums = [f"sum_{place}" for place in range(size)]
 
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = as_matrix(batch["embedding"])
             now, before = (nearest(points, choice, 1)[0][:, 0] for choice in (centres, earlier))
             figures = np.column_stack([np.ones(len(points)), now != before, points])
-            totals = pd.DataFrame(cell_sums(figures, now, count), columns=["rows", "moved", *sums])
-            yield totals.assign(cluster=range(count))
+            totals = cell_sums(figures, now, count)
+            yield pa.record_batch([np.arange(count), *totals.T], ["cluster", "rows", "moved", *sums])
 
-    layout = ", ".join(["cluster int", *(f"{name} double" for name in ("rows", "moved", *sums))])
-    partial = vectors.select("embedding").mapInPandas(tally, layout)
+    layout = ", ".join(["cluster long", *(f"{name} double" for name in ("rows", "moved", *sums))])
+    partial = vectors.select("embedding").mapInArrow(tally, layout)
     totals = np.array(sorted(partial.groupBy("cluster").sum("rows", "moved", *sums).collect()))
     rows, moved, summed = totals[:, 1:2], totals[:, 2], totals[:, 3:]
     return np.where(rows > 0, summed / np.maximum(rows, 1), centres), int(moved.sum())
@@ -62,14 +61,17 @@ def cluster_vectors(vectors: DataFrame, centres_path: str, count: int = CLUSTERS
     usable = usable_vectors(vectors).select("event_id", "metal", "embedding")
     rows = usable.count()
     assigning, means = fit_clusters(usable, rows, count) if rows else (np.zeros((0, 1)),) * 2
-    centres = spark.createDataFrame(list(enumerate(means.tolist())), "cluster int, centre array<double>")
-    centres.coalesce(1).write.parquet(centres_path, mode="overwrite")
-    return (
-        with_cells(usable, assigning)
-        .withColumn("cluster", F.col("cell").cast("int"))
-        .join(spark.read.schema(centres.schema).parquet(centres_path), "cluster")
-        .select("event_id", "metal", "cluster", distance("embedding", "centre", means.shape[1]).alias("distance"))
-    )
+    centres = literal_frame(spark, "cluster int, centre array<double>", enumerate(means.tolist()))
+    centres.coalesce(1).write.parquet(centres_path)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch["embedding"])
+            clusters = nearest(points, assigning, 1)[0][:, 0]
+            labelled = batch.drop_columns("embedding").append_column("cluster", pa.array(clusters, pa.int32()))
+            yield labelled.append_column("distance", pa.array(np.linalg.norm(points - means[clusters], axis=1)))
+
+    return usable.mapInArrow(label, "event_id string, metal string, cluster int, distance double")
 
 
 def query_vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from karatline.functions.replies import topic_of
 from karatline.operators.bars import ticks
+from karatline.operators.frames import literal_frame, spread
 from karatline.plans.answers.parsing import Questions, question_list
 from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.plans.retrieval.lines import history_lines, price_line
@@ -27,27 +28,34 @@ Encoder = Callable[[DataFrame], DataFrame]
 _HASHED_SIZE = 64
 # Words are hashed into a vocabulary of this size, so the network does not grow with the symbols.
 _VOCABULARY = 1 << 16
-_WORDS_PER_PARTITION = 5_000_000
+# Each task trains its own copy of the network, and learns too little from fewer words.
+_MIN_WORDS_PER_TASK = 50_000
 _SEED = 7
 
 
 def line_words(line: str) -> Column:
-    """What a text says, as words. A line's numbers are graded so that similar ones share a word."""
-
-    def field(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
-
-    price, change = field(r"Price: \$([\d.]+)").try_cast("double"), field(r"Change: (\S+)%").try_cast("double")
-    graded = {
-        "metal": field(r"(?s)Metal: (.*?) \| Price"),
-        "day": field(r"Time: (\S+)"),
-        "hour": field(r"Time: \S+ (\d\d)"),
-        "price": F.floor(F.log2(price) * 4),
-        "change": F.signum(change) * F.floor(F.log2(1 + 10 * F.abs(change))) + 0.0,
-    }
-    words = F.regexp_extract_all(line, F.lit(r"\b(?!(?:Time|Metal|Price|Change):)\p{L}[\p{L}\d]*"), 0)
-    facts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in graded.items())))
-    return F.transform(F.concat(words, facts), lambda word: F.pmod(F.xxhash64(word), _VOCABULARY).cast("string"))
+    """What a text says, as hashed words. A price line's numbers are graded, so that similar ones share a word."""
+    text = F.col(line)
+
+    def field(label: str, ending: str = " | ") -> Column:
+        return F.substring_index(F.substring_index(text, label, -1), ending, 1)
+
+    def word(spelling: Column, kind: str = "") -> Column:
+        return F.pmod(F.xxhash64(F.lit(kind), spelling), _VOCABULARY).cast("string")
+
+    time, metal = field("Time: "), field("Metal: ")
+    price, change = field("Price: $").try_cast("double"), field("Change: ", "%").try_cast("double")
+    facts = F.array(
+        # The bare symbol is the word that a line shares with a question about its metal.
+        word(metal),
+        word(metal, "metal"),
+        word(F.substring_index(time, " ", 1), "day"),
+        word(F.substring_index(time, " ", -1).substr(1, 2), "hour"),
+        word(F.floor(F.log2(price) * 4), "price"),
+    )
+    move = F.when(text.contains("Change: "), F.array(word((F.asinh(10 * change) * 2).try_cast("long"), "change")))
+    prose = F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\d]*"), 0), lambda spelling: word(spelling))
+    return F.when(text.startswith("Time: "), F.concat(facts, F.coalesce(move, F.array()))).otherwise(prose)
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,7 @@ class LineEncoder:
         return encoded.select(*lines.columns, vector_to_array("unit", "float32").alias("embedding"))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
 
     @classmethod
     def load(cls, path: str) -> "LineEncoder":
@@ -87,7 +95,7 @@ class LineEncoder:
             outputCol="raw",
             vectorSize=EMBEDDING_SIZE,
             minCount=1,
-            numPartitions=words // _WORDS_PER_PARTITION + 1,
+            numPartitions=min(words // _MIN_WORDS_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism),
             seed=_SEED,
         )
         return cls(PipelineModel([network.fit(sentences), Normalizer(inputCol="raw", outputCol="unit")]))
@@ -96,7 +104,7 @@ class LineEncoder:
 def question_lines(spark: SparkSession, questions: Questions) -> DataFrame:
     """Each question under its topic, and all of them joined under 'all'."""
     texts = [(None, text) for text in questions.values()] + [(ALL_QUESTIONS, numbered_questions(questions))]
-    rows = spark.createDataFrame(texts, "topic string, line string")
+    rows = literal_frame(spark, "topic string, line string", texts)
     return rows.withColumn("topic", F.coalesce("topic", topic_of("line"), "line"))
 
 
@@ -106,24 +114,24 @@ def write_vector_store(lines: DataFrame, questions: DataFrame, encoder: Encoder,
         ("context_vectors", lines, CONTEXT_VECTORS),
         ("question_vectors", questions, QUESTION_VECTORS),
     ):
-        encoder(rows).select(*layout.names).write.parquet(store.path(table), mode="overwrite")
+        encoder(rows).select(*layout.names).write.parquet(store.path(table))
 
 
 def write_text_vectors(prices: DataFrame, folder: str) -> DataFrame:
     """Fit TF-IDF on the lines of all sound prices; save the model and the vectors in `folder`."""
     spark = prices.sparkSession
     distinct = ticks(prices).select(*TICK_COLUMNS).distinct()
-    lines = materialize(distinct.select("event_id", "metal", price_line().alias("line")))
+    lines = spread(materialize(distinct.select("event_id", "metal", price_line().alias("line"))))
     encoder = LineEncoder.fit_tf_idf(lines)
     encoder.save(f"{folder}/model")
     vectors = encoder(lines).drop("line")
-    vectors.write.parquet(f"{folder}/vectors", mode="overwrite")
+    vectors.write.parquet(f"{folder}/vectors")
     return spark.read.schema(vectors.schema).parquet(f"{folder}/vectors")
 
 
 def embed_with_word2vec(prices: DataFrame, questions: Questions, store: Dataset) -> None:
     """Train a network on every price line and the questions, and fill `store` with their vectors."""
-    lines, asked = materialize(history_lines(prices)), question_lines(store.spark, questions)
+    lines, asked = spread(materialize(history_lines(prices))), question_lines(store.spark, questions)
     encoder = LineEncoder.fit_word2vec(lines.select("line").union(asked.select("line")))
     encoder.save(f"{store.folder}/model")
     write_vector_store(lines, asked, encoder, store)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_spike
 from karatline.functions.times import HOUR, instant, shift
 from karatline.operators.bars import closes, with_returns
+from karatline.operators.frames import literal_frame
 from karatline.plans.market.history import trailing_buckets
 from karatline.rules import POLL_INTERVAL, RUN_INTERVAL, SESSION, SPIKE_PCT
 from karatline.session import cached, materialize, work_folder
@@ -56,14 +57,14 @@ def spike_examples(prices: DataFrame) -> DataFrame:
 
 
 def _tallied(examples: DataFrame) -> DataFrame:
-    """Equal examples as one weighted row. The features are graded, so these rows are few."""
+    """Equal examples as one weighted row. The grades allow for under a million such rows."""
     return examples.groupBy(*FEATURES, F.col("spiked").cast("double").alias("label")).agg(F.count("*").alias("weight"))
 
 
 def train_spike_model(examples: DataFrame) -> PipelineModel:
     """Logistic regression. It sees the tallies in a fixed order, so training is repeatable."""
     tallies = _tallied(examples)
-    ordered = tallies.union(examples.sparkSession.createDataFrame(_PRIOR, tallies.schema)).repartition(1)
+    ordered = tallies.union(literal_frame(examples.sparkSession, tallies.schema, _PRIOR)).repartition(1)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5, probabilityCol="odds"),
@@ -98,7 +99,7 @@ def forecast_spikes(prices: DataFrame, folder: str) -> DataFrame:
     midpoint = instant(first and first + (last - first) / 2)
     horizon_end = shift("bar_start", HORIZON)
     model = train_spike_model(examples.where(horizon_end < midpoint))
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(f"{folder}/model")
 
     held_out = examples.where((F.col("bar_start") >= midpoint) & (horizon_end <= instant(last)))
     quality = _held_out_quality(model, held_out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from karatline.functions.times import instant, shift
 from karatline.operators.cells import fit_cells, nearest, with_cells
+from karatline.operators.frames import literal_frame
 from karatline.operators.neighbours import nearest_neighbours
 from karatline.operators.ranking import top_per_group
 from karatline.plans.retrieval.search import NEAREST_FIRST, Targets, question_targets, usable_vectors, with_distances
@@ -32,14 +33,12 @@ class VectorIndex:
     folder: str
 
     def build(self, vectors: DataFrame) -> None:
-        """Store all usable vectors, replacing an earlier index."""
+        """Store all usable vectors. The folder must not hold an index yet."""
         usable = usable_vectors(vectors).select("event_id", "embedding")
         rows = usable.count()
         centres = fit_cells(usable, rows) if rows else np.zeros((0, 1))
         placed = with_cells(usable, centres).drop("cell_distance").hint("rebalance", "cell")
-        placed.write.option("partitionOverwriteMode", "static").parquet(
-            f"{self.folder}/cells", mode="overwrite", partitionBy="cell"
-        )
+        placed.write.parquet(f"{self.folder}/cells", partitionBy="cell")
         files.write_note(vectors.sparkSession, f"{self.folder}/centres.json", centres.tolist())
 
     def search(self, spark: SparkSession, targets: Targets, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
@@ -49,14 +48,14 @@ class VectorIndex:
         """
         centres = np.array(files.read_note(spark, f"{self.folder}/centres.json"))
         if not len(centres):
-            return spark.createDataFrame([], _RESULT)
+            return literal_frame(spark, _RESULT)
         by_nearness = nearest(np.array(list(targets.values())), centres, len(centres))[0]
         visits = dict(zip(targets, by_nearness.tolist()))
         index = spark.read.schema(_LAYOUT).parquet(f"{self.folder}/cells")
         width = max(_MIN_CELLS_PROBED, math.ceil(len(centres) * _FIRST_SHARE_PROBED))
         while True:
             probed = sorted({cell for cells in visits.values() for cell in cells[:width]})
-            scored = with_distances(index.where(F.col("cell").isin(probed)), targets)
+            scored = with_distances(index.where(F.col("cell").isin(probed)), targets, depth)
             found = materialize(top_per_group(scored, ["topic"], NEAREST_FIRST, depth))
             hits = found.select("topic", "cell").collect()
             outer = sum(visits[hit.topic].index(hit.cell) >= width / 2 for hit in hits)

@@ -4,17 +4,24 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MAX_CELLS = 1024
 SAMPLES_PER_CENTRE = 32
 _SAMPLE_ITERATIONS = 25
 
 
-def as_matrix(vectors: pd.Series) -> np.ndarray:
-    return np.stack(vectors.to_numpy()).astype(np.float64)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix, in double precision."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
+
+
+def repeat_rows(rows: pa.RecordBatch | pa.Table, times: int) -> pa.RecordBatch | pa.Table:
+    return rows.take(np.arange(len(rows)).repeat(times))
 
 
 def nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +64,7 @@ def sample_vectors(vectors: DataFrame, rows: int, size: int) -> np.ndarray:
     share = 2 * size / rows
     while True:
         drawn = vectors.select("embedding").where(lot <= share).distinct()
-        sample = drawn.orderBy(lot, "embedding").limit(size).toArrow()["embedding"].to_pandas()
+        sample = drawn.orderBy(lot, "embedding").limit(size).toArrow()["embedding"]
         if len(sample) == size or share >= 1:
             return as_matrix(sample)
         share *= 16
@@ -75,12 +82,10 @@ def with_cells(vectors: DataFrame, centres: np.ndarray, count: int = 1) -> DataF
     There are at most `MAX_CELLS` centres, so they travel with the task.
     """
 
-    def assign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for embeddings in batches:
-            cells, distances = nearest(as_matrix(embeddings), centres, count)
-            yield pd.DataFrame({"cell": list(cells), "cell_distance": list(distances)})
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, distances = nearest(as_matrix(batch["embedding"]), centres, count)
+            placed = repeat_rows(batch, cells.shape[1]).append_column("cell", pa.array(cells.ravel()))
+            yield placed.append_column("cell_distance", pa.array(distances.ravel()))
 
-    closest = F.pandas_udf(assign, "cell array<bigint>, cell_distance array<double>")
-    return vectors.withColumn("_near", closest("embedding")).select(
-        *vectors.columns, F.inline(F.arrays_zip("_near.cell", "_near.cell_distance"))
-    )
+    return vectors.mapInArrow(assign, StructType([*vectors.schema]).add("cell", "long").add("cell_distance", "double"))

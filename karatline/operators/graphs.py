@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from karatline.operators.joins import look_up
 from karatline.session import materialize
 
 
@@ -24,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "root"), ("root", "node"))]
-    return edges.select(F.inline(F.array(*ends)))
+    return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -37,11 +37,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least node of its neighbourhood."""
     least = _both_ways(edges).groupBy(F.col("node").alias("root")).agg(F.min("other").alias("least"))
-    return edges.join(least, "root").select("node", F.least("root", "least").alias("root"))
+    return look_up(edges, least, ["root"]).select("node", F.least("root", "least").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return look_up(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("root")).distinct()

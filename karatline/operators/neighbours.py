@@ -9,11 +9,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatline.operators.cells import as_matrix, fit_cells, k_means, nearest, sample_vectors, with_cells
+from karatline.operators.cells import as_matrix, fit_cells, k_means, nearest, repeat_rows, sample_vectors, with_cells
+from karatline.operators.frames import literal_frame
 from karatline.operators.ranking import top_per_group
 from karatline.session import materialize
 
@@ -36,7 +37,7 @@ def nearest_neighbours(
     """
     target_rows, probe_rows = targets.count(), probes.count()
     if not target_rows or not probe_rows:
-        return probes.sparkSession.createDataFrame([], "id string, rank int, target_id string, distance double")
+        return literal_frame(probes.sparkSession, "id string, rank int, target_id string, distance double")
     centres = fit_cells(targets, target_rows)
     targets = materialize(with_cells(targets, centres).drop("cell_distance"))
     # Every cell that is in use holds a target, so this many cells hold enough of them.
@@ -60,10 +61,10 @@ def _cells_needed(
 ) -> int:
     """How many cells a probe must visit to reach `recall`, by an exact search for a few probes."""
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, distances = nearest(sample, as_matrix(batch["embedding"]), count)
-            yield pd.DataFrame(
+            yield pa.record_batch(
                 {
                     "probe": np.arange(len(sample)).repeat(places.shape[1]),
                     "cell": batch["cell"].to_numpy()[places.ravel()],
@@ -71,7 +72,7 @@ def _cells_needed(
                 }
             )
 
-    found = targets.select("cell", "embedding").mapInPandas(search, "probe long, cell long, distance double")
+    found = targets.select("cell", "embedding").mapInArrow(search, "probe long, cell long, distance double")
     visiting_order = [used[places].tolist() for places in nearest(sample, centres[used], len(used))[0]]
     truth = top_per_group(found, ["probe"], ["distance", "cell"], count).collect()
     return math.ceil(np.quantile([visiting_order[row.probe].index(row.cell) + 1 for row in truth], recall))
@@ -85,34 +86,36 @@ def _divide_crowded(
     targets = materialize(top_per_group(targets, ["embedding"], ["id"], count).drop("rank"))
     for _ in range(_MAX_LEVELS):
         sizes = targets.groupBy("cell").count().where(F.col("count") > rows_per_cell)
-        crowded = materialize(sizes.join(probes, "cell", "left_semi").select("cell"))
+        crowded = materialize(sizes.join(probes, "cell", "semi").select("cell"))
         if crowded.isEmpty():
             break
-        inside = targets.join(crowded, "cell", "left_semi")
+        inside = targets.join(crowded, "cell", "semi")
         centres = materialize(_split_centres(inside))
-
-        def descend(rows: DataFrame, among: DataFrame, keep: int) -> DataFrame:
-            return _nearest_in_cells(rows, among, keep, rows_per_cell, keep_vectors=True).select(
-                "id", "embedding", F.col("target_id").cast("long").alias("cell"), F.col("distance").alias("cell_distance")
-            )
-
-        moved = descend(inside, centres, 1).drop("cell_distance")
-        targets = materialize(targets.join(crowded, "cell", "left_anti").unionByName(moved))
-        in_use = centres.join(targets.select(F.col("cell").cast("string").alias("id")).distinct(), "id", "left_semi")
-        visits = probes.join(crowded, "cell", "left_anti").unionByName(descend(probes, in_use, width))
+        moved = _descend(inside, centres, 1).drop("cell_distance")
+        targets = materialize(targets.join(crowded, "cell", "anti").unionByName(moved))
+        in_use = centres.join(targets.select(F.col("cell").cast("string").alias("id")).distinct(), "id", "semi")
+        visits = probes.join(crowded, "cell", "anti").unionByName(_descend(probes, in_use, width))
         probes = materialize(top_per_group(visits, ["id"], ["cell_distance", "cell"], width).drop("rank"))
     return probes, targets
 
 
+def _descend(rows: DataFrame, centres: DataFrame, keep: int) -> DataFrame:
+    """Move each row from its cell into the `keep` nearest parts of that cell."""
+    return _nearest_in_cells(rows, centres, keep, _BRANCHES, keep_vectors=True).select(
+        "id", "embedding", F.col("target_id").cast("long").alias("cell"), F.col("distance").alias("cell_distance")
+    )
+
+
 def _split_centres(targets: DataFrame) -> DataFrame:
     """For each cell, the centres of its parts, with the part's new cell number as `id`."""
 
-    def split(sample: pd.DataFrame) -> pd.DataFrame:
-        centres = k_means(as_matrix(sample.sort_values("rank")["embedding"]), _BRANCHES)
-        return pd.DataFrame({"cell": sample["cell"].iloc[0], "part": range(len(centres)), "embedding": list(centres)})
+    def split(sample: pa.Table) -> pa.Table:
+        centres = k_means(as_matrix(sample.sort_by("rank")["embedding"]), _BRANCHES)
+        parts = np.arange(len(centres))
+        return pa.table({"cell": sample["cell"].take(parts), "part": parts, "embedding": list(centres)})
 
     samples = top_per_group(targets, ["cell"], [F.xxhash64("id", "cell"), "id"], _SAMPLES_PER_SPLIT)
-    parts = samples.groupBy("cell").applyInPandas(split, "cell long, part int, embedding array<double>")
+    parts = samples.groupBy("cell").applyInArrow(split, "cell long, part long, embedding array<double>")
     return parts.select("cell", F.xxhash64("cell", "part").cast("string").alias("id"), "embedding")
 
 
@@ -129,7 +132,7 @@ def _nearest_in_cells(
 
     tiles = materialize(shards(probes, _PROBES_PER_TILE, "across").join(shards(targets, rows_per_cell, "down"), "cell"))
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             rows.join(tiles, "cell")
             .select(
@@ -142,13 +145,16 @@ def _nearest_in_cells(
             .groupBy("cell", "across_shard", "down_shard")
         )
 
-    def search(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("id")
+    kept = ["id", "embedding"] if keep_vectors else ["id"]
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(asking) or not len(offered):
+            return pa.table({})
+        offered = offered.sort_by("id")
         places, distances = nearest(as_matrix(asking["embedding"]), as_matrix(offered["embedding"]), count)
-        found = asking[["id", "embedding"] if keep_vectors else ["id"]].iloc[np.arange(len(asking)).repeat(places.shape[1])]
-        return found.assign(target_id=offered["id"].to_numpy()[places.ravel()], distance=distances.ravel())
+        found = repeat_rows(asking.select(kept), places.shape[1])
+        found = found.append_column("target_id", offered["id"].take(places.ravel()))
+        return found.append_column("distance", pa.array(distances.ravel()))
 
-    layout = "id string, target_id string, distance double" + (", embedding array<float>" if keep_vectors else "")
-    return spread(probes, "across", "down").cogroup(spread(targets, "down", "across")).applyInPandas(search, layout)
+    layout = f"{probes.select(*kept).schema.toDDL()}, target_id string, distance double"
+    return tiled(probes, "across", "down").cogroup(tiled(targets, "down", "across")).applyInArrow(search, layout)

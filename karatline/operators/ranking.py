@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from karatline.operators.joins import look_up
 from karatline.operators.series import Order, with_running_sum
 
 # Scales the logarithm of any positive double to a bigint that sorts like the double.
@@ -33,7 +34,7 @@ def latest_per_key(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of a positive column and its `count` per group of non-null keys.
+    """The exact `median` of a positive column and its `count` per group.
 
     Spark's own `median` holds a group's values in one task's memory. Here the distinct
     values are counted and ranked in slices, and only the middle one or two are kept.
@@ -43,7 +44,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranked = with_running_sum(tallies, order, F.col("tally"), "below")
     below, half = F.coalesce("below", F.lit(0)), F.col("count") / 2
     return (
-        ranked.join(rows.groupBy(*keys).count(), list(keys))
+        look_up(ranked, rows.groupBy(*keys).count(), keys)
         .where((below <= half) & (below + F.col("tally") >= half))
         .groupBy(*keys, "count")
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))

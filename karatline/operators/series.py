@@ -20,7 +20,7 @@ from karatline.functions.times import DAY, HOUR, micros
 from karatline.session import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 1_000_000
+_DEFAULT_ROWS_PER_SLICE = 250_000
 
 _POSITION, _TIE, _VALUE, _IS_ROW = "_position", "_tie", "_value", "_is_row"
 _SLICE, _TIE_SLICE = "_slice", "_tie_slice"

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,45 +20,52 @@ _TOLERANCE = 1e-5
 _NOISE = 1e-12
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of every entry in a batch."""
-    places = batch["places"]
-    return places.value_parent_indices().to_numpy(), places.flatten().to_numpy(), batch["values"].flatten().to_numpy()
+def entries_of(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, place and value of every entry in some rows."""
+    numbers = np.arange(len(rows)).repeat(pc.list_value_length(rows["places"]).to_numpy())
+    return numbers, pc.list_flatten(rows["places"]).to_numpy(), pc.list_flatten(rows["values"]).to_numpy()
 
 
-def _gram_product(matrix: DataFrame, vectors: np.ndarray) -> np.ndarray:
+def used_places(matrix: DataFrame) -> np.ndarray:
+    """The places that hold an entry, in order. They are the columns, so gaps between them cost nothing."""
+    return np.sort(matrix.select(F.explode("places").alias("place")).distinct().toArrow()["place"].to_numpy())
+
+
+def _gram_product(matrix: DataFrame, places: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """AᵀA times `vectors`, in one pass over the rows of A."""
     width, names = len(vectors), [f"product_{number}" for number in range(vectors.shape[1])]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros(vectors.T.shape)
         for batch in batches:
-            rows, columns, values = _entries(batch)
+            rows, entry_places, values = entries_of(batch)
+            columns = places.searchsorted(entry_places)
             for product, vector in zip(products, vectors.T):
                 projections = np.bincount(rows, values * vector[columns])
                 product += np.bincount(columns, values * projections[rows], width)
         filled = np.flatnonzero(products.any(axis=0))
-        yield pa.record_batch([filled, *products[:, filled]], ["place", *names])
+        yield pa.record_batch([filled, *products[:, filled]], ["column", *names])
 
-    layout = ", ".join(["place long", *(f"{name} double" for name in names)])
+    layout = ", ".join(["column long", *(f"{name} double" for name in names)])
     partial = matrix.select("places", "values").mapInArrow(multiply, layout)
-    totals = partial.groupBy("place").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    totals = partial.groupBy("column").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     result = np.zeros(vectors.shape)
-    result[totals["place"].to_numpy()] = np.stack([totals[name].to_numpy() for name in names], axis=1)
+    result[totals["column"].to_numpy()] = np.stack([totals[name].to_numpy() for name in names], axis=1)
     return result
 
 
-def leading_direction(matrix: DataFrame, width: int) -> tuple[float, np.ndarray]:
-    """The greatest squared singular value, and its unit vector with one entry per column.
+def leading_direction(matrix: DataFrame, places: np.ndarray) -> tuple[float, np.ndarray]:
+    """The greatest squared singular value, and its unit vector with one entry for each of `places`.
 
     A restarted block Krylov method: every pass multiplies the residuals of the best few
     directions, until the first one's residual is small against the gap to the second.
     """
+    width = len(places)
     basis = products = np.zeros((width, 0))
     fresh = np.random.default_rng(0).standard_normal((width, min(_BLOCK, width)))
     for _ in range(_MAX_PASSES):
         fresh = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
-        basis, products = np.hstack([basis, fresh]), np.hstack([products, _gram_product(matrix, fresh)])
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, _gram_product(matrix, places, fresh)])
         strengths, mixes = np.linalg.eigh(basis.T @ products)
         strengths, mixes = strengths[::-1][:_KEPT_DIRECTIONS], mixes[:, ::-1][:, :_KEPT_DIRECTIONS]
         basis, products = basis @ mixes, products @ mixes
@@ -68,14 +76,14 @@ def leading_direction(matrix: DataFrame, width: int) -> tuple[float, np.ndarray]
     raise ArithmeticError(f"No leading direction stood out after {_MAX_PASSES} passes.")
 
 
-def with_projection(matrix: DataFrame, direction: np.ndarray, name: str) -> DataFrame:
+def with_projection(matrix: DataFrame, places: np.ndarray, direction: np.ndarray, name: str) -> DataFrame:
     """Replace `places` and `values` by `name`, each row's dot product with `direction`."""
     kept = matrix.drop("places", "values").withColumn(name, F.lit(None).cast("double")).schema
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns, values = _entries(batch)
-            products = np.bincount(rows, values * direction[columns], len(batch))
+            rows, entry_places, values = entries_of(batch)
+            products = np.bincount(rows, values * direction[places.searchsorted(entry_places)], len(batch))
             yield batch.drop_columns(["places", "values"]).append_column(name, pa.array(products))
 
     return matrix.mapInArrow(project, kept)

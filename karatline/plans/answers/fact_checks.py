@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_finite, pct_change, trend
 from karatline.operators.bars import ticks, timed_rows
+from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
 from karatline.session import materialize
 from karatline.sources.dataset import Dataset
@@ -30,7 +31,7 @@ def _statements(analysis: DataFrame, pattern: str, name: str, kind: str) -> Data
         F.min("data_window_start").alias("start"), F.max("data_window_end").alias("end")
     )
     has_window = F.col("start").isNotNull() & F.col("end").isNotNull()
-    return materialize(said.join(windows, "run_id").withColumn("has_window", has_window))
+    return materialize(look_up(said, windows, ["run_id"]).withColumn("has_window", has_window))
 
 
 def answer_price_grounding(analysis: DataFrame, prices: DataFrame) -> DataFrame:
@@ -42,14 +43,14 @@ def answer_price_grounding(analysis: DataFrame, prices: DataFrame) -> DataFrame:
     key = ["metal", "quoted_price"]
     quotes = _statements(analysis, _QUOTE, "quoted_price", "double")
     cents = F.rint(F.col("price_usd") * 100)
-    sightings = materialize(
+    filed = (
         timed_rows(prices)
         .where(is_finite(F.col("price_usd")))
         .withColumn("quoted_price", F.explode(F.array(*((cents + step) / 100 for step in (-1, 0, 1)))))
         .where(F.abs(F.col("price_usd") - F.col("quoted_price")) < _QUOTE_TOLERANCE)
         .select(*key, "ingestion_timestamp", "event_id", "price_usd")
-        .join(quotes.select(*key).distinct(), key, "left_semi")
     )
+    sightings = materialize(look_up(filed, quotes.select(*key).distinct(), key, "semi"))
     checked = as_of_join(
         quotes.where("has_window"),
         sightings,

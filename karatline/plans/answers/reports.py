@@ -27,7 +27,7 @@ def latest_session(analysis: DataFrame) -> DataFrame:
 def answer_history(analysis: DataFrame, question_like: str, name: str) -> DataFrame:
     """The answers to one question, newest first, in a column called `name`."""
     asked = analysis.where(F.col("question").like(question_like))
-    return asked.select("run_at", F.col("answer").alias(name)).orderBy(F.desc("run_at"))
+    return asked.select("run_at", F.col("answer").alias(name)).orderBy(F.desc("run_at"), name)
 
 
 def momentum_tracker(analysis: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def incomplete_sessions(analysis: DataFrame, expected: int = QUESTIONS_PER_RUN)
         .agg(F.min("run_at").alias("run_at"), F.count("*").alias("completed_questions"))
         .where(F.col("completed_questions") < expected)
         .withColumn("failed_questions", expected - F.col("completed_questions"))
-        .orderBy(F.desc("run_at"))
+        .orderBy(F.desc("run_at"), "run_id")
     )
 
 

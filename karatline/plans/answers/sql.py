@@ -1,6 +1,6 @@
 """What the reports on the model's answers return, in plain SQL for DuckDB."""
 
-from karatline.sources.sql import TICKS, WHITE_SPACE, pct, stripped, trend, utc_date
+from karatline.sources.sql import TICKS, WHITE_SPACE, first_price, last_price, pct, stripped, trend, utc_date
 
 _TOPIC = "list_filter(['spike', 'momentum', 'decoupled', 'ratio', 'trend'], lambda word: word IN lower(question))[1]"
 
@@ -118,8 +118,7 @@ FROM statements
 TREND_CLAIM_CHECK = f"""
 WITH {TICKS}, {_statements(": ", "^(UP|DOWN|SIDEWAYS)([^A-Za-z]|$)")}
 SELECT run_id, statements.metal, said AS claimed,
-       {pct("arg_min(price_usd, (ingestion_timestamp, event_id))", "arg_max(price_usd, (ingestion_timestamp, event_id))")}
-           AS pct_change,
+       {pct(first_price(), last_price())} AS pct_change,
        {trend("pct_change")} AS actual, actual = said AS agrees
 FROM statements LEFT JOIN ticks
   ON ticks.metal = statements.metal AND ingestion_timestamp BETWEEN window_start AND window_end

@@ -3,134 +3,121 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.statistics import correlation
 from karatline.functions.times import period_number
 from karatline.operators.bars import plausible_returns, ticks
 from karatline.operators.graphs import connected_components
-from karatline.operators.spectral import leading_direction, with_projection
+from karatline.operators.joins import look_up, salted_join
+from karatline.operators.spectral import entries_of, leading_direction, used_places, with_projection
 from karatline.rules import POLL_INTERVAL
 from karatline.session import materialize
 from karatline.sources.dataset import read_table
 
 LINK_CORRELATION = 0.7
 MIN_COMMON_BUCKETS = 30
-# The pairs of a poll with up to this many metals are listed; larger polls are screened in tiles.
-SMALL_POLL = 64
-_SCREENING_MARGIN = 1e-6
+# A task compares at most two blocks of this many metals at a time.
+BLOCK_SIZE = 64
+_TILES_PER_COPY = 64
+# A variance this small against the mean square is rounding, so the series is constant.
+_ROUNDING = 1e-12
 
 
 def _packed(returns: DataFrame) -> DataFrame:
     """One row per metal with its buckets and returns as arrays, whose length the calendar bounds."""
     entries = F.collect_list(F.struct(period_number("bar_start", POLL_INTERVAL).alias("place"), "return_pct"))
+    energy = F.sum(F.col("return_pct") ** 2)
     return (
         returns.groupBy("metal")
-        .agg(entries.alias("entries"), F.sum(F.col("return_pct") ** 2).alias("energy"))
-        .select("metal", F.col("entries.place").alias("places"), F.col("entries.return_pct").alias("values"), "energy")
+        .agg(entries.alias("entries"), F.count("*").alias("returns_seen"), energy.alias("energy"))
+        .withColumns({"places": F.col("entries.place"), "values": F.col("entries.return_pct")})
+        .drop("entries")
     )
 
 
-def _pairs_of_small_polls(members: DataFrame) -> DataFrame:
-    """The pairs that share a small poll. A feed repeats its list, so equal lists count once.
+def _distinct_lists(polled: DataFrame) -> DataFrame:
+    """The members of one `poll` for each different list of metals, with the list's `size`."""
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "metal")).alias(f"hash_{seed}") for seed in (1, 2)]
+    examples = (
+        polled.groupBy("poll")
+        .agg(F.count("*").alias("size"), *fingerprint)
+        .where(F.col("size") > 1)
+        .groupBy("size", "hash_1", "hash_2")
+        .agg(F.min("poll").alias("poll"))
+    )
+    return materialize(look_up(polled, examples.select("poll", "size"), ["poll"], "inner"))
+
 
-    The more often polled metal is put on the right, where the later join spreads it by bucket.
+def _without_contained_lists(members: DataFrame) -> DataFrame:
+    """Leave out lists that add no pair, as when a poll lost a few of its feed's metals.
+
+    Each list is held against just one other: the largest that has its rarest metal.
     """
-    lists = members.groupBy("airflow_run_id").agg(F.sort_array(F.collect_list(F.struct("polls", "metal"))).alias("list"))
-    return (
-        lists.select(F.col("list.metal").alias("metals"))
-        .distinct()
-        .select("metals", F.posexplode("metals").alias("place", "left"))
-        .select("left", F.explode(F.slice("metals", F.col("place") + 2, F.size("metals"))).alias("right"))
+    homes = members.groupBy("metal").agg(
+        F.count("*").alias("lists"), F.max_by("poll", F.struct("size", "poll")).alias("home")
+    )
+    containers = (
+        look_up(members, homes, ["metal"])
+        .groupBy("poll")
+        .agg(F.min_by("home", F.struct("lists", "metal")).alias("container"))
+        .where(F.col("container") != F.col("poll"))
     )
+    contents = members.select(F.col("poll").alias("container"), "metal")
+    strays = look_up(look_up(members, containers, ["poll"]), contents, ["container", "metal"], "anti")
+    return look_up(members, strays.select("poll").distinct(), ["poll"], "semi")
 
 
-def _screen_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    """The pairs between a tile's two blocks of metals that may be linked, by matrix products."""
-    tile = tile.sort_values(["polls", "metal"])
-    buckets = np.unique(np.concatenate(tile["places"].to_numpy()))
+def _links_in_tile(tile: pa.Table) -> pa.Table:
+    """The links between a tile's two blocks of metals, or within its only one, by matrix products."""
+    tile = tile.sort_by("metal")
+    rows, places, returns = entries_of(tile)
+    buckets, columns = np.unique(places, return_inverse=True)
     values, seen = np.zeros((2, len(tile), len(buckets)))
-    for row, (places, returns) in enumerate(zip(tile["places"], tile["values"])):
-        columns = np.searchsorted(buckets, places)
-        values[row, columns], seen[row, columns] = returns - returns.mean(), 1
+    values[rows, columns], seen[rows, columns] = returns, 1
     common, sums = seen @ seen.T, values @ seen.T
-    spread = np.maximum(common * (values**2 @ seen.T) - sums**2, 0)
-    together = common * (values @ values.T) - sums * sums.T
-    bar = (LINK_CORRELATION - _SCREENING_MARGIN) * np.sqrt(spread * spread.T)
+    squares = common * (values**2 @ seen.T)
+    variance = np.where(squares - sums**2 > _ROUNDING * squares, squares - sums**2, np.nan)
+    correlation = (common * (values @ values.T) - sums * sums.T) / np.sqrt(variance * variance.T)
     blocks = tile["block"].to_numpy()
-    in_tile = (blocks[:, None] != blocks) | (tile["low"].iloc[0] == tile["high"].iloc[0])
-    left, right = np.nonzero(np.triu(in_tile & (common >= MIN_COMMON_BUCKETS) & (together > bar), 1))
-    return pd.DataFrame({"left": tile["metal"].to_numpy()[left], "right": tile["metal"].to_numpy()[right]})
+    in_tile = (blocks[:, None] != blocks) | (tile["low"][0] == tile["high"][0])
+    left, right = np.nonzero(np.triu(in_tile & (common >= MIN_COMMON_BUCKETS) & (correlation >= LINK_CORRELATION), 1))
+    return pa.table({"left": tile["metal"].take(left), "right": tile["metal"].take(right)})
 
 
-def _pairs_of_large_polls(members: DataFrame, returns: DataFrame, block_size: int) -> DataFrame:
-    """The pairs in large polls that may be linked. Nothing is left out and no other pair is listed."""
-    fingerprint = [F.bit_xor(F.xxhash64("metal", F.lit(seed))).alias(f"hash_{seed}") for seed in (1, 2)]
-    distinct_polls = (
-        members.groupBy("airflow_run_id", "size")
-        .agg(*fingerprint)
-        .groupBy("size", "hash_1", "hash_2")
-        .agg(F.min("airflow_run_id").alias("airflow_run_id"))
-    )
+def comovement_links(prices: DataFrame, packed: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The metals `left` and `right` that were polled together and whose returns correlate at 0.7 or more.
+
+    Pairs are never listed. Each different list of metals is cut into blocks, every two blocks
+    meet in one tile, and a tile gives only its links.
+    """
+    series = packed.where(F.col("returns_seen") >= MIN_COMMON_BUCKETS).select("metal", "places", "values")
+    polled = ticks(prices).select(F.col("airflow_run_id").alias("poll"), "metal").dropna()
+    lists = _distinct_lists(look_up(polled, series.select("metal"), ["metal"], "semi").distinct())
     blocks = F.ceil(F.col("size") / block_size)
-    return (
-        members.join(distinct_polls, "airflow_run_id", "left_semi")
-        .join(_packed(returns), "metal")
+    seats = materialize(
+        _without_contained_lists(lists)
         .withColumn("block", F.pmod(F.xxhash64("metal"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("airflow_run_id", "low", "high")
-        .applyInPandas(_screen_tile, "left string, right string")
     )
+    tiles = salted_join(seats, series, "metal", _TILES_PER_COPY).groupBy("poll", "low", "high")
+    return tiles.applyInArrow(_links_in_tile, "left string, right string").distinct()
 
 
-def comovement_links(prices: DataFrame, returns: DataFrame, small_poll: int = SMALL_POLL) -> DataFrame:
-    """The pairs of metals that were polled together and whose returns correlate at 0.7 or more."""
-    polled = ticks(prices).where(F.col("airflow_run_id").isNotNull()).select("airflow_run_id", "metal").distinct()
-    eligible = returns.groupBy("metal").count().where(F.col("count") >= MIN_COMMON_BUCKETS)
-    members = materialize(
-        polled.join(polled.groupBy("airflow_run_id").agg(F.count("*").alias("size")), "airflow_run_id")
-        .join(polled.groupBy("metal").agg(F.count("*").alias("polls")), "metal")
-        .join(eligible, "metal", "left_semi")
-    )
-    pairs = _pairs_of_small_polls(members.where(F.col("size") <= small_poll))
-    in_large_polls = members.where(F.col("size") > small_poll)
-    if not in_large_polls.isEmpty():
-        pairs = pairs.unionByName(_pairs_of_large_polls(in_large_polls, returns, small_poll))
-
-    def side(name: str) -> DataFrame:
-        return returns.select(F.col("metal").alias(name), "bar_start", F.col("return_pct").alias(f"{name}_return"))
-
-    return (
-        pairs.distinct()
-        .repartition("left")
-        .join(side("left"), "left")
-        .join(side("right"), ["right", "bar_start"])
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("buckets"), correlation("left_return", "right_return").alias("correlation"))
-        .where((F.col("buckets") >= MIN_COMMON_BUCKETS) & (F.col("correlation") >= LINK_CORRELATION))
-    )
-
-
-def comovement_groups(prices: DataFrame, small_poll: int = SMALL_POLL) -> DataFrame:
+def comovement_groups(prices: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each metal's group: all that are linked to it, directly or through others."""
-    returns = materialize(plausible_returns(prices))
-    links = materialize(comovement_links(prices, returns, small_poll))
+    packed = materialize(_packed(plausible_returns(prices)))
+    links = materialize(comovement_links(prices, packed, block_size))
     degrees = links.select(F.explode(F.array("left", "right")).alias("metal")).groupBy("metal").count()
     roots = connected_components(links).withColumnRenamed("node", "metal")
     sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
-    return (
-        returns.select("metal")
-        .distinct()
-        .join(roots.join(sizes, "root").join(degrees, "metal"), "metal", "left")
-        .select(
-            "metal",
-            F.coalesce("root", "metal").alias("group_id"),
-            F.coalesce("members", F.lit(1)).alias("group_size"),
-            F.coalesce("count", F.lit(0)).alias("links"),
-        )
+    return packed.join(look_up(roots, sizes, ["root"]).join(degrees, "metal"), "metal", "left").select(
+        "metal",
+        F.coalesce("root", "metal").alias("group_id"),
+        F.coalesce("members", F.lit(1)).alias("group_size"),
+        F.coalesce("count", F.lit(0)).alias("links"),
     )
 
 
@@ -141,17 +128,14 @@ def market_factor(prices: DataFrame) -> DataFrame:
     its rows and stay distributed; the 5-minute buckets are its columns.
     """
     packed = materialize(_packed(plausible_returns(prices)))
-    first, last, energy = packed.agg(
-        F.min(F.array_min("places")), F.max(F.array_max("places")), F.sum("energy")
-    ).first()
-    seen = F.size("values").cast("long").alias("returns_seen")
+    energy = packed.agg(F.sum("energy")).first()[0]
     if not energy:
         unknown = F.lit(None).cast("double")
-        return packed.select("metal", seen, unknown.alias("loading"), unknown.alias("explained_share"))
+        return packed.select("metal", "returns_seen", unknown.alias("loading"), unknown.alias("explained_share"))
 
-    matrix = packed.select("metal", seen, F.transform("places", lambda place: place - first).alias("places"), "values")
-    strength, direction = leading_direction(matrix, last - first + 1)
-    projected = with_projection(matrix, direction, "projection")
+    buckets = used_places(packed)
+    strength, direction = leading_direction(packed, buckets)
+    projected = with_projection(packed, buckets, direction, "projection")
     scale = math.copysign(math.sqrt(strength), projected.agg(F.sum("projection")).first()[0])
     return projected.select(
         "metal",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_finite, session_pct, trend_icon
 from karatline.functions.times import instant, seconds_between, shift
 from karatline.operators.bars import bar_measures, tick_order, timed_rows
+from karatline.operators.joins import look_up
 from karatline.rules import FRESHNESS, SESSION
 from karatline.sources.dataset import newest, polled_since, read_table
 
@@ -50,13 +51,10 @@ def session_prices(prices: DataFrame, as_of: datetime | None, span: timedelta =
 def with_session_open(rows: DataFrame, session: DataFrame) -> DataFrame:
     """Add `session_open`, the first price in `session` of each row's metal. Null is one metal.
 
-    An aggregate and a join take the place of a window by metal: nothing is sorted, and
-    adaptive execution broadcasts the openings if they are small or else splits a busy metal.
+    An aggregate and a join take the place of a window by metal, so no series is sorted whole.
     """
-    openings = session.groupBy(F.col("metal").alias("opened")).agg(
-        F.min_by("price_usd", tick_order()).alias("session_open")
-    )
-    return rows.join(openings, F.col("metal").eqNullSafe(F.col("opened")), "left").drop("opened")
+    openings = session.groupBy("metal").agg(F.min_by("price_usd", tick_order()).alias("session_open"))
+    return look_up(rows, openings, ["metal"])
 
 
 def session_changes(prices: DataFrame, as_of: datetime | None, span: timedelta = SESSION) -> DataFrame:
@@ -70,7 +68,7 @@ def session_changes(prices: DataFrame, as_of: datetime | None, span: timedelta =
             "ingestion_timestamp",
             session_pct("session_open", "price_usd").alias("session_pct_change"),
         )
-        .orderBy("ingestion_timestamp")
+        .orderBy("ingestion_timestamp", "metal", "price_usd")
     )
 
 
@@ -86,7 +84,7 @@ def market_snapshot(
         change.alias("session_pct_change"),
         F.col("last_time").alias("ingestion_timestamp"),
         trend_icon(change).alias("trend_icon"),
-    ).orderBy(F.desc_nulls_last("session_pct_change"))
+    ).orderBy(F.desc_nulls_last("session_pct_change"), "metal")
 
 
 def query_gate_new_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from karatline.functions.prices import is_finite, is_spike, pct_change, spike_pa
 from karatline.functions.statistics import quantile_estimates
 from karatline.functions.times import floor_time, shift
 from karatline.operators.bars import closes, tick_changes, tick_order, ticks, with_returns
+from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
 from karatline.rules import POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
 from karatline.session import materialize
@@ -25,7 +26,7 @@ def volatility_spikes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFr
     spiking = tick_changes(finite).where(is_spike("pct_change", threshold))
     report = spiking.select(*TICK_COLUMNS, F.round("pct_change", 4).alias("pct_change"))
     # Storing the few spikes keeps the final sort from ordering all prices a second time.
-    return materialize(report).orderBy(F.desc_nulls_last("ingestion_timestamp"))
+    return materialize(report).orderBy(F.desc_nulls_last("ingestion_timestamp"), "event_id")
 
 
 def sound_spikes(prices: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def coordinated_spikes(prices: DataFrame) -> DataFrame:
     )
     returns = with_returns(closes(prices)).where(F.col("return_pct").isNotNull())
     compared = (
-        members.join(polls, "airflow_run_id")
+        look_up(members, polls, ["airflow_run_id"])
         .join(returns, ["metal", "bar_start"])
         .groupBy("airflow_run_id", "bar_start")
         .agg(

@@ -104,7 +104,7 @@ walk AS (
     SELECT metal, n, swing_no + confirms::INT, if(confirms OR improves, bar_start, best_start),
            if(confirms OR improves, close_price, best), confirms, best_start, best
     FROM (SELECT next.*, swing_no, best_start, best,
-                 if(swing_no % 2 = 0, {pct("best", "close_price")} < -0.3, {pct("best", "close_price")} > 0.3) AS confirms,
+                 {pct("best", "close_price")} AS change, if(swing_no % 2 = 0, change < -0.3, change > 0.3) AS confirms,
                  if(swing_no % 2 = 0, close_price > best, close_price < best) AS improves
           FROM walk JOIN numbered next ON next.metal = walk.metal AND next.n = walk.n + 1))
 SELECT metal, swing_no, if(swing_no % 2 = 1, 'HIGH', 'LOW') AS kind, point_start AS bar_start, point AS price_usd,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_sound, pct_change
 from karatline.functions.times import HOUR, floor_time, micros, micros_between, shift
 from karatline.operators.bars import along_bars, bars, tick_order, ticks, timed_rows
+from karatline.operators.joins import look_up
 from karatline.operators.ranking import exact_median
 from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL
@@ -27,14 +28,14 @@ def bad_ticks(prices: DataFrame) -> DataFrame:
     rows = timed_rows(prices).select(*TICK_COLUMNS, floor_time("ingestion_timestamp", HOUR).alias("hour"))
     is_suspect = F.bool_or(~is_sound(price)) | (pct_change(F.min(price), F.max(price)) > IMPLAUSIBLE_PCT)
     suspect_hours = materialize(rows.groupBy(*hour).agg(is_suspect.alias("is_suspect")).where("is_suspect"))
-    suspects = materialize(rows.join(suspect_hours, hour, "left_semi").distinct())
+    suspects = materialize(look_up(rows, suspect_hours, hour, "semi").distinct())
     medians = exact_median(suspects.where(is_sound(price)), hour, "price_usd")
     is_outlier = (F.col("count") >= _MIN_PRICES_FOR_OUTLIERS) & (
         F.abs(pct_change("median", price)) > IMPLAUSIBLE_PCT
     )
     reason = F.when(~is_sound(price), "invalid").when(is_outlier, "outlier")
     return (
-        suspects.join(medians, hour, "left")
+        look_up(suspects, medians, hour)
         .select(*TICK_COLUMNS, F.col("median").alias("median_price"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -114,7 +115,7 @@ def frozen_quotes(prices: DataFrame) -> DataFrame:
     )
     is_outside = (tick_order() <= F.col("after")) | (tick_order() >= F.col("before"))
     return (
-        inside.join(limits, stretch)
+        look_up(inside, limits, stretch)
         .where(~is_outside.eqNullSafe(True))
         .groupBy(*stretch)
         .agg(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_finite
-from karatline.operators.bars import session_bars, timed_rows
+from karatline.operators.bars import into_sessions, session_bars, timed_rows
+from karatline.operators.joins import look_up
 from karatline.plans.answers.parsing import Questions, question_list
 from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.plans.retrieval.lines import context_line
@@ -15,9 +16,10 @@ from karatline.plans.retrieval.search import (
     nearest_per_session,
     question_targets,
     with_distances,
+    with_half_hour,
 )
 from karatline.rules import RETRIEVAL_DEPTH
-from karatline.session import work_folder
+from karatline.session import materialize, work_folder
 from karatline.sources.dataset import Dataset
 
 
@@ -41,8 +43,8 @@ def prompt_text(questions: Questions, instruction: str = "") -> Column:
 
 def scored_rows(context: DataFrame, vectors: DataFrame, target: Targets) -> DataFrame:
     """The distinct price rows that have a usable vector, with its distance to the target."""
-    distances = with_distances(vectors, target).select("event_id", "topic", "distance")
-    return context.select(*TICK_COLUMNS).distinct().join(distances, "event_id")
+    distances = with_distances(vectors.select("event_id", "embedding"), target)
+    return look_up(context.select(*TICK_COLUMNS), distances, ["event_id"], "inner").distinct()
 
 
 def session_prompts(
@@ -55,14 +57,21 @@ def session_prompts(
 ) -> DataFrame:
     """The prompt of every half-hourly session that retrieves anything, with its data window."""
     context = timed_rows(prices).where(is_finite(F.col("price_usd")))
-    sessions = session_bars(context)
+    retrieved = materialize(nearest_per_session(with_half_hour(scored_rows(context, vectors, target)), depth))
+    sessions = session_bars(look_up(context, retrieved.select("metal").distinct(), ["metal"], "semi"))
     openings = sessions.select("metal", "session_end", F.col("open_price").alias("session_open"))
-    windows = sessions.groupBy("session_end").agg(
-        F.min("first_time").alias("data_window_start"), F.max("last_time").alias("data_window_end")
+    half_hours = (
+        with_half_hour(context)
+        .groupBy("bar_start")
+        .agg(F.min("ingestion_timestamp").alias("first_time"), F.max("ingestion_timestamp").alias("last_time"))
+    )
+    windows = (
+        into_sessions(half_hours)
+        .groupBy("session_end")
+        .agg(F.min("first_time").alias("data_window_start"), F.max("last_time").alias("data_window_end"))
     )
     return (
-        nearest_per_session(scored_rows(context, vectors, target), depth)
-        .join(openings, ["metal", "session_end"])
+        retrieved.join(openings, ["metal", "session_end"])
         .groupBy("session_end")
         .agg(prompt_text(questions, instruction).alias("prompt"))
         .join(windows, "session_end")
@@ -70,7 +79,7 @@ def session_prompts(
 
 
 def write_prompts(data: Dataset, path: str, instruction: str = "") -> DataFrame:
-    """Store the prompts of all sessions at `path`, for a model to work through."""
+    """Store the prompts of all sessions at the new `path`, for a model to work through."""
     prompts = session_prompts(
         data["raw_prices"],
         data["context_vectors"],
@@ -78,7 +87,7 @@ def write_prompts(data: Dataset, path: str, instruction: str = "") -> DataFrame:
         question_list(data["analysis_questions"]),
         instruction,
     )
-    prompts.write.parquet(path, mode="overwrite")
+    prompts.write.parquet(path)
     return data.spark.read.schema(prompts.schema).parquet(path)
 
 

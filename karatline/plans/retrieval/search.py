@@ -1,13 +1,18 @@
 """Exact nearest-line search for the questions, in the whole store or session by session."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from karatline.functions.times import floor_time
-from karatline.functions.vectors import distance, is_usable
+from karatline.functions.vectors import is_usable
 from karatline.operators.bars import into_sessions
+from karatline.operators.cells import as_matrix
 from karatline.operators.ranking import top_per_group
 from karatline.rules import EMBEDDING_SIZE, MAIN_METALS, RETRIEVAL_DEPTH, RUN_INTERVAL
 from karatline.sources.dataset import Dataset, constant_rows
@@ -33,53 +38,71 @@ def usable_vectors(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     return vectors.where(is_usable("embedding", size))
 
 
-def with_distances(vectors: DataFrame, targets: Targets) -> DataFrame:
-    """One row per usable vector and `topic`, with the `distance` in place of the embedding."""
-    size = len(next(iter(targets.values())))
-    choices = [
-        F.struct(F.lit(topic).alias("topic"), F.lit(list(embedding)).alias("target"))
-        for topic, embedding in targets.items()
-    ]
-    return (
-        usable_vectors(vectors, size)
-        .select("*", F.inline(F.array(*choices)))
-        .withColumn("distance", distance("embedding", "target", size))
-        .drop("embedding", "target")
-    )
+def with_distances(
+    vectors: DataFrame, targets: Targets, depth: int | None = None, within: str | None = None
+) -> DataFrame:
+    """One row per usable vector and `topic`, with the Euclidean `distance` in place of the embedding.
+
+    Spark has no compiled vector arithmetic, so numpy does it on Arrow batches. With a `depth`,
+    a row is left out if that many rows of its batch, and of its group `within`, are strictly nearer.
+    """
+    others = vectors.drop("embedding").schema
+    points = {topic: np.array(embedding) for topic, embedding in targets.items()}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            embeddings, rest = as_matrix(batch["embedding"]), batch.drop_columns("embedding")
+            groups = batch[within].to_numpy() if within else np.zeros(len(batch))
+            for topic, point in points.items():
+                distances = np.sqrt(np.square(embeddings - point).sum(axis=1))
+                scored = rest.append_column("distance", pa.array(distances))
+                if depth:
+                    scored = scored.filter(pa.array(pd.Series(distances).groupby(groups).rank("min") <= depth))
+                yield scored.append_column("topic", pa.repeat(topic, len(scored)))
+
+    layout = StructType([*others]).add("distance", "double").add("topic", "string")
+    return usable_vectors(vectors, len(next(iter(points.values())))).mapInArrow(measure, layout)
 
 
 def nearest_lines(vectors: DataFrame, targets: Targets, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
     """The `depth` stored lines nearest to each topic; ties go to the smaller event id."""
-    return top_per_group(with_distances(vectors, targets), ["topic"], NEAREST_FIRST, depth).select(
+    return top_per_group(with_distances(vectors, targets, depth), ["topic"], NEAREST_FIRST, depth).select(
         "topic", "rank", "event_id", "metal", "ingestion_timestamp", "distance"
     )
 
 
+def with_half_hour(rows: DataFrame) -> DataFrame:
+    """The rows that have a poll time, with the start of its half hour as `bar_start`."""
+    timed = rows.where(F.col("ingestion_timestamp").isNotNull())
+    return timed.withColumn("bar_start", floor_time("ingestion_timestamp", RUN_INTERVAL))
+
+
 def nearest_per_session(scored: DataFrame, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
-    """Of rows with a `topic` and a `distance`, the `depth` nearest in each session.
+    """Of rows with their half hour, a `topic` and a `distance`, the `depth` nearest in each session.
 
     A session's best rows are among the best of its twelve half hours, so only those are
     repeated for every session.
     """
-    timed = scored.where(F.col("ingestion_timestamp").isNotNull()).withColumn(
-        "bar_start", floor_time("ingestion_timestamp", RUN_INTERVAL)
-    )
-    shortlist = top_per_group(timed, ["bar_start", "topic"], NEAREST_FIRST, depth)
+    shortlist = top_per_group(scored, ["bar_start", "topic"], NEAREST_FIRST, depth)
     return top_per_group(into_sessions(shortlist), ["session_end", "topic"], NEAREST_FIRST, depth).drop("bar_start")
 
 
+def _search_sessions(vectors: DataFrame, targets: Targets, depth: int) -> DataFrame:
+    return nearest_per_session(with_distances(with_half_hour(vectors), targets, depth, within="bar_start"), depth)
+
+
 def retrieve_per_run(vectors: DataFrame, targets: Targets, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
     """The lines that each half-hourly run would retrieve for each topic from its own session."""
-    return nearest_per_session(with_distances(vectors, targets), depth).select(
+    return _search_sessions(vectors, targets, depth).select(
         "session_end", "topic", "rank", "event_id", "metal", "distance"
     )
 
 
 def retrieval_coverage(vectors: DataFrame, target: Targets, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
     """How much of each session the lines retrieved for one topic show, and which main metals not."""
-    scored = with_distances(vectors, target).where(F.col("ingestion_timestamp").isNotNull())
+    [embedding] = target.values()
     main_metals = F.collect_set(F.when(F.col("metal").isin(*MAIN_METALS), F.col("metal")))
-    half_hours = scored.groupBy("metal", floor_time("ingestion_timestamp", RUN_INTERVAL).alias("bar_start")).count()
+    half_hours = with_half_hour(usable_vectors(vectors, len(embedding))).groupBy("metal", "bar_start").count()
     context = (
         into_sessions(half_hours)
         .groupBy("session_end")
@@ -90,7 +113,7 @@ def retrieval_coverage(vectors: DataFrame, target: Targets, depth: int = RETRIEV
         )
     )
     retrieved = (
-        nearest_per_session(scored, depth)
+        _search_sessions(vectors, target, depth)
         .groupBy("session_end")
         .agg(
             F.size(F.collect_set("metal")).cast("long").alias("retrieved_metals"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from karatline.functions.times import from_micros, utc_date
+from karatline.operators.frames import leaves_cores_idle, literal_frame, spread
 from karatline.sources import files, schemas
 
 TABLES = {
@@ -21,6 +22,8 @@ TABLES = {
     "question_vectors": schemas.QUESTION_VECTORS,
 }
 
+# JSON text compresses so well that even a small file holds much parsing work.
+_JSON_TABLES = ("poll_responses", "price_messages")
 _MAX_CONSTANT_ROWS = 100
 
 
@@ -35,13 +38,19 @@ class Dataset:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        return spread(rows) if table in _JSON_TABLES else rows
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return Dataset(spark, folder)[table]
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at `path`; no rows if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else literal_frame(spark, schema)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -49,11 +58,13 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # The file source takes a single file only in the form of a pattern.
-        folder, _, name = files.qualify(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
+    # The file source takes a single file only in the form of a pattern.
+    folder, _, name = files.qualify(spark, path).rpartition("/")
+    stream = reader.parquet(f"{folder}/{{{name}}}")
+    is_small = leaves_cores_idle(spark.read.schema(schema).parquet(path))
+    return stream.repartition(spark.sparkContext.defaultParallelism) if is_small else stream
 
 
 def constant_rows(table: DataFrame) -> list[Row]:

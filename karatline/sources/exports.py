@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from karatline.functions.times import parse_iso_time, utc_date, utc_text
+from karatline.functions.times import parse_iso_time, utc_date
 
-_ZONE_SUFFIX = " UTC"
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'", "ignoreNullFields": "false"}
 
 
 def _time_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, TimestampType)]
 
 
-def _with_text_times(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: utc_text(name, _ZONE_SUFFIX) for name in _time_columns(rows.schema)})
-
-
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Export one object per line, replacing an earlier export. Files keep the rows' order."""
-    _with_text_times(rows).write.options(**_KEEP_NULLS).json(path, mode="overwrite")
+def write_json_lines(rows: DataFrame, folder: str, name: str) -> None:
+    """Export one object per line, in the rows' order, replacing an earlier export of that `name`."""
+    rows.write.options(**_FORMAT).json(f"{folder}/{name}", mode="overwrite")
 
 
 def write_json_arrays(rows: DataFrame, time_column: str, path: str) -> None:
@@ -37,8 +32,9 @@ def write_json_arrays(rows: DataFrame, time_column: str, path: str) -> None:
             arrays = batch.groupby("export_date", dropna=False)["object"].agg(", ".join)
             yield ("[" + arrays + "]").reset_index()
 
-    objects = _with_text_times(rows.withColumn("export_date", utc_date(time_column).cast("string"))).select(
-        "export_date", F.to_json(F.struct(*rows.columns), {**_KEEP_NULLS, "pretty": "true"}).alias("object")
+    objects = rows.select(
+        utc_date(time_column).cast("string").alias("export_date"),
+        F.to_json(F.struct(*rows.columns), {**_FORMAT, "pretty": "true"}).alias("object"),
     )
     (
         objects.hint("rebalance", "export_date")
@@ -47,7 +43,7 @@ def write_json_arrays(rows: DataFrame, time_column: str, path: str) -> None:
         .write.option("maxRecordsPerFile", 1)
         .partitionBy("export_date")
         .format("text")
-        .save(path, mode="overwrite")
+        .save(path)
     )
 
 
@@ -60,8 +56,6 @@ def read_json_text(spark: SparkSession, path: str, schema: StructType, arrays: b
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, arrays: bool = False) -> DataFrame:
-    """Read an export of either form into typed columns."""
-    times = {
-        name: parse_iso_time(F.replace(name, F.lit(_ZONE_SUFFIX), F.lit("Z"))) for name in _time_columns(schema)
-    }
+    """Read an export of either form into typed columns. Times may have fewer fraction digits, or none."""
+    times = {name: parse_iso_time(F.replace(name, F.lit(" UTC"), F.lit(""))) for name in _time_columns(schema)}
     return read_json_text(spark, path, schema, arrays).withColumns(times)

@@ -3,50 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import (
-    is_json_missing,
-    json_number,
-    json_string,
-    with_json_object,
-)
+from karatline.functions.json_values import is_json_missing, json_number, json_object, json_string
 from karatline.functions.text import stable_id
-from karatline.functions.times import parse_iso_time, utc_text
+from karatline.functions.times import parse_iso_time
+from karatline.operators.frames import with_columns_once
 
 FIELDS = ("metal", "price_usd", "api_timestamp", "ingestion_timestamp", "airflow_run_id")
-_TIME_FIELDS = ("api_timestamp", "ingestion_timestamp")
+_PAYLOAD = "metal string, price_usd variant, api_timestamp string, ingestion_timestamp string, airflow_run_id string"
+_ENCODING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
 def encode_payload() -> Column:
     """The message for a row that has the five `FIELDS`, with ISO 8601 times in UTC."""
-    values = [
-        utc_text(field, separator="T").alias(field) if field in _TIME_FIELDS else F.col(field)
-        for field in FIELDS
-    ]
-    return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*FIELDS), _ENCODING)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five `FIELDS` of each payload, and the `reason` why it cannot be loaded, if any.
 
     Only a price is required. Other fields that are absent or unreadable become null, and
-    unknown ones are ignored. `named_metal` is the metal if the payload spells it as text.
+    unknown ones are ignored.
     """
-    parsed = with_json_object(messages, "payload", FIELDS, "_record")
     record = F.col("_record")
-    reason = (
-        F.when(record.isNull(), "unreadable")
-        .when(is_json_missing(record["price_usd"]), "missing_price")
-        .when(json_number(record["price_usd"]).isNull(), "price_not_number")
+    decoded = with_columns_once(
+        messages.withColumn("_record", json_object("payload", _PAYLOAD)),
+        metal=record["metal"],
+        price_usd=json_number(record["price_usd"]),
+        api_timestamp=parse_iso_time(record["api_timestamp"]),
+        ingestion_timestamp=parse_iso_time(record["ingestion_timestamp"]),
+        airflow_run_id=record["airflow_run_id"],
+        reason=F.when(record.isNull(), "unreadable").when(is_json_missing(record["price_usd"]), "missing_price"),
     )
-    fields = {
-        "metal": record["metal"].try_cast("string"),
-        "price_usd": json_number(record["price_usd"]),
-        **{field: parse_iso_time(record[field].try_cast("string")) for field in _TIME_FIELDS},
-        "airflow_run_id": record["airflow_run_id"].try_cast("string"),
-        "named_metal": json_string(record["metal"]),
-        "reason": reason,
-    }
-    return parsed.withColumns(fields).drop("_record")
+    return also_reject(decoded.drop("_record"), price_not_number=F.col("price_usd").isNull())
 
 
 def also_reject(decoded: DataFrame, **faults: Column) -> DataFrame:
@@ -59,20 +47,32 @@ def valid_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the payload only where a quarantine will need it, which makes a batch much smaller to cache."""
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The messages that have a `reason`, in the layout of a quarantine table."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "message_id",
-        "broker_time",
-        "reason",
-        F.coalesce("named_metal", F.lit("UNKNOWN")).alias("metal"),
-        "payload",
+    return (
+        decoded.where(F.col("reason").isNotNull())
+        .withColumn("metal", json_object("payload", "metal variant")["metal"])
+        .select(
+            "message_id",
+            "broker_time",
+            "reason",
+            F.coalesce(json_string(F.col("metal")), F.lit("UNKNOWN")).alias("metal"),
+            "payload",
+        )
     )
 
 
 def as_price_rows(decoded: DataFrame, loaded_at: Column) -> DataFrame:
-    """The valid messages as rows of the price table. A message always gets the same id."""
-    event_id = stable_id("message", "topic_partition", "message_id", "payload")
+    """The valid messages as rows of the price table.
+
+    A message always gets the same event id. Its content counts too, as two topics may use the same message ids.
+    """
+    event_id = stable_id("message", "message_id", F.xxhash64("topic_partition", *FIELDS))
     return valid_messages(decoded).select(
         "message_id", event_id.alias("event_id"), *FIELDS, loaded_at.alias("processed_at")
     )

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import (
-    is_json_true,
-    json_integer,
-    json_number,
-    with_json_object,
-)
+from karatline.functions.json_values import is_json_true, json_integer, json_number, json_object
 from karatline.functions.text import strip
+from karatline.operators.frames import with_columns_once
 from karatline.rules import MAIN_METALS
 
 ACCEPTED = "accepted"
 # In the order in which they are tested.
 OUTCOMES = ("no_response", "http_error", "unreadable", "api_error", ACCEPTED)
 
+_BODY = "success variant, timestamp variant, rates map<string, variant>"
 # The provider files a metal's dollar price under this prefix and the symbol.
 _RATE_PREFIX = "USD"
 # Epoch seconds of the years 1 to 9999, which a timestamp can hold.
@@ -26,7 +23,6 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def check_polls(responses: DataFrame) -> DataFrame:
     """Add each response's `outcome`, its `api_timestamp` and its `rates` as a map."""
-    parsed = with_json_object(responses, "body", ("success", "timestamp", "rates"), "_body")
     body = F.col("_body")
     seconds = json_integer(body["timestamp"])
     outcome = (
@@ -37,9 +33,8 @@ def check_polls(responses: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     quoted_at = F.when((seconds != 0) & seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
-    rates = body["rates"].try_cast("map<string,variant>")
-    added = {"outcome": outcome, "api_timestamp": quoted_at, "rates": rates}
-    return parsed.withColumns(added).drop("_body")
+    parsed = responses.withColumn("_body", json_object("body", _BODY))
+    return with_columns_once(parsed, outcome=outcome, api_timestamp=quoted_at, rates=body["rates"]).drop("_body")
 
 
 def requested_prices(

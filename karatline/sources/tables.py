@@ -8,10 +8,12 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from karatline.functions.times import instant, utc_date
+from karatline.operators.frames import literal_frame
 from karatline.sources import files, schemas
+from karatline.sources.dataset import read_if_written
 
 ROWS_PER_FILE = 2_000_000
 
@@ -28,7 +30,8 @@ class RowCountMismatch(RuntimeError):
 class DatedTable:
     """A table at `path` with one folder per UTC date of `time_column`.
 
-    One job at a time may write to a date. Every write can be repeated after a failure.
+    One job at a time may write to a date. Only date folders are ever replaced, and by Spark's
+    own partition overwrite, so whatever else lies at `path` is safe.
     """
 
     path: str
@@ -69,9 +72,9 @@ class DatedTable:
         ]
         return rows.select(*columns).withColumn(self.date_column, utc_date(self.time_column))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+    def create(self, rows: DataFrame) -> None:
+        """Write `rows` as a new table. Fails if anything is at `path` already."""
+        self._writer(rows).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
@@ -80,7 +83,7 @@ class DatedTable:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""
         if self.exists(rows.sparkSession):
             stored = self.read_dates(rows.sparkSession, self.dates_of(rows)).select(*key)
-            rows = rows.join(stored, list(key), "left_anti")
+            rows = rows.join(stored, list(key), "anti")
         self.append(rows)
 
     def replace_dates(
@@ -106,6 +109,15 @@ class DatedTable:
             files.write_note(spark, f"{folder}/plan.json", plan)
             self._swap_in(spark, folder, plan)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, whether or not it has been written before."""
+        spark = rows.sparkSession
+        if self.exists(spark):
+            self.recover(spark)
+            self.replace_dates(rows, self.dates_of(rows) | self.dates_of(self.read(spark)))
+        else:
+            self.create(rows)
+
     def recover(self, spark: SparkSession) -> None:
         """Complete a `replace_dates` that was stopped. Call it before reading to rewrite."""
         for folder in files.children(spark, f"{self.path}/_staging"):
@@ -119,16 +131,13 @@ class DatedTable:
         writer = self._writer(staged, files_per_date).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
         # A dynamic overwrite never reaches a date that is left without rows.
-        nothing = spark.createDataFrame([], self.schema)
+        nothing = literal_frame(spark, self.schema)
         for day in (day for day, count in plan.items() if count == 0):
             nothing.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
         files.write_note(spark, f"{folder}/done.json", True)
 
     def _read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
-        layout = StructType([*self.schema, StructField(self.date_column, DateType())])
-        if not files.exists(spark, folder):
-            return spark.createDataFrame([], layout)
-        return spark.read.schema(layout).parquet(folder)
+        return read_if_written(spark, folder, StructType([*self.schema]).add(self.date_column, "date"))
 
     def _writer(
         self, rows: DataFrame, files_per_date: Mapping[str, int] | None = None

@@ -54,6 +54,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Splits a busy partition's offsets over several tasks.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_spike, session_pct, spike_pattern, trend_icon
 from karatline.functions.times import floor_time, instant, shift
 from karatline.operators.bars import along_bars, bar_measures, bars, tick_changes, tick_order, with_returns
+from karatline.operators.joins import look_up
 from karatline.operators.ranking import latest_per_key
 from karatline.rules import FRESHNESS, POLL_INTERVAL, SESSION, SPIKE_PCT
 from karatline.sources.dataset import newest
-from karatline.streaming.monitor import CarryMonitor, screen_ticks_of_any_age
+from karatline.streaming.carry import CarryMonitor
+from karatline.streaming.monitor import screen_ticks_of_any_age
 
 # Messages with the same poll time are ordered by this column.
 _TIE = "message_id"
@@ -77,7 +79,7 @@ def _current_sessions(ticks: DataFrame, _settled: datetime | None = None) -> Dat
     """Each metal's ticks of the six hours before its own newest one."""
     ends = ticks.groupBy("metal").agg(F.max("ingestion_timestamp").alias("session_end"))
     in_session = F.col("ingestion_timestamp") >= shift("session_end", -SESSION)
-    return ticks.join(ends, "metal").where(in_session).select(*ticks.columns)
+    return look_up(ticks, ends, ["metal"]).where(in_session).select(*ticks.columns)
 
 
 def _snapshot(ticks: DataFrame) -> DataFrame:

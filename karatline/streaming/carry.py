@@ -1,0 +1,112 @@
+"""Monitors that look along each metal's series, and carry the ticks they still need in a table.
+
+State that is keyed by metal would send all gold messages through one task. Here each batch
+is an ordinary distributed job over the carried and the new ticks. Batches write to two
+slots in turn, so the input of a replayed batch is intact and old state takes no space.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from karatline.functions.times import instant
+from karatline.operators.frames import literal_frame
+from karatline.session import cached
+from karatline.sources import files
+from karatline.sources.dataset import newest, read_if_written
+from karatline.sources.messages import also_reject, rejected_messages, valid_messages, without_valid_payloads
+from karatline.sources.schemas import STORED_PRICES
+from karatline.sources.topics import Topic
+from karatline.streaming.monitor import SETTLING_TIME, Monitor, read_batches, write_batch
+from karatline.streaming.runner import DRAIN, Pace, start
+
+_TICKS = StructType([STORED_PRICES[name] for name in ("message_id", "metal", "ingestion_timestamp", "price_usd")])
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """A batch, the slot that it writes, and the poll time before which it leaves all final."""
+
+    folder: str
+    batch_id: int = -1
+    slot: int = 1
+    settled: datetime = datetime.min.replace(tzinfo=UTC)
+
+    @classmethod
+    def last_finished(cls, spark: SparkSession, folder: str) -> "_Progress":
+        finished = [cls(folder)]
+        for slot in (0, 1):
+            if note := files.read_note(spark, cls(folder, slot=slot).path("progress.json")):
+                finished.append(cls(folder, note["batch_id"], slot, datetime.fromisoformat(note["settled"])))
+        return max(finished, key=lambda progress: progress.batch_id)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/slot{self.slot}/{name}"
+
+    def finish(self, spark: SparkSession) -> None:
+        note = {"batch_id": self.batch_id, "settled": self.settled.isoformat()}
+        files.write_note(spark, self.path("progress.json"), note)
+
+
+@dataclass(frozen=True, kw_only=True)
+class CarryMonitor(Monitor):
+    """`evaluate` turns ticks into result rows, and `retain` picks the ticks to carry on.
+
+    A result row has `settles_at`: the poll time that must be final for the row to be, null if
+    that is not known yet. Final rows are appended to `folder/confirmed`; the others are stored
+    as provisional and replaced by the next batch. `retain` is told the poll time before which
+    no more ticks can come.
+    """
+
+    evaluate: Callable[[DataFrame], DataFrame]
+    retain: Callable[[DataFrame, datetime], DataFrame]
+    # False if messages of any age are taken, so that nothing is ever final.
+    settles: bool = True
+
+    def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
+        screened = self.screen(topic.subscribe(spark, pace.batch_size))
+        writer = screened.writeStream.foreachBatch(lambda batch, batch_id: self._advance(batch, batch_id, folder))
+        return [start(writer, f"{folder}/checkpoints/result", pace)]
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        progress = _Progress.last_finished(spark, folder)
+        if progress.batch_id < 0:
+            return self.evaluate(literal_frame(spark, _TICKS)).drop("settles_at")
+        provisional = spark.read.parquet(progress.path("provisional"))
+        confirmed = read_batches(spark, f"{folder}/confirmed", provisional.schema)
+        return confirmed.where(F.col("batch_id") <= progress.batch_id).drop("batch_id").unionByName(provisional)
+
+    def carried(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The ticks that the monitor still remembers."""
+        return read_if_written(spark, _Progress.last_finished(spark, folder).path("carry"), _TICKS)
+
+    def _advance(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        spark = batch.sparkSession
+        before = _Progress.last_finished(spark, folder)
+        if batch_id <= before.batch_id:
+            return
+        # On time by its own clock, but delivered after its period was made final.
+        is_overtaken = F.col("ingestion_timestamp") < instant(before.settled)
+        with cached(without_valid_payloads(also_reject(batch, overtaken=is_overtaken))) as messages:
+            arrived = newest(messages, "broker_time") if self.settles else None
+            settled = max(before.settled, arrived - SETTLING_TIME) if arrived else before.settled
+            now = _Progress(folder, batch_id, 1 - before.slot, settled)
+            write_batch(rejected_messages(messages), f"{folder}/set_aside", batch_id)
+            ticks = valid_messages(messages).select(*_TICKS.names).unionByName(self.carried(spark, folder))
+            self._store(self.evaluate(ticks), before, now)
+            self.retain(ticks, settled).hint("rebalance").write.parquet(now.path("carry"), mode="overwrite")
+        now.finish(spark)
+
+    def _store(self, results: DataFrame, before: _Progress, now: _Progress) -> None:
+        settles_at = F.coalesce("settles_at", instant(now.settled))
+        is_final = settles_at < instant(now.settled)
+        with cached(results.where(settles_at >= instant(before.settled))) as news:
+            if self.settles:
+                write_batch(news.where(is_final).drop("settles_at"), f"{now.folder}/confirmed", now.batch_id)
+            provisional = news.where(~is_final).drop("settles_at")
+            provisional.hint("rebalance").write.parquet(now.path("provisional"), mode="overwrite")

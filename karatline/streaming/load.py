@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from karatline.session import cached, work_folder
 from karatline.sources.dataset import Dataset, read_table
-from karatline.sources.messages import as_price_rows, decode_messages, rejected_messages
+from karatline.sources.messages import as_price_rows, decode_messages, rejected_messages, without_valid_payloads
 from karatline.sources.schemas import QUARANTINE, RAW_PRICES
 from karatline.sources.tables import DatedTable, price_table, quarantine_table
 from karatline.sources.topics import FolderTopic, Topic
@@ -28,7 +28,7 @@ def start_loading(
     """
 
     def write(batch: DataFrame, is_repeat: bool) -> None:
-        with cached(decode_messages(batch)) as decoded:
+        with cached(without_valid_payloads(decode_messages(batch))) as decoded:
             outputs = (
                 (prices, as_price_rows(decoded, F.current_timestamp()), "event_id"),
                 (quarantine, rejected_messages(decoded), "message_id"),
@@ -55,5 +55,5 @@ def query_load_price_stream(spark: SparkSession, folder: str) -> DataFrame:
 def query_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every message that cannot be loaded, with the reason, and read that table."""
     quarantine = quarantine_table(work_folder(spark, "quarantine"))
-    quarantine.overwrite(rejected_messages(decode_messages(read_table(spark, folder, "price_messages"))))
+    quarantine.create(rejected_messages(decode_messages(read_table(spark, folder, "price_messages"))))
     return quarantine.read(spark).select(*QUARANTINE.names)

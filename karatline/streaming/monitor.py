@@ -1,36 +1,33 @@
-"""What all live monitors share: screening messages, the side output, and the two ways to keep state.
+"""What all live monitors share: screening messages, setting the rejected aside, and logging batches.
 
 Whether a message is late depends on the message alone, so batch sizes and restarts cannot
 change a result. Messages are expected in order of arrival, give or take `ARRIVAL_SLACK`.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from karatline.functions.prices import is_sound
-from karatline.functions.times import EPOCH, from_micros, instant, shift
-from karatline.operators.ranking import latest_per_key
+from karatline.functions.times import shift
 from karatline.rules import ALLOWED_LATENESS
-from karatline.session import cached, work_folder
-from karatline.sources import files
-from karatline.sources.dataset import Dataset
-from karatline.sources.messages import also_reject, decode_messages, rejected_messages, valid_messages
-from karatline.sources.schemas import PRICE_MESSAGES, QUARANTINE
+from karatline.session import work_folder
+from karatline.sources.dataset import Dataset, read_if_written
+from karatline.sources.messages import also_reject, decode_messages
+from karatline.sources.schemas import QUARANTINE
 from karatline.sources.topics import FolderTopic, Topic
-from karatline.streaming.runner import DRAIN, Pace, start, wait_for
+from karatline.streaming.runner import DRAIN, Pace, wait_for
 
 # How far one partition of the topic may lag behind the others.
 ARRIVAL_SLACK = timedelta(minutes=1)
-_WAIT = ALLOWED_LATENESS + ARRIVAL_SLACK
-
-_TICK_COLUMNS = ("message_id", "metal", "ingestion_timestamp", "price_usd")
+# This long after a poll time, no message for it can still be on time.
+SETTLING_TIME = ALLOWED_LATENESS + ARRIVAL_SLACK
 
 
 def screen_records(messages: DataFrame) -> DataFrame:
@@ -52,181 +49,35 @@ def _require_tick(decoded: DataFrame) -> DataFrame:
     return also_reject(decoded, no_metal=F.col("metal").isNull(), bad_price=~is_sound(F.col("price_usd")))
 
 
-def with_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Let Spark forget poll times that only a late message could still have.
-
-    On its own, a watermark follows the newest poll time, and one producer with a fast clock
-    would make Spark drop everyone else's messages. Spark takes the slower of two watermarks,
-    so a second one that follows the arrival time, and adds no rows, holds it back.
-    """
-    time, delay = "ingestion_timestamp", f"{_WAIT.total_seconds():.0f} seconds"
-    arrivals = messages.select(F.col("broker_time").alias(time)).withWatermark(time, delay)
-    clock = arrivals.where(F.col(time) < instant(datetime.min))
-    return rows.withWatermark(time, delay).unionByName(clock, allowMissingColumns=True)
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _write_batch(rows: DataFrame, log: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, log: str, batch_id: int) -> None:
     """Add a batch to a log. A replayed batch replaces its earlier attempt."""
     rows.hint("rebalance").write.parquet(f"{log}/batch_id={batch_id}", mode="overwrite")
 
 
-def _read_batches(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
-    return _read_parquet(spark, log, StructType(schema.fields[:]).add("batch_id", "long"))
+def read_batches(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    return read_if_written(spark, log, StructType([*schema]).add("batch_id", "long"))
 
 
 @dataclass(frozen=True, kw_only=True)
 class Monitor(ABC):
-    """A result that is kept current from the topic, in a folder of its own.
-
-    Messages that `screen` rejects go to `folder/set_aside` with their reason.
-    """
+    """A result that is kept current from the topic, in a folder of its own."""
 
     screen: Callable[[DataFrame], DataFrame] = screen_ticks
 
+    @abstractmethod
     def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
         """Start the monitor, or resume it where it stopped."""
-        messages = topic.subscribe(spark, pace.batch_size)
-        rejected = rejected_messages(self.screen(messages))
-        set_aside = rejected.writeStream.format("parquet").option("path", f"{folder}/set_aside")
-        return [
-            start(self._writer(messages, folder), f"{folder}/checkpoints/result", pace),
-            start(set_aside, f"{folder}/checkpoints/set_aside", pace),
-        ]
+
+    @abstractmethod
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The result so far, the newest periods included."""
 
     def set_aside(self, spark: SparkSession, folder: str) -> DataFrame:
-        return _read_parquet(spark, f"{folder}/set_aside", QUARANTINE)
+        """The messages that `screen` has rejected, with the reason."""
+        return read_if_written(spark, f"{folder}/set_aside", QUARANTINE).select(*QUARANTINE.names)
 
     def drain_dataset(self, spark: SparkSession, dataset_folder: str) -> DataFrame:
         """Run over all messages of a dataset, and read the result."""
         output = work_folder(spark, "monitor")
         wait_for(self.start(spark, FolderTopic(Dataset(spark, dataset_folder).path("price_messages")), output))
         return self.read(spark, output)
-
-    @abstractmethod
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The result so far, the newest periods included."""
-
-    @abstractmethod
-    def _writer(self, messages: DataFrame, folder: str) -> DataStreamWriter:
-        """Prepare the query that keeps the result."""
-
-
-@dataclass(frozen=True, kw_only=True)
-class WatermarkMonitor(Monitor):
-    """A monitor whose state lives in Spark's state store and expires with the watermark.
-
-    `plan` takes the accepted rows and the raw messages, for `with_watermark`. With a `key`,
-    each batch logs the rows that it changed and the newest version of a key counts; without
-    one, rows are only ever appended.
-    """
-
-    plan: Callable[[DataFrame, DataFrame], DataFrame]
-    key: Sequence[str] = ()
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        schema = self._result(spark.createDataFrame([], PRICE_MESSAGES)).schema
-        if not self.key:
-            return _read_parquet(spark, f"{folder}/result", schema)
-        versions = _read_batches(spark, f"{folder}/result", schema)
-        return latest_per_key(versions, self.key, F.col("batch_id")).select(*schema.names)
-
-    def _result(self, messages: DataFrame) -> DataFrame:
-        return self.plan(valid_messages(self.screen(messages)), messages)
-
-    def _writer(self, messages: DataFrame, folder: str) -> DataStreamWriter:
-        writer, path = self._result(messages).writeStream, f"{folder}/result"
-        if not self.key:
-            return writer.format("parquet").option("path", path)
-        return writer.outputMode("update").foreachBatch(lambda rows, batch_id: _write_batch(rows, path, batch_id))
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The last finished batch, the slot that it wrote, and the poll time before which all is final."""
-
-    batch_id: int = -1
-    slot: int = 1
-    settled: datetime = datetime.min.replace(tzinfo=EPOCH.tzinfo)
-
-
-@dataclass(frozen=True, kw_only=True)
-class CarryMonitor(Monitor):
-    """A monitor that looks along each metal's series, and carries the ticks it still needs in a table.
-
-    State that is keyed by metal would send all gold messages through one task. Here each
-    batch is an ordinary distributed job over the carried and the new ticks.
-
-    `evaluate` gives result rows with `settles_at`: the poll time that must be final for the
-    row to be. Final rows are appended to `folder/confirmed`; the others are stored as
-    provisional and replaced by the next batch. `retain` picks the ticks to carry on, given
-    the poll time before which no more can come. Batches write to two slots in turn, so the
-    input of a replayed batch is intact and old state takes no space.
-    """
-
-    evaluate: Callable[[DataFrame], DataFrame]
-    retain: Callable[[DataFrame, datetime], DataFrame]
-    # False if messages of any age are taken, so that nothing is ever final.
-    settles: bool = True
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        progress = self._progress(spark, folder)
-        if progress.batch_id < 0:
-            no_ticks = self.screen(spark.createDataFrame([], PRICE_MESSAGES)).select(*_TICK_COLUMNS)
-            return self.evaluate(no_ticks).drop("settles_at")
-        provisional = spark.read.parquet(f"{folder}/slot{progress.slot}/provisional")
-        confirmed = _read_batches(spark, f"{folder}/confirmed", provisional.schema)
-        return confirmed.where(F.col("batch_id") <= progress.batch_id).drop("batch_id").unionByName(provisional)
-
-    def carried(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The ticks that the monitor still remembers."""
-        return spark.read.parquet(f"{folder}/slot{self._progress(spark, folder).slot}/carry")
-
-    def _writer(self, messages: DataFrame, folder: str) -> DataStreamWriter:
-        accepted = valid_messages(self.screen(messages)).select("broker_time", *_TICK_COLUMNS)
-        return accepted.writeStream.foreachBatch(lambda batch, batch_id: self._advance(batch, batch_id, folder))
-
-    def _advance(self, batch: DataFrame, batch_id: int, folder: str) -> None:
-        spark = batch.sparkSession
-        before = self._progress(spark, folder)
-        if batch_id <= before.batch_id:
-            return
-        slot = f"{folder}/slot{1 - before.slot}"
-        with cached(batch) as fresh:
-            is_overtaken = F.col("ingestion_timestamp") < instant(before.settled)
-            arrived, overtaken = fresh.agg(F.unix_micros(F.max("broker_time")), F.count_if(is_overtaken)).first()
-            if overtaken:
-                # On time by their own clock, but delivered after their period was made final.
-                _write_batch(fresh.where(is_overtaken), f"{folder}/overtaken", batch_id)
-            settled = before.settled
-            if self.settles and arrived is not None:
-                settled = max(settled, from_micros(arrived) - _WAIT)
-            ticks = fresh.where(~is_overtaken).select(*_TICK_COLUMNS)
-            if before.batch_id >= 0:
-                ticks = ticks.unionByName(self.carried(spark, folder))
-            self._store_results(self.evaluate(ticks), before.settled, settled, slot, folder, batch_id)
-            self.retain(ticks, settled).hint("rebalance").write.parquet(f"{slot}/carry", mode="overwrite")
-        files.write_note(spark, f"{slot}/progress.json", {"batch_id": batch_id, "settled": settled.isoformat()})
-
-    def _store_results(
-        self, results: DataFrame, was_settled: datetime, settled: datetime, slot: str, folder: str, batch_id: int
-    ) -> None:
-        settles_at = F.coalesce("settles_at", instant(settled))
-        with cached(results.where(settles_at >= instant(was_settled))) as news:
-            if self.settles:
-                _write_batch(news.where(settles_at < instant(settled)).drop("settles_at"), f"{folder}/confirmed", batch_id)
-            provisional = news.where(settles_at >= instant(settled)).drop("settles_at")
-            provisional.hint("rebalance").write.parquet(f"{slot}/provisional", mode="overwrite")
-
-    @staticmethod
-    def _progress(spark: SparkSession, folder: str) -> _Progress:
-        finished = [_Progress()]
-        for slot in (0, 1):
-            if note := files.read_note(spark, f"{folder}/slot{slot}/progress.json"):
-                finished.append(_Progress(note["batch_id"], slot, datetime.fromisoformat(note["settled"])))
-        return max(finished, key=lambda progress: progress.batch_id)

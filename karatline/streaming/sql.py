@@ -109,7 +109,8 @@ LIVE_SNAPSHOT = f"""
 WITH {_LIVE},
 sessions AS (
     SELECT metal, {_FIRST} AS opening, {_LAST} AS latest, max(ingestion_timestamp) AS last_time
-    FROM (FROM ticks QUALIFY ingestion_timestamp >= max(ingestion_timestamp) OVER (PARTITION BY metal) - INTERVAL 6 HOUR)
+    FROM (FROM ticks
+          QUALIFY ingestion_timestamp >= max(ingestion_timestamp) OVER (PARTITION BY metal) - INTERVAL 6 HOUR)
     GROUP BY metal)
 SELECT metal, latest AS price_usd, last_time AS ingestion_timestamp, opening AS session_open,
        {rounded(pct("opening", "latest"), 3)} AS session_pct_change, {icon("session_pct_change")} AS trend_icon

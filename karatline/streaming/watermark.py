@@ -1,0 +1,69 @@
+"""Monitors whose state lives in Spark's state store and expires with the watermark."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from karatline.functions.times import instant
+from karatline.operators.frames import literal_frame
+from karatline.operators.ranking import latest_per_key
+from karatline.sources.dataset import read_if_written
+from karatline.sources.messages import rejected_messages, valid_messages
+from karatline.sources.schemas import PRICE_MESSAGES
+from karatline.sources.topics import Topic
+from karatline.streaming.monitor import SETTLING_TIME, Monitor, read_batches, write_batch
+from karatline.streaming.runner import DRAIN, Pace, start
+
+
+def with_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Let Spark forget poll times that only a late message could still have.
+
+    On its own, a watermark follows the newest poll time, and one producer with a fast clock
+    would make Spark drop everyone else's messages. Spark takes the slower of two watermarks,
+    so a second one that follows the arrival time, and adds no rows, holds it back.
+    """
+    time, delay = "ingestion_timestamp", f"{SETTLING_TIME.total_seconds():.0f} seconds"
+    arrivals = messages.select(F.col("broker_time").alias(time)).withWatermark(time, delay)
+    clock = arrivals.where(F.col(time) < instant(datetime.min))
+    return rows.withWatermark(time, delay).unionByName(clock, allowMissingColumns=True)
+
+
+@dataclass(frozen=True, kw_only=True)
+class WatermarkMonitor(Monitor):
+    """`plan` takes the accepted rows and, for `with_watermark`, the raw messages.
+
+    With a `key`, each batch logs the rows that it changed and the newest version of a key
+    counts; without one, rows are only ever appended.
+    """
+
+    plan: Callable[[DataFrame, DataFrame], DataFrame]
+    key: Sequence[str] = ()
+
+    def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
+        messages = topic.subscribe(spark, pace.batch_size)
+        rejected = rejected_messages(self.screen(messages))
+        set_aside = rejected.writeStream.format("parquet").option("path", f"{folder}/set_aside")
+        return [
+            start(self._writer(messages, f"{folder}/result"), f"{folder}/checkpoints/result", pace),
+            start(set_aside, f"{folder}/checkpoints/set_aside", pace),
+        ]
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        schema = self._result(literal_frame(spark, PRICE_MESSAGES)).schema
+        if not self.key:
+            return read_if_written(spark, f"{folder}/result", schema)
+        versions = read_batches(spark, f"{folder}/result", schema)
+        return latest_per_key(versions, self.key, F.col("batch_id")).select(*schema.names)
+
+    def _result(self, messages: DataFrame) -> DataFrame:
+        return self.plan(valid_messages(self.screen(messages)), messages)
+
+    def _writer(self, messages: DataFrame, path: str) -> DataStreamWriter:
+        writer = self._result(messages).writeStream
+        if not self.key:
+            return writer.format("parquet").option("path", path)
+        return writer.outputMode("update").foreachBatch(lambda rows, batch_id: write_batch(rows, path, batch_id))

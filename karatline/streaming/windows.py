@@ -10,7 +10,8 @@ from karatline.operators.bars import bar_measures, tick_order
 from karatline.plans.market.gold import pair_prices
 from karatline.rules import GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
 from karatline.sources.messages import FIELDS
-from karatline.streaming.monitor import WatermarkMonitor, screen_records, with_watermark
+from karatline.streaming.monitor import screen_records
+from karatline.streaming.watermark import WatermarkMonitor, with_watermark
 
 
 def _window(length: timedelta, every: timedelta) -> Column:
