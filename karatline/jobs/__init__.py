@@ -1,4 +1,4 @@
-"""Batch jobs that write tables. Each can be run again after a failure.
+"""Batch jobs that write tables. One that changes a table can be run again after a failure.
 
 Beside a job, `query_<name>(spark, folder)` runs it on a dataset folder, writes to a new
 working folder, and reads the result back from what was written.

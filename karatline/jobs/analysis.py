@@ -47,14 +47,14 @@ class MarketAnalysis:
         if not freshness_gate(prices, as_of).first().has_new_data:
             logger.info("No fresh price as of %s; the run is skipped.", as_of)
             return None
-        as_of, now = as_of.replace(tzinfo=as_of.tzinfo or UTC), datetime.now(UTC)
+        as_of = as_of.replace(tzinfo=as_of.tzinfo or UTC)
         run_id = str(uuid5(NAMESPACE_OID, f"market analysis {micros(as_of - EPOCH)}"))
 
         def stored_reply() -> DataFrame:
-            return self.replies.read_range(spark, min(as_of, now)).where(F.col("run_id") == run_id)
+            return self.replies.read_range(spark, as_of).where(F.col("run_id") == run_id)
 
         if stored_reply().isEmpty():
-            run = {"run_id": F.lit(run_id), "run_at": instant(now)}
+            run = {"run_id": F.lit(run_id), "run_at": instant(max(as_of, datetime.now(UTC)))}
             self.replies.append(self.model(self.prompt(prices, vectors, as_of).withColumns(run)))
         self.analysis.append_missing(analysis_rows(stored_reply(), self.questions, self.anchored), ["run_id"])
         return run_id
@@ -90,7 +90,7 @@ def query_run_market_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run one analysis as of the last load, with the newest stored reply as the model's."""
     data, output = Dataset(spark, folder), work_folder(spark, "analysis")
     job = MarketAnalysis(
-        question_list(data["analysis_questions"]),
+        question_list(data),
         question_targets(data["question_vectors"], ALL_QUESTIONS),
         newest_stored_reply(data["model_replies"]),
         reply_table(f"{output}/model_replies"),

@@ -37,6 +37,6 @@ def query_repair_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a copy of the analysis table, and show it with what became of each run."""
     data, analysis = Dataset(spark, folder), analysis_table(work_folder(spark, "repair"))
     analysis.create(data["enriched_analysis"])
-    actions = repair_analysis(data["model_replies"], question_list(data["analysis_questions"]), analysis)
+    actions = repair_analysis(data["model_replies"], question_list(data), analysis)
     merged = analysis.read(spark).select(*ENRICHED_ANALYSIS.names)
     return look_up(merged, actions, ["run_id"]).fillna({"action": "kept"})

@@ -72,7 +72,8 @@ def embedding_model(connect: Callable[[], Embed]) -> Callable[[DataFrame], DataF
         for lines in batches:
             yield pd.Series([vector for texts in batched(lines, _TEXTS_PER_REQUEST) for vector in embed(list(texts))])
 
-    return lambda lines: lines.withColumn("embedding", embedding_of("line"))
+    embed_once = embedding_of.asNondeterministic()
+    return lambda lines: lines.withColumn("embedding", embed_once("line"))
 
 
 def http_embedding(url: str, model: str) -> Embed:

@@ -28,7 +28,8 @@ from karatline.sources.tables import ROWS_PER_FILE, DatedTable, Dates, price_tab
 # One scheduled poll gives one price per metal, whatever was retried or replayed.
 NATURAL_KEY = ["airflow_run_id", "metal"]
 _PRICE_COLUMNS = ("price_usd", "api_timestamp", "ingestion_timestamp")
-_DEDUPLICATED = StructType(RAW_PRICES.fields[:]).add("copies", "long").add("record_id", "string")
+_SET_ASIDE = StructType([*RAW_PRICES]).add("reason", "string")
+_DEDUPLICATED = StructType([*RAW_PRICES]).add("copies", "long").add("record_id", "string")
 
 
 def deduplicate(prices: DataFrame) -> DataFrame:
@@ -55,9 +56,12 @@ def _lacks_key() -> Column:
 
 
 def store_by_key(prices: DataFrame, table: DatedTable, set_aside_path: str) -> None:
-    """Create `table` with one row per poll and metal, ready for `merge_messages`."""
-    prices.where(_lacks_key()).withColumn("reason", F.lit("no_key")).write.parquet(set_aside_path)
-    table.create(deduplicate(prices.where(~_lacks_key())))
+    """Fill `table` with one row per poll and metal, ready for `merge_messages`, unless it has rows already."""
+    table.recover(prices.sparkSession)
+    if table.read(prices.sparkSession).isEmpty():
+        keyless = prices.where(_lacks_key()).withColumn("reason", F.lit("no_key"))
+        price_table(set_aside_path, _SET_ASIDE).append_missing(keyless, ["event_id"])
+        table.replace_all(deduplicate(prices.where(~_lacks_key())))
 
 
 def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTable) -> DataFrame:
@@ -105,10 +109,11 @@ def backfill_from_polls(
 
 
 def _partition_sizes(rows: DataFrame, date_column: str, distinct: str) -> DataFrame:
-    return rows.groupBy(date_column).agg(
+    with_files = rows.select(date_column, distinct, F.input_file_name().alias("file"))
+    return with_files.groupBy(date_column).agg(
         F.count("*").alias("rows"),
         F.count_distinct(distinct).alias("distinct"),
-        F.count_distinct("_metadata.file_path").alias("files"),
+        F.count_distinct("file").alias("files"),
     )
 
 

@@ -128,5 +128,5 @@ def write_session_report(prices: DataFrame, questions: Questions, analysis: Date
 def query_session_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store a computed run for every half hour of history, and read the answers."""
     data, analysis = Dataset(spark, folder), analysis_table(work_folder(spark, "session-report"))
-    write_session_report(data["raw_prices"], question_list(data["analysis_questions"]), analysis)
+    write_session_report(data["raw_prices"], question_list(data), analysis)
     return analysis.read(spark).select("run_at", "question_no", "question", "figure", "answer")

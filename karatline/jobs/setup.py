@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from karatline.session import work_folder
 from karatline.sources import files, schemas
-from karatline.sources.dataset import Dataset
+from karatline.sources.dataset import Dataset, read_if_written
 from karatline.sources.tables import DatedTable, analysis_table, price_table
 
 
@@ -44,14 +44,17 @@ def _quoted(text: str) -> str:
 
 
 def recreate_tables(sources: Dataset, location: str, database: str) -> None:
-    """Drop both tables from `database`, create them afresh under `location` and load `sources`."""
+    """Drop both tables from `database`, create them afresh under `location` and load `sources`.
+
+    A table that `sources` lacks starts out empty.
+    """
     spark = sources.spark
     location = files.qualify(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
     for table in catalog_tables(Dataset(spark, location)):
         name, storage = f"`{database}`.{table.name}", table.storage
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        storage.replace_all(sources[table.name])
+        storage.replace_all(read_if_written(spark, sources.path(table.name), storage.schema))
         spark.sql(
             f"""
             CREATE TABLE {name} (

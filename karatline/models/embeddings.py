@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, Word2Vec
@@ -14,9 +15,9 @@ from karatline.operators.bars import ticks
 from karatline.operators.frames import literal_frame, spread
 from karatline.plans.answers.parsing import Questions, question_list
 from karatline.plans.market.spikes import TICK_COLUMNS
-from karatline.plans.retrieval.lines import history_lines, price_line
+from karatline.plans.retrieval.lines import context_lines, history_lines, price_line
 from karatline.plans.retrieval.prompts import numbered_questions
-from karatline.plans.retrieval.search import ALL_QUESTIONS
+from karatline.plans.retrieval.search import ALL_QUESTIONS, Targets, question_targets
 from karatline.rules import EMBEDDING_SIZE
 from karatline.session import materialize, work_folder
 from karatline.sources.dataset import Dataset, read_table
@@ -117,6 +118,14 @@ def write_vector_store(lines: DataFrame, questions: DataFrame, encoder: Encoder,
         encoder(rows).select(*layout.names).write.parquet(store.path(table))
 
 
+def embed_session(
+    prices: DataFrame, as_of: datetime, questions: Questions, encoder: Encoder
+) -> tuple[DataFrame, Targets]:
+    """The vectors of one session's lines and of the joined questions, for a run that has no vector store."""
+    vectors = encoder(context_lines(prices, as_of).distinct())
+    return vectors, question_targets(encoder(question_lines(prices.sparkSession, questions)), ALL_QUESTIONS)
+
+
 def write_text_vectors(prices: DataFrame, folder: str) -> DataFrame:
     """Fit TF-IDF on the lines of all sound prices; save the model and the vectors in `folder`."""
     spark = prices.sparkSession
@@ -145,6 +154,6 @@ def query_text_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def query_embed_context_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A learnt vector for every price row (by event id) and every question (by topic)."""
     data, store = Dataset(spark, folder), Dataset(spark, work_folder(spark, "vector-store"))
-    embed_with_word2vec(data["raw_prices"], question_list(data["analysis_questions"]), store)
+    embed_with_word2vec(data["raw_prices"], question_list(data), store)
     lines = store["context_vectors"].select(F.lit("line").alias("kind"), F.col("event_id").alias("key"), "embedding")
     return lines.union(store["question_vectors"].select(F.lit("question"), "topic", "embedding"))

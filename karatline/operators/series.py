@@ -8,15 +8,14 @@ within slices. The result equals that of the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from karatline.functions.times import DAY, HOUR, micros
+from karatline.operators.joins import look_up
 from karatline.session import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
@@ -27,7 +26,8 @@ _SLICE, _TIE_SLICE = "_slice", "_tie_slice"
 _NULL_POSITION = -(1 << 62)
 # Rows bunch up within a slice, so a crowded one is cut finer than its size alone asks for.
 _CUT_MARGIN = 8
-_TIE_PREFIX_LENGTH = 4
+# About the most pieces that the rows of one position are cut into.
+_MAX_TIE_CUTS = 4096
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Order:
     def by_time(
         cls, keys: Sequence[str], time: Column | str, tie: Column, descending: bool = False
     ) -> "Order":
-        width: timedelta = DAY if keys else HOUR
+        width = DAY if keys else HOUR
         return cls(keys, F.unix_micros(time), tie, micros(width), descending)
 
 
@@ -145,11 +145,9 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
     Labels sort like the rows in them. If nothing is crowded this costs one count.
     """
     limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    position = F.col(_POSITION)
-    rows = rows.withColumns(
-        {_POSITION: F.coalesce(order.position, F.lit(_NULL_POSITION)), _TIE: order.tie}
-    ).withColumns({_SLICE: position - F.pmod(position, F.lit(order.slice_width)), _TIE_SLICE: F.lit("")})
-    cell = [*order.keys, _SLICE]
+    position, cell = F.col(_POSITION), [*order.keys, _SLICE]
+    rows = rows.withColumns({_POSITION: F.coalesce(order.position, F.lit(_NULL_POSITION)), _TIE: order.tie})
+    rows = rows.withColumns({_SLICE: position - F.pmod(position, F.lit(order.slice_width)), _TIE_SLICE: F.lit(0)})
     while True:
         crowded = (
             rows.groupBy(*cell)
@@ -159,20 +157,24 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
         widest = crowded.agg(F.max(F.col("_high") - F.col("_low"))).first()[0]
         if widest is None:
             return rows
-        pieces = F.col("_rows") * _CUT_MARGIN / limit
-        width = F.ceil((F.col("_high") - F.col("_low") + 1) / pieces)
-        cuts = materialize(crowded.select(F.struct(*cell).alias("_cell"), "_low", width.alias("_width")))
-        marked = rows.join(cuts, F.struct(*cell) == F.col("_cell"), "left")
+        marked = look_up(rows, materialize(crowded), cell)
         if widest == 0:
-            return _slice_single_positions(marked, order).select(*rows.columns)
-        finer = position - F.pmod(position - F.col("_low"), F.col("_width"))
+            return _slice_by_tie(marked, cell, limit).select(*rows.columns)
+        width = F.ceil((F.col("_high") - F.col("_low") + 1) / (F.col("_rows") * _CUT_MARGIN / limit))
+        finer = position - F.pmod(position - F.col("_low"), width)
         rows = marked.withColumn(_SLICE, F.coalesce(finer, F.col(_SLICE))).select(*rows.columns)
 
 
-def _slice_single_positions(marked: DataFrame, order: Order) -> DataFrame:
-    """Thin out the slices that are crowded at one position: drop copies, cut by the tie."""
-    is_crowded = F.col("_width").isNotNull()
-    distinct = marked.where(is_crowded).dropDuplicates([*order.keys, _POSITION, _TIE])
-    if isinstance(marked.schema[_TIE].dataType, StringType):
-        distinct = distinct.withColumn(_TIE_SLICE, F.left(_TIE, F.lit(_TIE_PREFIX_LENGTH)))
-    return marked.where(~is_crowded).unionByName(distinct)
+def _slice_by_tie(marked: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
+    """Thin out the slices that are crowded at one position: drop copies, and cut at ties drawn by hash."""
+    is_crowded = F.col("_rows").isNotNull()
+    distinct = marked.where(is_crowded).dropDuplicates([*cell, _TIE])
+    rows_per_cut = F.greatest(F.lit(limit / _CUT_MARGIN), F.col("_rows") / _MAX_TIE_CUTS)
+    cuts = (
+        distinct.where(F.pmod(F.xxhash64(_TIE), F.ceil(rows_per_cut)) == 0)
+        .groupBy(*cell)
+        .agg(F.collect_list(_TIE).alias("_cuts"))
+    )
+    cuts_passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col(_TIE)))
+    thinned = look_up(distinct, materialize(cuts), cell).withColumn(_TIE_SLICE, cuts_passed)
+    return marked.where(~is_crowded).unionByName(thinned.drop("_cuts"))

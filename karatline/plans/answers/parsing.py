@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.replies import loose_pieces, numbered_item
-from karatline.rules import NO_ANSWER
+from karatline.rules import DEFAULT_QUESTIONS, NO_ANSWER
 from karatline.sources.dataset import Dataset, constant_rows
 
 # Question numbers with their texts, in the order in which they are asked.
@@ -15,8 +15,11 @@ Questions = Mapping[int, str]
 _RUN_COLUMNS = ("run_id", "run_at", "data_window_start", "data_window_end")
 
 
-def question_list(questions: DataFrame) -> Questions:
-    return dict(sorted((row.question_no, row.question) for row in constant_rows(questions)))
+def question_list(data: Dataset) -> Questions:
+    """The dataset's own questions, or the default ones if it has no such table."""
+    if "analysis_questions" not in data:
+        return DEFAULT_QUESTIONS
+    return dict(sorted((row.question_no, row.question) for row in constant_rows(data["analysis_questions"])))
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
@@ -86,10 +89,10 @@ def parser_disagreements(replies: DataFrame, questions: Questions) -> DataFrame:
 def query_split_answers_anchored(spark: SparkSession, folder: str) -> DataFrame:
     """Every reply split into one answer per question by its item numbers."""
     data = Dataset(spark, folder)
-    return split_answers_anchored(data["model_replies"], question_list(data["analysis_questions"]))
+    return split_answers_anchored(data["model_replies"], question_list(data))
 
 
 def query_parser_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Where the loose and the anchored parser give different answers."""
     data = Dataset(spark, folder)
-    return parser_disagreements(data["model_replies"], question_list(data["analysis_questions"]))
+    return parser_disagreements(data["model_replies"], question_list(data))

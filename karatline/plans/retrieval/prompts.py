@@ -84,7 +84,7 @@ def write_prompts(data: Dataset, path: str, instruction: str = "") -> DataFrame:
         data["raw_prices"],
         data["context_vectors"],
         question_targets(data["question_vectors"], ALL_QUESTIONS),
-        question_list(data["analysis_questions"]),
+        question_list(data),
         instruction,
     )
     prompts.write.parquet(path)

@@ -24,4 +24,12 @@ RETRIEVAL_DEPTH = 15
 QUESTIONS_PER_RUN = 5
 # The word that marks each question, whatever its wording, in the order they are asked.
 TOPICS = ("spike", "momentum", "decoupled", "ratio", "trend")
+# What a run asks where the dataset has no question list of its own.
+DEFAULT_QUESTIONS = {
+    1: "Did any price spike by more than 0.3%, and did one metal move alone or several together?",
+    2: "From the first half of the session to the second, is XAU momentum accelerating or cooling?",
+    3: "Has any metal decoupled from the others, and does that make the market Risk-On or Risk-Off?",
+    4: "Where is the XAU/XAG ratio heading, and how strong does that make silver?",
+    5: "From its first and last price, is each metal's trend UP, DOWN or SIDEWAYS?",
+}
 NO_ANSWER = "N/A"

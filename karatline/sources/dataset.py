@@ -37,6 +37,9 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def __contains__(self, table: str) -> bool:
+        return files.exists(self.spark, self.path(table))
+
     def __getitem__(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(TABLES[table]).parquet(self.path(table))
         return spread(rows) if table in _JSON_TABLES else rows

@@ -77,11 +77,14 @@ class DatedTable:
         self._writer(rows).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        # A stopped swap that was completed only later would undo this append.
+        self.recover(rows.sparkSession)
         self._writer(rows).save(self.path, mode="append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""
         if self.exists(rows.sparkSession):
+            self.recover(rows.sparkSession)
             stored = self.read_dates(rows.sparkSession, self.dates_of(rows)).select(*key)
             rows = rows.join(stored, list(key), "anti")
         self.append(rows)
@@ -128,8 +131,8 @@ class DatedTable:
     def _swap_in(self, spark: SparkSession, folder: str, plan: Mapping[str, int]) -> None:
         staged = self._read_folder(spark, f"{folder}/rows")
         files_per_date = {day: math.ceil(count / ROWS_PER_FILE) for day, count in plan.items()}
-        writer = self._writer(staged, files_per_date).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        writer = self._writer(staged, files_per_date)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
         # A dynamic overwrite never reaches a date that is left without rows.
         nothing = literal_frame(spark, self.schema)
         for day in (day for day, count in plan.items() if count == 0):

@@ -39,7 +39,7 @@ def query_append_analysis_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Parse all replies into a new analysis table, and read that table."""
     data, output = Dataset(spark, folder), work_folder(spark, "answers")
     analysis = analysis_table(f"{output}/enriched_analysis")
-    questions = question_list(data["analysis_questions"])
+    questions = question_list(data)
     wait_for([start_appending_answers(spark, data.path("model_replies"), questions, analysis, f"{output}/checkpoint")])
     run_id, *rest = ENRICHED_ANALYSIS.names
     return analysis.read(spark).select(run_id, "question_no", *rest, analysis.date_column)

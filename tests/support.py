@@ -1,8 +1,10 @@
 """Helpers for comparing results and for building small datasets."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -26,6 +28,25 @@ def shared_dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def tick(event_id: str, metal: str | None, price: float, time: datetime | None, run: str | None = None) -> tuple:
+    """A row of the price table that was quoted and loaded at its poll time."""
+    return (event_id, metal, price, time, time, time or START, run)
+
+
+def message(number: int, metal: str | None, price: object, time: datetime, run: str = "run", delay: float = 0) -> tuple:
+    """A message that reaches the topic `delay` minutes after its poll."""
+    polled = time.replace(tzinfo=None).isoformat()
+    record = {"metal": metal, "price_usd": price, "ingestion_timestamp": polled, "airflow_run_id": run}
+    return (number, number % 3, time + timedelta(minutes=delay), json.dumps(record))
+
+
+def response(number: int, time: datetime, metals: str | None, run: str | None = "run", **prices: object) -> tuple:
+    """An accepted provider response with a rate for each of `prices`."""
+    rates = {f"USD{metal}": price for metal, price in prices.items()}
+    body = {"success": True, "timestamp": int(time.timestamp()), "base": "USD", "rates": rates}
+    return (number, number % 2, run, time, metals, 200, json.dumps(body))
+
+
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = to_arrow_schema(TABLES[table]).remove_metadata()
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -38,6 +59,7 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFram
 
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A dataset folder with the given rows; the other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
     for table in TABLES:
         pq.write_table(arrow_table(table, tables.get(table, ())), folder / f"{table}.parquet")
     return str(folder)
@@ -53,6 +75,30 @@ def land(folder: Path, table: str, batches: Iterable[Iterable[Sequence]]) -> Non
         os.utime(path, (START.timestamp() + number,) * 2)
 
 
+def data_files(folder: Path | str) -> dict[str, set[str]]:
+    """The names of a table's files by partition value. Spark never uses a name twice."""
+    partitions = Path(folder).glob("*=*")
+    return {path.name.partition("=")[2]: {file.name for file in path.glob("*.parquet")} for path in partitions}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive execution."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -80,15 +126,17 @@ def _same(one: object, other: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:
     """The same rows in any order, numbers within 1e-9."""
-    got, wanted = (sorted(side if isinstance(side, list) else rows_of(side), key=_sort_key) for side in (actual, expected))
+    sides = (side if isinstance(side, list) else rows_of(side) for side in (actual, expected))
+    got, wanted = (sorted(side, key=_sort_key) for side in sides)
     for one, other in zip(got, wanted):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} instead of {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, ignoring: Sequence[str] = ()) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str, ignoring: Sequence[str] = ()) -> None:
     """The result has the columns, types and rows that `sql` gives on the dataset."""
-    actual, expected = result.drop(*ignoring).toArrow(), run_sql(folder, sql)
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    actual, expected = table.drop_columns(list(ignoring)), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     kinds = [[str(kind).split("[")[0] for kind in table.schema.types] for table in (actual, expected)]
     assert kinds[0] == kinds[1]
