@@ -39,7 +39,7 @@ from karatline.streaming import alerts, windows
 from karatline.streaming.answers import start_appending_answers
 from karatline.streaming.load import start_loading
 from karatline.streaming.publish import start_publishing
-from karatline.streaming.runner import Pace, wait_for
+from karatline.streaming.runner import Pace, run_to_end
 
 MONITORS = {
     "dedup": windows.DISTINCT_RECORDS,
@@ -116,10 +116,11 @@ def _remote_encoder(url: str, name: str) -> embeddings.Encoder:
 
 
 @command
-def run_setup(spark: SparkSession, *, data: str, output: str, database: str = "karatline") -> None:
-    """Drop, create and load the price and analysis tables."""
-    recreate_tables(Dataset(spark, data), output, database)
-    _show(describe_partitions(spark, output, database))
+def run_setup(spark: SparkSession, *, output: str, data: str | None = None, database: str = "karatline") -> None:
+    """Drop and create the price and analysis tables, and load them from a dataset if one is given."""
+    target = Dataset(spark, output)
+    recreate_tables(target, database, Dataset(spark, data) if data else None)
+    _show(describe_partitions(target, database))
 
 
 @command
@@ -134,7 +135,7 @@ def run_publish(
     every: timedelta | None = None,
 ) -> None:
     """Turn landed provider responses into price messages."""
-    wait_for(start_publishing(spark, responses, topic_at(topic), state, metals, Pace(batch_size, every)))
+    run_to_end(partial(start_publishing, spark, responses, topic_at(topic), state, metals), Pace(batch_size, every))
 
 
 @command
@@ -149,7 +150,8 @@ def run_load(
 ) -> None:
     """Append the topic's valid messages to the price table, and quarantine the rest."""
     tables = price_table(prices), quarantine_table(f"{state}/quarantine")
-    wait_for([start_loading(spark, topic_at(topic), *tables, f"{state}/checkpoints/load", Pace(batch_size, every))])
+    start = partial(start_loading, spark, topic_at(topic), *tables, f"{state}/checkpoints/load")
+    run_to_end(start, Pace(batch_size, every))
 
 
 @command
@@ -211,7 +213,7 @@ def run_append_answers(
     """Parse arriving model replies into rows of the analysis table."""
     questions, table = question_list(Dataset(spark, data)), analysis_table(analysis)
     checkpoint, pace = f"{state}/checkpoints/answers", Pace(batch_size, every)
-    wait_for([start_appending_answers(spark, replies, questions, table, checkpoint, anchored, pace)])
+    run_to_end(partial(start_appending_answers, spark, replies, questions, table, checkpoint, anchored), pace)
 
 
 @command
@@ -317,8 +319,9 @@ def run_monitor(
     every: timedelta | None = None,
 ) -> None:
     """Keep a live result current from the topic."""
-    wait_for(MONITORS[watch].start(spark, topic_at(topic), state, Pace(batch_size, every)))
-    _show(MONITORS[watch].read(spark, state))
+    monitor, folder = MONITORS[watch], f"{state}/{watch}"
+    run_to_end(partial(monitor.start, spark, topic_at(topic), folder), Pace(batch_size, every))
+    _show(monitor.read(spark, folder))
 
 
 @command

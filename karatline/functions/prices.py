@@ -42,6 +42,12 @@ def trend(change: Column) -> Column:
     )
 
 
+def momentum(first_half: Column | str, second_half: Column | str) -> Column:
+    """ACCELERATING if the second change is the larger, whatever the signs, else COOLING; null if one is unknown."""
+    is_faster = F.abs(second_half) > F.abs(first_half)
+    return F.when(is_faster, "ACCELERATING").when(~is_faster, "COOLING")
+
+
 def trend_icon(change: Column) -> Column:
     return F.when(change > 0, "▲").when(change < 0, "▼").otherwise("▬")
 

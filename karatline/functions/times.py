@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from karatline.rules import RUN_INTERVAL, SESSION
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,7 +19,7 @@ _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def from_micros(value: int | None) -> datetime | None:

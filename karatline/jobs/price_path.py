@@ -26,7 +26,7 @@ def polls_to_snapshot(
     """
     topic, table = FolderTopic(f"{folder}/topic"), price_table(f"{folder}/raw_prices")
     wait_for(start_publishing(spark, responses_path, topic, f"{folder}/publish", default_metals))
-    wait_for([start_loading(spark, topic, table, quarantine_table(f"{folder}/quarantine"), f"{folder}/load")])
+    wait_for(start_loading(spark, topic, table, quarantine_table(f"{folder}/quarantine"), f"{folder}/load"))
 
     prices = table.read(spark)
     # Event ids are given here and mean nothing to a reader, so equal times go by price.

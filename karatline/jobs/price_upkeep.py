@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from karatline.functions.text import stable_id
 from karatline.functions.times import instant
 from karatline.operators.bars import tick_order
+from karatline.operators.joins import look_up
 from karatline.operators.ranking import latest_per_key
 from karatline.rules import MAIN_METALS
 from karatline.session import cached, materialize, work_folder
@@ -98,6 +99,7 @@ def backfill_from_polls(
     appended rows as read from the table.
     """
     spark, loaded_at = responses.sparkSession, instant(datetime.now(UTC))
+    table.recover(spark)
     polled = responses.where(F.col("airflow_run_id").isNotNull())
     offered = requested_prices(check_polls(polled), default_metals).where(F.col("price_usd").isNotNull())
     candidates = latest_per_key(
@@ -109,12 +111,10 @@ def backfill_from_polls(
 
 
 def _partition_sizes(rows: DataFrame, date_column: str, distinct: str) -> DataFrame:
-    with_files = rows.select(date_column, distinct, F.input_file_name().alias("file"))
-    return with_files.groupBy(date_column).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(distinct).alias("distinct"),
-        F.count_distinct("file").alias("files"),
-    )
+    """Per date, the number of `rows`, of `files`, and of `distinct` values in one column."""
+    per_file = rows.select(date_column, F.input_file_name().alias("file")).groupBy(date_column, "file").count()
+    per_date = per_file.groupBy(date_column).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+    return look_up(per_date, rows.groupBy(date_column).agg(F.count_distinct(distinct).alias("distinct")), [date_column])
 
 
 def compact_prices(spark: SparkSession, table: DatedTable, dates: Dates | None = None) -> DataFrame:
@@ -134,14 +134,9 @@ def compact_prices(spark: SparkSession, table: DatedTable, dates: Dates | None =
     expected = dict(before.where(is_untidy).select(day, "distinct").collect())
     table.replace_dates(table.read_dates(spark, expected).dropDuplicates(["event_id"]), expected, expected)
 
-    after = _partition_sizes(current(), day, "metal").alias("after")
-    return after.join(before.alias("before"), F.col(f"after.{day}").eqNullSafe(F.col(f"before.{day}"))).select(
-        f"after.{day}",
-        F.col("before.rows").alias("rows_before"),
-        F.col("after.rows").alias("rows_after"),
-        F.col("after.distinct").alias("metals"),
-        F.col("before.files").alias("files_before"),
-        F.col("after.files").alias("files_after"),
+    after = _partition_sizes(current(), day, "metal").toDF(day, "rows_after", "files_after", "metals")
+    return look_up(before.toDF(day, "rows_before", "files_before", "events"), after, [day]).select(
+        day, "rows_before", "rows_after", "metals", "files_before", "files_after"
     )
 
 

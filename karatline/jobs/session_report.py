@@ -8,6 +8,7 @@ from karatline.functions.text import stable_id
 from karatline.functions.times import floor_time, shift
 from karatline.jobs.answer_upkeep import replace_runs
 from karatline.operators.bars import (
+    TICK_COLUMNS,
     bar_measures,
     into_sessions,
     merged_bar_measures,
@@ -17,7 +18,6 @@ from karatline.operators.bars import (
 )
 from karatline.plans.answers.parsing import Questions, question_list
 from karatline.plans.market.sessions import half_changes
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import FRESHNESS, GOLD, NO_ANSWER, RUN_INTERVAL, SESSION, SILVER, SPIKE_PCT
 from karatline.session import work_folder
 from karatline.sources.dataset import Dataset

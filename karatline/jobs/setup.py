@@ -7,9 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karatline.operators.frames import literal_frame
 from karatline.session import work_folder
 from karatline.sources import files, schemas
-from karatline.sources.dataset import Dataset, read_if_written
+from karatline.sources.dataset import Dataset
 from karatline.sources.tables import DatedTable, analysis_table, price_table
 
 
@@ -43,18 +44,16 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def recreate_tables(sources: Dataset, location: str, database: str) -> None:
-    """Drop both tables from `database`, create them afresh under `location` and load `sources`.
-
-    A table that `sources` lacks starts out empty.
-    """
-    spark = sources.spark
-    location = files.qualify(spark, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(location)}")
-    for table in catalog_tables(Dataset(spark, location)):
+def recreate_tables(target: Dataset, database: str, sources: Dataset | None = None) -> None:
+    """Drop both tables from `database`, create them afresh in `target`, and load `sources` if given."""
+    spark, tables = target.spark, catalog_tables(target)
+    # A missing source fails here, before anything is dropped.
+    contents = [sources[table.name] if sources else literal_frame(spark, table.storage.schema) for table in tables]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(files.qualify(spark, target.folder))}")
+    for table, rows in zip(tables, contents):
         name, storage = f"`{database}`.{table.name}", table.storage
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        storage.replace_all(read_if_written(spark, sources.path(table.name), storage.schema))
+        storage.replace_all(rows)
         spark.sql(
             f"""
             CREATE TABLE {name} (
@@ -63,7 +62,7 @@ def recreate_tables(sources: Dataset, location: str, database: str) -> None:
             )
             USING parquet
             PARTITIONED BY ({storage.date_column})
-            LOCATION {_quoted(storage.path)}
+            LOCATION {_quoted(files.qualify(spark, storage.path))}
             COMMENT {_quoted(table.description)}
             TBLPROPERTIES ('layer' = '{table.layer}', 'clustered_by' = '{storage.cluster_column}')
             """
@@ -71,8 +70,9 @@ def recreate_tables(sources: Dataset, location: str, database: str) -> None:
         spark.catalog.recoverPartitions(name)
 
 
-def describe_partitions(spark: SparkSession, location: str, database: str) -> DataFrame:
+def describe_partitions(target: Dataset, database: str) -> DataFrame:
     """What each partition of the two catalog tables holds, with the table's label."""
+    spark = target.spark
 
     def partitions(table: CatalogTable) -> DataFrame:
         name, storage = f"`{database}`.{table.name}", table.storage
@@ -89,11 +89,11 @@ def describe_partitions(spark: SparkSession, location: str, database: str) -> Da
             )
         )
 
-    return reduce(DataFrame.unionByName, map(partitions, catalog_tables(Dataset(spark, location))))
+    return reduce(DataFrame.unionByName, map(partitions, catalog_tables(target)))
 
 
 def query_recreate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load both tables in a new database, and describe their partitions."""
-    location, database = work_folder(spark, "tables"), f"karatline_{uuid4().hex}"
-    recreate_tables(Dataset(spark, folder), location, database)
-    return describe_partitions(spark, location, database)
+    target, database = Dataset(spark, work_folder(spark, "tables")), f"karatline_{uuid4().hex}"
+    recreate_tables(target, database, Dataset(spark, folder))
+    return describe_partitions(target, database)

@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from karatline.functions.prices import is_spike
 from karatline.functions.times import instant, utc_date
-from karatline.operators.bars import tick_changes, tick_order, ticks
-from karatline.plans.market.spikes import TICK_COLUMNS
+from karatline.operators.bars import TICK_COLUMNS, tick_changes, tick_order, ticks
 from karatline.session import materialize, work_folder
 from karatline.sources.dataset import newest, read_table
 from karatline.sources.schemas import STORED_SPIKES

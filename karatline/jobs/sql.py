@@ -7,6 +7,7 @@ from karatline.sources.sql import (
     POLLS,
     TICKS,
     bucket,
+    change_where,
     first_price,
     icon,
     in_sessions,
@@ -120,11 +121,6 @@ SELECT *, 'kept' FROM enriched_analysis WHERE run_id NOT IN (SELECT run_id FROM
 
 _IS_EARLY = "ingestion_timestamp < session_end - INTERVAL 3 HOUR"
 
-
-def _change_where(condition: str) -> str:
-    return pct(f"{first_price()} FILTER ({condition})", f"{last_price()} FILTER ({condition})")
-
-
 SESSION_FIGURES = f"""
 WITH {TICKS},
 moves AS (
@@ -133,7 +129,7 @@ moves AS (
 metals AS (
     SELECT session_end, metal, bool_or(abs(change) > 0.3) AS spiked, {last_price()} AS latest,
            {trend(pct(first_price(), last_price()))} AS trend, max(ingestion_timestamp) AS last_time,
-           abs({_change_where(f"NOT {_IS_EARLY}")}) - abs({_change_where(_IS_EARLY)}) AS speedup
+           abs({change_where(f"NOT {_IS_EARLY}")}) - abs({change_where(_IS_EARLY)}) AS speedup
     FROM moves GROUP BY session_end, metal),
 runs AS (
     SELECT session_end AS run_at,

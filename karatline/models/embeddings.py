@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.replies import topic_of
-from karatline.operators.bars import ticks
+from karatline.operators.bars import TICK_COLUMNS, ticks
 from karatline.operators.frames import literal_frame, spread
 from karatline.plans.answers.parsing import Questions, question_list
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.plans.retrieval.lines import context_lines, history_lines, price_line
 from karatline.plans.retrieval.prompts import numbered_questions
 from karatline.plans.retrieval.search import ALL_QUESTIONS, Targets, question_targets
@@ -23,7 +22,7 @@ from karatline.session import materialize, work_folder
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.schemas import CONTEXT_VECTORS, QUESTION_VECTORS
 
-# Takes rows with a text `line` and adds its `embedding`.
+# Takes rows with a text `line` and gives them with its `embedding`.
 Encoder = Callable[[DataFrame], DataFrame]
 
 _HASHED_SIZE = 64
@@ -59,6 +58,11 @@ def line_words(line: str) -> Column:
     return F.when(text.startswith("Time: "), F.concat(facts, F.coalesce(move, F.array()))).otherwise(prose)
 
 
+def as_words(lines: DataFrame) -> DataFrame:
+    """Replace each `line` by its `words`, unless that has been done."""
+    return lines if "words" in lines.columns else lines.withColumn("words", line_words("line")).drop("line")
+
+
 @dataclass(frozen=True)
 class LineEncoder:
     """A fitted model from a line's words to a unit vector."""
@@ -66,8 +70,9 @@ class LineEncoder:
     model: PipelineModel
 
     def __call__(self, lines: DataFrame) -> DataFrame:
-        encoded = self.model.transform(lines.withColumn("words", line_words("line")))
-        return encoded.select(*lines.columns, vector_to_array("unit", "float32").alias("embedding"))
+        others = lines.drop("line", "words").columns
+        embedding = vector_to_array("unit", "float32").alias("embedding")
+        return self.model.transform(as_words(lines)).select(*others, embedding)
 
     def save(self, path: str) -> None:
         self.model.save(path)
@@ -80,7 +85,7 @@ class LineEncoder:
     def fit_tf_idf(cls, lines: DataFrame) -> "LineEncoder":
         """Hashed words, weighted by their rarity. It only counts, so every fit gives the same model."""
         hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_SIZE)
-        counts = hashing.transform(lines.select(line_words("line").alias("words")))
+        counts = hashing.transform(as_words(lines))
         # An empty table has no frequencies. The added 1 keeps a word that is in every line.
         rarity = [0.0] * _HASHED_SIZE if lines.isEmpty() else IDF(inputCol="counts", outputCol="idf").fit(counts).idf
         weighting = ElementwiseProduct(scalingVec=[1 + idf for idf in rarity], inputCol="counts", outputCol="raw")
@@ -89,7 +94,7 @@ class LineEncoder:
     @classmethod
     def fit_word2vec(cls, lines: DataFrame) -> "LineEncoder":
         """A skip-gram network trained on the distinct lines; a text is the mean of its words."""
-        sentences = materialize(lines.select(line_words("line").alias("words")).distinct())
+        sentences = materialize(as_words(lines).select("words").distinct())
         words = sentences.agg(F.sum(F.size("words"))).first()[0]
         network = Word2Vec(
             inputCol="words",
@@ -130,18 +135,19 @@ def write_text_vectors(prices: DataFrame, folder: str) -> DataFrame:
     """Fit TF-IDF on the lines of all sound prices; save the model and the vectors in `folder`."""
     spark = prices.sparkSession
     distinct = ticks(prices).select(*TICK_COLUMNS).distinct()
-    lines = spread(materialize(distinct.select("event_id", "metal", price_line().alias("line"))))
+    lines = spread(materialize(as_words(distinct.select("event_id", "metal", price_line().alias("line")))))
     encoder = LineEncoder.fit_tf_idf(lines)
     encoder.save(f"{folder}/model")
-    vectors = encoder(lines).drop("line")
+    vectors = encoder(lines)
     vectors.write.parquet(f"{folder}/vectors")
     return spark.read.schema(vectors.schema).parquet(f"{folder}/vectors")
 
 
 def embed_with_word2vec(prices: DataFrame, questions: Questions, store: Dataset) -> None:
     """Train a network on every price line and the questions, and fill `store` with their vectors."""
-    lines, asked = spread(materialize(history_lines(prices))), question_lines(store.spark, questions)
-    encoder = LineEncoder.fit_word2vec(lines.select("line").union(asked.select("line")))
+    lines = spread(materialize(as_words(history_lines(prices))))
+    asked = as_words(question_lines(store.spark, questions))
+    encoder = LineEncoder.fit_word2vec(lines.select("words").union(asked.select("words")))
     encoder.save(f"{store.folder}/model")
     write_vector_store(lines, asked, encoder, store)
 

@@ -1,4 +1,4 @@
-"""Best rows per group, and exact medians."""
+"""Sorted reports, best rows per group, and exact medians."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,11 @@ from karatline.operators.series import Order, with_running_sum
 _LOG_SCALE = 1e15
 
 
+def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """`orderBy` that can split equal rows over several tasks, by the partition that they come from."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -14,8 +14,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from karatline.functions.times import DAY, HOUR, micros
+from karatline.functions.times import micros
 from karatline.operators.joins import look_up
+from karatline.rules import RUN_INTERVAL, SESSION
 from karatline.session import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
@@ -48,7 +49,7 @@ class Order:
     def by_time(
         cls, keys: Sequence[str], time: Column | str, tie: Column, descending: bool = False
     ) -> "Order":
-        width = DAY if keys else HOUR
+        width = SESSION if keys else RUN_INTERVAL
         return cls(keys, F.unix_micros(time), tie, micros(width), descending)
 
 
@@ -154,11 +155,11 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
             .agg(F.count("*").alias("_rows"), F.min(position).alias("_low"), F.max(position).alias("_high"))
             .where(F.col("_rows") > limit)
         )
-        widest = crowded.agg(F.max(F.col("_high") - F.col("_low"))).first()[0]
+        widest = crowded.orderBy((F.col("_high") - F.col("_low")).desc()).select("_low", "_high").first()
         if widest is None:
             return rows
         marked = look_up(rows, materialize(crowded), cell)
-        if widest == 0:
+        if widest["_low"] == widest["_high"]:
             return _slice_by_tie(marked, cell, limit).select(*rows.columns)
         width = F.ceil((F.col("_high") - F.col("_low") + 1) / (F.col("_rows") * _CUT_MARGIN / limit))
         finer = position - F.pmod(position - F.col("_low"), width)

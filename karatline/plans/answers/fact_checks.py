@@ -1,12 +1,15 @@
-"""The model's quoted prices and trend calls, held against the prices that it was shown."""
+"""The model's quoted prices and its calls on trend and momentum, held against the prices that it was shown."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import is_finite, pct_change, trend
+from karatline.functions.prices import is_finite, momentum, pct_change, trend
+from karatline.functions.times import MICROSECOND, shift, steps_between
 from karatline.operators.bars import ticks, timed_rows
 from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
+from karatline.plans.answers.reports import MOMENTUM_QUESTION, MOMENTUM_VERDICTS, verdict_between
+from karatline.rules import GOLD
 from karatline.session import materialize
 from karatline.sources.dataset import Dataset
 
@@ -18,20 +21,33 @@ _CLAIM = _SYMBOL + r"(?=: (UP|DOWN|SIDEWAYS)(?![A-Za-z]))"
 _QUOTE_TOLERANCE = 0.00505
 
 
+def _with_run_window(said: DataFrame, analysis: DataFrame) -> DataFrame:
+    """Add the `start` and `end` of each row's run, and whether it has both."""
+    windows = analysis.groupBy("run_id").agg(
+        F.min("data_window_start").alias("start"), F.max("data_window_end").alias("end")
+    )
+    has_window = F.col("start").isNotNull() & F.col("end").isNotNull()
+    return materialize(look_up(said.distinct(), windows, ["run_id"]).withColumn("has_window", has_window))
+
+
 def _statements(analysis: DataFrame, pattern: str, name: str, kind: str) -> DataFrame:
-    """Each run's distinct statements about a `metal`, with the run's window if it has one."""
+    """Each run's distinct statements about a `metal`, with the run's window."""
     symbols, values = (F.regexp_extract_all("answer", F.lit(pattern), group) for group in (1, 2))
     said = (
         analysis.select("run_id", symbols.alias("metal"), values.alias(name))
         .select("run_id", F.inline(F.arrays_zip("metal", name)))
         .withColumn(name, F.col(name).cast(kind))
-        .distinct()
     )
-    windows = analysis.groupBy("run_id").agg(
-        F.min("data_window_start").alias("start"), F.max("data_window_end").alias("end")
-    )
-    has_window = F.col("start").isNotNull() & F.col("end").isNotNull()
-    return materialize(look_up(said, windows, ["run_id"]).withColumn("has_window", has_window))
+    return _with_run_window(said, analysis)
+
+
+def _with_change(windows: DataFrame, prices: DataFrame, *identity: str) -> DataFrame:
+    """Add `pct_change`, from the metal's first to its last price between `start` and `end`; null without any."""
+    lookup = {"quotes": ticks(prices), "keys": ["metal"], "probe_id": F.concat_ws(" ", *identity)}
+    opened = materialize(as_of_join(windows, at=F.col("start"), name="opening", forward=True, **lookup))
+    closed = as_of_join(opened, at=F.col("end"), name="closing", **lookup)
+    change = F.when(F.col("opening.time") <= F.col("end"), pct_change("opening.price", "closing.price"))
+    return closed.select(*windows.columns, change.alias("pct_change"))
 
 
 def answer_price_grounding(analysis: DataFrame, prices: DataFrame) -> DataFrame:
@@ -69,16 +85,35 @@ def answer_price_grounding(analysis: DataFrame, prices: DataFrame) -> DataFrame:
 def trend_claim_check(analysis: DataFrame, prices: DataFrame) -> DataFrame:
     """Each UP, DOWN or SIDEWAYS call beside what the metal really did in its run's data window."""
     claims = _statements(analysis, _CLAIM, "claimed", "string")
-    quotes = ticks(prices)
-    lookup = {"keys": ["metal"], "probe_id": F.concat_ws(" ", "run_id", "claimed")}
-    opened = as_of_join(claims.where("has_window"), quotes, at=F.col("start"), name="opening", forward=True, **lookup)
-    closed = as_of_join(materialize(opened), quotes, at=F.col("end"), name="closing", **lookup)
-    change = F.when(F.col("opening.time") <= F.col("end"), pct_change("opening.price", "closing.price"))
-    claim = ("run_id", "metal", "claimed")
     return (
-        closed.select(*claim, change.alias("pct_change"))
-        .unionByName(claims.where(~F.col("has_window")).select(*claim), allowMissingColumns=True)
-        .withColumn("actual", trend(F.col("pct_change")))
+        _with_change(claims.where("has_window"), prices, "run_id", "claimed")
+        .unionByName(claims.where(~F.col("has_window")), allowMissingColumns=True)
+        .select("run_id", "metal", "claimed", "pct_change", trend(F.col("pct_change")).alias("actual"))
+        .withColumn("agrees", F.col("actual") == F.col("claimed"))
+    )
+
+
+def momentum_claim_check(analysis: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each clear call on gold's momentum beside gold's change in the two halves of its run's data window.
+
+    Runs without a window are left out; `actual` is null if a half has no gold price.
+    """
+    verdicts = analysis.where(F.col("question").like(MOMENTUM_QUESTION)).select(
+        "run_id", F.lit(GOLD).alias("metal"), verdict_between(*MOMENTUM_VERDICTS).alias("claimed")
+    )
+    claims = _with_run_window(verdicts.where(F.col("claimed").isin(*MOMENTUM_VERDICTS)), analysis).where("has_window")
+    middle = shift("start", MICROSECOND, steps_between("start", "end", 2 * MICROSECOND))
+    early = claims.withColumns({"half": F.lit("first"), "end": shift(middle, -MICROSECOND)})
+    late = claims.withColumns({"half": F.lit("second"), "start": middle})
+    changes = [
+        F.max(F.when(F.col("half") == half, F.col("pct_change"))).alias(f"{half}_half_pct")
+        for half in ("first", "second")
+    ]
+    return (
+        _with_change(early.unionByName(late), prices.where(F.col("metal") == GOLD), "run_id", "claimed", "half")
+        .groupBy("run_id", F.upper("claimed").alias("claimed"))
+        .agg(*changes)
+        .withColumn("actual", momentum("first_half_pct", "second_half_pct"))
         .withColumn("agrees", F.col("actual") == F.col("claimed"))
     )
 
@@ -93,3 +128,9 @@ def query_trend_claim_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the model's trend calls agree with the prices."""
     data = Dataset(spark, folder)
     return trend_claim_check(data["enriched_analysis"], data["raw_prices"])
+
+
+def query_momentum_claim_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the model's calls on gold's momentum agree with the prices."""
+    data = Dataset(spark, folder)
+    return momentum_claim_check(data["enriched_analysis"], data["raw_prices"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from karatline.functions.replies import topic_of
 from karatline.functions.text import strip
 from karatline.functions.times import utc_date
+from karatline.operators.ranking import sorted_by
 from karatline.rules import NO_ANSWER, QUESTIONS_PER_RUN, TOPICS
 from karatline.sources.dataset import read_table
 from karatline.sources.schemas import ENRICHED_ANALYSIS
@@ -14,6 +15,9 @@ from karatline.sources.schemas import ENRICHED_ANALYSIS
 MOMENTUM_QUESTION = "%momentum accelerating or cooling%"
 RATIO_QUESTION = "%XAU/XAG%ratio%"
 SENTIMENT_QUESTION = "%Risk-On%"
+# The words that an answer to those questions chooses between.
+MOMENTUM_VERDICTS = ("accelerating", "cooling")
+SENTIMENT_VERDICTS = ("risk-on", "risk-off")
 
 
 def latest_session(analysis: DataFrame) -> DataFrame:
@@ -21,13 +25,13 @@ def latest_session(analysis: DataFrame) -> DataFrame:
     newest_run = analysis.orderBy(F.desc("run_at"), F.desc("run_id")).select("run_id").first()
     # As a literal, the id is pushed down to the scan, where clustering by run skips the rest.
     is_newest = F.col("run_id") == F.lit(newest_run.run_id if newest_run else None)
-    return analysis.where(is_newest).select(*ENRICHED_ANALYSIS.names).orderBy("run_at")
+    return sorted_by(analysis.where(is_newest).select(*ENRICHED_ANALYSIS.names), "run_at")
 
 
 def answer_history(analysis: DataFrame, question_like: str, name: str) -> DataFrame:
     """The answers to one question, newest first, in a column called `name`."""
     asked = analysis.where(F.col("question").like(question_like))
-    return asked.select("run_at", F.col("answer").alias(name)).orderBy(F.desc("run_at"), name)
+    return sorted_by(asked.select("run_at", F.col("answer").alias(name)), F.desc("run_at"))
 
 
 def momentum_tracker(analysis: DataFrame) -> DataFrame:
@@ -88,22 +92,20 @@ def sessions_wide(analysis: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(topic: str, one: str, other: str) -> Column:
+def verdict_between(one: str, other: str) -> Column:
+    """Which of two words a row's answer contains, ignoring case: that word, 'mixed' or 'none'."""
     says_one, says_other = (F.lower("answer").contains(word) for word in (one, other))
-    verdict = F.when(says_one & says_other, "mixed").when(says_one, one).when(says_other, other).otherwise("none")
-    return F.struct(F.lit(topic).alias("topic"), verdict.alias("verdict"))
+    return F.when(says_one & says_other, "mixed").when(says_one, one).when(says_other, other).otherwise("none")
 
 
 def verdict_history(analysis: DataFrame) -> DataFrame:
     """Per day, how many runs called momentum accelerating or cooling, and sentiment on or off."""
     is_momentum = F.col("question").like(MOMENTUM_QUESTION)
-    call = F.when(is_momentum, _verdict("momentum", "accelerating", "cooling")).otherwise(
-        _verdict("sentiment", "risk-on", "risk-off")
-    )
+    topic = F.when(is_momentum, "momentum").otherwise("sentiment")
+    verdict = F.when(is_momentum, verdict_between(*MOMENTUM_VERDICTS)).otherwise(verdict_between(*SENTIMENT_VERDICTS))
     return (
         analysis.where(is_momentum | F.col("question").like(SENTIMENT_QUESTION))
-        .select("run_id", utc_date("run_at").alias("run_date"), call.alias("call"))
-        .groupBy("run_date", F.col("call.topic").alias("topic"), F.col("call.verdict").alias("verdict"))
+        .groupBy(utc_date("run_at").alias("run_date"), topic.alias("topic"), verdict.alias("verdict"))
         .agg(F.count_distinct("run_id").alias("runs"))
         .withColumn("share", F.col("runs") / F.sum("runs").over(Window.partitionBy("run_date", "topic")))
     )

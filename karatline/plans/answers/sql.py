@@ -1,6 +1,16 @@
 """What the reports on the model's answers return, in plain SQL for DuckDB."""
 
-from karatline.sources.sql import TICKS, WHITE_SPACE, first_price, last_price, pct, stripped, trend, utc_date
+from karatline.sources.sql import (
+    TICKS,
+    WHITE_SPACE,
+    change_where,
+    first_price,
+    last_price,
+    pct,
+    stripped,
+    trend,
+    utc_date,
+)
 
 _TOPIC = "list_filter(['spike', 'momentum', 'decoupled', 'ratio', 'trend'], lambda word: word IN lower(question))[1]"
 
@@ -90,13 +100,15 @@ SELECT run_id, question_no, loose_answer, anchored_answer,
 FROM parsed WHERE loose_answer IS DISTINCT FROM anchored_answer
 """
 
+_WINDOWS = """
+windows AS (
+    SELECT run_id, min(data_window_start) AS window_start, max(data_window_end) AS window_end
+    FROM enriched_analysis GROUP BY run_id)"""
+
 
 def _statements(separator: str, pattern: str) -> str:
     """Each run's distinct symbols before `separator` with the value after it, and the run's window."""
-    return f"""
-windows AS (
-    SELECT run_id, min(data_window_start) AS window_start, max(data_window_end) AS window_end
-    FROM enriched_analysis GROUP BY run_id),
+    return f"""{_WINDOWS},
 statements AS (
     SELECT DISTINCT run_id, window_start, window_end, regexp_extract(parts[place], '[A-Z0-9]+$') AS metal,
            regexp_extract(parts[place + 1], '{pattern}', 1) AS said
@@ -124,3 +136,20 @@ FROM statements LEFT JOIN ticks
   ON ticks.metal = statements.metal AND ingestion_timestamp BETWEEN window_start AND window_end
 GROUP BY run_id, statements.metal, said
 """
+
+MOMENTUM_CLAIM_CHECK = f"""
+WITH {TICKS}, {_WINDOWS},
+claims AS (
+    SELECT DISTINCT run_id, if('cooling' IN lower(answer), 'COOLING', 'ACCELERATING') AS claimed, window_start,
+           window_end, make_timestamptz((epoch_us(window_start) + epoch_us(window_end)) // 2) AS middle
+    FROM enriched_analysis JOIN windows USING (run_id)
+    WHERE contains(question, 'momentum accelerating or cooling') AND middle IS NOT NULL
+      AND ('cooling' IN lower(answer)) <> ('accelerating' IN lower(answer)))
+SELECT run_id, claimed, {change_where("ingestion_timestamp < middle")} AS first_half_pct,
+       {change_where("ingestion_timestamp >= middle")} AS second_half_pct,
+       CASE abs(second_half_pct) > abs(first_half_pct) WHEN true THEN 'ACCELERATING' WHEN false THEN 'COOLING' END
+           AS actual,
+       actual = claimed AS agrees
+FROM claims LEFT JOIN (FROM ticks WHERE metal = 'XAU') ON ingestion_timestamp BETWEEN window_start AND window_end
+GROUP BY run_id, claimed
+"""

@@ -39,15 +39,16 @@ def _packed(returns: DataFrame) -> DataFrame:
 
 def _distinct_lists(polled: DataFrame) -> DataFrame:
     """The members of one `poll` for each different list of metals, with the list's `size`."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "metal")).alias(f"hash_{seed}") for seed in (1, 2)]
+    # Sums of short hashes add up where the rows are read, and cannot overflow.
+    fingerprint = {f"hash_{seed}": F.sum(F.shiftright(F.xxhash64(F.lit(seed), "metal"), 40)) for seed in range(4)}
     examples = (
         polled.groupBy("poll")
-        .agg(F.count("*").alias("size"), *fingerprint)
-        .where(F.col("size") > 1)
-        .groupBy("size", "hash_1", "hash_2")
+        .agg(*(total.alias(name) for name, total in fingerprint.items()))
+        .groupBy(*fingerprint)
         .agg(F.min("poll").alias("poll"))
     )
-    return materialize(look_up(polled, examples.select("poll", "size"), ["poll"], "inner"))
+    members = materialize(look_up(polled, examples, ["poll"], "semi").distinct())
+    return look_up(members, members.groupBy("poll").agg(F.count("*").alias("size")), ["poll"])
 
 
 def _without_contained_lists(members: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def comovement_links(prices: DataFrame, packed: DataFrame, block_size: int = BLO
     """
     series = packed.where(F.col("returns_seen") >= MIN_COMMON_BUCKETS).select("metal", "places", "values")
     polled = ticks(prices).select(F.col("airflow_run_id").alias("poll"), "metal").dropna()
-    lists = _distinct_lists(look_up(polled, series.select("metal"), ["metal"], "semi").distinct())
+    lists = materialize(_distinct_lists(look_up(polled, series.select("metal"), ["metal"], "semi")))
     blocks = F.ceil(F.col("size") / block_size)
     seats = materialize(
         _without_contained_lists(lists)

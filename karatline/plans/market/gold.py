@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import pct_change
 from karatline.functions.statistics import correlation, slope
 from karatline.functions.times import shift
-from karatline.operators.bars import plausible_returns, ticks
+from karatline.operators.bars import TICK_COLUMNS, plausible_returns, ticks
 from karatline.operators.series import as_of_join
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import FRESHNESS, GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
 from karatline.session import materialize
 from karatline.sources.dataset import read_table

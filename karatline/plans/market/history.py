@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import pct_change
 from karatline.functions.times import DAY, HOUR, floor_time, period_number, shift, steps_between
-from karatline.operators.bars import (
-    along_bars,
-    bars,
-    closes,
-    merged_bar_measures,
-    plausible_returns,
-    ticks,
-)
+from karatline.operators.bars import along_bars, bars, closes, merged_bar_measures, plausible_returns, ticks
 from karatline.operators.scans import scan_closes
 from karatline.rules import POLL_INTERVAL, SESSION, SPIKE_PCT
 from karatline.sources.dataset import read_table

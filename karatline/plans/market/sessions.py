@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import pct_change, session_pct, trend
+from karatline.functions.prices import momentum, pct_change, session_pct, trend
 from karatline.functions.times import shift, steps_between
-from karatline.operators.bars import bars, into_sessions, session_bars, ticks
+from karatline.operators.bars import TICK_COLUMNS, bars, into_sessions, session_bars, ticks
 from karatline.operators.series import as_of_join
 from karatline.plans.market.history import BAR_COLUMNS
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import RUN_INTERVAL, SESSION
 from karatline.sources.dataset import read_table
 
@@ -44,8 +43,7 @@ def half_session_momentum(prices: DataFrame) -> DataFrame:
         .agg(*half_changes())
         .where(F.col("first_half_pct").isNotNull() & F.col("second_half_pct").isNotNull())
     )
-    is_faster = F.abs("second_half_pct") > F.abs("first_half_pct")
-    return halves.withColumn("momentum", F.when(is_faster, "ACCELERATING").otherwise("COOLING"))
+    return halves.withColumn("momentum", momentum("first_half_pct", "second_half_pct"))
 
 
 def final_trend(prices: DataFrame) -> DataFrame:

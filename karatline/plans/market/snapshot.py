@@ -9,6 +9,7 @@ from karatline.functions.prices import is_finite, session_pct, trend_icon
 from karatline.functions.times import instant, seconds_between, shift
 from karatline.operators.bars import bar_measures, tick_order, timed_rows
 from karatline.operators.joins import look_up
+from karatline.operators.ranking import sorted_by
 from karatline.rules import FRESHNESS, SESSION
 from karatline.sources.dataset import newest, polled_since, read_table
 
@@ -60,16 +61,9 @@ def with_session_open(rows: DataFrame, session: DataFrame) -> DataFrame:
 def session_changes(prices: DataFrame, as_of: datetime | None, span: timedelta = SESSION) -> DataFrame:
     """Every price of the session, oldest first, with its change since the metal's first."""
     session = session_prices(prices, as_of, span)
-    return (
-        with_session_open(session, session)
-        .select(
-            "metal",
-            "price_usd",
-            "ingestion_timestamp",
-            session_pct("session_open", "price_usd").alias("session_pct_change"),
-        )
-        .orderBy("ingestion_timestamp", "metal", "price_usd")
-    )
+    change = session_pct("session_open", "price_usd").alias("session_pct_change")
+    changes = with_session_open(session, session).select("metal", "price_usd", "ingestion_timestamp", change)
+    return sorted_by(changes, "ingestion_timestamp", "metal")
 
 
 def market_snapshot(

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_finite, is_spike, pct_change, spike_pattern
 from karatline.functions.statistics import quantile_estimates
 from karatline.functions.times import floor_time, shift
-from karatline.operators.bars import closes, tick_changes, tick_order, ticks, with_returns
+from karatline.operators.bars import TICK_COLUMNS, closes, tick_changes, tick_order, ticks, with_returns
 from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
-from karatline.rules import POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
+from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
 from karatline.session import materialize
 from karatline.sources.dataset import read_table
 
-TICK_COLUMNS = ("event_id", "metal", "ingestion_timestamp", "price_usd")
+
+def _raw_spikes(prices: DataFrame, threshold: float) -> DataFrame:
+    finite = prices.where(is_finite(F.col("price_usd"))).select(*TICK_COLUMNS)
+    return tick_changes(finite).where(is_spike("pct_change", threshold))
 
 
 def volatility_spikes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
@@ -22,13 +25,29 @@ def volatility_spikes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFr
     This is the raw view: zero and negative prices count, null is one metal, and rows without
     a poll time come first in their series. The threshold applies before rounding.
     """
-    finite = prices.where(is_finite(F.col("price_usd"))).select(*TICK_COLUMNS)
-    spiking = tick_changes(finite).where(is_spike("pct_change", threshold))
-    report = spiking.select(*TICK_COLUMNS, F.round("pct_change", 4).alias("pct_change"))
+    report = _raw_spikes(prices, threshold).select(*TICK_COLUMNS, F.round("pct_change", 4).alias("pct_change"))
     # Storing the few spikes keeps the final sort from ordering all prices a second time.
     return materialize(report).orderBy(F.desc_nulls_last("ingestion_timestamp"), "event_id")
 
 
+def spike_causes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
+    """Each of the `volatility_spikes` with its likely cause: the market, or else a fault in the data.
+
+    The faults are a bad price on either side, a comparison across a gap of over 30 minutes,
+    and two quotes for the same 5-minute poll that disagree.
+    """
+    is_bad = (F.least("price_usd", "previous_price") <= 0) | (F.abs("pct_change") > IMPLAUSIBLE_PCT)
+    follows_closely = F.col("ingestion_timestamp") <= shift("previous_time", FRESHNESS)
+    same_poll = floor_time("ingestion_timestamp", POLL_INTERVAL) == floor_time("previous_time", POLL_INTERVAL)
+    cause = (
+        F.when(is_bad, "bad_price")
+        .when(same_poll, "conflicting_quotes")
+        .when(follows_closely, "market")
+        .otherwise("gap")
+    )
+    return _raw_spikes(prices, threshold).select(*TICK_COLUMNS, "previous_price", "pct_change", cause.alias("cause"))
+
+
 def sound_spikes(prices: DataFrame) -> DataFrame:
     """The spikes among sound prices, unrounded and with the tick before each."""
     return tick_changes(ticks(prices).select(*TICK_COLUMNS)).where(is_spike("pct_change"))
@@ -95,14 +114,10 @@ def spike_follow_through(prices: DataFrame) -> DataFrame:
 
 def coordinated_spikes(prices: DataFrame) -> DataFrame:
     """For each poll with a spike: was it isolated to one of its metals, partial or coordinated?"""
-    members = (
-        ticks(prices)
-        .where(F.col("airflow_run_id").isNotNull())
-        .groupBy("airflow_run_id", "metal")
-        .agg(F.min("ingestion_timestamp").alias("first_time"))
-    )
-    polls = members.groupBy("airflow_run_id").agg(
-        floor_time(F.min("first_time"), POLL_INTERVAL).alias("bar_start")
+    polled = ticks(prices).where(F.col("airflow_run_id").isNotNull())
+    members = polled.select("airflow_run_id", "metal").distinct()
+    polls = polled.groupBy("airflow_run_id").agg(
+        floor_time(F.min("ingestion_timestamp"), POLL_INTERVAL).alias("bar_start")
     )
     returns = with_returns(closes(prices)).where(F.col("return_pct").isNotNull())
     compared = (
@@ -151,6 +166,11 @@ def query_volatility_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return volatility_spikes(read_table(spark, folder, "raw_prices"))
 
 
+def query_spike_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which spikes are the market's, and which come from bad prices, gaps or conflicting quotes."""
+    return spike_causes(read_table(spark, folder, "raw_prices"))
+
+
 def query_spike_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each metal's spikes, grouped into bursts."""
     return spike_episodes(read_table(spark, folder, "raw_prices"))

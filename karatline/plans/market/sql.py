@@ -120,6 +120,18 @@ FROM (SELECT *, {pct("lag(price_usd) OVER earlier", "price_usd")} AS change
 WHERE abs(change) > 0.3 ORDER BY ingestion_timestamp DESC NULLS LAST
 """
 
+SPIKE_CAUSES = f"""
+SELECT event_id, metal, ingestion_timestamp, price_usd, previous_price,
+       {pct("previous_price", "price_usd")} AS pct_change,
+       CASE WHEN price_usd <= 0 OR previous_price <= 0 OR abs(pct_change) > 5 THEN 'bad_price'
+            WHEN {bucket("ingestion_timestamp", 5)} = {bucket("previous_time", 5)} THEN 'conflicting_quotes'
+            WHEN ingestion_timestamp <= previous_time + INTERVAL 30 MINUTE THEN 'market' ELSE 'gap' END AS cause
+FROM (SELECT *, lag(price_usd) OVER earlier AS previous_price, lag(ingestion_timestamp) OVER earlier AS previous_time
+      FROM raw_prices WHERE isfinite(price_usd)
+      WINDOW earlier AS (PARTITION BY metal ORDER BY ingestion_timestamp NULLS FIRST, event_id))
+WHERE abs(pct_change) > 0.3
+"""
+
 SPIKE_EPISODES = f"""
 WITH {CHANGES},
 marked AS (

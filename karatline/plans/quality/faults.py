@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_sound, pct_change
 from karatline.functions.times import HOUR, floor_time, micros, micros_between, shift
-from karatline.operators.bars import along_bars, bars, tick_order, ticks, timed_rows
+from karatline.operators.bars import TICK_COLUMNS, along_bars, bars, tick_order, ticks, timed_rows
 from karatline.operators.joins import look_up
 from karatline.operators.ranking import exact_median
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL
 from karatline.session import materialize
 from karatline.sources.dataset import read_table

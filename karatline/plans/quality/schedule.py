@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.times import (
-    DAY,
-    EPOCH,
-    floor_time,
-    instant,
-    period_number,
-    shift,
-    steps_between,
-)
+from karatline.functions.times import DAY, EPOCH, floor_time, instant, period_number, shift, steps_between
 from karatline.operators.bars import along_bars, into_sessions, timed_rows
 from karatline.rules import FRESHNESS, POLL_INTERVAL, RUN_INTERVAL
 from karatline.sources.dataset import Dataset, read_table, time_span

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_finite, pct_change
 from karatline.functions.text import fixed_point
 from karatline.functions.times import shift, utc_text
+from karatline.operators.bars import TICK_COLUMNS
 from karatline.operators.series import as_of_join
 from karatline.plans.market.snapshot import session_prices, with_session_open
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.rules import SESSION
 from karatline.sources.dataset import newest, read_table
 

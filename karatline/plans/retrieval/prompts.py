@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_finite
-from karatline.operators.bars import into_sessions, session_bars, timed_rows
+from karatline.operators.bars import TICK_COLUMNS, into_sessions, session_bars, timed_rows
 from karatline.operators.joins import look_up
 from karatline.plans.answers.parsing import Questions, question_list
-from karatline.plans.market.spikes import TICK_COLUMNS
 from karatline.plans.retrieval.lines import context_line
 from karatline.plans.retrieval.search import (
     ALL_QUESTIONS,

@@ -1,18 +1,18 @@
 """What the exact retrieval steps return, in plain SQL for DuckDB."""
 
-from karatline.sources.sql import SESSION, fixed, in_sessions, pct, utc_text
+from karatline.sources.sql import SESSION, fixed, in_sessions, pct, utc_date, utc_text
 
 _LINE = f"""'Time: ' || {utc_text("ingestion_timestamp", "+00:00")} || ' | Metal: ' || coalesce(metal, 'n/a')
        || ' | Price: $' || {fixed("price_usd", 2)}
        || ' | Change: ' || coalesce({fixed(pct("opening", "price_usd"), 3)}::VARCHAR, 'n/a') || '%'"""
 
-SCORED = """
+_IS_USABLE = "len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32"
+
+SCORED = f"""
 scored AS (
     SELECT topic, event_id, metal, ingestion_timestamp,
            list_distance(line.embedding::DOUBLE[], question.embedding::DOUBLE[]) AS distance
-    FROM (FROM context_vectors
-          WHERE len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32) line,
-         question_vectors question)"""
+    FROM (FROM context_vectors WHERE {_IS_USABLE}) line, question_vectors question)"""
 
 _RANKED_IN_SESSIONS = f"""{SCORED},
 ranked AS (
@@ -64,3 +64,17 @@ SELECT session_end,
        || ' Answer:' AS prompt
 FROM retrieved GROUP BY session_end
 """
+
+VECTOR_STORE_AUDIT = f"""
+WITH states AS (
+    SELECT DISTINCT event_id, ingestion_timestamp,
+           CASE WHEN event_id IN (SELECT event_id FROM context_vectors WHERE {_IS_USABLE}) THEN 'searchable'
+                WHEN event_id IN (SELECT event_id FROM context_vectors) THEN 'damaged' ELSE 'absent' END AS state
+    FROM raw_prices
+    UNION ALL
+    SELECT event_id, ingestion_timestamp, 'orphaned' FROM context_vectors ANTI JOIN raw_prices USING (event_id))
+SELECT {utc_date("ingestion_timestamp")} AS ingestion_date, count(*) FILTER (state = 'searchable') AS searchable,
+       count(*) FILTER (state = 'damaged') AS damaged, count(*) FILTER (state = 'absent') AS not_embedded,
+       count(*) FILTER (state = 'orphaned') AS orphaned
+FROM states GROUP BY ALL
+"""

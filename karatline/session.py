@@ -17,7 +17,9 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Without a class loader of its own, each streaming query reuses the code compiled so far.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -58,6 +58,10 @@ def last_price(tie: str = "event_id") -> str:
     return f"last(price_usd ORDER BY ingestion_timestamp, {tie})"
 
 
+def change_where(condition: str) -> str:
+    return pct(f"{first_price()} FILTER ({condition})", f"{last_price()} FILTER ({condition})")
+
+
 def in_sessions(rows: str, time: str = "ingestion_timestamp") -> str:
     """Each of `rows` once for every session that holds it."""
     ends = f"unnest(range(1, 13)) * INTERVAL 30 MINUTE + {bucket(time, 30)}"

@@ -19,7 +19,7 @@ def start_appending_answers(
     checkpoint: str,
     anchored: bool = False,
     pace: Pace = DRAIN,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Append one row per question for each reply that lands at `replies_path`.
 
     The table itself remembers which runs it has, so a reply counts once however much later
@@ -32,7 +32,7 @@ def start_appending_answers(
             analysis.append_missing(analysis_rows(distinct_replies(replies), questions, anchored), ["run_id"])
 
     replies = stream_files(spark, replies_path, MODEL_REPLIES, pace.batch_size)
-    return start(replies.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)
+    return [start(replies.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)]
 
 
 def query_append_analysis_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +40,6 @@ def query_append_analysis_rows(spark: SparkSession, folder: str) -> DataFrame:
     data, output = Dataset(spark, folder), work_folder(spark, "answers")
     analysis = analysis_table(f"{output}/enriched_analysis")
     questions = question_list(data)
-    wait_for([start_appending_answers(spark, data.path("model_replies"), questions, analysis, f"{output}/checkpoint")])
+    wait_for(start_appending_answers(spark, data.path("model_replies"), questions, analysis, f"{output}/checkpoint"))
     run_id, *rest = ENRICHED_ANALYSIS.names
     return analysis.read(spark).select(run_id, "question_no", *rest, analysis.date_column)

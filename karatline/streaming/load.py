@@ -20,7 +20,7 @@ def start_loading(
     quarantine: DatedTable,
     checkpoint: str,
     pace: Pace = DRAIN,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Load every valid message of `topic` into `prices` exactly once, however late it is.
 
     Spark saves the position only after a batch is written, so none is lost. A message always
@@ -40,7 +40,7 @@ def start_loading(
                     table.append(rows)
 
     messages = topic.subscribe(spark, pace.batch_size)
-    return start(messages.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)
+    return [start(messages.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)]
 
 
 def query_load_price_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def query_load_price_stream(spark: SparkSession, folder: str) -> DataFrame:
     output = work_folder(spark, "load")
     topic = FolderTopic(Dataset(spark, folder).path("price_messages"))
     prices = price_table(f"{output}/raw_prices")
-    wait_for([start_loading(spark, topic, prices, quarantine_table(f"{output}/quarantine"), f"{output}/checkpoint")])
+    wait_for(start_loading(spark, topic, prices, quarantine_table(f"{output}/quarantine"), f"{output}/checkpoint"))
     return prices.read(spark).select("message_id", *RAW_PRICES.names, prices.date_column)
 
 

@@ -52,6 +52,17 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def run_to_end(start_queries: Callable[[Pace], Sequence[StreamingQuery]], pace: Pace) -> None:
+    """Start queries and wait for them. If they run until interrupted, drain what has arrived before ending."""
+    try:
+        wait_for(start_queries(pace))
+    except KeyboardInterrupt:
+        if pace.interval is None:
+            raise
+        logger.info("Interrupted; writing the remaining input before shutting down.")
+        wait_for(start_queries(Pace(pace.batch_size)))
+
+
 class RetryingSink:
     """A `foreachBatch` function that retries a failed write.
 

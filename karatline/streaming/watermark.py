@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from karatline.functions.times import instant
 from karatline.operators.frames import literal_frame
 from karatline.operators.ranking import latest_per_key
-from karatline.sources.dataset import read_if_written
 from karatline.sources.messages import rejected_messages, valid_messages
 from karatline.sources.schemas import PRICE_MESSAGES
 from karatline.sources.topics import Topic
@@ -36,34 +35,29 @@ def with_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
 class WatermarkMonitor(Monitor):
     """`plan` takes the accepted rows and, for `with_watermark`, the raw messages.
 
-    With a `key`, each batch logs the rows that it changed and the newest version of a key
-    counts; without one, rows are only ever appended.
+    Each batch logs the rows that it changed. With a `key` the newest version of a row counts;
+    without one, `plan` must give each row only once.
     """
 
     plan: Callable[[DataFrame, DataFrame], DataFrame]
     key: Sequence[str] = ()
 
     def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
+        def log_changes(rows: DataFrame, batch_id: int) -> None:
+            write_batch(rows, f"{folder}/result", batch_id)
+
         messages = topic.subscribe(spark, pace.batch_size)
-        rejected = rejected_messages(self.screen(messages))
-        set_aside = rejected.writeStream.format("parquet").option("path", f"{folder}/set_aside")
+        result = self._result(messages).writeStream.outputMode("update").foreachBatch(log_changes)
+        set_aside = rejected_messages(self.screen(messages)).writeStream.format("parquet")
         return [
-            start(self._writer(messages, f"{folder}/result"), f"{folder}/checkpoints/result", pace),
-            start(set_aside, f"{folder}/checkpoints/set_aside", pace),
+            start(result, f"{folder}/checkpoints/result", pace),
+            start(set_aside.option("path", f"{folder}/set_aside"), f"{folder}/checkpoints/set_aside", pace),
         ]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         schema = self._result(literal_frame(spark, PRICE_MESSAGES)).schema
-        if not self.key:
-            return read_if_written(spark, f"{folder}/result", schema)
-        versions = read_batches(spark, f"{folder}/result", schema)
-        return latest_per_key(versions, self.key, F.col("batch_id")).select(*schema.names)
+        logged = read_batches(spark, f"{folder}/result", schema)
+        return (latest_per_key(logged, self.key, F.col("batch_id")) if self.key else logged).select(*schema.names)
 
     def _result(self, messages: DataFrame) -> DataFrame:
         return self.plan(valid_messages(self.screen(messages)), messages)
-
-    def _writer(self, messages: DataFrame, path: str) -> DataStreamWriter:
-        writer = self._result(messages).writeStream
-        if not self.key:
-            return writer.format("parquet").option("path", path)
-        return writer.outputMode("update").foreachBatch(lambda rows, batch_id: write_batch(rows, path, batch_id))

@@ -19,7 +19,19 @@ def _window(length: timedelta, every: timedelta) -> Column:
 
 
 def _distinct_records(records: DataFrame, messages: DataFrame) -> DataFrame:
-    return with_watermark(records.select(*FIELDS), messages).dropDuplicates(list(FIELDS))
+    """The records that are new in a batch.
+
+    Unlike `dropDuplicates`, an aggregate thins out a flood of copies before the shuffle. On a
+    stream the current time is that of the batch, and stays the same if the batch is replayed.
+    """
+    return (
+        with_watermark(records.select(*FIELDS), messages)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*FIELDS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*FIELDS)
+    )
 
 
 def _window_bars(ticks: DataFrame, messages: DataFrame, window: Column) -> DataFrame:

@@ -10,7 +10,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "karatline-tests",
-        "local[*]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # The plans are many and the data small, so quick compilation beats thorough compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -47,6 +47,7 @@ SQL = {
     "smoothed_momentum": market_sql.SMOOTHED_MOMENTUM,
     "price_swings": market_sql.PRICE_SWINGS,
     "volatility_spikes": market_sql.VOLATILITY_SPIKES,
+    "spike_causes": market_sql.SPIKE_CAUSES,
     "spike_episodes": market_sql.SPIKE_EPISODES,
     "spike_follow_through": market_sql.SPIKE_FOLLOW_THROUGH,
     "coordinated_spikes": market_sql.COORDINATED_SPIKES,
@@ -82,6 +83,8 @@ SQL = {
     "parser_disagreements": answers_sql.PARSER_DISAGREEMENTS,
     "answer_price_grounding": answers_sql.PRICE_GROUNDING,
     "trend_claim_check": answers_sql.TREND_CLAIM_CHECK,
+    "momentum_claim_check": answers_sql.MOMENTUM_CLAIM_CHECK,
+    "vector_store_audit": retrieval_sql.VECTOR_STORE_AUDIT,
     "context_lines": retrieval_sql.CONTEXT_LINES,
     "retrieve_nearest_lines": retrieval_sql.NEAREST_LINES,
     "retrieve_per_run": retrieval_sql.NEAREST_LINES_PER_RUN,

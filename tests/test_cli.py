@@ -45,7 +45,7 @@ def test_a_new_installation_goes_from_responses_to_exported_answers(spark, run,
     # A made-up reply stands in for the language model.
     land(data / "model_replies.parquet", "model_replies", [[("earlier", at(0), "1. Gold spiked.")]])
 
-    run(f"setup --data {tmp_path}/nothing --output {data} --database cli_test")
+    run(f"setup --output {data} --database cli_test")
     run(f"publish --responses {tmp_path}/landing --topic {topic} --state {state} --metals XAU")
     run(f"load --topic {topic} --prices {prices} --state {state} --batch-size 1")
     assert re.search(r"2025-03-01\|\s+2\|\s+2\|\s+1\|\s+2\|\s+1\|", run(f"compact --prices {prices}"))

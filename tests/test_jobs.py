@@ -6,6 +6,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from karatline.jobs import language_models
@@ -41,9 +42,12 @@ def changed_dates(table, before):
 
 
 def test_setup_creates_described_and_labelled_tables_and_replaces_earlier_ones(spark, odd, tmp_path):
-    recreate_tables(Dataset(spark, odd), str(tmp_path / "tables"), "setup_test")
+    target = Dataset(spark, str(tmp_path / "tables"))
+    recreate_tables(target, "setup_test", Dataset(spark, odd))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        recreate_tables(target, "setup_test", Dataset(spark, str(tmp_path / "mistyped")))
     assert spark.table("setup_test.raw_prices").count() == read_table(spark, odd, "raw_prices").count()
-    recreate_tables(Dataset(spark, str(tmp_path / "no-sources")), str(tmp_path / "tables"), "setup_test")
+    recreate_tables(target, "setup_test")
 
     for name, layer, day in (("raw_prices", "raw", "ingestion_date"), ("enriched_analysis", "enriched", "run_date")):
         table = f"setup_test.{name}"

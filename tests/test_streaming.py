@@ -17,7 +17,7 @@ from karatline.streaming import alerts, runner, sql, windows
 from karatline.streaming.answers import start_appending_answers
 from karatline.streaming.load import start_loading
 from karatline.streaming.publish import start_publishing
-from karatline.streaming.runner import Pace, wait_for
+from karatline.streaming.runner import Pace, run_to_end, wait_for
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -195,7 +195,7 @@ def fail_after_third_write(monkeypatch, error):
 def test_the_load_retries_a_failed_write_without_duplicates(spark, tmp_path, monkeypatch):
     loader = Loader(spark, tmp_path)
     fail_after_third_write(monkeypatch, OSError("storage is busy"))
-    wait_for([loader.start()])
+    wait_for(loader.start())
     loader.assert_each_message_stored_once()
 
 
@@ -203,17 +203,24 @@ def test_the_load_resumes_inside_a_batch_without_duplicates(spark, tmp_path, mon
     loader = Loader(spark, tmp_path)
     fail_after_third_write(monkeypatch, RuntimeError("killed"))
     with pytest.raises(StreamingQueryException):
-        wait_for([loader.start()])
-    wait_for([loader.start()])
+        wait_for(loader.start())
+    wait_for(loader.start())
     loader.assert_each_message_stored_once()
 
 
-def test_the_load_can_keep_running_and_writes_one_file_per_batch_and_date(spark, tmp_path):
+def test_an_interrupted_load_writes_what_has_arrived_before_it_ends(spark, tmp_path):
     loader = Loader(spark, tmp_path)
-    query = loader.start(Pace(interval=timedelta(seconds=0.5)))
-    query.processAllAvailable()
-    assert query.isActive
-    query.stop()
+
+    def interrupt(_timeout):
+        raise KeyboardInterrupt
+
+    def start(pace):
+        [query] = loader.start(pace)
+        if pace.interval:
+            query.awaitTermination = interrupt
+        return [query]
+
+    run_to_end(start, Pace(batch_size=1, interval=timedelta(hours=1)))
     loader.assert_each_message_stored_once()
     assert [len(names) for names in data_files(loader.prices.path).values()] == [1, 1]
 
@@ -224,7 +231,7 @@ def test_a_reply_is_appended_once_however_much_later_its_copy_comes(spark, tmp_p
     landing, table = tmp_path / "replies", analysis_table(str(tmp_path / "analysis"))
     for batch in ([first, first], [second, first]):
         land(landing, "model_replies", [batch])
-        wait_for([start_appending_answers(spark, str(landing), DEFAULT_QUESTIONS, table, str(tmp_path / "checkpoint"))])
+        wait_for(start_appending_answers(spark, str(landing), DEFAULT_QUESTIONS, table, str(tmp_path / "checkpoint")))
 
     stored = table.read(spark).groupBy("run_id", "_metadata.file_name").count()
     assert_same_rows(stored.select("run_id", "count"), [("a", 5), ("b", 5)])
