@@ -30,7 +30,7 @@ from karatline.plans.retrieval.lines import history_lines
 from karatline.plans.retrieval.prompts import write_prompts
 from karatline.plans.retrieval.search import ALL_QUESTIONS, question_targets
 from karatline.queries import named_queries
-from karatline.rules import MAIN_METALS
+from karatline.rules import EMBEDDING_SIZE, MAIN_METALS
 from karatline.session import build_session
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.tables import analysis_table, price_table, quarantine_table, reply_table
@@ -57,8 +57,6 @@ LEARNERS = {
     "text-vectors": ("raw_prices", embeddings.write_text_vectors),
     "spike-forecast": ("raw_prices", forecast_spikes),
     "answer-topics": ("enriched_analysis", find_shifted_answers),
-    "clusters": ("context_vectors", cluster_vectors),
-    "index": ("context_vectors", lambda vectors, folder: VectorIndex(folder).build(vectors)),
 }
 
 _OPTIONS = {
@@ -77,6 +75,7 @@ _OPTIONS = {
     "watch": {"choices": MONITORS, "help": "the result to keep current"},
     "learner": {"choices": LEARNERS, "help": "the model to fit"},
     "metals": {"type": lambda text: text.split(","), "help": "symbols of a poll without its own list, with commas"},
+    "dimensions": {"type": int, "help": "length of the stored vectors"},
     "batch_size": {"type": int, "help": "most files (messages, for Kafka) in a batch"},
     "every": {
         "type": lambda text: timedelta(seconds=float(text)),
@@ -89,7 +88,7 @@ _OPTIONS = {
     "model_url": {"help": "a model server's /v1/chat/completions address"},
     "model": {"help": "name of the language model on that server"},
     "embedding_url": {"help": "a model server's /v1/embeddings address"},
-    "embedding_model": {"help": "name of the embedding model on that server"},
+    "embedding_model": {"help": "the encoder's name on that server, or else its folder of ONNX files"},
     "anchored": {"action": "store_true", "help": "split replies only at numbers that start a line"},
     "json_lines": {"action": "store_true", "help": "the files hold one object per line, not one array each"},
 }
@@ -111,8 +110,10 @@ def _remote_model(url: str, name: str) -> language_models.Model:
     return language_models.completion_model(partial(language_models.http_completion, url, name))
 
 
-def _remote_encoder(url: str, name: str) -> embeddings.Encoder:
-    return language_models.embedding_model(partial(language_models.http_embedding, url, name))
+def _encoder(url: str | None, model: str) -> embeddings.Encoder:
+    if url:
+        return language_models.embedding_model(partial(language_models.http_embedding, url, model))
+    return language_models.embedding_model(partial(language_models.onnx_embedding, model))
 
 
 @command
@@ -181,11 +182,11 @@ def run_analyse(
     instruction: str = DEFAULT_INSTRUCTION,
     anchored: bool = False,
 ) -> None:
-    """Run one analysis. Without model servers, the dataset's vectors and its newest reply stand in."""
+    """Run one analysis. Without models, the dataset's vectors and its newest reply stand in."""
     dataset, as_of = Dataset(spark, data), as_of or datetime.now(UTC)
     prices, questions = dataset["raw_prices"], question_list(dataset)
-    if embedding_url:
-        encoder = _remote_encoder(embedding_url, embedding_model)
+    if embedding_model:
+        encoder = _encoder(embedding_url, embedding_model)
         vectors, target = embeddings.embed_session(prices, as_of, questions, encoder)
     else:
         vectors, target = dataset["context_vectors"], question_targets(dataset["question_vectors"], ALL_QUESTIONS)
@@ -220,11 +221,11 @@ def run_append_answers(
 def run_embed(
     spark: SparkSession, *, data: str, output: str, embedding_url: str | None = None, embedding_model: str = ""
 ) -> None:
-    """Write a vector store of all price lines and the questions, by a model server or else by Word2Vec."""
+    """Write a vector store of all price lines and the questions, by the given encoder or else by Word2Vec."""
     dataset, store = Dataset(spark, data), Dataset(spark, output)
     prices, questions = dataset["raw_prices"], question_list(dataset)
-    if embedding_url:
-        asked, encoder = embeddings.question_lines(spark, questions), _remote_encoder(embedding_url, embedding_model)
+    if embedding_model:
+        asked, encoder = embeddings.question_lines(spark, questions), _encoder(embedding_url, embedding_model)
         embeddings.write_vector_store(history_lines(prices), asked, encoder, store)
     else:
         embeddings.embed_with_word2vec(prices, questions, store)
@@ -331,6 +332,19 @@ def run_train(spark: SparkSession, *, learner: str, data: str, output: str) -> N
     fit(read_table(spark, data, table), output)
 
 
+@command
+def run_index(spark: SparkSession, *, data: str, output: str, dimensions: int = EMBEDDING_SIZE) -> None:
+    """Store an index of the vector store for approximate searches."""
+    VectorIndex(output).build(read_table(spark, data, "context_vectors"), dimensions)
+
+
+@command
+def run_cluster(spark: SparkSession, *, data: str, output: str, dimensions: int = EMBEDDING_SIZE) -> None:
+    """Store the vector store's cluster centres, and the cluster of each vector."""
+    members = cluster_vectors(read_table(spark, data, "context_vectors"), f"{output}/centres", size=dimensions)
+    members.write.parquet(f"{output}/members")
+
+
 @command
 def run_query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
     """Run a named query on a dataset; show its first rows, or store all of them as Parquet."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from karatline.plans.answers.reports import latest_session, momentum_tracker, ratio_history
-from karatline.session import work_folder
+from karatline.session import side_by_side, work_folder
 from karatline.sources import schemas
 from karatline.sources.dataset import Dataset
 from karatline.sources.exports import read_json, read_json_text, write_json_lines
@@ -29,8 +29,7 @@ def export_reports(prices: DataFrame, analysis: DataFrame, output: str) -> dict[
         "momentum_tracker": momentum_tracker(analysis),
         "ratio_history": ratio_history(analysis),
     }
-    for name, rows in exports.items():
-        write_json_lines(rows, output, name)
+    side_by_side(prices.sparkSession, lambda name: write_json_lines(exports[name], output, name), exports)
     return {name: rows.schema for name, rows in exports.items()}
 
 

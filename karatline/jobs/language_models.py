@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import batched
 from urllib.request import Request, urlopen
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,3 +85,34 @@ def http_embedding(url: str, model: str) -> Embed:
         return [result["embedding"] for result in sorted(results, key=lambda result: result["index"])]
 
     return embed
+
+
+def onnx_embedding(folder: str) -> Embed:
+    """Run a sentence encoder inside the task, from `model.onnx` and `tokenizer.json` in a folder on each executor.
+
+    Unlike a server, this scales with the cluster. A text's vector is the mean over all its
+    tokens, at unit length. Needs the packages onnxruntime and tokenizers.
+    """
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer.no_truncation()
+    tokenizer.enable_padding()
+    options = onnxruntime.SessionOptions()
+    # Spark already runs one task per core.
+    options.intra_op_num_threads = 1
+    network = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+
+    def embed(texts: list[str]) -> list[list[float]]:
+        encoded = tokenizer.encode_batch(texts)
+        inputs = {
+            "input_ids": np.array([text.ids for text in encoded]),
+            "token_type_ids": np.array([text.type_ids for text in encoded]),
+            "attention_mask": np.array([text.attention_mask for text in encoded]),
+        }
+        tokens = network.run(None, {wanted.name: inputs[wanted.name] for wanted in network.get_inputs()})[0]
+        totals = (tokens * inputs["attention_mask"][:, :, None]).sum(axis=1)
+        return (totals / np.linalg.norm(totals, axis=1, keepdims=True)).tolist()
+
+    return embed

@@ -3,19 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import is_spike, pct_change, trend
+from karatline.functions.prices import pct_change, trend
 from karatline.functions.text import stable_id
 from karatline.functions.times import floor_time, shift
 from karatline.jobs.answer_upkeep import replace_runs
-from karatline.operators.bars import (
-    TICK_COLUMNS,
-    bar_measures,
-    into_sessions,
-    merged_bar_measures,
-    tick_changes,
-    tick_order,
-    ticks,
-)
+from karatline.operators.bars import bars, by_metal_and_session, merged_bar_measures, tick_spikes, ticks
 from karatline.plans.answers.parsing import Questions, question_list
 from karatline.plans.market.sessions import half_changes
 from karatline.rules import FRESHNESS, GOLD, NO_ANSWER, RUN_INTERVAL, SESSION, SILVER, SPIKE_PCT
@@ -26,17 +18,16 @@ from karatline.sources.tables import DatedTable, analysis_table
 
 def _metal_sessions(prices: DataFrame) -> DataFrame:
     """Per metal and session: its bar, its two halves, its trend and whether it spiked."""
-    # A spike belongs to a session only if the price before it does too.
-    spike_from = F.max(F.when(is_spike("pct_change"), F.col("previous_time")))
-    half_hours = (
-        tick_changes(ticks(prices).select(*TICK_COLUMNS))
+    spiking = (
+        tick_spikes(ticks(prices))
         .groupBy("metal", floor_time("ingestion_timestamp", RUN_INTERVAL).alias("bar_start"))
-        .agg(*bar_measures(tick_order()), spike_from.alias("spike_from"))
+        .agg(F.max("previous_time").alias("spike_from"))
     )
+    half_hours = bars(ticks(prices), RUN_INTERVAL).join(spiking, ["metal", "bar_start"], "left")
+    # A spike belongs to a session only if the price before it does too.
     spiked = F.max("spike_from") >= shift("session_end", -SESSION)
     return (
-        into_sessions(half_hours)
-        .groupBy("metal", "session_end")
+        by_metal_and_session(half_hours)
         .agg(*merged_bar_measures(), *half_changes(), spiked.alias("spiked"))
         .withColumn("trend", trend(pct_change("open_price", "close_price")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.operators.frames import literal_frame
-from karatline.session import work_folder
+from karatline.session import side_by_side, work_folder
 from karatline.sources import files, schemas
 from karatline.sources.dataset import Dataset
 from karatline.sources.tables import DatedTable, analysis_table, price_table
@@ -44,30 +44,35 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _recreate(table: CatalogTable, database: str, rows: DataFrame) -> None:
+    spark, name, storage = rows.sparkSession, f"`{database}`.{table.name}", table.storage
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    storage.replace_all(rows)
+    spark.sql(
+        f"""
+        CREATE TABLE {name} (
+            {storage.schema.toDDL()},
+            {storage.date_column} DATE COMMENT 'UTC date of {storage.time_column}'
+        )
+        USING parquet
+        PARTITIONED BY ({storage.date_column})
+        LOCATION {_quoted(files.qualify(spark, storage.path))}
+        COMMENT {_quoted(table.description)}
+        TBLPROPERTIES ('layer' = '{table.layer}', 'clustered_by' = '{storage.cluster_column}')
+        """
+    )
+    spark.catalog.recoverPartitions(name)
+
+
 def recreate_tables(target: Dataset, database: str, sources: Dataset | None = None) -> None:
     """Drop both tables from `database`, create them afresh in `target`, and load `sources` if given."""
     spark, tables = target.spark, catalog_tables(target)
     # A missing source fails here, before anything is dropped.
-    contents = [sources[table.name] if sources else literal_frame(spark, table.storage.schema) for table in tables]
+    rows = {
+        table.name: sources[table.name] if sources else literal_frame(spark, table.storage.schema) for table in tables
+    }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(files.qualify(spark, target.folder))}")
-    for table, rows in zip(tables, contents):
-        name, storage = f"`{database}`.{table.name}", table.storage
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        storage.replace_all(rows)
-        spark.sql(
-            f"""
-            CREATE TABLE {name} (
-                {storage.schema.toDDL()},
-                {storage.date_column} DATE COMMENT 'UTC date of {storage.time_column}'
-            )
-            USING parquet
-            PARTITIONED BY ({storage.date_column})
-            LOCATION {_quoted(files.qualify(spark, storage.path))}
-            COMMENT {_quoted(table.description)}
-            TBLPROPERTIES ('layer' = '{table.layer}', 'clustered_by' = '{storage.cluster_column}')
-            """
-        )
-        spark.catalog.recoverPartitions(name)
+    side_by_side(spark, lambda table: _recreate(table, database, rows[table.name]), tables)
 
 
 def describe_partitions(target: Dataset, database: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from karatline.functions.prices import is_spike
 from karatline.functions.times import instant, utc_date
-from karatline.operators.bars import TICK_COLUMNS, tick_changes, tick_order, ticks
+from karatline.operators.bars import TICK_COLUMNS, tick_changes, tick_order, tick_spikes, ticks
 from karatline.session import materialize, work_folder
 from karatline.sources.dataset import newest, read_table
 from karatline.sources.schemas import STORED_SPIKES
@@ -41,7 +41,7 @@ class SpikeTable:
         """Compute the table afresh from all of `prices`."""
         rows = ticks(prices).select(*TICK_COLUMNS)
         self.edges.replace_all(_day_edges(rows))
-        self.spikes.replace_all(tick_changes(rows).where(is_spike("pct_change")))
+        self.spikes.replace_all(tick_spikes(rows))
 
     def update(self, prices: DataFrame, loaded_since: datetime | None) -> DataFrame:
         """Bring the table in line with `prices`, of which those loaded since a moment are new.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from karatline.operators.cells import as_matrix, cell_sums, k_means, nearest, sample_vectors
 from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval.search import usable_vectors
+from karatline.rules import EMBEDDING_SIZE
 from karatline.session import work_folder
 from karatline.sources.dataset import read_table
 
@@ -55,10 +56,12 @@ def fit_clusters(vectors: DataFrame, rows: int, count: int = CLUSTERS) -> tuple[
     return assigning, means
 
 
-def cluster_vectors(vectors: DataFrame, centres_path: str, count: int = CLUSTERS) -> DataFrame:
+def cluster_vectors(
+    vectors: DataFrame, centres_path: str, count: int = CLUSTERS, size: int = EMBEDDING_SIZE
+) -> DataFrame:
     """Each usable vector's `cluster` and `distance` to its centre. The centres are saved."""
     spark = vectors.sparkSession
-    usable = usable_vectors(vectors).select("event_id", "metal", "embedding")
+    usable = usable_vectors(vectors, size).select("event_id", "metal", "embedding")
     rows = usable.count()
     assigning, means = fit_clusters(usable, rows, count) if rows else (np.zeros((0, 1)),) * 2
     centres = literal_frame(spark, "cluster int, centre array<double>", enumerate(means.tolist()))

@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 HORIZON = RUN_INTERVAL
 FEATURES = ("session_spikes", "hour_spikes", "session_unrest", "hour_unrest")
+_LEAST_COEFFICIENTS = (0.1, 0.0, 0.0, 0.0)
+# The pull of the coefficients towards zero weighs as much as this many examples.
+_SHRINKAGE = 200
 # Mean moves are graded in this many steps up to the spike threshold.
 _UNREST_STEPS = 20
 # One calm and one restless example, in the order of the features, then label and weight.
@@ -62,15 +66,25 @@ def _tallied(examples: DataFrame) -> DataFrame:
 
 
 def train_spike_model(examples: DataFrame) -> PipelineModel:
-    """Logistic regression. It sees the tallies in a fixed order, so training is repeatable."""
+    """Logistic regression in which more unrest never lowers the odds.
+
+    That and the shrinkage keep a short history from teaching the model its accidents.
+    The tallies are seen in a fixed order, so training is repeatable.
+    """
     tallies = _tallied(examples)
     ordered = tallies.union(literal_frame(examples.sparkSession, tallies.schema, _PRIOR)).repartition(1)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-5, probabilityCol="odds"),
-    ]
     with cached(ordered.sortWithinPartitions(*tallies.columns)) as training:
-        return Pipeline(stages=stages).fit(training)
+        rows = training.agg(F.sum("weight")).first()[0]
+        regression = LogisticRegression(
+            weightCol="weight",
+            probabilityCol="odds",
+            lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), _LEAST_COEFFICIENTS),
+            regParam=_SHRINKAGE / (_SHRINKAGE + rows),
+            maxIter=30,
+            tol=1e-5,
+        )
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        return Pipeline(stages=[assembler, regression]).fit(training)
 
 
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:

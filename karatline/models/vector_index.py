@@ -13,7 +13,7 @@ from karatline.operators.frames import literal_frame
 from karatline.operators.neighbours import nearest_neighbours
 from karatline.operators.ranking import top_per_group
 from karatline.plans.retrieval.search import NEAREST_FIRST, Targets, question_targets, usable_vectors, with_distances
-from karatline.rules import FRESHNESS, RETRIEVAL_DEPTH
+from karatline.rules import EMBEDDING_SIZE, FRESHNESS, RETRIEVAL_DEPTH
 from karatline.session import materialize, work_folder
 from karatline.sources import files
 from karatline.sources.dataset import Dataset, newest, read_table
@@ -32,9 +32,9 @@ class VectorIndex:
 
     folder: str
 
-    def build(self, vectors: DataFrame) -> None:
+    def build(self, vectors: DataFrame, size: int = EMBEDDING_SIZE) -> None:
         """Store all usable vectors. The folder must not hold an index yet."""
-        usable = usable_vectors(vectors).select("event_id", "embedding")
+        usable = usable_vectors(vectors, size).select("event_id", "embedding")
         rows = usable.count()
         centres = fit_cells(usable, rows) if rows else np.zeros((0, 1))
         placed = with_cells(usable, centres).drop("cell_distance").hint("rebalance", "cell")
@@ -65,9 +65,9 @@ class VectorIndex:
             width *= 2
 
 
-def similar_history(vectors: DataFrame, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
+def similar_history(vectors: DataFrame, depth: int = RETRIEVAL_DEPTH, size: int = EMBEDDING_SIZE) -> DataFrame:
     """For every line of the last 30 minutes, about the `depth` most similar earlier lines."""
-    usable = usable_vectors(vectors)
+    usable = usable_vectors(vectors, size)
     cutoff = shift(instant(newest(usable, "ingestion_timestamp")), -FRESHNESS)
     fresh, history = (
         usable.where(period).select(F.col("event_id").alias("id"), "embedding")

@@ -7,13 +7,13 @@ window over a metal's bars is bounded by the calendar.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import is_sound, pct_change
+from karatline.functions.prices import is_sound, is_spike, pct_change
 from karatline.functions.times import floor_time, session_ends, shift
-from karatline.operators.series import Order, with_previous
-from karatline.rules import IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL
+from karatline.operators.series import Order, select_by_previous, with_previous
+from karatline.rules import IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
 
 TICK_COLUMNS = ("event_id", "metal", "ingestion_timestamp", "price_usd")
 
@@ -33,20 +33,33 @@ def tick_order(tie: str = "event_id") -> Column:
     return F.struct("ingestion_timestamp", tie)
 
 
+def _by_metal(tie: str) -> Order:
+    return Order.by_time(["metal"], "ingestion_timestamp", F.col(tie))
+
+
+def _as_previous() -> Column:
+    return F.struct(F.col("ingestion_timestamp").alias("previous_time"), F.col("price_usd").alias("previous_price"))
+
+
+def _change() -> Column:
+    return pct_change("_previous.previous_price", "price_usd").alias("pct_change")
+
+
 def tick_changes(rows: DataFrame, tie: str = "event_id") -> DataFrame:
     """Add `previous_time`, `previous_price` and `pct_change` against the metal's row before.
 
     Copies of a row count once.
     """
-    order = Order.by_time(["metal"], "ingestion_timestamp", F.col(tie))
-    tick = F.struct(
-        F.col("ingestion_timestamp").alias("previous_time"), F.col("price_usd").alias("previous_price")
-    )
-    return (
-        with_previous(rows, order, tick, "_previous")
-        .select(*rows.columns, "_previous.*")
-        .withColumn("pct_change", pct_change("previous_price", "price_usd"))
+    compared = with_previous(rows, _by_metal(tie), _as_previous(), "_previous")
+    return compared.select(*rows.columns, "_previous.*", _change())
+
+
+def tick_spikes(rows: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
+    """The `tick_changes` of more than `threshold` percent. They are stored, so using them again is cheap."""
+    spikes = select_by_previous(
+        rows.select(*TICK_COLUMNS), _by_metal("event_id"), _as_previous(), "_previous", is_spike(_change(), threshold)
     )
+    return spikes.select(*TICK_COLUMNS, "_previous.*", _change())
 
 
 def bar_measures(order: Column) -> list[Column]:
@@ -86,7 +99,7 @@ def closes(prices: DataFrame) -> DataFrame:
     return bars(ticks(prices)).select("metal", "bar_start", "close_price")
 
 
-def along_bars() -> Window:
+def along_bars() -> WindowSpec:
     return Window.partitionBy("metal").orderBy("bar_start")
 
 
@@ -108,7 +121,11 @@ def into_sessions(rows: DataFrame, time: str = "bar_start") -> DataFrame:
     return rows.withColumn("session_end", F.explode(session_ends(time)))
 
 
+def by_metal_and_session(periods: DataFrame) -> GroupedData:
+    """Group a metal's bars by the sessions that hold them. They are shuffled before they are repeated."""
+    return into_sessions(periods.repartition("metal")).groupBy("metal", "session_end")
+
+
 def session_bars(rows: DataFrame) -> DataFrame:
     """One bar per metal and session. Half-hour bars, not rows, are repeated twelve times."""
-    half_hours = into_sessions(bars(rows, RUN_INTERVAL))
-    return half_hours.groupBy("metal", "session_end").agg(*merged_bar_measures())
+    return by_metal_and_session(bars(rows, RUN_INTERVAL)).agg(*merged_bar_measures())

@@ -46,8 +46,9 @@ def nearest_neighbours(
     used = np.array(sorted(sizes))
     sample = sample_vectors(probes, probe_rows, _CALIBRATION_PROBES)
     width = max(enough, _MIN_CELLS_PROBED, _cells_needed(sample, targets, centres, used, count, recall))
-    placed = with_cells(probes, centres[used], width)
-    probes = materialize(placed.withColumn("cell", F.get(F.lit(used.tolist()), F.col("cell").cast("int"))))
+    # Both sides of a cogroup need keys of the same type, or equal cells go to different tasks.
+    cell = F.get(F.lit(used.tolist()), F.col("cell").cast("int")).cast("long")
+    probes = materialize(with_cells(probes, centres[used], width).withColumn("cell", cell))
 
     if max(sizes.values()) > rows_per_cell:
         probes, targets = _divide_crowded(probes, targets, count, max(width, count), rows_per_cell)

@@ -8,10 +8,8 @@ within slices. The result equals that of the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from karatline.functions.times import micros
@@ -22,7 +20,7 @@ from karatline.session import materialize
 ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 250_000
 
-_POSITION, _TIE, _VALUE, _IS_ROW = "_position", "_tie", "_value", "_is_row"
+_POSITION, _TIE, _VALUE = "_position", "_tie", "_value"
 _SLICE, _TIE_SLICE = "_slice", "_tie_slice"
 _NULL_POSITION = -(1 << 62)
 # Rows bunch up within a slice, so a crowded one is cut finer than its size alone asks for.
@@ -52,6 +50,10 @@ class Order:
         width = SESSION if keys else RUN_INTERVAL
         return cls(keys, F.unix_micros(time), tie, micros(width), descending)
 
+    def window(self, *order: str, within_slice: bool = False) -> WindowSpec:
+        keys = [*self.keys, _SLICE, _TIE_SLICE] if within_slice else self.keys
+        return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first if self.descending else F.asc, order))
+
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the last non-null `value` among the earlier rows of the series."""
@@ -60,6 +62,27 @@ def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> Da
     return _look_back(rows, order, value, name, pick(_VALUE, place), F.last, ignorenulls=True)
 
 
+def select_by_previous(rows: DataFrame, order: Order, value: Column, name: str, keep: Column) -> DataFrame:
+    """Add `name`, the `value` of the row before, and give the rows for which `keep` then holds.
+
+    Where those are few, this reads the rows once less than `with_previous`: the kept rows are
+    stored along with both ends of every slice, and only the ends are compared across slices.
+    """
+    within = order.window(_POSITION, _TIE, within_slice=True)
+    marks = {
+        name: F.lag(value).over(within),
+        "_is_copy": _repeats_row_before(within),
+        "_before": F.lag(_POSITION).over(within),
+        "_closes": F.lead(_POSITION).over(within).isNull(),
+    }
+    opens = F.col("_before").isNull()
+    is_kept, is_end = keep & ~F.col("_is_copy") & ~opens, opens | F.col("_closes")
+    stored = materialize(_slice(rows, order).withColumns(marks).where(is_kept | is_end))
+    # The last sort key puts a slice's opening row before a copy of it that closes the slice.
+    ends = stored.where(is_end).withColumn(name, F.lag(value).over(order.window(_POSITION, _TIE, "_before")))
+    return stored.where(is_kept).unionByName(ends.where(opens & keep)).select(*rows.columns, name)
+
+
 def with_running_max(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the greatest `value` among the earlier rows of the series."""
     return _look_back(rows, order, value, name, F.max(_VALUE), F.max)
@@ -115,31 +138,32 @@ def _look_back(
     accumulate: Callable[..., Column],
     **options: bool,
 ) -> DataFrame:
-    direction = F.desc if order.descending else F.asc
     slice_keys = [*order.keys, _SLICE, _TIE_SLICE]
     sliced = _slice(rows.withColumn(_VALUE, value), order)
 
-    def over_earlier(window: Window) -> Column:
+    def over_earlier(window: WindowSpec) -> Column:
         return accumulate(_VALUE, **options).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    # Each slice is led by one extra row that stands for all slices before it.
-    across_slices = Window.partitionBy(*order.keys).orderBy(direction(_SLICE), direction(_TIE_SLICE))
+    # Each slice is led by one extra row, without a position, that stands for all slices before it.
     leaders = (
         sliced.groupBy(*slice_keys)
         .agg(summary.alias(_VALUE))
-        .select(*slice_keys, over_earlier(across_slices).alias(_VALUE), F.lit(False).alias(_IS_ROW))
+        .withColumn(_VALUE, over_earlier(order.window(_SLICE, _TIE_SLICE)))
     )
-    within_slice = Window.partitionBy(*slice_keys).orderBy(_IS_ROW, direction(_POSITION), direction(_TIE))
-    is_copy = reduce(and_, (F.lag(part).over(within_slice).eqNullSafe(F.col(part)) for part in (_POSITION, _TIE)))
+    within = order.window(_POSITION, _TIE, within_slice=True)
     return (
-        sliced.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(leaders, allowMissingColumns=True)
-        .withColumns({name: over_earlier(within_slice), "_is_copy": is_copy})
-        .where(F.col(_IS_ROW) & ~F.col("_is_copy"))
+        sliced.unionByName(leaders, allowMissingColumns=True)
+        .withColumns({name: over_earlier(within), "_is_copy": _repeats_row_before(within)})
+        .where(F.col(_POSITION).isNotNull() & ~F.col("_is_copy"))
         .select(*rows.columns, name)
     )
 
 
+def _repeats_row_before(window: WindowSpec) -> Column:
+    same_position, same_tie = (F.lag(part).over(window).eqNullSafe(F.col(part)) for part in (_POSITION, _TIE))
+    return same_position & same_tie
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Label each row with its slice, cutting crowded slices until none is left.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.statistics import correlation
-from karatline.operators.bars import into_sessions, plausible_returns
+from karatline.operators.bars import by_metal_and_session, plausible_returns
 from karatline.rules import GOLD
 from karatline.sources.dataset import read_table
 
@@ -21,15 +21,9 @@ def _against_peers(prices: DataFrame, threshold: float) -> DataFrame:
     returns = plausible_returns(prices).withColumn("exact", F.col("return_pct").cast("decimal(18,16)"))
     market = returns.groupBy("bar_start").agg(F.sum("exact").alias("total"), F.count("*").alias("metals"))
     peer_return = (F.col("total") - F.col("exact")).cast("double") / (F.col("metals") - 1)
-    paired = (
-        returns.join(market.where(F.col("metals") > 1), "bar_start")
-        .select("metal", "bar_start", "return_pct", peer_return.alias("peer_return"))
-        # Moving the rows before they are repeated twelve times keeps the shuffle small.
-        .repartition("metal")
-    )
+    paired = returns.join(market.where(F.col("metals") > 1), "bar_start").withColumn("peer_return", peer_return)
     return (
-        into_sessions(paired)
-        .groupBy("metal", "session_end")
+        by_metal_and_session(paired)
         .agg(
             F.count("*").alias("buckets"),
             correlation("return_pct", "peer_return").alias("correlation"),

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import pct_change
@@ -58,7 +58,7 @@ def filled_price_grid(prices: DataFrame) -> DataFrame:
     )
 
 
-def trailing_buckets(count: int) -> Window:
+def trailing_buckets(count: int) -> WindowSpec:
     """A metal's rows in the `count` buckets of clock time that end with the current one."""
     by_bucket = Window.partitionBy("metal").orderBy(period_number("bar_start", POLL_INTERVAL))
     return by_bucket.rangeBetween(1 - count, 0)

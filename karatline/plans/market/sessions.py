@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import momentum, pct_change, session_pct, trend
 from karatline.functions.times import shift, steps_between
-from karatline.operators.bars import TICK_COLUMNS, bars, into_sessions, session_bars, ticks
+from karatline.operators.bars import TICK_COLUMNS, bars, by_metal_and_session, session_bars, ticks
 from karatline.operators.series import as_of_join
 from karatline.plans.market.history import BAR_COLUMNS
 from karatline.rules import RUN_INTERVAL, SESSION
@@ -38,8 +38,7 @@ def half_changes() -> list[Column]:
 def half_session_momentum(prices: DataFrame) -> DataFrame:
     """Whether each metal moved more in the second half of a session than in the first."""
     halves = (
-        into_sessions(bars(ticks(prices), RUN_INTERVAL))
-        .groupBy("metal", "session_end")
+        by_metal_and_session(bars(ticks(prices), RUN_INTERVAL))
         .agg(*half_changes())
         .where(F.col("first_half_pct").isNotNull() & F.col("second_half_pct").isNotNull())
     )

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_finite, is_spike, pct_change, spike_pattern
 from karatline.functions.statistics import quantile_estimates
 from karatline.functions.times import floor_time, shift
-from karatline.operators.bars import TICK_COLUMNS, closes, tick_changes, tick_order, ticks, with_returns
+from karatline.operators.bars import TICK_COLUMNS, closes, tick_changes, tick_order, tick_spikes, ticks, with_returns
 from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
 from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
-from karatline.session import materialize
 from karatline.sources.dataset import read_table
 
 
 def _raw_spikes(prices: DataFrame, threshold: float) -> DataFrame:
-    finite = prices.where(is_finite(F.col("price_usd"))).select(*TICK_COLUMNS)
-    return tick_changes(finite).where(is_spike("pct_change", threshold))
+    return tick_spikes(prices.where(is_finite(F.col("price_usd"))), threshold)
 
 
 def volatility_spikes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
@@ -26,8 +24,7 @@ def volatility_spikes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFr
     a poll time come first in their series. The threshold applies before rounding.
     """
     report = _raw_spikes(prices, threshold).select(*TICK_COLUMNS, F.round("pct_change", 4).alias("pct_change"))
-    # Storing the few spikes keeps the final sort from ordering all prices a second time.
-    return materialize(report).orderBy(F.desc_nulls_last("ingestion_timestamp"), "event_id")
+    return report.orderBy(F.desc_nulls_last("ingestion_timestamp"), "event_id")
 
 
 def spike_causes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
@@ -48,16 +45,11 @@ def spike_causes(prices: DataFrame, threshold: float = SPIKE_PCT) -> DataFrame:
     return _raw_spikes(prices, threshold).select(*TICK_COLUMNS, "previous_price", "pct_change", cause.alias("cause"))
 
 
-def sound_spikes(prices: DataFrame) -> DataFrame:
-    """The spikes among sound prices, unrounded and with the tick before each."""
-    return tick_changes(ticks(prices).select(*TICK_COLUMNS)).where(is_spike("pct_change"))
-
-
 def spike_episodes(prices: DataFrame) -> DataFrame:
     """Bursts of spikes that follow each other within 30 minutes, so one event is one alert."""
     # Spikes in the same half hour always share an episode, so half hours stand in for them.
     half_hours = (
-        sound_spikes(prices)
+        tick_spikes(ticks(prices))
         .groupBy("metal", floor_time("ingestion_timestamp", RUN_INTERVAL))
         .agg(
             F.min("ingestion_timestamp").alias("first_time"),
@@ -88,7 +80,7 @@ def spike_episodes(prices: DataFrame) -> DataFrame:
 
 def spike_follow_through(prices: DataFrame) -> DataFrame:
     """Whether each spike had continued or reversed by the last price of the next 30 minutes."""
-    spikes = materialize(sound_spikes(prices).select(*TICK_COLUMNS, F.col("pct_change").alias("spike_pct")))
+    spikes = tick_spikes(ticks(prices)).select(*TICK_COLUMNS, F.col("pct_change").alias("spike_pct"))
     matched = as_of_join(
         spikes,
         ticks(prices),

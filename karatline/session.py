@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from karatline.sources import files
+from karatline.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +26,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHORT_LIVED: ContextVar[ExitStack | None] = ContextVar("short_lived_intermediates", default=None)
+
 
 def build_session(
     app_name: str = "karatline",
@@ -34,15 +39,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder, reachable from every executor, under `spark.checkpoint.dir`."""
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="karatline-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder, reachable from every executor, under `spark.checkpoint.dir`."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,13 +59,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of executors and later changes to its inputs. Spark also
     knows its true size, and so broadcasts it in joins only if it is small. The files are
-    removed when the application ends.
+    removed when the application ends, or else an enclosing `short_lived_intermediates`.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    files.remove_on_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = NewFolder(spark, f"{_shared_folder(spark)}/intermediates")
+    rows.write.parquet(folder.path)
+    if (scope := _SHORT_LIVED.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what `materialize` writes inside this block at its end, as an endless stream must."""
+    with ExitStack() as scope:
+        scope.callback(_SHORT_LIVED.reset, _SHORT_LIVED.set(scope))
+        yield
+
+
+def side_by_side[T](spark: SparkSession, action: Callable[[T], object], items: Collection[T]) -> None:
+    """Run a Spark action for each of a few items at once, so that small jobs do not queue behind each other."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]:
+            done.result()
 
 
 @contextmanager

@@ -1,8 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -62,17 +60,15 @@ def read_note(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder, and remove it on success. After a failure it stays for recovery."""
-    folder = f"{parent}/{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    yield folder
-    system.delete(location, True)
+class NewFolder:
+    """A folder under a name of its own making, and therefore the only kind that may be removed."""
 
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
 
-def remove_on_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application has just made removed when it ends."""
-    system, location = _locate(spark, folder)
-    system.deleteOnExit(location)
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -1,7 +1,7 @@
 """Parquet tables that are partitioned by UTC date and clustered by a key."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import chain
@@ -22,6 +22,10 @@ Dates = Collection[date | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partition_name(day: date | None) -> str:
+    return str(day or _NULL_PARTITION)
+
+
 class RowCountMismatch(RuntimeError):
     """New contents did not have the expected number of rows, and were not put in place."""
 
@@ -77,14 +81,13 @@ class DatedTable:
         self._writer(rows).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        # A stopped swap that was completed only later would undo this append.
-        self.recover(rows.sparkSession)
+        self._recover_before_appending(rows)
         self._writer(rows).save(self.path, mode="append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""
         if self.exists(rows.sparkSession):
-            self.recover(rows.sparkSession)
+            self._recover_before_appending(rows)
             stored = self.read_dates(rows.sparkSession, self.dates_of(rows)).select(*key)
             rows = rows.join(stored, list(key), "anti")
         self.append(rows)
@@ -100,17 +103,19 @@ class DatedTable:
         if not dates:
             return
         spark = rows.sparkSession
-        with files.staging_folder(spark, f"{self.path}/_staging") as folder:
-            self.conform(rows).write.parquet(f"{folder}/rows")
-            staged = self._read_folder(spark, f"{folder}/rows")
-            counts = dict(staged.groupBy(self.date_column).count().collect())
-            if not set(counts) <= set(dates):
-                raise ValueError(f"Rows belong to other dates: {set(counts) - set(dates)}")
-            if expected_rows is not None and counts != dict(expected_rows):
-                raise RowCountMismatch(f"Expected {dict(expected_rows)} rows, staged {counts}.")
-            plan = {str(day or _NULL_PARTITION): counts.get(day, 0) for day in dates}
-            files.write_note(spark, f"{folder}/plan.json", plan)
-            self._swap_in(spark, folder, plan)
+        staging = files.NewFolder(spark, f"{self.path}/_staging")
+        self.conform(rows).write.parquet(f"{staging.path}/rows")
+        counts = dict(self._read_folder(spark, f"{staging.path}/rows").groupBy(self.date_column).count().collect())
+        if strays := set(counts) - set(dates):
+            staging.remove()
+            raise ValueError(f"Rows belong to other dates: {strays}")
+        if expected_rows is not None and counts != dict(expected_rows):
+            staging.remove()
+            raise RowCountMismatch(f"Expected {dict(expected_rows)} rows, staged {counts}.")
+        plan = {_partition_name(day): counts.get(day, 0) for day in dates}
+        files.write_note(spark, f"{staging.path}/plan.json", plan)
+        self._swap_in(spark, staging.path, plan)
+        staging.remove()
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, whether or not it has been written before."""
@@ -123,10 +128,20 @@ class DatedTable:
 
     def recover(self, spark: SparkSession) -> None:
         """Complete a `replace_dates` that was stopped. Call it before reading to rewrite."""
+        for folder, plan in self._unfinished_swaps(spark):
+            self._swap_in(spark, folder, plan)
+
+    def _recover_before_appending(self, rows: DataFrame) -> None:
+        """Completed later, a swap of the dates of `rows` would undo their append. Other swaps may still be running."""
+        for folder, plan in self._unfinished_swaps(rows.sparkSession):
+            if any(_partition_name(day) in plan for day in self.dates_of(rows)):
+                self._swap_in(rows.sparkSession, folder, plan)
+
+    def _unfinished_swaps(self, spark: SparkSession) -> Iterator[tuple[str, Mapping[str, int]]]:
         for folder in files.children(spark, f"{self.path}/_staging"):
             plan = files.read_note(spark, f"{folder}/plan.json")
             if plan and not files.exists(spark, f"{folder}/done.json"):
-                self._swap_in(spark, folder, plan)
+                yield folder, plan
 
     def _swap_in(self, spark: SparkSession, folder: str, plan: Mapping[str, int]) -> None:
         staged = self._read_folder(spark, f"{folder}/rows")

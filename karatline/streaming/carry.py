@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from karatline.functions.times import instant
 from karatline.operators.frames import literal_frame
-from karatline.session import cached
+from karatline.session import cached, short_lived_intermediates
 from karatline.sources import files
 from karatline.sources.dataset import newest, read_if_written
 from karatline.sources.messages import also_reject, rejected_messages, valid_messages, without_valid_payloads
@@ -92,7 +92,8 @@ class CarryMonitor(Monitor):
             return
         # On time by its own clock, but delivered after its period was made final.
         is_overtaken = F.col("ingestion_timestamp") < instant(before.settled)
-        with cached(without_valid_payloads(also_reject(batch, overtaken=is_overtaken))) as messages:
+        messages = without_valid_payloads(also_reject(batch, overtaken=is_overtaken))
+        with cached(messages), short_lived_intermediates():
             arrived = newest(messages, "broker_time") if self.settles else None
             settled = max(before.settled, arrived - SETTLING_TIME) if arrived else before.settled
             now = _Progress(folder, batch_id, 1 - before.slot, settled)

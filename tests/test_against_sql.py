@@ -119,15 +119,17 @@ def results(request, spark):
     """The result of every selected case. They run side by side, as one small query leaves most cores idle."""
     queries = named_queries()
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in {case["dataset"] for case in cases}}
+    # Left alone, Spark puts the few odd rows in one task, which would hide any mistake in partitioning.
+    many_tasks = spark.newSession()
+    many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    many_tasks.conf.set("spark.sql.shuffle.partitions", "3")
 
-    def run(name, folder):
-        return queries[name](spark, folder).toArrow()
+    def run(name, dataset):
+        return queries[name](many_tasks if dataset == "odd" else spark, folders[dataset]).toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(run, case["name"], request.getfixturevalue(case["dataset"]))
-        for case in cases
-    }
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -2,17 +2,19 @@
 
 import json
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from karatline.jobs.language_models import embedding_model
+from karatline.jobs.language_models import embedding_model, onnx_embedding
 from karatline.models import embeddings
 from karatline.models.answer_topics import classify_answers, find_shifted_answers
 from karatline.models.clusters import cluster_vectors
-from karatline.models.spike_forecast import forecast_spikes
+from karatline.models.spike_forecast import forecast_spikes, spike_examples, train_spike_model
+from karatline.models.sql import FORECAST_LABELS
 from karatline.models.vector_index import VectorIndex, query_indexed_retrieval, query_similar_history
 from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval import sql as retrieval_sql
@@ -21,7 +23,8 @@ from karatline.plans.retrieval.search import usable_vectors
 from karatline.queries import named_queries
 from karatline.rules import DEFAULT_QUESTIONS, TOPICS
 from karatline.sources.dataset import Dataset, read_table
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, tick
+from tests.tiny_encoder import write_tiny_encoder
 
 
 def local(rows):
@@ -88,6 +91,13 @@ def test_a_session_can_be_embedded_by_an_outside_model(spark):
     assert target == {"all": [1.0, 1.0]}
 
 
+def test_an_onnx_encoder_averages_whole_texts_and_ignores_padding(spark, tmp_path):
+    write_tiny_encoder(tmp_path, {"unknown": [9.0, 9.0], "XAU": [1.0, 0.0], "XAG": [0.0, 4.0]})
+    lines = literal_frame(spark, "line string", [("XAU",), ("XAU XAU XAU XAG",)]).coalesce(1)
+    vectors = local(embedding_model(partial(onnx_embedding, str(tmp_path)))(lines))
+    assert matrix(vectors["embedding"]) == pytest.approx(np.array([[1.0, 0.0], [0.6, 0.8]]))
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sample"])
 def test_the_index_finds_most_of_the_true_nearest_lines(request, spark, dataset):
     folder = request.getfixturevalue(dataset)
@@ -124,8 +134,9 @@ def test_similar_history_finds_most_of_the_true_nearest_earlier_lines(request, s
     assert np.mean([truth.at[line, other] <= limits[line] for line, _, other, _ in found]) >= 0.8
 
 
-def test_clusters_are_stable_around_their_means_and_do_not_depend_on_partitioning(spark, sample, tmp_path):
-    vectors = read_table(spark, sample, "context_vectors")
+@pytest.mark.parametrize("dataset", ["odd", "sample"])
+def test_clusters_are_stable_around_their_means_and_do_not_depend_on_partitioning(request, spark, dataset, tmp_path):
+    vectors = read_table(spark, request.getfixturevalue(dataset), "context_vectors")
     clustered = cluster_vectors(vectors, str(tmp_path / "one"))
     rows = local(clustered.join(usable_vectors(vectors).select("event_id", "embedding"), "event_id", "full"))
     points, clusters = matrix(rows["embedding"]), rows["cluster"].to_numpy()
@@ -165,6 +176,20 @@ def test_the_topic_model_does_not_learn_from_held_out_runs(spark, tmp_path):
     assert rows_of(result.select("predicted_topic", "suspected_shift")) == [("spike", True)] * 30
 
 
+def test_the_spike_forecast_covers_and_labels_the_second_half_of_history(spark, odd, tmp_path):
+    forecast = forecast_spikes(read_table(spark, odd, "raw_prices"), str(tmp_path))
+    assert_matches_sql(forecast, odd, FORECAST_LABELS, ignoring=["probability"])
+    assert local(forecast)["probability"].between(0, 1).all()
+
+
+def test_a_misleading_history_does_not_teach_that_calm_is_dangerous(spark):
+    # The only spike comes out of the blue, and nothing follows it.
+    rows = [tick(str(bucket), "XAU", 100.0 + (bucket >= 20), at(5 * bucket)) for bucket in range(60)]
+    model = train_spike_model(spike_examples(frame(spark, "raw_prices", rows)))
+    session_spikes, *others = model.stages[-1].coefficients
+    assert session_spikes > 0 and min(others) >= 0
+
+
 def restless_market(buckets):
     """Six metals that take turns at being calm and restless."""
     rows = []

@@ -12,7 +12,14 @@ from karatline.operators.graphs import connected_components
 from karatline.operators.joins import look_up, salted_join
 from karatline.operators.neighbours import nearest_neighbours
 from karatline.operators.ranking import exact_median
-from karatline.operators.series import ROWS_PER_SLICE_SETTING, Order, as_of_join, with_previous, with_running_max
+from karatline.operators.series import (
+    ROWS_PER_SLICE_SETTING,
+    Order,
+    as_of_join,
+    select_by_previous,
+    with_previous,
+    with_running_max,
+)
 from karatline.operators.spectral import leading_direction, used_places
 from tests.support import assert_same_rows, at, executed_plan, frame, rows_of, settings, tick
 
@@ -23,6 +30,13 @@ def small_slices(spark):
         yield
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Left alone, Spark puts small data in one task, which would hide any mistake in partitioning."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def crowded_ticks():
     """Gold dominates, one instant holds a third of its rows, and one row has many copies."""
     dice = random.Random(4)
@@ -30,7 +44,7 @@ def crowded_ticks():
     for number, metal in enumerate(dice.choices(["XAU", "XAG", None], [8, 1, 1], k=300)):
         time = at(dice.choice([17, dice.randrange(-3000, 3000), dice.randrange(60)]))
         rows.append(tick(f"{dice.getrandbits(32):08x}", metal, float(number), time))
-    return rows + [rows[0]] * 40
+    return rows + [rows[0]] * 40 + [tick("alone", "XAG", 301.0, at(days=9))] * 2
 
 
 def in_order(rows, metal):
@@ -45,15 +59,18 @@ def test_previous_value_equals_a_plain_lag(spark, small_slices, descending):
         expected += zip((row[0] for row in series), [None, *(row[2] for row in series)])
 
     order = Order.by_time(["metal"], "ingestion_timestamp", F.col("event_id"), descending)
-    result = with_previous(frame(spark, "raw_prices", rows), order, F.col("price_usd"), "previous")
-    assert_same_rows(result.select("event_id", "previous"), expected)
+    arguments = frame(spark, "raw_prices", rows), order, F.col("price_usd"), "previous"
+    assert_same_rows(with_previous(*arguments).select("event_id", "previous"), expected)
+    selected = select_by_previous(*arguments, keep=(F.col("previous") > 99) | (F.col("event_id") == "alone"))
+    kept = [(event_id, previous) for event_id, previous in expected if (previous or 0) > 99 or event_id == "alone"]
+    assert_same_rows(selected.select("event_id", "previous"), kept)
 
 
 @pytest.mark.parametrize("tie", ["id", "concat('same long prefix ', id)"])
-def test_a_series_that_is_crowded_at_one_position_is_spread_over_tasks(spark, tie):
+def test_a_series_that_is_crowded_at_one_position_is_spread_over_tasks(spark, many_tasks, tie):
     rows = spark.range(4000).select(F.lit("XAU").alias("metal"), F.expr(tie).alias("tie"), "id")
     order = Order(["metal"], F.lit(5).cast("long"), F.col("tie"), slice_width=100)
-    with settings(spark, {ROWS_PER_SLICE_SETTING: 200, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 200}):
         result = with_previous(rows, order, F.col("tie"), "previous")
         found = sorted(rows_of(result.select("tie", "previous", F.spark_partition_id())))
 
@@ -163,7 +180,7 @@ def vector_frame(spark, points):
 
 
 @pytest.mark.parametrize("rows_per_cell", [10_000, 100])
-def test_nearest_neighbours_are_mostly_the_true_ones(spark, rows_per_cell):
+def test_nearest_neighbours_are_mostly_the_true_ones(spark, many_tasks, rows_per_cell):
     dice = np.random.default_rng(9)
     centres = dice.standard_normal((12, 8))
     points = (centres[dice.integers(12, size=2100)] + 0.3 * dice.standard_normal((2100, 8))).astype(np.float32)

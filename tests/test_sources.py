@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from karatline.operators.frames import literal_frame
-from karatline.session import materialize, work_folder
-from karatline.sources import exports, schemas, tables
+from karatline.session import materialize, short_lived_intermediates, work_folder
+from karatline.sources import exports, files, schemas, tables
 from karatline.sources.dataset import constant_rows, read_table
 from karatline.sources.messages import FIELDS, decode_messages, encode_payload
 from karatline.sources.tables import DatedTable, RowCountMismatch, price_table
@@ -159,6 +159,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+def test_short_lived_intermediates_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_intermediates():
+        passing = materialize(lasting)
+        assert passing.count() == 5
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert materialize(lasting).count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
