@@ -25,7 +25,7 @@ from karatline.models.clusters import cluster_vectors
 from karatline.models.spike_forecast import forecast_spikes
 from karatline.models.vector_index import VectorIndex
 from karatline.plans.answers.parsing import question_list
-from karatline.plans.market.snapshot import market_snapshot
+from karatline.plans.market.snapshot import lookback, market_snapshot
 from karatline.plans.retrieval.lines import history_lines
 from karatline.plans.retrieval.prompts import write_prompts
 from karatline.plans.retrieval.search import ALL_QUESTIONS, question_targets
@@ -189,7 +189,8 @@ def run_analyse(
         encoder = _encoder(embedding_url, embedding_model)
         vectors, target = embeddings.embed_session(prices, as_of, questions, encoder)
     else:
-        vectors, target = dataset["context_vectors"], question_targets(dataset["question_vectors"], ALL_QUESTIONS)
+        vectors = lookback(dataset["context_vectors"], as_of)
+        target = question_targets(dataset["question_vectors"], ALL_QUESTIONS)
     if model_url:
         source = _remote_model(model_url, model)
     else:
@@ -367,6 +368,7 @@ def run_list_queries() -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="karatline", description="Ingest, check and analyse metal price feeds with Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, run in _COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -381,9 +383,9 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
     options = vars(_parser().parse_args(arguments))
-    run = options.pop("run")
+    run, settings = options.pop("run"), dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     if "spark" in inspect.signature(run).parameters:
-        options["spark"] = SparkSession.getActiveSession() or build_session()
+        options["spark"] = SparkSession.getActiveSession() or build_session(settings=settings)
     run(**options)

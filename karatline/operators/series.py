@@ -26,7 +26,7 @@ _NULL_POSITION = -(1 << 62)
 # Rows bunch up within a slice, so a crowded one is cut finer than its size alone asks for.
 _CUT_MARGIN = 8
 # About the most pieces that the rows of one position are cut into.
-_MAX_TIE_CUTS = 4096
+_MAX_TIE_CUTS = 1024
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Parquet tables that are partitioned by UTC date and clustered by a key."""
 
 import math
+import secrets
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -82,7 +83,9 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         self._recover_before_appending(rows)
-        self._writer(rows).save(self.path, mode="append")
+        # Under the default attempt number, the commit would also publish what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).save(self.path, mode="append", **attempt)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""

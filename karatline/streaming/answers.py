@@ -8,7 +8,7 @@ from karatline.session import cached, work_folder
 from karatline.sources.dataset import Dataset, stream_files
 from karatline.sources.schemas import ENRICHED_ANALYSIS, MODEL_REPLIES
 from karatline.sources.tables import DatedTable, analysis_table
-from karatline.streaming.runner import DRAIN, Pace, RetryingSink, start, wait_for
+from karatline.streaming.runner import DRAIN, Pace, start_writing, wait_for
 
 
 def start_appending_answers(
@@ -31,8 +31,7 @@ def start_appending_answers(
         with cached(batch) as replies:
             analysis.append_missing(analysis_rows(distinct_replies(replies), questions, anchored), ["run_id"])
 
-    replies = stream_files(spark, replies_path, MODEL_REPLIES, pace.batch_size)
-    return [start(replies.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)]
+    return start_writing(stream_files(spark, replies_path, MODEL_REPLIES, pace.batch_size), write, checkpoint, pace)
 
 
 def query_append_analysis_rows(spark: SparkSession, folder: str) -> DataFrame:

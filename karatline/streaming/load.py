@@ -10,7 +10,7 @@ from karatline.sources.messages import as_price_rows, decode_messages, rejected_
 from karatline.sources.schemas import QUARANTINE, RAW_PRICES
 from karatline.sources.tables import DatedTable, price_table, quarantine_table
 from karatline.sources.topics import FolderTopic, Topic
-from karatline.streaming.runner import DRAIN, Pace, RetryingSink, start, wait_for
+from karatline.streaming.runner import DRAIN, Pace, start_writing, wait_for
 
 
 def start_loading(
@@ -39,8 +39,7 @@ def start_loading(
                 else:
                     table.append(rows)
 
-    messages = topic.subscribe(spark, pace.batch_size)
-    return [start(messages.writeStream.foreachBatch(RetryingSink(write)), checkpoint, pace)]
+    return start_writing(topic.subscribe(spark, pace.batch_size), write, checkpoint, pace)
 
 
 def query_load_price_stream(spark: SparkSession, folder: str) -> DataFrame:

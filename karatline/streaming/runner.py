@@ -1,15 +1,20 @@
 """Starting streaming queries and waiting for them."""
 
 import logging
+import signal
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Event
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from karatline.sources import files
+
 logger = logging.getLogger(__name__)
 
 _WRITE_ATTEMPTS = 3
@@ -41,50 +46,59 @@ def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQue
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def wait_for(queries: Sequence[StreamingQuery], shutdown: Event | None = None) -> None:
+    """Wait until all queries have ended, or stop them on `shutdown`. If one fails, stop the others and raise."""
     try:
         running = list(queries)
-        while running:
+        while running and not (shutdown and shutdown.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
 
 
-def run_to_end(start_queries: Callable[[Pace], Sequence[StreamingQuery]], pace: Pace) -> None:
-    """Start queries and wait for them. If they run until interrupted, drain what has arrived before ending."""
+@contextmanager
+def _shutdown_request() -> Iterator[Event]:
+    """An event that is set by Ctrl-C or a termination signal, which otherwise break the call into Spark."""
+    requested = Event()
+    earlier = {number: signal.signal(number, lambda *_: requested.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        wait_for(start_queries(pace))
-    except KeyboardInterrupt:
-        if pace.interval is None:
-            raise
-        logger.info("Interrupted; writing the remaining input before shutting down.")
-        wait_for(start_queries(Pace(pace.batch_size)))
-
+        yield requested
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
 
-class RetryingSink:
-    """A `foreachBatch` function that retries a failed write.
 
-    It calls `write(batch, is_repeat)`. `is_repeat` is true whenever part of the batch may be
-    stored already: on a retry, and for the first batch after a start, which Spark replays if
-    the last run stopped inside it. Only then does `write` need to look for stored rows.
+def run_to_end(start_queries: Callable[[Pace], Sequence[StreamingQuery]], pace: Pace) -> None:
+    """Drain the input. With an interval, first keep running until the process is asked to end."""
+    if pace.interval is not None:
+        with _shutdown_request() as shutdown:
+            wait_for(start_queries(pace), shutdown)
+        logger.info("Writing the remaining input before shutting down.")
+    wait_for(start_queries(Pace(pace.batch_size)))
+
+
+def start_writing(
+    rows: DataFrame, write: Callable[[DataFrame, bool], None], checkpoint: str, pace: Pace
+) -> list[StreamingQuery]:
+    """Start a query that calls `write(batch, is_repeat)` for each batch, and retries it if it fails.
+
+    `is_repeat` is true whenever part of the batch may be stored already: on a retry, and when
+    Spark replays a batch in which the last run stopped. Only then does `write` need to look
+    for stored rows.
     """
+    note = f"{checkpoint}/begun_batch.json"
 
-    def __init__(self, write: Callable[[DataFrame, bool], None]) -> None:
-        self._write = write
-        self._is_repeat = True
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def write_with_retries(batch: DataFrame, batch_id: int) -> None:
+        is_new = files.read_note(batch.sparkSession, note) == batch_id - 1
+        files.write_note(batch.sparkSession, note, batch_id)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
-                self._write(batch, self._is_repeat)
+                return write(batch, attempt > 1 or not is_new)
             except (Py4JJavaError, OSError):
-                self._is_repeat = True
                 if attempt == _WRITE_ATTEMPTS:
                     raise
                 logger.warning("Writing batch %d failed; retrying.", batch_id, exc_info=True)
                 time.sleep(_RETRY_PAUSE.total_seconds() * attempt)
-            else:
-                self._is_repeat = False
-                return
+
+    return [start(rows.writeStream.foreachBatch(write_with_retries), checkpoint, pace)]

@@ -1,12 +1,13 @@
 """Live results that Spark's own stateful operators keep: distinct records, bars, sessions, ratios."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import pct_change, session_pct, trend
-from karatline.operators.bars import bar_measures, tick_order
+from karatline.operators.bars import bar_measures
 from karatline.plans.market.gold import pair_prices
 from karatline.rules import GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
 from karatline.sources.messages import FIELDS
@@ -36,7 +37,9 @@ def _distinct_records(records: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _window_bars(ticks: DataFrame, messages: DataFrame, window: Column) -> DataFrame:
     rows = with_watermark(ticks.select("message_id", "metal", "ingestion_timestamp", "price_usd"), messages)
-    bars = rows.groupBy("metal", window).agg(*bar_measures(tick_order("message_id")))
+    # Time and id as one number, unlike a struct, let Spark aggregate without sorting.
+    order = F.unix_micros("ingestion_timestamp").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("message_id")
+    bars = rows.withColumn("order", order).groupBy("metal", window).agg(*bar_measures(F.col("order")))
     return bars.withColumnRenamed("row_count", "message_count")
 
 

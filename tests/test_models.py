@@ -19,7 +19,7 @@ from karatline.models.vector_index import VectorIndex, query_indexed_retrieval,
 from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval import sql as retrieval_sql
 from karatline.plans.retrieval.lines import price_line
-from karatline.plans.retrieval.search import usable_vectors
+from karatline.plans.retrieval.search import query_retrieve_nearest_lines, usable_vectors
 from karatline.queries import named_queries
 from karatline.rules import DEFAULT_QUESTIONS, TOPICS
 from karatline.sources.dataset import Dataset, read_table
@@ -83,6 +83,13 @@ def test_word2vec_fills_a_searchable_store_with_every_row_and_question(spark, od
     assert closeness_within_metals(local(lines)) > 0
 
 
+def test_with_word2vec_the_question_on_gold_retrieves_gold(spark, sample, tmp_path):
+    store = Dataset(spark, str(tmp_path))
+    embeddings.embed_with_word2vec(read_table(spark, sample, "raw_prices"), DEFAULT_QUESTIONS, store)
+    retrieved = local(query_retrieve_nearest_lines(spark, store.folder))
+    assert set(retrieved["metal"][retrieved["topic"] == "momentum"]) == {"XAU"}
+
+
 def test_a_session_can_be_embedded_by_an_outside_model(spark):
     encoder = embedding_model(lambda: lambda texts: [[float("XAG" in text), 1.0] for text in texts])
     rows = [tick("old", "XAU", 1.0, at(-400)), tick("a", "XAU", 1.0, at(0)), tick("b", "XAG", 1.0, at(0))]

@@ -56,6 +56,15 @@ def test_append_missing_adds_each_key_once(spark, table):
     assert ids(table.read(spark)) == ["a", "b", "c", "d"]
 
 
+def test_tasks_that_a_killed_append_had_finished_are_not_published_by_the_next_one(spark, table):
+    rows = frame(spark, "raw_prices", [tick("d", "XAU", 4.0, at(5))])
+    # Where Hadoop's committer keeps a finished task's files until the whole job is done.
+    left_behind = f"{table.path}/_temporary/0/task_0_0_m_000000"
+    table.conform(rows).write.parquet(left_behind, partitionBy=table.date_column)
+    table.append_missing(rows, ["event_id"])
+    assert ids(table.read(spark)) == ["a", "b", "c", "d"]
+
+
 def test_replace_all_empties_old_dates_and_spares_other_files(spark, table):
     bystander = Path(table.path) / "_notes.txt"
     bystander.write_text("kept")

@@ -1,5 +1,7 @@
 """Batch sizes, restarts and failed writes must not change what a streaming job stores."""
 
+import signal
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import batched
@@ -208,17 +210,23 @@ def test_the_load_resumes_inside_a_batch_without_duplicates(spark, tmp_path, mon
     loader.assert_each_message_stored_once()
 
 
-def test_an_interrupted_load_writes_what_has_arrived_before_it_ends(spark, tmp_path):
+def test_a_clean_restart_of_the_load_does_not_read_the_table(spark, tmp_path, monkeypatch):
     loader = Loader(spark, tmp_path)
+    wait_for(loader.start(Pace()))
+    land(tmp_path / "topic", "price_messages", [[message(5, "XAU", 101, at(5))]])
+    monkeypatch.delattr(DatedTable, "read_dates")
+    wait_for(loader.start())
+    assert loader.prices.read(spark).count() == 4
+
 
-    def interrupt(_timeout):
-        raise KeyboardInterrupt
+def test_an_interrupted_load_writes_what_has_arrived_before_it_ends(spark, tmp_path):
+    loader = Loader(spark, tmp_path)
 
     def start(pace):
-        [query] = loader.start(pace)
+        queries = loader.start(pace)
         if pace.interval:
-            query.awaitTermination = interrupt
-        return [query]
+            threading.Timer(0.5, signal.pthread_kill, [threading.get_ident(), signal.SIGINT]).start()
+        return queries
 
     run_to_end(start, Pace(batch_size=1, interval=timedelta(hours=1)))
     loader.assert_each_message_stored_once()
