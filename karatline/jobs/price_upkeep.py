@@ -73,7 +73,7 @@ def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTabl
     """
     spark = messages.sparkSession
     table.recover(spark)
-    stored = table.read(spark).select(*NATURAL_KEY, F.col("ingestion_timestamp").alias("stored_time"))
+    stored = table.read(spark).groupBy(*NATURAL_KEY).agg(F.max("ingestion_timestamp").alias("stored_time"))
     is_new = F.col("stored_time").isNull()
     with cached(without_valid_payloads(also_reject(decode_messages(messages), no_key=_lacks_key()))) as decoded:
         quarantine.append_missing(rejected_messages(decoded), ["message_id"])

@@ -21,12 +21,12 @@ ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 250_000
 
 _POSITION, _TIE, _VALUE = "_position", "_tie", "_value"
-_SLICE, _TIE_SLICE = "_slice", "_tie_slice"
+_SLICE, _PIECE = "_slice", "_piece"
 _NULL_POSITION = -(1 << 62)
 # Rows bunch up within a slice, so a crowded one is cut finer than its size alone asks for.
 _CUT_MARGIN = 8
-# About the most pieces that the rows of one position are cut into.
-_MAX_TIE_CUTS = 1024
+# Every row of a slice is compared with all its sampled cuts, so there are only about this many.
+_MAX_SAMPLED_CUTS = 1024
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,12 @@ class Order:
     descending: bool = False
 
     @classmethod
-    def by_time(
-        cls, keys: Sequence[str], time: Column | str, tie: Column, descending: bool = False
-    ) -> "Order":
+    def by_time(cls, keys: Sequence[str], time: Column | str, tie: Column, descending: bool = False) -> "Order":
         width = SESSION if keys else RUN_INTERVAL
         return cls(keys, F.unix_micros(time), tie, micros(width), descending)
 
     def window(self, *order: str, within_slice: bool = False) -> WindowSpec:
-        keys = [*self.keys, _SLICE, _TIE_SLICE] if within_slice else self.keys
+        keys = [*self.keys, _SLICE, _PIECE] if within_slice else self.keys
         return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first if self.descending else F.asc, order))
 
 
@@ -113,17 +111,14 @@ def as_of_join(
     # The first character of the tie puts a probe behind the quotes of its own instant.
     quote_mark, probe_mark = ("1", "0") if forward else ("0", "1")
     time = F.col("ingestion_timestamp")
-    merged = probes.withColumns(
-        {"_at": at, "_id": F.concat(F.lit(probe_mark), probe_id)}
-    ).unionByName(
-        quotes.select(
-            *keys,
-            time.alias("_at"),
-            F.concat(F.lit(quote_mark), F.col("event_id")).alias("_id"),
-            F.struct(time.alias("time"), F.col("price_usd").alias("price")).alias("_quote"),
-        ),
-        allowMissingColumns=True,
+    asking = probes.withColumns({"_at": at, "_id": F.concat(F.lit(probe_mark), probe_id)})
+    offered = quotes.select(
+        *keys,
+        time.alias("_at"),
+        F.concat(F.lit(quote_mark), F.col("event_id")).alias("_id"),
+        F.struct(time.alias("time"), F.col("price_usd").alias("price")).alias("_quote"),
     )
+    merged = asking.unionByName(offered, allowMissingColumns=True)
     order = Order.by_time(keys, "_at", F.col("_id"), descending=forward)
     matched = with_previous(merged, order, F.col("_quote"), name)
     return matched.where(F.col("_quote").isNull()).select(*probes.columns, name)
@@ -138,7 +133,7 @@ def _look_back(
     accumulate: Callable[..., Column],
     **options: bool,
 ) -> DataFrame:
-    slice_keys = [*order.keys, _SLICE, _TIE_SLICE]
+    slice_keys = [*order.keys, _SLICE, _PIECE]
     sliced = _slice(rows.withColumn(_VALUE, value), order)
 
     def over_earlier(window: WindowSpec) -> Column:
@@ -148,7 +143,7 @@ def _look_back(
     leaders = (
         sliced.groupBy(*slice_keys)
         .agg(summary.alias(_VALUE))
-        .withColumn(_VALUE, over_earlier(order.window(_SLICE, _TIE_SLICE)))
+        .withColumn(_VALUE, over_earlier(order.window(_SLICE, _PIECE)))
     )
     within = order.window(_POSITION, _TIE, within_slice=True)
     return (
@@ -165,41 +160,49 @@ def _repeats_row_before(window: WindowSpec) -> Column:
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its slice, cutting crowded slices until none is left.
+    """Label each row with its slice. Labels sort like the rows in them.
 
-    Labels sort like the rows in them. If nothing is crowded this costs one count.
+    If no slice is crowded this costs one count. Otherwise even cuts are tried first, as they
+    are mere arithmetic, and what they cannot part is cut at sampled rows.
     """
     limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
     position, cell = F.col(_POSITION), [*order.keys, _SLICE]
     rows = rows.withColumns({_POSITION: F.coalesce(order.position, F.lit(_NULL_POSITION)), _TIE: order.tie})
-    rows = rows.withColumns({_SLICE: position - F.pmod(position, F.lit(order.slice_width)), _TIE_SLICE: F.lit(0)})
-    while True:
-        crowded = (
-            rows.groupBy(*cell)
-            .agg(F.count("*").alias("_rows"), F.min(position).alias("_low"), F.max(position).alias("_high"))
-            .where(F.col("_rows") > limit)
-        )
-        widest = crowded.orderBy((F.col("_high") - F.col("_low")).desc()).select("_low", "_high").first()
-        if widest is None:
-            return rows
-        marked = look_up(rows, materialize(crowded), cell)
-        if widest["_low"] == widest["_high"]:
-            return _slice_by_tie(marked, cell, limit).select(*rows.columns)
-        width = F.ceil((F.col("_high") - F.col("_low") + 1) / (F.col("_rows") * _CUT_MARGIN / limit))
-        finer = position - F.pmod(position - F.col("_low"), width)
-        rows = marked.withColumn(_SLICE, F.coalesce(finer, F.col(_SLICE))).select(*rows.columns)
-
-
-def _slice_by_tie(marked: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
-    """Thin out the slices that are crowded at one position: drop copies, and cut at ties drawn by hash."""
-    is_crowded = F.col("_rows").isNotNull()
-    distinct = marked.where(is_crowded).dropDuplicates([*cell, _TIE])
-    rows_per_cut = F.greatest(F.lit(limit / _CUT_MARGIN), F.col("_rows") / _MAX_TIE_CUTS)
-    cuts = (
-        distinct.where(F.pmod(F.xxhash64(_TIE), F.ceil(rows_per_cut)) == 0)
-        .groupBy(*cell)
-        .agg(F.collect_list(_TIE).alias("_cuts"))
+    rows = rows.withColumns({_SLICE: position - F.pmod(position, F.lit(order.slice_width)), _PIECE: F.lit(0)})
+    if _crowded(rows, cell, limit).isEmpty():
+        return rows
+    for cut in (_cut_evenly, _cut_evenly, _cut_at_sample):
+        crowded = materialize(_crowded(rows, cell, limit))
+        if crowded.isEmpty():
+            break
+        rows = cut(rows, crowded, cell).select(*rows.columns)
+    return rows
+
+
+def _crowded(rows: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
+    """The slices with over `limit` rows, with their range of positions and the pieces to cut them into."""
+    return (
+        rows.groupBy(*cell)
+        .agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_low"), F.max(_POSITION).alias("_high"))
+        .where(F.col("_rows") > limit)
+        .withColumn("_pieces", F.col("_rows") * _CUT_MARGIN / limit)
+    )
+
+
+def _cut_evenly(rows: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> DataFrame:
+    width = F.ceil((F.col("_high") - F.col("_low") + 1) / F.col("_pieces"))
+    finer = F.col(_POSITION) - F.pmod(F.col(_POSITION) - F.col("_low"), width)
+    return look_up(rows, crowded, cell).withColumn(_SLICE, F.coalesce(finer, F.col(_SLICE)))
+
+
+def _cut_at_sample(rows: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Drop the copies in crowded slices, and cut the rest at rows drawn by hash. This parts even one position."""
+    place = F.struct(_POSITION, _TIE)
+    inside = look_up(rows, crowded, cell, "inner")
+    rows_per_piece = F.ceil(F.col("_rows") / F.least("_pieces", F.lit(_MAX_SAMPLED_CUTS)))
+    drawn = inside.where(F.pmod(F.xxhash64(place), rows_per_piece) == 0)
+    cuts = materialize(drawn.groupBy(*cell).agg(F.collect_set(place).alias("_cuts")))
+    parted = look_up(inside.dropDuplicates([*cell, _POSITION, _TIE]), cuts, cell).withColumn(
+        _PIECE, F.array_size(F.filter("_cuts", lambda cut: cut <= place))
     )
-    cuts_passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col(_TIE)))
-    thinned = look_up(distinct, materialize(cuts), cell).withColumn(_TIE_SLICE, cuts_passed)
-    return marked.where(~is_crowded).unionByName(thinned.drop("_cuts"))
+    return look_up(rows, crowded, cell, "anti").unionByName(parted.select(*rows.columns))

@@ -15,8 +15,8 @@ from karatline.sources.dataset import Dataset
 
 # A symbol and what is said of it, as in "XAU at $3101.25" and "XAG: UP".
 _SYMBOL = r"(?<![A-Z0-9])([A-Z0-9]++)"
-_QUOTE = _SYMBOL + r"(?= at \$([0-9]++\.[0-9]{2})(?![0-9]))"
-_CLAIM = _SYMBOL + r"(?=: (UP|DOWN|SIDEWAYS)(?![A-Za-z]))"
+_QUOTE = r" at \$([0-9]++\.[0-9]{2})(?![0-9])"
+_CLAIM = r": (UP|DOWN|SIDEWAYS)(?![A-Za-z])"
 # Half a cent, with a little room for prices that were rounded before.
 _QUOTE_TOLERANCE = 0.00505
 
@@ -30,11 +30,14 @@ def _with_run_window(said: DataFrame, analysis: DataFrame) -> DataFrame:
     return materialize(look_up(said.distinct(), windows, ["run_id"]).withColumn("has_window", has_window))
 
 
-def _statements(analysis: DataFrame, pattern: str, name: str, kind: str) -> DataFrame:
+def _statements(analysis: DataFrame, statement: str, name: str, kind: str) -> DataFrame:
     """Each run's distinct statements about a `metal`, with the run's window."""
-    symbols, values = (F.regexp_extract_all("answer", F.lit(pattern), group) for group in (1, 2))
+    pattern = F.lit(f"{_SYMBOL}(?={statement})")
+    symbols, values = (F.regexp_extract_all("answer", pattern, group) for group in (1, 2))
     said = (
-        analysis.select("run_id", symbols.alias("metal"), values.alias(name))
+        # This search skips ahead to its first character, so it is much quicker than the one for symbols.
+        analysis.where(F.col("answer").rlike(statement))
+        .select("run_id", symbols.alias("metal"), values.alias(name))
         .select("run_id", F.inline(F.arrays_zip("metal", name)))
         .withColumn(name, F.col(name).cast(kind))
     )

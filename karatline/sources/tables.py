@@ -70,9 +70,7 @@ class DatedTable:
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in this table's layout; columns that they lack are null."""
         columns = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
             for field in self.schema
         ]
         return rows.select(*columns).withColumn(self.date_column, utc_date(self.time_column))
@@ -160,9 +158,7 @@ class DatedTable:
     def _read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_if_written(spark, folder, StructType([*self.schema]).add(self.date_column, "date"))
 
-    def _writer(
-        self, rows: DataFrame, files_per_date: Mapping[str, int] | None = None
-    ) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, files_per_date: Mapping[str, int] | None = None) -> DataFrameWriter:
         """Arrange rows in few files per date, each sorted by the cluster key.
 
         Where a date's size is known, its keys are dealt out over that many files. The

@@ -55,8 +55,9 @@ def test_a_new_installation_goes_from_responses_to_exported_answers(spark, run,
     assert "No fresh prices" in run(analyse)
     assert "Stored run" in run(f"{analyse} --as-of 2025-03-01T01:30+01:00")
     run(f"export --data {data} --output {tmp_path}/exports")
+    run(f"restore --exports {tmp_path}/exports/latest_session --analysis {tmp_path}/restored --json-lines")
 
-    exported = spark.read.json(f"{tmp_path}/exports/latest_session").select("question", "answer")
+    exported = spark.read.parquet(f"{tmp_path}/restored").select("question", "answer")
     assert_same_rows(exported, list(zip(DEFAULT_QUESTIONS.values(), ["Gold spiked.", *["N/A"] * 4])))
 
 
@@ -73,3 +74,26 @@ def test_merge_fills_its_table_on_first_use_and_can_be_repeated(spark, run, odd,
     assert "inserted" in run(merge) and "inserted" not in run(merge)
     expected = run_sql(odd, jobs_sql.MERGED_PRICES).drop_columns("action")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/prices").select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("price-path --responses {data}/poll_responses.parquet --state {out}", "raw_prices"),
+        ("monitor --watch ratio --topic {data}/price_messages.parquet --state {out}", "ratio/result"),
+        ("append-answers --data {data} --replies {data}/model_replies.parquet --analysis {out}/a --state {out}", "a"),
+        ("compute-answers --data {data} --analysis {out}/analysis", "analysis"),
+        ("repair --data {data} --analysis {out}/analysis", "analysis"),
+        ("write-prompts --data {data} --output {out}/prompts", "prompts"),
+        ("dedup --data {data} --output {out}/prices", "prices"),
+        ("backfill --data {data} --prices {out}/prices --metals XAU,XAG", "prices"),
+        ("spike-table --data {data} --output {out} --since 2025-01-01", "spikes"),
+        ("train --learner text-vectors --data {data} --output {out}", "vectors"),
+        ("index --data {data} --output {out}", "cells"),
+        ("cluster --data {data} --output {out} --dimensions 31", "members"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_writes_where_it_is_told(spark, run, odd, tmp_path, line, written):
+    run(line.format(data=odd, out=tmp_path))
+    assert not spark.read.parquet(str(tmp_path / written)).isEmpty()

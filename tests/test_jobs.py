@@ -110,6 +110,14 @@ def test_a_stopped_merge_is_completed_and_moves_keys_between_dates(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "aside")).select("event_id", "reason")) == [("keyless", "no_key")]
 
 
+def test_a_merge_replaces_all_stored_copies_of_a_key_by_one_row(spark, tmp_path):
+    table = price_table(str(tmp_path / "prices"))
+    table.create(frame(spark, "raw_prices", [tick(name, "XAU", 1.0, at(0), "run") for name in ("first", "replay")]))
+    retry = frame(spark, "price_messages", [message(1, "XAU", 2, at(2), "run")])
+    merge_messages(retry, table, quarantine_table(str(tmp_path / "quarantine")))
+    assert rows_of(table.read(spark).select("price_usd")) == [(2.0,)]
+
+
 def test_a_backfill_only_adds_files_and_a_second_one_adds_nothing(spark, tmp_path):
     table = price_table(str(tmp_path / "prices"))
     table.create(frame(spark, "raw_prices", [tick("a", "XAU", 1.0, at(0), "run")]))
