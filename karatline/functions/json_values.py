@@ -1,19 +1,24 @@
 """Strict JSON reading that keeps numbers, text and nulls apart."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
-def json_object(text: Column | str, fields: str) -> Column:
-    """A struct of the top-level `fields`, given in DDL; null unless `text` is one complete JSON object.
+def with_json_object(rows: DataFrame, text: Column | str, fields: str, name: str) -> DataFrame:
+    """Add `name`: a struct of the top-level `fields`, given in DDL.
 
-    Declare a field as `variant` to learn its JSON type with the functions below.
+    It is null unless `text` is exactly one complete JSON object whose fields fit their types. Any
+    value fits a `string`, and also a `variant`, whose JSON type the functions below can tell.
     """
-    # Spark ignores whatever follows a value; inside a wrapper that is a syntax error.
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(wrapped, f"array<struct<value: struct<{fields}>>>", _STRICT), 0)["value"]
+    # Spark ignores whatever follows a value, and salvages what it can of a damaged one. The wrapper exposes both.
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_end":true}'))
+    layout = f"values array<struct<{fields}>>, read_to_end boolean, damage string"
+    parsed = F.col(name)
+    is_whole = parsed["damage"].isNull() & parsed["read_to_end"] & (F.size(parsed["values"]) == 1)
+    only_value = F.when(is_whole, F.get(parsed["values"], 0))
+    return rows.withColumn(name, F.from_json(wrapped, layout, _STRICT)).withColumn(name, only_value)
 
 
 def json_number(value: Column) -> Column:

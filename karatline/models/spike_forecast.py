@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_spike
 from karatline.functions.times import HOUR, instant, shift
-from karatline.operators.bars import closes, with_returns
+from karatline.operators.bars import closes, sum_over_buckets, with_bucket, with_returns
 from karatline.operators.frames import literal_frame
-from karatline.plans.market.history import trailing_buckets
 from karatline.rules import POLL_INTERVAL, RUN_INTERVAL, SESSION, SPIKE_PCT
 from karatline.session import cached, materialize, work_folder
 from karatline.sources import files
@@ -37,26 +36,23 @@ _PRIOR = [(0.0, 0.0, 0.0, 0.0, 0.0, 1), (3.0, 2.0, 1.0, 1.0, 1.0, 1)]
 
 def spike_examples(prices: DataFrame) -> DataFrame:
     """For every close: features from its own and earlier buckets, and whether a spike followed."""
-    session, hour = (trailing_buckets(span // POLL_INTERVAL) for span in (SESSION, HOUR))
-    ahead = hour.rangeBetween(1, HORIZON // POLL_INTERVAL)
+    session, hour = (1 - span // POLL_INTERVAL for span in (SESSION, HOUR))
+    spike, has_return = is_spike("return_pct").cast("int"), F.col("return_pct").isNotNull()
     # In whole millionths of a percent, so that sums do not depend on their order.
-    move = F.when(F.col("return_pct").isNotNull(), F.least(F.abs("return_pct"), F.lit(SPIKE_PCT)) * 1e6).cast("long")
+    move = F.when(has_return, F.least(F.abs("return_pct"), F.lit(SPIKE_PCT)) * 1e6).cast("long")
 
-    def unrest(mean_move: Column) -> Column:
+    def unrest(since: int) -> Column:
+        mean_move = F.try_divide(sum_over_buckets(move, since), sum_over_buckets(has_return.cast("int"), since))
         return F.coalesce(F.ceil(mean_move / (SPIKE_PCT * 1e6) * _UNREST_STEPS), F.lit(0)) / _UNREST_STEPS
 
-    return (
-        with_returns(closes(prices))
-        .withColumns({"spike": is_spike("return_pct"), "move": move})
-        .select(
-            "metal",
-            "bar_start",
-            (F.count_if("spike").over(ahead) > 0).alias("spiked"),
-            F.log1p(F.count_if("spike").over(session)).alias("session_spikes"),
-            F.log1p(F.count_if("spike").over(hour)).alias("hour_spikes"),
-            unrest(F.avg("move").over(session)).alias("session_unrest"),
-            unrest(F.avg("move").over(hour)).alias("hour_unrest"),
-        )
+    return with_bucket(with_returns(closes(prices))).select(
+        "metal",
+        "bar_start",
+        (sum_over_buckets(spike, 1, HORIZON // POLL_INTERVAL) > 0).alias("spiked"),
+        F.log1p(sum_over_buckets(spike, session)).alias("session_spikes"),
+        F.log1p(sum_over_buckets(spike, hour)).alias("hour_spikes"),
+        unrest(session).alias("session_unrest"),
+        unrest(hour).alias("hour_unrest"),
     )
 
 

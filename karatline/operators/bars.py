@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_sound, is_spike, pct_change
-from karatline.functions.times import floor_time, session_ends, shift
+from karatline.functions.times import floor_time, period_number, session_ends, shift
 from karatline.operators.series import Order, select_by_previous, with_previous
 from karatline.rules import IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
 
@@ -103,6 +103,24 @@ def along_bars() -> WindowSpec:
     return Window.partitionBy("metal").orderBy("bar_start")
 
 
+def with_bucket(periods: DataFrame) -> DataFrame:
+    """Add `bucket`, the running number of each row's 5-minute period."""
+    return periods.withColumn("bucket", period_number("bar_start", POLL_INTERVAL))
+
+
+def sum_over_buckets(value: Column, first: int, last: int = 0) -> Column:
+    """The sum of an integer or decimal `value` over a metal's buckets `first` to `last`, counted from the row's own.
+
+    Spark adds up a sliding frame anew for every row, but carries these two running sums along.
+    """
+    by_bucket = Window.partitionBy("metal").orderBy("bucket")
+
+    def up_to(offset: int) -> Column:
+        return F.coalesce(F.sum(value).over(by_bucket.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    return up_to(last) - up_to(first - 1)
+
+
 def with_returns(closing: DataFrame) -> DataFrame:
     """Add `return_pct`, the change since the bucket before; null if that one is empty."""
     adjacent = F.lag("bar_start").over(along_bars()) == shift("bar_start", -POLL_INTERVAL)

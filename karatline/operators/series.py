@@ -23,8 +23,8 @@ _DEFAULT_ROWS_PER_SLICE = 250_000
 _POSITION, _TIE, _VALUE = "_position", "_tie", "_value"
 _SLICE, _PIECE = "_slice", "_piece"
 _NULL_POSITION = -(1 << 62)
-# Rows bunch up within a slice, so a crowded one is cut finer than its size alone asks for.
-_CUT_MARGIN = 8
+# Polls bunch up in the first seconds of every 5 minutes, so slices are cut finer than their size asks for.
+_CUT_MARGIN = 16
 # Every row of a slice is compared with all its sampled cuts, so there are only about this many.
 _MAX_SAMPLED_CUTS = 1024
 

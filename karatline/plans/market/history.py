@@ -2,12 +2,21 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from karatline.functions.prices import pct_change
-from karatline.functions.times import DAY, HOUR, floor_time, period_number, shift, steps_between
-from karatline.operators.bars import along_bars, bars, closes, merged_bar_measures, plausible_returns, ticks
+from karatline.functions.times import DAY, HOUR, floor_time, shift, steps_between
+from karatline.operators.bars import (
+    along_bars,
+    bars,
+    closes,
+    merged_bar_measures,
+    plausible_returns,
+    sum_over_buckets,
+    ticks,
+    with_bucket,
+)
 from karatline.operators.scans import scan_closes
 from karatline.rules import POLL_INTERVAL, SESSION, SPIKE_PCT
 from karatline.sources.dataset import read_table
@@ -58,21 +67,17 @@ def filled_price_grid(prices: DataFrame) -> DataFrame:
     )
 
 
-def trailing_buckets(count: int) -> WindowSpec:
-    """A metal's rows in the `count` buckets of clock time that end with the current one."""
-    by_bucket = Window.partitionBy("metal").orderBy(period_number("bar_start", POLL_INTERVAL))
-    return by_bucket.rangeBetween(1 - count, 0)
-
-
 def rolling_volatility(prices: DataFrame) -> DataFrame:
     """At each 5-minute return, the standard deviation of the returns of the last six hours."""
-    session = trailing_buckets(SESSION // POLL_INTERVAL)
-    return plausible_returns(prices).select(
-        "metal",
-        "bar_start",
-        "return_pct",
-        F.count("*").over(session).alias("returns_seen"),
-        F.stddev_samp("return_pct").over(session).alias("volatility"),
+    exact = F.col("return_pct").cast("decimal(14,13)")
+    terms = {"returns_seen": F.lit(1), "total": exact, "squares": exact * exact}
+    sums = {name: sum_over_buckets(term, 1 - SESSION // POLL_INTERVAL) for name, term in terms.items()}
+    count, total, squares = (F.col(name).cast("double") for name in terms)
+    deviation = F.sqrt(F.try_divide(F.greatest(squares - total * total / count, F.lit(0.0)), count - 1))
+    return (
+        with_bucket(plausible_returns(prices))
+        .withColumns(sums)
+        .select("metal", "bar_start", "return_pct", "returns_seen", deviation.alias("volatility"))
     )
 
 

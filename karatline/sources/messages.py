@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import is_json_missing, json_number, json_object, json_string
+from karatline.functions.json_values import is_json_missing, json_number, json_string, with_json_object
 from karatline.functions.text import stable_id
 from karatline.functions.times import parse_iso_time
 from karatline.operators.frames import with_columns_once
@@ -26,7 +26,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     record = F.col("_record")
     decoded = with_columns_once(
-        messages.withColumn("_record", json_object("payload", _PAYLOAD)),
+        with_json_object(messages, "payload", _PAYLOAD, "_record"),
         metal=record["metal"],
         price_usd=json_number(record["price_usd"]),
         api_timestamp=parse_iso_time(record["api_timestamp"]),
@@ -54,17 +54,9 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The messages that have a `reason`, in the layout of a quarantine table."""
-    return (
-        decoded.where(F.col("reason").isNotNull())
-        .withColumn("metal", json_object("payload", "metal variant")["metal"])
-        .select(
-            "message_id",
-            "broker_time",
-            "reason",
-            F.coalesce(json_string(F.col("metal")), F.lit("UNKNOWN")).alias("metal"),
-            "payload",
-        )
-    )
+    rejected = with_json_object(decoded.where(F.col("reason").isNotNull()), "payload", "metal variant", "_record")
+    metal = F.coalesce(json_string(F.col("_record.metal")), F.lit("UNKNOWN")).alias("metal")
+    return rejected.select("message_id", "broker_time", "reason", metal, "payload")
 
 
 def as_price_rows(decoded: DataFrame, loaded_at: Column) -> DataFrame:

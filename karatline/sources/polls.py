@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import is_json_true, json_integer, json_number, json_object
+from karatline.functions.json_values import is_json_true, json_integer, json_number, with_json_object
 from karatline.functions.text import strip
 from karatline.operators.frames import with_columns_once
 from karatline.rules import MAIN_METALS
@@ -14,7 +14,7 @@ ACCEPTED = "accepted"
 # In the order in which they are tested.
 OUTCOMES = ("no_response", "http_error", "unreadable", "api_error", ACCEPTED)
 
-_BODY = "success variant, timestamp variant, rates map<string, variant>"
+_HEAD, _RATES = "success variant, timestamp variant", "rates map<string, variant>"
 # The provider files a metal's dollar price under this prefix and the symbol.
 _RATE_PREFIX = "USD"
 # Epoch seconds of the years 1 to 9999, which a timestamp can hold.
@@ -23,7 +23,10 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def check_polls(responses: DataFrame) -> DataFrame:
     """Add each response's `outcome`, its `api_timestamp` and its `rates` as a map."""
-    body = F.col("_body")
+    parsed = with_json_object(responses, "body", f"{_HEAD}, {_RATES}", "_whole")
+    # A body whose rates are no object is still readable, so what failed is read again without them.
+    parsed = with_json_object(parsed, F.when(F.col("_whole").isNull(), F.col("body")), _HEAD, "_head")
+    body = F.coalesce(F.col("_whole").dropFields("rates"), "_head")
     seconds = json_integer(body["timestamp"])
     outcome = (
         F.when(F.col("http_status").isNull(), "no_response")
@@ -33,8 +36,8 @@ def check_polls(responses: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     quoted_at = F.when((seconds != 0) & seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
-    parsed = responses.withColumn("_body", json_object("body", _BODY))
-    return with_columns_once(parsed, outcome=outcome, api_timestamp=quoted_at, rates=body["rates"]).drop("_body")
+    checked = with_columns_once(parsed, outcome=outcome, api_timestamp=quoted_at, rates=F.col("_whole.rates"))
+    return checked.drop("_whole", "_head")
 
 
 def requested_prices(

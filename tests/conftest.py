@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
+            # The plans are many and the data small.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
