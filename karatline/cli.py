@@ -7,6 +7,7 @@ import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -38,6 +39,7 @@ from karatline.sources.topics import topic_at
 from karatline.streaming import alerts, windows
 from karatline.streaming.answers import start_appending_answers
 from karatline.streaming.load import start_loading
+from karatline.streaming.monitor import ARRIVAL_SLACK
 from karatline.streaming.publish import start_publishing
 from karatline.streaming.runner import Pace, run_to_end
 
@@ -59,6 +61,11 @@ LEARNERS = {
     "answer-topics": ("enriched_analysis", find_shifted_answers),
 }
 
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 _OPTIONS = {
     "data": {"help": "dataset folder that holds the input tables"},
     "output": {"help": "folder to write to"},
@@ -77,10 +84,8 @@ _OPTIONS = {
     "metals": {"type": lambda text: text.split(","), "help": "symbols of a poll without its own list, with commas"},
     "dimensions": {"type": int, "help": "length of the stored vectors"},
     "batch_size": {"type": int, "help": "most files (messages, for Kafka) in a batch"},
-    "every": {
-        "type": lambda text: timedelta(seconds=float(text)),
-        "help": "keep running, with a batch every so many seconds; without it, drain the input and end",
-    },
+    "every": {"type": _seconds, "help": "keep running, with a batch every so many seconds; else drain and end"},
+    "slack": {"type": _seconds, "help": "seconds that one partition of the topic may lag behind the others"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO 8601 time, UTC unless it has an offset; default now"},
     "since": {"type": datetime.fromisoformat, "help": "apply the rows loaded since then; without it, build afresh"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
@@ -319,9 +324,10 @@ def run_monitor(
     state: str,
     batch_size: int | None = None,
     every: timedelta | None = None,
+    slack: timedelta = ARRIVAL_SLACK,
 ) -> None:
     """Keep a live result current from the topic."""
-    monitor, folder = MONITORS[watch], f"{state}/{watch}"
+    monitor, folder = replace(MONITORS[watch], slack=slack), f"{state}/{watch}"
     run_to_end(partial(monitor.start, spark, topic_at(topic), folder), Pace(batch_size, every))
     _show(monitor.read(spark, folder))
 

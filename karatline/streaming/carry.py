@@ -22,7 +22,7 @@ from karatline.sources.dataset import newest, read_if_written
 from karatline.sources.messages import also_reject, rejected_messages, valid_messages, without_valid_payloads
 from karatline.sources.schemas import STORED_PRICES
 from karatline.sources.topics import Topic
-from karatline.streaming.monitor import SETTLING_TIME, Monitor, read_batches, write_batch
+from karatline.streaming.monitor import Monitor, read_batches, write_batch
 from karatline.streaming.runner import DRAIN, Pace, start
 
 _TICKS = StructType([STORED_PRICES[name] for name in ("message_id", "metal", "ingestion_timestamp", "price_usd")])
@@ -95,7 +95,7 @@ class CarryMonitor(Monitor):
         messages = without_valid_payloads(also_reject(batch, overtaken=is_overtaken))
         with cached(messages), short_lived_intermediates():
             arrived = newest(messages, "broker_time") if self.settles else None
-            settled = max(before.settled, arrived - SETTLING_TIME) if arrived else before.settled
+            settled = max(before.settled, arrived - self.settling_time) if arrived else before.settled
             now = _Progress(folder, batch_id, 1 - before.slot, settled)
             write_batch(rejected_messages(messages), f"{folder}/set_aside", batch_id)
             ticks = valid_messages(messages).select(*_TICKS.names).unionByName(self.carried(spark, folder))

@@ -1,7 +1,7 @@
 """What all live monitors share: screening messages, setting the rejected aside, and logging batches.
 
 Whether a message is late depends on the message alone, so batch sizes and restarts cannot
-change a result. Messages are expected in order of arrival, give or take `ARRIVAL_SLACK`.
+change a result. Messages are expected in order of arrival, give or take a monitor's `slack`.
 """
 
 from abc import ABC, abstractmethod
@@ -24,10 +24,7 @@ from karatline.sources.schemas import QUARANTINE
 from karatline.sources.topics import FolderTopic, Topic
 from karatline.streaming.runner import DRAIN, Pace, wait_for
 
-# How far one partition of the topic may lag behind the others.
 ARRIVAL_SLACK = timedelta(minutes=1)
-# This long after a poll time, no message for it can still be on time.
-SETTLING_TIME = ALLOWED_LATENESS + ARRIVAL_SLACK
 
 
 def screen_records(messages: DataFrame) -> DataFrame:
@@ -63,6 +60,13 @@ class Monitor(ABC):
     """A result that is kept current from the topic, in a folder of its own."""
 
     screen: Callable[[DataFrame], DataFrame] = screen_ticks
+    # How far one partition of the topic may lag behind the others. More slack means more state.
+    slack: timedelta = ARRIVAL_SLACK
+
+    @property
+    def settling_time(self) -> timedelta:
+        """This long after a poll time, no message for it can still be on time."""
+        return ALLOWED_LATENESS + self.slack
 
     @abstractmethod
     def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,21 @@ from karatline.operators.ranking import latest_per_key
 from karatline.sources.messages import rejected_messages, valid_messages
 from karatline.sources.schemas import PRICE_MESSAGES
 from karatline.sources.topics import Topic
-from karatline.streaming.monitor import SETTLING_TIME, Monitor, read_batches, write_batch
+from karatline.streaming.monitor import Monitor, read_batches, write_batch
 from karatline.streaming.runner import DRAIN, Pace, start
 
+# Gives rows with a poll time their watermark.
+Watermark = Callable[[DataFrame], DataFrame]
 
-def with_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
+
+def _with_watermark(rows: DataFrame, messages: DataFrame, wait: timedelta) -> DataFrame:
     """Let Spark forget poll times that only a late message could still have.
 
     On its own, a watermark follows the newest poll time, and one producer with a fast clock
     would make Spark drop everyone else's messages. Spark takes the slower of two watermarks,
     so a second one that follows the arrival time, and adds no rows, holds it back.
     """
-    time, delay = "ingestion_timestamp", f"{SETTLING_TIME.total_seconds():.0f} seconds"
+    time, delay = "ingestion_timestamp", f"{wait.total_seconds():.0f} seconds"
     arrivals = messages.select(F.col("broker_time").alias(time)).withWatermark(time, delay)
     clock = arrivals.where(F.col(time) < instant(datetime.min))
     return rows.withWatermark(time, delay).unionByName(clock, allowMissingColumns=True)
@@ -33,13 +36,13 @@ def with_watermark(rows: DataFrame, messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class WatermarkMonitor(Monitor):
-    """`plan` takes the accepted rows and, for `with_watermark`, the raw messages.
+    """`plan` takes the accepted rows, and the watermark to apply just before it aggregates them.
 
     Each batch logs the rows that it changed. With a `key` the newest version of a row counts;
     without one, `plan` must give each row only once.
     """
 
-    plan: Callable[[DataFrame, DataFrame], DataFrame]
+    plan: Callable[[DataFrame, Watermark], DataFrame]
     key: Sequence[str] = ()
 
     def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
@@ -60,4 +63,5 @@ class WatermarkMonitor(Monitor):
         return (latest_per_key(logged, self.key, F.col("batch_id")) if self.key else logged).select(*schema.names)
 
     def _result(self, messages: DataFrame) -> DataFrame:
-        return self.plan(valid_messages(self.screen(messages)), messages)
+        accepted = valid_messages(self.screen(messages))
+        return self.plan(accepted, lambda rows: _with_watermark(rows, messages, self.settling_time))

@@ -12,21 +12,21 @@ from karatline.plans.market.gold import pair_prices
 from karatline.rules import GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
 from karatline.sources.messages import FIELDS
 from karatline.streaming.monitor import screen_records
-from karatline.streaming.watermark import WatermarkMonitor, with_watermark
+from karatline.streaming.watermark import Watermark, WatermarkMonitor
 
 
 def _window(length: timedelta, every: timedelta) -> Column:
     return F.window("ingestion_timestamp", *(f"{span.total_seconds():.0f} seconds" for span in (length, every)))
 
 
-def _distinct_records(records: DataFrame, messages: DataFrame) -> DataFrame:
+def _distinct_records(records: DataFrame, watermark: Watermark) -> DataFrame:
     """The records that are new in a batch.
 
     Unlike `dropDuplicates`, an aggregate thins out a flood of copies before the shuffle. On a
     stream the current time is that of the batch, and stays the same if the batch is replayed.
     """
     return (
-        with_watermark(records.select(*FIELDS), messages)
+        watermark(records.select(*FIELDS))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*FIELDS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -35,16 +35,16 @@ def _distinct_records(records: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _window_bars(ticks: DataFrame, messages: DataFrame, window: Column) -> DataFrame:
-    rows = with_watermark(ticks.select("message_id", "metal", "ingestion_timestamp", "price_usd"), messages)
+def _window_bars(ticks: DataFrame, watermark: Watermark, window: Column) -> DataFrame:
+    rows = watermark(ticks.select("message_id", "metal", "ingestion_timestamp", "price_usd"))
     # Time and id as one number, unlike a struct, let Spark aggregate without sorting.
     order = F.unix_micros("ingestion_timestamp").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("message_id")
     bars = rows.withColumn("order", order).groupBy("metal", window).agg(*bar_measures(F.col("order")))
     return bars.withColumnRenamed("row_count", "message_count")
 
 
-def _bars(ticks: DataFrame, messages: DataFrame) -> DataFrame:
-    return _window_bars(ticks, messages, _window(POLL_INTERVAL, POLL_INTERVAL)).select(
+def _bars(ticks: DataFrame, watermark: Watermark) -> DataFrame:
+    return _window_bars(ticks, watermark, _window(POLL_INTERVAL, POLL_INTERVAL)).select(
         "metal",
         F.col("window.start").alias("bar_start"),
         "open_price",
@@ -55,8 +55,8 @@ def _bars(ticks: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _sessions(ticks: DataFrame, messages: DataFrame) -> DataFrame:
-    return _window_bars(ticks, messages, _window(SESSION, RUN_INTERVAL)).select(
+def _sessions(ticks: DataFrame, watermark: Watermark) -> DataFrame:
+    return _window_bars(ticks, watermark, _window(SESSION, RUN_INTERVAL)).select(
         "metal",
         F.col("window.end").alias("session_end"),
         "open_price",
@@ -67,11 +67,11 @@ def _sessions(ticks: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _ratios(ticks: DataFrame, messages: DataFrame) -> DataFrame:
+def _ratios(ticks: DataFrame, watermark: Watermark) -> DataFrame:
     # An aggregate per poll, unlike a join of two streams, shows a lone price at once.
     sides = ticks.where(F.col("metal").isin(GOLD, SILVER) & F.col("airflow_run_id").isNotNull())
     return (
-        with_watermark(sides.select("message_id", *FIELDS), messages)
+        watermark(sides.select("message_id", *FIELDS))
         .groupBy("airflow_run_id", "ingestion_timestamp")
         .agg(*pair_prices("message_id"))
         .withColumn("ratio", F.col("xau_price") / F.col("xag_price"))

@@ -3,6 +3,7 @@
 import signal
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 from itertools import batched
 
@@ -106,6 +107,23 @@ def test_a_producer_with_a_fast_clock_does_not_make_others_late(spark, tmp_path)
     assert_same_rows(bars.select("metal", "message_count"), [("XAG", 1), ("XAU", 2)])
 
 
+# One partition runs half an hour ahead for two batches before another delivers its on-time message.
+LAGGING = [message(1, "XAU", 110, at(30))], [message(2, "XAU", 110, at(35))], [message(3, "XAU", 100, at(0))]
+
+
+def test_a_message_from_a_partition_that_lags_too_far_is_set_aside(spark, tmp_path):
+    feed(spark, alerts.SPIKE_ALERTS, tmp_path, *LAGGING[1:])
+    aside = alerts.SPIKE_ALERTS.set_aside(spark, str(tmp_path))
+    assert rows_of(aside.select("message_id", "reason")) == [(3, "overtaken")]
+
+
+@pytest.mark.parametrize(("name", "rows"), [("bars", 3), ("spikes", 1)])
+def test_more_slack_waits_for_a_lagging_partition(spark, tmp_path, name, rows):
+    monitor = replace(MONITORS[name][0], slack=timedelta(hours=1))
+    feed(spark, monitor, tmp_path, *LAGGING)
+    assert monitor.read(spark, str(tmp_path)).count() == rows
+
+
 def test_a_lone_gold_price_is_shown_and_then_paired(spark, tmp_path):
     monitor = windows.LIVE_RATIOS
     feed(spark, monitor, tmp_path, [message(1, "XAU", 3000, at(0))])
