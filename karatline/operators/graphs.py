@@ -1,29 +1,68 @@
 """Connected components of a graph that is given as a table of links."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karatline.operators.joins import look_up
 from karatline.session import materialize
 
+LINKS_PER_TILE = 1_000_000
+
+
+class Forest:
+    """The components among nodes 0 to `size` - 1 within one task, joined a batch of links at a time."""
+
+    def __init__(self, size: int) -> None:
+        self._roots = np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        roots = self._roots
+        while (apart := roots[left] != roots[right]).any():
+            left, right = roots[left[apart]], roots[right[apart]]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while ((above := roots[roots]) != roots).any():
+                roots = above
+        self._roots = roots
 
-def connected_components(links: DataFrame) -> DataFrame:
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every node that is not the least of its component, and that least node."""
+        members = np.flatnonzero(self._roots != np.arange(len(self._roots)))
+        return members, self._roots[members]
+
+
+def connected_components(links: DataFrame, links_per_tile: int = LINKS_PER_TILE) -> DataFrame:
     """For links (`left`, `right`), give every linked `node` its component's least node as `root`.
 
-    This is the large-star / small-star method of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Even a long chain takes few passes, the number of edges
-    never grows, and a hub's neighbours are only aggregated and joined, never gathered.
+    Tiles of links are first reduced to their spanning forests. What connects the tiles is left to
+    the large-star / small-star method of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). Even a long chain takes few passes, the number of edges never grows, and a
+    hub's neighbours are only aggregated and joined, never gathered.
     """
     edges = materialize(
         links.where(F.col("left") != F.col("right"))
         .select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
         .distinct()
     )
+    tile = F.pmod(F.xxhash64("node", "root"), F.lit(max(1, math.ceil(edges.count() / links_per_tile))))
+    edges = materialize(edges.groupBy(tile).applyInArrow(_spanning_forest, edges.schema))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
 
 
+def _spanning_forest(edges: pa.Table) -> pa.Table:
+    nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
+    forest = Forest(len(nodes))
+    forest.join(*(np.asarray(pc.index_in(edges[end], nodes)) for end in ("node", "root")))
+    members, roots = forest.links()
+    return pa.table({"node": nodes.take(members), "root": nodes.take(roots)})
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 
