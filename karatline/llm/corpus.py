@@ -1,7 +1,9 @@
 """Reading the corpus tables, and the Spark idioms that the operators share."""
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from karatline.sources.dataset import Dataset
 # Small enough for the arrays of one portion to stay near the processor's cache.
 PORTION_BYTES = 1 << 19
 
+_TALLIES_HELD = 1 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +33,18 @@ def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(Dataset(spark, folder).path("embeddings"))
 
 
+def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
+    """A file of the submitting machine: the given one, or else `default_name` in the folder `$TOKENIZER_DIR`."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a tokenizer's path, or set TOKENIZER_DIR to a folder with {default_name}.")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
+
+
+def valid_text() -> Column:
+    """The column `text`, with the replacement character for bytes that are no valid UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
@@ -51,9 +66,10 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, earlier)
 
 
-def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """Enough tasks to bound the work of each, and no fewer than the session's shuffle partitions."""
-    return max(math.ceil(work / work_per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, work: float, most: float, least: float = 1) -> int:
+    """The session's number of shuffle partitions, changed so that a task has from `least` to `most` of the work."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(work / most), min(usual, int(work / least)), 1)
 
 
 def annotate(
@@ -84,7 +100,7 @@ def annotate_texts(
             for part in text_portions(texts, portion):
                 yield measure(texts[part])
 
-    return annotate(documents, F.col("text").cast("string"), in_portions, fields)
+    return annotate(documents, valid_text(), in_portions, fields)
 
 
 def document_portions(batches: Iterable[pa.RecordBatch], portion: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -94,6 +110,24 @@ def document_portions(batches: Iterable[pa.RecordBatch], portion: int = PORTION_
             yield batch[part]
 
 
+def partial_tallies(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up the last column, `tally`, by the others, over as many of a task's tables as a bounded buffer holds."""
+
+    def summed(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        names = held[0].column_names
+        sums = pa.concat_tables(held).group_by(names[:-1], use_threads=False).aggregate([("tally", "sum")])
+        return sums.rename_columns({"tally_sum": "tally"}).select(names).to_batches()
+
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > _TALLIES_HELD:
+            yield from summed(held)
+            held = []
+    if held:
+        yield from summed(held)
+
+
 def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of a task that is sorted by an integer `key`, one group at a time."""
     held, current = [], None

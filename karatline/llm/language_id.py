@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.llm.arrays import eight_bytes_from, find, numpy_columns, run_offsets, segment_sums, struct_array
-from karatline.llm.corpus import annotate_texts, document_portions, heaviest, in_fold, read_documents, store
+from karatline.llm.corpus import (
+    annotate_texts,
+    document_portions,
+    heaviest,
+    in_fold,
+    partial_tallies,
+    read_documents,
+    store,
+    valid_text,
+)
 from karatline.llm.texts import Texts
 from karatline.operators.joins import look_up
 
@@ -29,7 +38,6 @@ MAX_GRAMS = 400_000
 # Stands for the bytes before a text's start. It occurs in no UTF-8 text.
 _PADDING = 0xFF
 _PORTION_BYTES = 2 << 20
-_COUNTS_HELD = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -129,22 +137,17 @@ def fit_language_models(documents: DataFrame, max_order: int = MAX_ORDER, max_gr
     if not 0 <= max_order <= 6:
         raise ValueError("max_order must be from 0 to 6.")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part in document_portions(batches, _PORTION_BYTES):
             for lang in part["lang"].unique():
                 texts = Texts.of(part["text"].filter(pc.equal(part["lang"], lang)))
                 grams, tallies = np.unique(_grams(texts, max_order), return_counts=True)
-                held.append(pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "tally": tallies}))
-            if sum(map(len, held)) > _COUNTS_HELD:
-                yield from _summed(held)
-                held = []
-        if held:
-            yield from _summed(held)
+                yield pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "tally": tallies})
 
     tally = F.sum("tally").alias("tally")
-    labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    longest = labelled.mapInArrow(count, "lang string, gram bigint, tally bigint").groupBy("lang", "gram").agg(tally)
+    labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
+    partial = labelled.mapInArrow(lambda rows: partial_tallies(count(rows)), "lang string, gram bigint, tally bigint")
+    longest = partial.groupBy("lang", "gram").agg(tally)
     suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(order)) for order in range(max_order + 1)))
     shortened = longest.select("lang", "tally", F.posexplode(suffixes).alias("order", "gram"))
     counts = store(shortened.groupBy("lang", "order", "gram").agg(tally))
@@ -159,11 +162,6 @@ def fit_language_models(documents: DataFrame, max_order: int = MAX_ORDER, max_gr
     return LanguageModels(trees, max_order)
 
 
-def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("tally", "sum")])
-    return sums.rename_columns({"tally_sum": "tally"}).select(["lang", "gram", "tally"]).to_batches()
-
-
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """Add `lang_pred`, its `score` and its `bits_per_byte`, from the text alone and without a shuffle.
 
