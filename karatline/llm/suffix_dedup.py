@@ -14,6 +14,7 @@ Windows are compared byte by byte. Hashes and the sample decide only where the w
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ from karatline.llm.texts import Texts
 
 WINDOW_BYTES = 50
 BYTES_PER_BUCKET = 4 << 20
+# Packed, the suffixes take over twice the space of the text. Sorted in several passes, only a part exists at a time.
+PASSES = 2
 # Bounds the splitters, which every task holds, at 48 MB.
 MAX_BUCKETS = 1 << 21
 
@@ -99,14 +102,14 @@ class _Suffixes:
         lowest = sliding_min(ranked, self.reach + 1)[window_starts - start]
         return sites_of(window_starts, start + lowest.view(np.int64) % (1 << _PLACE_BITS))
 
-    def compare(self, sites: pa.RecordBatch, splitters: np.ndarray, findings: Buckets) -> Iterator[pa.RecordBatch]:
-        """Sort one bucket and judge its windows."""
-        contexts, bucket = _matrix(sites["context"]), sites["bucket"][0].as_py()
+    def compare(self, sites: pa.RecordBatch, boundaries: np.ndarray, findings: Buckets) -> Iterator[pa.RecordBatch]:
+        """Sort one bucket, given the splitters at its ends, and judge its windows."""
+        contexts = _matrix(sites["context"])
         order = multikey_order(contexts[:, self.reach :])
         suffixes = contexts[order, self.reach :]
         shared_after = common_prefixes(suffixes)
         divided = np.zeros(len(sites), bool)
-        for boundary in splitters[max(bucket - 1, 0) : bucket + 1].view(np.uint8).reshape(-1, _KEY.itemsize):
+        for boundary in boundaries.view(np.uint8).reshape(-1, _KEY.itemsize):
             divided |= (suffixes[:, :_LEADING] == boundary[:_LEADING]).all(axis=1)
 
         # A suffix that shares its leading bytes with neither neighbour nor a boundary is unique.
@@ -159,8 +162,28 @@ def _splitters(texts: DataFrame, suffixes: _Suffixes, size: int, buckets: int) -
     return np.unique(Texts.of(chosen["key"].combine_chunks()).data.view(_KEY))
 
 
+def _sort_ranges(
+    texts: DataFrame, suffixes: _Suffixes, splitters: np.ndarray, chosen: range, findings: Buckets
+) -> DataFrame:
+    """The packed findings of the `chosen` ranges between the splitters."""
+    buckets = Buckets(suffixes.layout, len(chosen))
+
+    def sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, columns in suffixes.of(batches):
+            bucket, turn = np.divmod(np.searchsorted(splitters, keys), chosen.step)
+            yield buckets.records(bucket=bucket, **columns).filter(turn == chosen.start)
+
+    def compare(delivered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in delivered:
+            number = chosen[bucket["bucket"][0].as_py()]
+            yield from suffixes.compare(bucket, splitters[max(number - 1, 0) : number + 1], findings)
+
+    packs = texts.mapInArrow(lambda batches: buckets.pack(sites(batches)), PACKS)
+    return store(buckets.process(packs, lambda delivered: findings.pack(compare(delivered)), PACKS))
+
+
 def remove_repeated_bytes(
-    documents: DataFrame, window: int = WINDOW_BYTES, bytes_per_bucket: int = BYTES_PER_BUCKET
+    documents: DataFrame, window: int = WINDOW_BYTES, bytes_per_bucket: int = BYTES_PER_BUCKET, passes: int = PASSES
 ) -> DataFrame:
     """Remove every byte inside a string of `window` bytes that a document with a smaller id also has.
 
@@ -177,18 +200,10 @@ def remove_repeated_bytes(
     size = text_bytes(texts)
     wanted = min(task_count(documents.sparkSession, size, bytes_per_bucket), MAX_BUCKETS)
     splitters = _splitters(texts, suffixes, size, wanted)
-    by_range = Buckets(suffixes.layout, len(splitters) + 1)
     findings = Buckets(FINDINGS, task_count(documents.sparkSession, size, 4 * bytes_per_bucket))
-
-    def distribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return by_range.pack(
-            by_range.records(bucket=np.searchsorted(splitters, keys), **site) for keys, site in suffixes.of(batches)
-        )
-
-    def compare(buckets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return findings.pack(found for sites in buckets for found in suffixes.compare(sites, splitters, findings))
-
-    repeats = merged_spans(by_range.process(texts.mapInArrow(distribute, PACKS), compare, PACKS), findings)
+    turns = (range(first, len(splitters) + 1, passes) for first in range(passes))
+    found = [_sort_ranges(texts, suffixes, splitters, chosen, findings) for chosen in turns if chosen]
+    repeats = merged_spans(reduce(DataFrame.union, found), findings)
     content, spans = F.coalesce("text", F.lit("")).cast("binary"), F.col("removed_spans")
     return with_spans(documents, "removed_spans", repeats).withColumns(
         {
