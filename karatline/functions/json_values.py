@@ -1,43 +1,89 @@
-"""Strict JSON reading that keeps numbers, text and nulls apart."""
+"""Strict JSON reading that keeps numbers, text and nulls apart.
+
+Read as a string, any JSON value is accepted, so one odd value cannot spoil its neighbours; but 1
+and "1" then look alike. So every string of a document, names included, is given a leading mark
+before it is parsed. The functions below take such marked values.
+"""
+
+from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_MARK = "s"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_MEMBERS = "map<string, string>"
+# A name that no input can know, and so cannot use to pose as the wrapper.
+_GUARD = f"guard{uuid4().hex[:16]}"
 
 
-def with_json_object(rows: DataFrame, text: Column | str, fields: str, name: str) -> DataFrame:
-    """Add `name`: a struct of the top-level `fields`, given in DDL.
+def with_json_object(
+    rows: DataFrame, text: Column | str, name: str, values: Sequence[str], objects: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`: a struct of the top-level fields `values`, and of the members of the fields `objects` as maps.
 
-    It is null unless `text` is exactly one complete JSON object whose fields fit their types. Any
-    value fits a `string`, and also a `variant`, whose JSON type the functions below can tell.
+    It is null unless `text` is exactly one complete JSON object whose `objects` are objects or null.
     """
-    # Spark ignores whatever follows a value, and salvages what it can of a damaged one. The wrapper exposes both.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"read_to_end":true}'))
-    layout = f"values array<struct<{fields}>>, read_to_end boolean, damage string"
-    parsed = F.col(name)
-    is_whole = parsed["damage"].isNull() & parsed["read_to_end"] & (F.size(parsed["values"]) == 1)
-    only_value = F.when(is_whole, F.get(parsed["values"], 0))
-    return rows.withColumn(name, F.from_json(wrapped, layout, _STRICT)).withColumn(name, only_value)
+    kinds = dict.fromkeys(values, "string") | dict.fromkeys(objects, _MEMBERS)
+    layout = f"struct<{', '.join(f'{_MARK}{field}: {kind}' for field, kind in kinds.items())}, {_GUARD}: string>"
+    parsed, whole = _parse(rows, text, name, layout)
+    fields = F.struct(*(F.get(F.col(name)[_GUARD], 0)[_MARK + field].alias(field) for field in kinds))
+    return parsed.withColumn(name, F.when(whole.isNotNull(), fields))
+
+
+def with_json_members(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add `name`: a map of all top-level fields, repeated ones too; null unless `text` is one complete object."""
+    parsed, whole = _parse(rows, text, name, _MEMBERS)
+    return parsed.withColumn(name, whole)
+
+
+def _parse(rows: DataFrame, text: Column | str, name: str, layout: str) -> tuple[DataFrame, Column]:
+    """Spark ignores whatever follows a value, and salvages what it can of a damaged one. A wrapper exposes both."""
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    wrapped = F.concat(F.lit(f'{{"{_GUARD}":['), marked, F.lit(f',{{"{_GUARD}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"{_GUARD} array<{layout}>, damage string", _STRICT)
+    items = F.col(name)[_GUARD]
+    is_whole = F.col(name)["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_GUARD].isNotNull()
+    return rows.withColumn(name, parsed), F.when(is_whole, F.get(items, 0))
+
+
+def json_key(name: Column) -> Column:
+    """The key under which a map of members holds the field `name`."""
+    return F.concat(F.lit(_MARK), name)
+
+
+def json_type(value: Column) -> Column:
+    """One of string, object, array, boolean, number and null. An absent field counts as null."""
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(first == _MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first.isNotNull(), "number")
+        .otherwise("null")
+    )
 
 
 def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number, else null. Text keeps its quotes, and so fails the cast."""
-    return F.to_json(value).try_cast("double")
+    """The value as a double if it is a JSON number, else null. Spark puts one that overflows in quotes."""
+    return F.when(F.left(value, F.lit(1)) <= "9", F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def json_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return value.try_cast("long")
 
 
 def json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def is_json_true(value: Column) -> Column:
-    return F.to_json(value).eqNullSafe("true")
+def json_text(value: Column) -> Column:
+    """A string's content, or any other value as JSON text."""
+    return F.coalesce(json_string(value), F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1'))
 
 
-def is_json_missing(value: Column) -> Column:
-    """True if the field is absent or a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def is_json_true(value: Column) -> Column:
+    return value.eqNullSafe("true")

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import is_json_missing, json_number, json_string, with_json_object
+from karatline.functions.json_values import json_number, json_string, json_text, with_json_object
 from karatline.functions.text import stable_id
 from karatline.functions.times import parse_iso_time
 from karatline.operators.frames import with_columns_once
 
 FIELDS = ("metal", "price_usd", "api_timestamp", "ingestion_timestamp", "airflow_run_id")
-_PAYLOAD = "metal string, price_usd variant, api_timestamp string, ingestion_timestamp string, airflow_run_id string"
 _ENCODING = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
@@ -26,13 +25,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     record = F.col("_record")
     decoded = with_columns_once(
-        with_json_object(messages, "payload", _PAYLOAD, "_record"),
-        metal=record["metal"],
+        with_json_object(messages, "payload", "_record", FIELDS),
+        metal=json_text(record["metal"]),
         price_usd=json_number(record["price_usd"]),
-        api_timestamp=parse_iso_time(record["api_timestamp"]),
-        ingestion_timestamp=parse_iso_time(record["ingestion_timestamp"]),
-        airflow_run_id=record["airflow_run_id"],
-        reason=F.when(record.isNull(), "unreadable").when(is_json_missing(record["price_usd"]), "missing_price"),
+        api_timestamp=parse_iso_time(json_string(record["api_timestamp"])),
+        ingestion_timestamp=parse_iso_time(json_string(record["ingestion_timestamp"])),
+        airflow_run_id=json_text(record["airflow_run_id"]),
+        reason=F.when(record.isNull(), "unreadable").when(record["price_usd"].isNull(), "missing_price"),
     )
     return also_reject(decoded.drop("_record"), price_not_number=F.col("price_usd").isNull())
 
@@ -54,7 +53,7 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The messages that have a `reason`, in the layout of a quarantine table."""
-    rejected = with_json_object(decoded.where(F.col("reason").isNotNull()), "payload", "metal variant", "_record")
+    rejected = with_json_object(decoded.where(F.col("reason").isNotNull()), "payload", "_record", ["metal"])
     metal = F.coalesce(json_string(F.col("_record.metal")), F.lit("UNKNOWN")).alias("metal")
     return rejected.select("message_id", "broker_time", "reason", metal, "payload")
 

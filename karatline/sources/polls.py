@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatline.functions.json_values import is_json_true, json_integer, json_number, with_json_object
+from karatline.functions.json_values import is_json_true, json_integer, json_key, json_number, with_json_object
 from karatline.functions.text import strip
 from karatline.operators.frames import with_columns_once
 from karatline.rules import MAIN_METALS
@@ -14,7 +14,7 @@ ACCEPTED = "accepted"
 # In the order in which they are tested.
 OUTCOMES = ("no_response", "http_error", "unreadable", "api_error", ACCEPTED)
 
-_HEAD, _RATES = "success variant, timestamp variant", "rates map<string, variant>"
+_HEAD = ("success", "timestamp")
 # The provider files a metal's dollar price under this prefix and the symbol.
 _RATE_PREFIX = "USD"
 # Epoch seconds of the years 1 to 9999, which a timestamp can hold.
@@ -23,9 +23,9 @@ _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def check_polls(responses: DataFrame) -> DataFrame:
     """Add each response's `outcome`, its `api_timestamp` and its `rates` as a map."""
-    parsed = with_json_object(responses, "body", f"{_HEAD}, {_RATES}", "_whole")
+    parsed = with_json_object(responses, "body", "_whole", _HEAD, objects=["rates"])
     # A body whose rates are no object is still readable, so what failed is read again without them.
-    parsed = with_json_object(parsed, F.when(F.col("_whole").isNull(), F.col("body")), _HEAD, "_head")
+    parsed = with_json_object(parsed, F.when(F.col("_whole").isNull(), F.col("body")), "_head", _HEAD)
     body = F.coalesce(F.col("_whole").dropFields("rates"), "_head")
     seconds = json_integer(body["timestamp"])
     outcome = (
@@ -52,7 +52,7 @@ def requested_prices(
     symbols = F.split(F.coalesce("metals", F.lit(",".join(default_metals))), ",")
     entries = F.array_remove(F.transform(symbols, strip), "")
     asked = F.when(F.col("outcome") == ACCEPTED, entries if keep_repeats else F.array_distinct(entries))
-    rate_key = F.concat(F.lit(_RATE_PREFIX), F.col("metal"))
+    rate_key = json_key(F.concat(F.lit(_RATE_PREFIX), F.col("metal")))
     return (
         polls.select("*", F.posexplode_outer(asked).alias("entry_no", "metal"))
         .withColumn("listed", F.coalesce(F.map_contains_key("rates", rate_key), F.lit(False)))

@@ -2,6 +2,7 @@
 
 import json
 
+from karatline.plans.quality.drift import message_schema_drift
 from karatline.sources.messages import decode_messages
 from karatline.sources.polls import check_polls, requested_prices
 from tests.support import at, frame, rows_of
@@ -11,8 +12,11 @@ BODY = '{"success": true, "timestamp": 1740787200, "rates": {"USDXAU": 3101.25,
 
 
 def damaged(text):
-    """Every way to cut the text short, lose one character, or gain or swap in a troublesome one."""
-    versions = {text + ending for ending in ("", "}]", '}] junk', ', "more": 1', "}, {", text)}
+    """Every way to cut the text short, lose one character, or gain or swap in a troublesome one; and odd values."""
+    endings = ("", "}]", "}] junk", ', "more": 1', "}, {", text, '],"x":[1', ',{}],"x":[1', f'],"values":[{text}')
+    versions = {text + ending for ending in endings}
+    for value in ('{"a": 1, "a": 2}', '"3101.25"', '"NaN"', "true", "1e400", r'"\"1\""'):
+        versions |= {text.replace(original, value) for original in ("3101.25", '"0.0003"', "1740787200", '"XAU",')}
     for place in range(len(text) + 1):
         before, after = text[:place], text[place:]
         versions |= {before, after, before + after[1:]}
@@ -56,3 +60,25 @@ def test_damaged_bodies(spark):
     responses = frame(spark, "poll_responses", [(0, 0, text, at(0), "XAU", 200, text) for text in damaged(BODY)])
     checked = rows_of(requested_prices(check_polls(responses)).select("airflow_run_id", "outcome", "price_usd"))
     assert [row for row in checked if row[1:] != expected(as_object(row[0]))] == []
+
+
+def test_fields_that_are_no_text_are_kept_as_json(spark):
+    payload = r'{"metal": {"s": "a\"s"}, "price_usd": -1, "airflow_run_id": 7, "api_timestamp": 2025}'
+    decoded = decode_messages(frame(spark, "price_messages", [(0, 0, at(0), payload)]))
+    assert rows_of(decoded.select("metal", "airflow_run_id", "api_timestamp")) == [(r'{"s":"a\"s"}', "7", None)]
+
+
+def test_drift_takes_the_last_of_a_repeated_name_and_no_nested_ones(spark):
+    payloads = [r'{"metal": 1, "m\u0065tal" : "1", "": [], "x": {"price_usd": 1}, "api_timestamp": null}', "{}", "[{}]"]
+    drift = message_schema_drift(frame(spark, "price_messages", [(n, 0, at(n), p) for n, p in enumerate(payloads)]))
+    assert sorted(row[1:] for row in rows_of(drift)) == [
+        ("", "array", False, 1, at(0)),
+        ("airflow_run_id", "absent", True, 2, at(0)),
+        ("api_timestamp", "absent", True, 1, at(1)),
+        ("api_timestamp", "null", True, 1, at(0)),
+        ("ingestion_timestamp", "absent", True, 2, at(0)),
+        ("metal", "absent", True, 1, at(1)),
+        ("metal", "string", True, 1, at(0)),
+        ("price_usd", "absent", True, 2, at(0)),
+        ("x", "object", False, 1, at(0)),
+    ]
