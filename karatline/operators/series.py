@@ -6,27 +6,28 @@ the summaries tells each slice what came before it, and the window over the rows
 within slices. The result equals that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from karatline.functions.times import micros
-from karatline.operators.joins import look_up
+from karatline.operators.cuts import even_cuts, with_piece
 from karatline.rules import RUN_INTERVAL, SESSION
-from karatline.session import materialize
+from karatline.session import cached, materialize
 
 ROWS_PER_SLICE_SETTING = "spark.karatline.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 250_000
 
-_POSITION, _TIE, _VALUE = "_position", "_tie", "_value"
+_POSITION, _TIE = "_position", "_tie"
 _SLICE, _PIECE = "_slice", "_piece"
 _NULL_POSITION = -(1 << 62)
-# Polls bunch up in the first seconds of every 5 minutes, so slices are cut finer than their size asks for.
-_CUT_MARGIN = 16
-# Every row of a slice is compared with all its sampled cuts, so there are only about this many.
-_MAX_SAMPLED_CUTS = 1024
+# A slice that is just crowded has this many rows in the sample, and is cut in two.
+_SAMPLES_PER_SLICE = 16
+# The first character of a tie puts a probe before or after the quotes of its own instant.
+_BEFORE_QUOTES, _QUOTE, _AFTER_QUOTES = "0", "1", "2"
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,12 @@ class Order:
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the last non-null `value` among the earlier rows of the series."""
+    return _look_back(rows, {name: order}, value, _last_in_slice, partial(F.last, ignorenulls=True))
+
+
+def _last_in_slice(name: str, order: Order) -> Column:
     pick = F.min_by if order.descending else F.max_by
-    place = F.when(F.col(_VALUE).isNotNull(), F.struct(_POSITION, _TIE))
-    return _look_back(rows, order, value, name, pick(_VALUE, place), F.last, ignorenulls=True)
+    return pick(name, F.when(F.col(name).isNotNull(), F.struct(_POSITION, _TIE)))
 
 
 def select_by_previous(rows: DataFrame, order: Order, value: Column, name: str, keep: Column) -> DataFrame:
@@ -83,12 +87,12 @@ def select_by_previous(rows: DataFrame, order: Order, value: Column, name: str,
 
 def with_running_max(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the greatest `value` among the earlier rows of the series."""
-    return _look_back(rows, order, value, name, F.max(_VALUE), F.max)
+    return _look_back(rows, {name: order}, value, lambda column, _: F.max(column), F.max)
 
 
 def with_running_sum(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the sum of `value` over the earlier rows. `rows` must hold no copies."""
-    return _look_back(rows, order, value, name, F.sum(_VALUE), F.sum)
+    return _look_back(rows, {name: order}, value, lambda column, _: F.sum(column), F.sum)
 
 
 def as_of_join(
@@ -108,49 +112,94 @@ def as_of_join(
     `probe_id` tells apart the probes of one series and time. Both sides are merged into one
     series, so the cost is that of a sort however many quotes a time range holds.
     """
-    # The first character of the tie puts a probe behind the quotes of its own instant.
-    quote_mark, probe_mark = ("1", "0") if forward else ("0", "1")
+    merged = _with_quotes(probes.withColumn("_entry", _probe(at, probe_id, forward)), quotes, keys)
+    return _match(merged, keys, name, forward).select(*probes.columns, name)
+
+
+def self_as_of_join(
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    at: Column,
+    name: str,
+    forward: bool = False,
+    is_probe: Column | bool = True,
+    is_quote: Column | bool = True,
+) -> DataFrame:
+    """`as_of_join` of the price rows that are probes with those that are quotes. Both sides come from one scan."""
+    probe, quote = F.when(F.lit(is_probe), _probe(at, F.col("event_id"), forward)), F.when(F.lit(is_quote), _quote())
+    entries = rows.withColumn("_entry", F.explode(F.array(probe, quote))).where(F.col("_entry").isNotNull())
+    # A quote needs none of the row's other columns, so they do not go through the shuffle.
+    own = {column: F.when(F.col("_entry.quote").isNull(), rows[column]) for column in rows.drop(*keys).columns}
+    return _match(entries.withColumns(own), keys, name, forward).select(*rows.columns, name)
+
+
+def with_range_ends(ranges: DataFrame, quotes: DataFrame, *, keys: Sequence[str], range_id: Column) -> DataFrame:
+    """Add `opening`, the first quote at or after each row's `start`, and `closing`, the last at or before its `end`.
+
+    These are two of `as_of_join` for the price of one shuffle. The text `range_id` tells apart the rows of a series.
+    """
+    ends = F.explode(F.array(_probe(F.col("start"), range_id, True), _probe(F.col("end"), range_id, False)))
+    merged, order = _with_quotes(ranges.withColumn("_entry", ends), quotes, keys), _entry_order(keys)
+    orders = {"opening": replace(order, descending=True), "closing": order}
+    matched = _look_back(merged, orders, F.col("_entry.quote"), _last_in_slice, partial(F.last, ignorenulls=True))
+    is_start = F.col("_entry.id").startswith(_BEFORE_QUOTES)
+    found = [F.max(F.when(is_start == (name == "opening"), F.col(name))).alias(name) for name in orders]
+    return matched.where(F.col("_entry.quote").isNull()).groupBy(*ranges.columns).agg(*found)
+
+
+def _probe(at: Column, probe_id: Column, forward: bool) -> Column:
+    tie = F.concat(F.lit(_BEFORE_QUOTES if forward else _AFTER_QUOTES), probe_id)
+    return F.struct(at.alias("at"), tie.alias("id"), F.lit(None).alias("quote"))
+
+
+def _quote() -> Column:
     time = F.col("ingestion_timestamp")
-    asking = probes.withColumns({"_at": at, "_id": F.concat(F.lit(probe_mark), probe_id)})
-    offered = quotes.select(
-        *keys,
-        time.alias("_at"),
-        F.concat(F.lit(quote_mark), F.col("event_id")).alias("_id"),
-        F.struct(time.alias("time"), F.col("price_usd").alias("price")).alias("_quote"),
-    )
-    merged = asking.unionByName(offered, allowMissingColumns=True)
-    order = Order.by_time(keys, "_at", F.col("_id"), descending=forward)
-    matched = with_previous(merged, order, F.col("_quote"), name)
-    return matched.where(F.col("_quote").isNull()).select(*probes.columns, name)
+    quote = F.struct(time.alias("time"), F.col("price_usd").alias("price"))
+    return F.struct(time.alias("at"), F.concat(F.lit(_QUOTE), F.col("event_id")).alias("id"), quote.alias("quote"))
+
+
+def _with_quotes(probes: DataFrame, quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return probes.unionByName(quotes.select(*keys, _quote().alias("_entry")), allowMissingColumns=True)
+
+
+def _entry_order(keys: Sequence[str], descending: bool = False) -> Order:
+    return Order.by_time(keys, "_entry.at", F.col("_entry.id"), descending)
+
+
+def _match(entries: DataFrame, keys: Sequence[str], name: str, forward: bool) -> DataFrame:
+    quote = F.col("_entry.quote")
+    return with_previous(entries, _entry_order(keys, forward), quote, name).where(quote.isNull())
 
 
 def _look_back(
     rows: DataFrame,
-    order: Order,
+    orders: Mapping[str, Order],
     value: Column,
-    name: str,
-    summary: Column,
-    accumulate: Callable[..., Column],
-    **options: bool,
+    summarise: Callable[[str, Order], Column],
+    accumulate: Callable[[str], Column],
 ) -> DataFrame:
-    slice_keys = [*order.keys, _SLICE, _PIECE]
-    sliced = _slice(rows.withColumn(_VALUE, value), order)
+    """Add a column for each of `orders`, which may differ only in direction: `value` over the earlier rows."""
+    order, *_ = orders.values()
+    sliced = _slice(rows, order).withColumns(dict.fromkeys(orders, value))
 
-    def over_earlier(window: WindowSpec) -> Column:
-        return accumulate(_VALUE, **options).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def over_earlier(*sort_keys: str, within_slice: bool = False) -> dict[str, Column]:
+        frame = Window.unboundedPreceding, -1
+        windows = {name: own.window(*sort_keys, within_slice=within_slice) for name, own in orders.items()}
+        return {name: accumulate(name).over(window.rowsBetween(*frame)) for name, window in windows.items()}
 
     # Each slice is led by one extra row, without a position, that stands for all slices before it.
     leaders = (
-        sliced.groupBy(*slice_keys)
-        .agg(summary.alias(_VALUE))
-        .withColumn(_VALUE, over_earlier(order.window(_SLICE, _PIECE)))
+        sliced.groupBy(*order.keys, _SLICE, _PIECE)
+        .agg(*(summarise(name, own).alias(name) for name, own in orders.items()))
+        .withColumns(over_earlier(_SLICE, _PIECE))
     )
-    within = order.window(_POSITION, _TIE, within_slice=True)
+    is_copy = _repeats_row_before(order.window(_POSITION, _TIE, within_slice=True))
     return (
         sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumns({name: over_earlier(within), "_is_copy": _repeats_row_before(within)})
+        .withColumns({**over_earlier(_POSITION, _TIE, within_slice=True), "_is_copy": is_copy})
         .where(F.col(_POSITION).isNotNull() & ~F.col("_is_copy"))
-        .select(*rows.columns, name)
+        .select(*rows.columns, *orders)
     )
 
 
@@ -160,49 +209,22 @@ def _repeats_row_before(window: WindowSpec) -> Column:
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Label each row with its slice. Labels sort like the rows in them.
+    """Label each row with its slice, and within a crowded slice with its piece. Labels sort like the rows in them.
 
-    If no slice is crowded this costs one count. Otherwise even cuts are tried first, as they
-    are mere arithmetic, and what they cannot part is cut at sampled rows.
+    One pass draws a sample, which shows both which slices are crowded and where to cut them,
+    even within one position. Only copies cannot be parted; where they abound, they are dropped first.
     """
     limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-    position, cell = F.col(_POSITION), [*order.keys, _SLICE]
+    position, cell, place = F.col(_POSITION), [*order.keys, _SLICE], F.struct(_POSITION, _TIE)
     rows = rows.withColumns({_POSITION: F.coalesce(order.position, F.lit(_NULL_POSITION)), _TIE: order.tie})
-    rows = rows.withColumns({_SLICE: position - F.pmod(position, F.lit(order.slice_width)), _PIECE: F.lit(0)})
-    if _crowded(rows, cell, limit).isEmpty():
-        return rows
-    for cut in (_cut_evenly, _cut_evenly, _cut_at_sample):
-        crowded = materialize(_crowded(rows, cell, limit))
-        if crowded.isEmpty():
-            break
-        rows = cut(rows, crowded, cell).select(*rows.columns)
-    return rows
-
-
-def _crowded(rows: DataFrame, cell: Sequence[str], limit: int) -> DataFrame:
-    """The slices with over `limit` rows, with their range of positions and the pieces to cut them into."""
-    return (
-        rows.groupBy(*cell)
-        .agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_low"), F.max(_POSITION).alias("_high"))
-        .where(F.col("_rows") > limit)
-        .withColumn("_pieces", F.col("_rows") * _CUT_MARGIN / limit)
-    )
-
-
-def _cut_evenly(rows: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> DataFrame:
-    width = F.ceil((F.col("_high") - F.col("_low") + 1) / F.col("_pieces"))
-    finer = F.col(_POSITION) - F.pmod(F.col(_POSITION) - F.col("_low"), width)
-    return look_up(rows, crowded, cell).withColumn(_SLICE, F.coalesce(finer, F.col(_SLICE)))
-
-
-def _cut_at_sample(rows: DataFrame, crowded: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Drop the copies in crowded slices, and cut the rest at rows drawn by hash. This parts even one position."""
-    place = F.struct(_POSITION, _TIE)
-    inside = look_up(rows, crowded, cell, "inner")
-    rows_per_piece = F.ceil(F.col("_rows") / F.least("_pieces", F.lit(_MAX_SAMPLED_CUTS)))
-    drawn = inside.where(F.pmod(F.xxhash64(place), rows_per_piece) == 0)
-    cuts = materialize(drawn.groupBy(*cell).agg(F.collect_set(place).alias("_cuts")))
-    parted = look_up(inside.dropDuplicates([*cell, _POSITION, _TIE]), cuts, cell).withColumn(
-        _PIECE, F.array_size(F.filter("_cuts", lambda cut: cut <= place))
-    )
-    return look_up(rows, crowded, cell, "anti").unionByName(parted.select(*rows.columns))
+    rows = rows.withColumn(_SLICE, position - F.pmod(position, F.lit(order.slice_width)))
+    sample = rows.select(*cell, _POSITION, _TIE).sample(min(1.0, _SAMPLES_PER_SLICE / limit), seed=0)
+    with cached(sample):
+        if sample.groupBy(*cell).count().where(F.col("count") >= _SAMPLES_PER_SLICE).isEmpty():
+            return rows.withColumn(_PIECE, F.lit(0))
+        cuts = materialize(even_cuts(sample, cell, place, F.floor(2 * F.col("_sampled") / _SAMPLES_PER_SLICE)))
+    size = F.size("_cuts")
+    most_cuts, has_many_copies = cuts.agg(F.max(size), F.bool_or(F.size(F.array_distinct("_cuts")) < size)).first()
+    if has_many_copies:
+        rows = rows.dropDuplicates([*cell, _POSITION, _TIE])
+    return with_piece(rows, cuts, cell, place, most_cuts, _PIECE)

@@ -7,7 +7,7 @@ from karatline.functions.prices import is_finite, momentum, pct_change, trend
 from karatline.functions.times import MICROSECOND, shift, steps_between
 from karatline.operators.bars import ticks, timed_rows
 from karatline.operators.joins import look_up
-from karatline.operators.series import as_of_join
+from karatline.operators.series import as_of_join, with_range_ends
 from karatline.plans.answers.reports import MOMENTUM_QUESTION, MOMENTUM_VERDICTS, verdict_between
 from karatline.rules import GOLD
 from karatline.session import materialize
@@ -46,9 +46,8 @@ def _statements(analysis: DataFrame, statement: str, name: str, kind: str) -> Da
 
 def _with_change(windows: DataFrame, prices: DataFrame, *identity: str) -> DataFrame:
     """Add `pct_change`, from the metal's first to its last price between `start` and `end`; null without any."""
-    lookup = {"quotes": ticks(prices), "keys": ["metal"], "probe_id": F.concat_ws(" ", *identity)}
-    opened = materialize(as_of_join(windows, at=F.col("start"), name="opening", forward=True, **lookup))
-    closed = as_of_join(opened, at=F.col("end"), name="closing", **lookup)
+    quotes = look_up(ticks(prices), windows.select("metal").distinct(), ["metal"], "semi")
+    closed = with_range_ends(windows, quotes, keys=["metal"], range_id=F.concat_ws(" ", *identity))
     change = F.when(F.col("opening.time") <= F.col("end"), pct_change("opening.price", "closing.price"))
     return closed.select(*windows.columns, change.alias("pct_change"))
 

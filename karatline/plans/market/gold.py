@@ -7,7 +7,7 @@ from karatline.functions.prices import pct_change
 from karatline.functions.statistics import correlation, slope
 from karatline.functions.times import shift
 from karatline.operators.bars import TICK_COLUMNS, plausible_returns, ticks
-from karatline.operators.series import as_of_join
+from karatline.operators.series import self_as_of_join
 from karatline.rules import FRESHNESS, GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
 from karatline.session import materialize
 from karatline.sources.dataset import read_table
@@ -35,16 +35,8 @@ def ratio_trajectory(prices: DataFrame) -> DataFrame:
         .where(F.col("ratio").isNotNull())
     )
     # There is one ratio per instant, so no id is needed to break ties.
-    no_id = F.lit("")
-    opened = as_of_join(
-        ratios,
-        ratios.withColumns({"price_usd": F.col("ratio"), "event_id": no_id}),
-        keys=[],
-        at=shift("ingestion_timestamp", -SESSION),
-        probe_id=no_id,
-        name="opening",
-        forward=True,
-    )
+    series = ratios.withColumns({"price_usd": F.col("ratio"), "event_id": F.lit("")})
+    opened = self_as_of_join(series, keys=[], at=shift("ingestion_timestamp", -SESSION), name="opening", forward=True)
     change = pct_change("opening.price", "ratio")
     silver = F.when(change < 0, "STRONGER").when(change > 0, "WEAKER").otherwise("FLAT")
     return opened.select(*ratios.columns, change.alias("ratio_pct_change"), silver.alias("silver"))
@@ -53,14 +45,8 @@ def ratio_trajectory(prices: DataFrame) -> DataFrame:
 def prices_in_gold(prices: DataFrame) -> DataFrame:
     """Every other metal's price in gold, at the latest gold price of the 30 minutes before."""
     rows = ticks(prices).select(*TICK_COLUMNS)
-    matched = as_of_join(
-        rows.where(F.col("metal") != GOLD),
-        rows.where(F.col("metal") == GOLD),
-        keys=[],
-        at=F.col("ingestion_timestamp"),
-        probe_id=F.col("event_id"),
-        name="gold",
-    )
+    is_gold, time = F.col("metal") == GOLD, F.col("ingestion_timestamp")
+    matched = self_as_of_join(rows, keys=[], at=time, name="gold", is_probe=~is_gold, is_quote=is_gold)
     gold = F.when(F.col("gold.time") >= shift("ingestion_timestamp", -FRESHNESS), F.col("gold"))
     return matched.select(
         *TICK_COLUMNS,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import momentum, pct_change, session_pct, trend
 from karatline.functions.times import shift, steps_between
 from karatline.operators.bars import TICK_COLUMNS, bars, by_metal_and_session, session_bars, ticks
-from karatline.operators.series import as_of_join
+from karatline.operators.series import self_as_of_join
 from karatline.plans.market.history import BAR_COLUMNS
 from karatline.rules import RUN_INTERVAL, SESSION
 from karatline.sources.dataset import read_table
@@ -66,15 +66,8 @@ def final_trend(prices: DataFrame) -> DataFrame:
 def rolling_session_change(prices: DataFrame) -> DataFrame:
     """For every price, the session change that the snapshot showed while it was the newest."""
     rows = ticks(prices).select(*TICK_COLUMNS)
-    opened = as_of_join(
-        rows,
-        rows,
-        keys=["metal"],
-        at=shift("ingestion_timestamp", -SESSION),
-        probe_id=F.col("event_id"),
-        name="opening",
-        forward=True,
-    )
+    start = shift("ingestion_timestamp", -SESSION)
+    opened = self_as_of_join(rows, keys=["metal"], at=start, name="opening", forward=True)
     return opened.select(
         *TICK_COLUMNS,
         F.col("opening.price").alias("session_open"),

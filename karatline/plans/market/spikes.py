@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from karatline.functions.prices import is_finite, is_spike, pct_change, spike_pattern
 from karatline.functions.statistics import quantile_estimates
-from karatline.functions.times import floor_time, shift
-from karatline.operators.bars import TICK_COLUMNS, closes, tick_changes, tick_order, tick_spikes, ticks, with_returns
+from karatline.functions.times import floor_time, period_number, shift
+from karatline.operators.bars import TICK_COLUMNS, tick_changes, tick_order, tick_spikes, ticks, with_returns
 from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
 from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
+from karatline.session import materialize
 from karatline.sources.dataset import read_table
 
 
@@ -81,9 +82,13 @@ def spike_episodes(prices: DataFrame) -> DataFrame:
 def spike_follow_through(prices: DataFrame) -> DataFrame:
     """Whether each spike had continued or reversed by the last price of the next 30 minutes."""
     spikes = tick_spikes(ticks(prices)).select(*TICK_COLUMNS, F.col("pct_change").alias("spike_pct"))
+    # Only the prices of a spike's own half hour and of the next can answer it.
+    half_hour = period_number("ingestion_timestamp", RUN_INTERVAL)
+    wanted = spikes.select("metal", F.explode(F.array(half_hour, half_hour + 1)).alias("half_hour")).distinct()
+    offered = ticks(prices).select(*TICK_COLUMNS, half_hour.alias("half_hour"))
     matched = as_of_join(
         spikes,
-        ticks(prices),
+        materialize(look_up(offered, wanted, ["metal", "half_hour"], "semi")),
         keys=["metal"],
         at=shift("ingestion_timestamp", RUN_INTERVAL),
         probe_id=F.col("event_id"),
@@ -105,13 +110,24 @@ def spike_follow_through(prices: DataFrame) -> DataFrame:
 
 
 def coordinated_spikes(prices: DataFrame) -> DataFrame:
-    """For each poll with a spike: was it isolated to one of its metals, partial or coordinated?"""
-    polled = ticks(prices).where(F.col("airflow_run_id").isNotNull())
-    members = polled.select("airflow_run_id", "metal").distinct()
-    polls = polled.groupBy("airflow_run_id").agg(
-        floor_time(F.min("ingestion_timestamp"), POLL_INTERVAL).alias("bar_start")
+    """For each poll with a spike: was it isolated to one of its metals, partial or coordinated?
+
+    The prices are read once. Members, poll starts and closes all use the same column of the same
+    unfiltered aggregate, so Spark shares its shuffle among them.
+    """
+    tick, bucket = F.struct("ingestion_timestamp", "event_id", "price_usd"), F.col("bucket")
+    quotes = (
+        ticks(prices)
+        .groupBy("airflow_run_id", "metal", floor_time("ingestion_timestamp", POLL_INTERVAL))
+        .agg(F.max(tick).alias("last"))
+        .withColumn("bucket", floor_time("last.ingestion_timestamp", POLL_INTERVAL))
     )
-    returns = with_returns(closes(prices)).where(F.col("return_pct").isNotNull())
+    closing = quotes.groupBy("metal", bucket.alias("bar_start")).agg(F.max("last")["price_usd"].alias("close_price"))
+    returns = with_returns(closing).where(F.col("return_pct").isNotNull())
+    # Rows without a run id get no start, and so meet no return.
+    joined_at = F.min(F.when(F.col("airflow_run_id").isNotNull(), bucket)).alias("joined_at")
+    members = quotes.groupBy("airflow_run_id", "metal").agg(joined_at).where(F.col("joined_at").isNotNull())
+    polls = members.groupBy("airflow_run_id").agg(F.min("joined_at").alias("bar_start"))
     compared = (
         look_up(members, polls, ["airflow_run_id"])
         .join(returns, ["metal", "bar_start"])

@@ -11,8 +11,8 @@ from karatline.sources.dataset import Dataset, newest, polled_since, read_table,
 from karatline.sources.messages import decode_messages, valid_messages
 
 _RECORD = ("airflow_run_id", "metal", "ingestion_timestamp")
-# Message ids may be sparse, so slices start wide and are cut where they are crowded.
-_IDS_PER_SLICE = 1 << 32
+# Message ids may be sparse, so their range is cut into this many slices, and further where those are crowded.
+_ID_SLICES = 1024
 
 
 def reconcile_topic_and_table(messages: DataFrame, prices: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ def out_of_order_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("ingestion_timestamp").isNotNull())
         .select("topic_partition", "message_id", utc_date("broker_time").alias("arrival_date"), "ingestion_timestamp")
     )
-    arrival = Order(["topic_partition"], F.col("message_id"), F.lit(0), _IDS_PER_SLICE)
+    least, greatest = timed.agg(F.min("message_id"), F.max("message_id")).fillna(0).first()
+    width = 1 << ((greatest - least) // _ID_SLICES).bit_length()
+    arrival = Order(["topic_partition"], F.col("message_id"), F.lit(0), width)
     delay = seconds_between("ingestion_timestamp", F.greatest("newest_before", "ingestion_timestamp"))
     return (
         with_running_max(timed, arrival, F.col("ingestion_timestamp"), "newest_before")

@@ -9,7 +9,7 @@ from karatline.functions.prices import is_finite, pct_change
 from karatline.functions.text import fixed_point
 from karatline.functions.times import shift, utc_text
 from karatline.operators.bars import TICK_COLUMNS
-from karatline.operators.series import as_of_join
+from karatline.operators.series import self_as_of_join
 from karatline.plans.market.snapshot import session_prices, with_session_open
 from karatline.rules import SESSION
 from karatline.sources.dataset import newest, read_table
@@ -44,14 +44,13 @@ def context_lines(prices: DataFrame, as_of: datetime | None) -> DataFrame:
 def history_lines(prices: DataFrame) -> DataFrame:
     """The line of every distinct price row, with its change over the six hours before it."""
     rows, is_timed = prices.select(*TICK_COLUMNS), F.col("ingestion_timestamp").isNotNull()
-    opened = as_of_join(
+    opened = self_as_of_join(
         rows.where(is_timed),
-        rows.where(is_timed & is_finite(F.col("price_usd"))),
         keys=["metal"],
         at=shift("ingestion_timestamp", -SESSION),
-        probe_id=F.col("event_id"),
         name="opening",
         forward=True,
+        is_quote=is_finite(F.col("price_usd")),
     )
     return (
         opened.unionByName(rows.where(~is_timed).distinct(), allowMissingColumns=True)
