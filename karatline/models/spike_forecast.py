@@ -29,6 +29,9 @@ _LEAST_COEFFICIENTS = (0.1, 0.0, 0.0, 0.0)
 _SHRINKAGE = 200
 # Mean moves are graded in this many steps up to the spike threshold.
 _UNREST_STEPS = 20
+_TRAINING_TASKS = 8
+# Beyond these decimals, a probability depends on the order in which the tasks' sums arrived.
+_DECIMALS = 6
 # One calm and one restless example, in the order of the features, then label and weight.
 # They give a sensible model where history is too short to show both outcomes.
 _PRIOR = [(0.0, 0.0, 0.0, 0.0, 0.0, 1), (3.0, 2.0, 1.0, 1.0, 1.0, 1)]
@@ -65,11 +68,11 @@ def train_spike_model(examples: DataFrame) -> PipelineModel:
     """Logistic regression in which more unrest never lowers the odds.
 
     That and the shrinkage keep a short history from teaching the model its accidents.
-    The tallies are seen in a fixed order, so training is repeatable.
+    The tallies are dealt out and ordered alike on any cluster, so training is repeatable.
     """
     tallies = _tallied(examples)
-    ordered = tallies.union(literal_frame(examples.sparkSession, tallies.schema, _PRIOR)).repartition(1)
-    with cached(ordered.sortWithinPartitions(*tallies.columns)) as training:
+    complete = tallies.union(literal_frame(examples.sparkSession, tallies.schema, _PRIOR))
+    with cached(complete.repartition(_TRAINING_TASKS, *FEATURES).sortWithinPartitions(*tallies.columns)) as training:
         rows = training.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(
             weightCol="weight",
@@ -84,11 +87,12 @@ def train_spike_model(examples: DataFrame) -> PipelineModel:
 
 
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    return model.transform(examples).select(*examples.columns, vector_to_array("odds")[1].alias("probability"))
+    probability = F.round(vector_to_array("odds")[1], _DECIMALS).alias("probability")
+    return model.transform(examples).select(*examples.columns, probability)
 
 
 def _held_out_quality(model: PipelineModel, held_out: DataFrame) -> dict:
-    with cached(with_probability(model, _tallied(held_out)).coalesce(1)) as scored:
+    with cached(with_probability(model, _tallied(held_out))) as scored:
         rows = dict(scored.groupBy("label").sum("weight").collect())
         quality = {"calm_rows": rows.get(0.0, 0), "spiked_rows": rows.get(1.0, 0)}
         if len(rows) == 2:

@@ -18,21 +18,21 @@ class Forest:
     """The components among nodes 0 to `size` - 1 within one task, joined a batch of links at a time."""
 
     def __init__(self, size: int) -> None:
-        self._roots = np.arange(size)
+        self.roots = np.arange(size)
 
     def join(self, left: np.ndarray, right: np.ndarray) -> None:
-        roots = self._roots
+        roots = self.roots
         while (apart := roots[left] != roots[right]).any():
             left, right = roots[left[apart]], roots[right[apart]]
             np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
             while ((above := roots[roots]) != roots).any():
                 roots = above
-        self._roots = roots
+        self.roots = roots
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Every node that is not the least of its component, and that least node."""
-        members = np.flatnonzero(self._roots != np.arange(len(self._roots)))
-        return members, self._roots[members]
+        members = np.flatnonzero(self.roots != np.arange(len(self.roots)))
+        return members, self.roots[members]
 
 
 def connected_components(links: DataFrame, links_per_tile: int = LINKS_PER_TILE) -> DataFrame:

@@ -1,40 +1,32 @@
 """Recurrences that no window function can state, run along each metal's bars."""
 
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Takes the next bucket starts (in microseconds) and closes of one metal with the state left
-# by its earlier ones, None at first. Returns columns of output and the new state.
-Step = Callable[[np.ndarray, np.ndarray, Any], tuple[dict[str, Any], Any]]
+# Takes the bucket starts (in microseconds) and closes of many metals, one metal after another, and
+# the steps of the recurrence: the places of all second closes, of all third ones, and so on. The
+# close before a place is at that place less one. Returns columns with a value for every close.
+Recurrence = Callable[[np.ndarray, np.ndarray, list[np.ndarray]], dict[str, np.ndarray]]
 
 
-def scan_closes(closing: DataFrame, step: Step, output_columns: str) -> DataFrame:
-    """Feed every metal's closes to `step` in time order, one Arrow batch at a time.
+def scan_closes(closing: DataFrame, recur: Recurrence, output_columns: str) -> DataFrame:
+    """Run a recurrence over every metal's closes in time order, for all metals of a batch at once.
 
-    Spark partitions and sorts; a task holds one batch and one metal's state, never a whole
-    series. The result has `metal` and the `output_columns`, given in DDL.
+    A metal's closes travel as one array, whose length the calendar bounds. The result has a row
+    per close with `metal` and the `output_columns`, given in DDL.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, prices = batch["start"].to_numpy(), batch["close_price"].to_numpy()
-            results = []
-            for metal, places in batch.groupby("metal", sort=False).indices.items():
-                columns, state = step(starts[places], prices[places], state if metal == current else None)
-                current = metal
-                results.append(pd.DataFrame(columns).assign(metal=metal))
-            if filled := [result for result in results if len(result)]:
-                yield pd.concat(filled)
-
-    return (
-        closing.select("metal", F.unix_micros("bar_start").alias("start"), "close_price")
-        .repartition("metal")
-        .sortWithinPartitions("metal", "start")
-        .mapInPandas(scan, f"metal string, {output_columns}")
-    )
+            starts, prices = map(np.asarray, batch["closes"].flatten().flatten())
+            metals = np.asarray(batch["closes"].value_parent_indices())
+            ranks = np.arange(len(metals)) - np.searchsorted(metals, metals)
+            steps = np.split(np.argsort(ranks, kind="stable"), np.cumsum(np.bincount(ranks)))[1:-1]
+            yield pa.record_batch({"metal": batch["metal"].take(metals), **recur(starts, prices, steps)})
+
+    series = F.sort_array(F.collect_list(F.struct(F.unix_micros("bar_start"), "close_price")))
+    return closing.groupBy("metal").agg(series.alias("closes")).mapInArrow(scan, f"metal string, {output_columns}")

@@ -4,12 +4,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from karatline.functions.times import period_number
 from karatline.operators.bars import plausible_returns, ticks
-from karatline.operators.graphs import connected_components
+from karatline.operators.graphs import Forest, connected_components
 from karatline.operators.joins import look_up, salted_join
 from karatline.operators.spectral import entries_of, leading_direction, used_places, with_projection
 from karatline.rules import POLL_INTERVAL
@@ -18,8 +18,10 @@ from karatline.sources.dataset import read_table
 
 LINK_CORRELATION = 0.7
 MIN_COMMON_BUCKETS = 30
-# A task compares at most two blocks of this many metals at a time.
-BLOCK_SIZE = 64
+# A task compares two blocks of about this many metals at a time.
+BLOCK_SIZE = 48
+# No block has more, so that a set of its metals fits the bits of a bigint.
+_SEATS = 64
 _TILES_PER_COPY = 64
 # A variance this small against the mean square is rounding, so the series is constant.
 _ROUNDING = 1e-12
@@ -70,8 +72,11 @@ def _without_contained_lists(members: DataFrame) -> DataFrame:
     return look_up(members, strays.select("poll").distinct(), ["poll"], "semi")
 
 
-def _links_in_tile(tile: pa.Table) -> pa.Table:
-    """The links between a tile's two blocks of metals, or within its only one, by matrix products."""
+def compare_tile(tile: pa.Table) -> pa.Table:
+    """Correlate a tile's two blocks of metals, or its only one with itself, by matrix products.
+
+    Gives one row per linked metal: its number of `links` in the tile, and the least metal that they reach.
+    """
     tile = tile.sort_by("metal")
     rows, places, returns = entries_of(tile)
     buckets, columns = np.unique(places, return_inverse=True)
@@ -81,38 +86,64 @@ def _links_in_tile(tile: pa.Table) -> pa.Table:
     squares = common * (values**2 @ seen.T)
     variance = np.where(squares - sums**2 > _ROUNDING * squares, squares - sums**2, np.nan)
     correlation = (common * (values @ values.T) - sums * sums.T) / np.sqrt(variance * variance.T)
-    blocks = tile["block"].to_numpy()
-    in_tile = (blocks[:, None] != blocks) | (tile["low"][0] == tile["high"][0])
-    left, right = np.nonzero(np.triu(in_tile & (common >= MIN_COMMON_BUCKETS) & (correlation >= LINK_CORRELATION), 1))
-    return pa.table({"left": tile["metal"].take(left), "right": tile["metal"].take(right)})
+    blocks, others, seats, partners = (np.asarray(tile[name]) for name in ("block", "other", "seat", "partners"))
+    polled_together = (others[:, None] == blocks) & (partners[:, None] >> seats & 1 == 1)
+    linked = np.triu(polled_together & (common >= MIN_COMMON_BUCKETS) & (correlation >= LINK_CORRELATION), 1)
+    metals, forest, links = tile["metal"], Forest(len(tile)), linked.sum(axis=0) + linked.sum(axis=1)
+    forest.join(*np.nonzero(linked))
+    return pa.table({"metal": metals, "links": links, "reached": metals.take(forest.roots)}).filter(links > 0)
 
 
-def comovement_links(prices: DataFrame, packed: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The metals `left` and `right` that were polled together and whose returns correlate at 0.7 or more.
+def _pairings(members: DataFrame, block_size: int) -> DataFrame:
+    """For each metal and each `other` block, the seats of its `partners` there as bits: those it was polled with.
 
-    Pairs are never listed. Each different list of metals is cut into blocks, every two blocks
-    meet in one tile, and a tile gives only its links.
+    A metal has one `seat` in one `block`, among the metals of its largest list. So however many lists
+    two metals share, they meet in exactly one tile.
     """
+    shard = F.pmod(F.xxhash64("metal"), F.ceil(F.col("home.size") / block_size))
+    number = F.row_number().over(Window.partitionBy("home", "shard").orderBy("metal")) - 1
+    places = (
+        members.groupBy("metal")
+        .agg(F.max(F.struct("size", "poll")).alias("home"))
+        .withColumn("shard", shard)
+        .withColumn("number", number)
+        .withColumn("block", F.xxhash64("home", "shard", F.floor(F.col("number") / _SEATS)))
+        .select("metal", "block", (F.col("number") % _SEATS).alias("seat"))
+    )
+    seated = materialize(look_up(members.select("poll", "metal"), places, ["metal"]))
+    bits = F.bit_or(F.expr("shiftleft(1L, seat)")).alias("partners")
+    blocks = seated.groupBy("poll", F.col("block").alias("other")).agg(bits)
+    lists = blocks.groupBy("poll").agg(F.collect_list(F.struct("other", "partners")).alias("blocks"))
+    return (
+        salted_join(seated, lists, "poll", _TILES_PER_COPY)
+        .select("metal", "block", "seat", F.inline("blocks"))
+        .groupBy("metal", "block", "seat", "other")
+        .agg(F.bit_or("partners").alias("partners"))
+    )
+
+
+def _tile_summaries(prices: DataFrame, packed: DataFrame, block_size: int) -> DataFrame:
+    """`compare_tile` for every two blocks that have metals which were polled together."""
     series = packed.where(F.col("returns_seen") >= MIN_COMMON_BUCKETS).select("metal", "places", "values")
     polled = ticks(prices).select(F.col("airflow_run_id").alias("poll"), "metal").dropna()
     lists = materialize(_distinct_lists(look_up(polled, series.select("metal"), ["metal"], "semi")))
-    blocks = F.ceil(F.col("size") / block_size)
-    seats = materialize(
-        _without_contained_lists(lists)
-        .withColumn("block", F.pmod(F.xxhash64("metal"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    tiles = salted_join(seats, series, "metal", _TILES_PER_COPY).groupBy("poll", "low", "high")
-    return tiles.applyInArrow(_links_in_tile, "left string, right string").distinct()
+    pairings = materialize(_pairings(_without_contained_lists(lists), block_size))
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = salted_join(pairings, series, "metal", _TILES_PER_COPY).withColumns(tile).groupBy(*tile)
+    return tiles.applyInArrow(compare_tile, "metal string, links bigint, reached string")
 
 
 def comovement_groups(prices: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each metal's group: all that are linked to it, directly or through others."""
+    """Each metal's group: all that are linked to it, directly or through others.
+
+    Two metals are linked if they were polled together and their returns correlate at 0.7 or more.
+    Links are counted and connected inside the tiles, and never listed.
+    """
     packed = materialize(_packed(plausible_returns(prices)))
-    links = materialize(comovement_links(prices, packed, block_size))
-    degrees = links.select(F.explode(F.array("left", "right")).alias("metal")).groupBy("metal").count()
-    roots = connected_components(links).withColumnRenamed("node", "metal")
+    summaries = materialize(_tile_summaries(prices, packed, block_size))
+    degrees = summaries.groupBy("metal").agg(F.sum("links").alias("count"))
+    forests = summaries.select(F.col("metal").alias("left"), F.col("reached").alias("right"))
+    roots = connected_components(forests).withColumnRenamed("node", "metal")
     sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
     return packed.join(look_up(roots, sizes, ["root"]).join(degrees, "metal"), "metal", "left").select(
         "metal",

@@ -1,7 +1,6 @@
 """Each metal's price history on a regular grid, and the indicators that are drawn from it."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,13 +80,12 @@ def rolling_volatility(prices: DataFrame) -> DataFrame:
     )
 
 
-def _smooth(starts: np.ndarray, prices: np.ndarray, carried: dict | None) -> tuple[dict, dict]:
-    averages = {}
-    for name, span in _AVERAGE_SPANS.items():
-        seeded = pd.Series(np.insert(prices, 0, carried[name] if carried else prices[0]))
-        averages[name] = seeded.ewm(span=span, adjust=False).mean().to_numpy()[1:]
-    latest = {name: values[-1] for name, values in averages.items()}
-    return {"start": starts, "close_price": prices, **averages}, latest
+def _smooth(starts: np.ndarray, prices: np.ndarray, steps: list[np.ndarray]) -> dict[str, np.ndarray]:
+    weights = 2 / (np.array([*_AVERAGE_SPANS.values()])[:, None] + 1)
+    averages = np.tile(prices, (len(weights), 1))
+    for now in steps:
+        averages[:, now] = averages[:, now - 1] + weights * (prices[now] - averages[:, now - 1])
+    return {"start": starts, "close_price": prices, **dict(zip(_AVERAGE_SPANS, averages))}
 
 
 def smoothed_momentum(prices: DataFrame) -> DataFrame:
@@ -98,26 +96,26 @@ def smoothed_momentum(prices: DataFrame) -> DataFrame:
     )
 
 
-def _trace_swings(starts: np.ndarray, prices: np.ndarray, carried: tuple | None) -> tuple[dict, tuple]:
-    found, candidate_start, candidate = carried or (0, int(starts[0]), float(prices[0]))
-    swings = {"swing_no": [], "start": [], "price_usd": [], "confirmed": []}
-    for start, price in zip(starts.tolist(), prices.tolist()):
+def _trace_swings(starts: np.ndarray, prices: np.ndarray, steps: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """For each close, the candidate before it, and that candidate's number if the close confirms it, else 0."""
+    candidates, (found, confirmed) = np.arange(len(prices)), np.zeros((2, len(prices)), np.int64)
+    for now in steps:
         # Odd swings are highs; for a low the comparisons are mirrored.
-        sign = 1 if found % 2 == 0 else -1
-        if sign * (price - candidate) / candidate * 100 < -SPIKE_PCT:
-            found += 1
-            for column, value in zip(swings.values(), (found, candidate_start, candidate, start)):
-                column.append(value)
-            candidate_start, candidate = start, price
-        elif sign * price > sign * candidate:
-            candidate_start, candidate = start, price
-    return swings, (found, candidate_start, candidate)
+        candidate, sign = candidates[now - 1], 1 - 2 * (found[now - 1] % 2)
+        gain = sign * (prices[now] - prices[candidate])
+        confirms = gain / prices[candidate] * 100 < -SPIKE_PCT
+        found[now] = found[now - 1] + confirms
+        confirmed[now] = found[now] * confirms
+        candidates[now] = np.where(confirms | (gain > 0), now, candidate)
+    before = np.roll(candidates, 1)
+    return {"swing_no": confirmed, "start": starts[before], "price_usd": prices[before], "confirmed": starts}
 
 
 def price_swings(prices: DataFrame) -> DataFrame:
     """Each metal's alternating highs and lows, each confirmed by a reversal of over 0.3%."""
     columns = "swing_no bigint, start bigint, price_usd double, confirmed bigint"
-    return scan_closes(closes(prices), _trace_swings, columns).select(
+    swings = scan_closes(closes(prices), _trace_swings, columns).where(F.col("swing_no") > 0)
+    return swings.select(
         "metal",
         "swing_no",
         F.when(F.col("swing_no").bitwiseAND(1) == 1, "HIGH").otherwise("LOW").alias("kind"),
