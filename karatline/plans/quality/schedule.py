@@ -10,7 +10,10 @@ from karatline.sources.dataset import Dataset, read_table, time_span
 
 
 def poll_gaps(prices: DataFrame) -> DataFrame:
-    """Each metal's stretches of missed polls, and how much of each was an outage of all metals."""
+    """Each metal's stretches of missed polls, and how much of each was an outage of all metals.
+
+    A gap runs from the start of its first empty 5-minute bucket to the end of its last.
+    """
     polled = (
         timed_rows(prices)
         .select("metal", floor_time("ingestion_timestamp", POLL_INTERVAL).alias("bar_start"))
@@ -19,15 +22,15 @@ def poll_gaps(prices: DataFrame) -> DataFrame:
     gaps = polled.select(
         "metal",
         shift(F.lag("bar_start").over(along_bars()), POLL_INTERVAL).alias("gap_start"),
-        shift("bar_start", -POLL_INTERVAL).alias("gap_end"),
-    ).where(F.col("gap_start") <= F.col("gap_end"))
+        F.col("bar_start").alias("gap_end"),
+    ).where(F.col("gap_start") < F.col("gap_end"))
     # A day has 288 buckets, which bounds both the set and the rows that a gap is spread over.
     live_by_day = polled.groupBy(period_number("bar_start", DAY).alias("day")).agg(
         F.collect_set("bar_start").alias("live")
     )
     gap_days = F.explode(F.sequence(period_number("gap_start", DAY), period_number("gap_end", DAY)))
-    live_in_gap = F.filter("live", lambda start: start.between(F.col("gap_start"), F.col("gap_end")))
-    missed = steps_between("gap_start", "gap_end", POLL_INTERVAL) + 1
+    live_in_gap = F.filter("live", lambda start: (start >= F.col("gap_start")) & (start < F.col("gap_end")))
+    missed = steps_between("gap_start", "gap_end", POLL_INTERVAL)
     return (
         gaps.withColumn("day", gap_days)
         .join(live_by_day, "day", "left")

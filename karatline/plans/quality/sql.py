@@ -132,11 +132,11 @@ WITH {_TIMED},
 polled AS (SELECT DISTINCT metal, {bucket("ingestion_timestamp", 5)} AS bar_start FROM timed),
 gaps AS (
     SELECT metal, lag(bar_start) OVER (PARTITION BY metal ORDER BY bar_start) + INTERVAL 5 MINUTE AS gap_start,
-           bar_start - INTERVAL 5 MINUTE AS gap_end
-    FROM polled QUALIFY gap_start <= gap_end)
+           bar_start AS gap_end
+    FROM polled QUALIFY gap_start < gap_end)
 SELECT metal, gap_start, gap_end, count(*) AS missed_buckets,
        count(*) FILTER (missed NOT IN (SELECT bar_start FROM polled)) AS outage_buckets
-FROM (SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 5 MINUTE)) AS missed FROM gaps) GROUP BY ALL
+FROM (SELECT *, unnest(range(gap_start, gap_end, INTERVAL 5 MINUTE)) AS missed FROM gaps) GROUP BY ALL
 """
 
 ANALYSIS_SCHEDULE = f"""
@@ -156,3 +156,18 @@ replayed AS (
 SELECT *, CASE WHEN fresh_rows = 0 THEN 'skipped' WHEN runs_stored = 0 THEN 'missed' ELSE 'ran' END AS status
 FROM replayed
 """
+
+MESSAGE_SCHEMA_DRIFT = f"""
+WITH {MESSAGES},
+declared AS (SELECT unnest(['metal', 'price_usd', 'api_timestamp', 'ingestion_timestamp', 'airflow_run_id']) AS name),
+fields AS (
+    SELECT broker_time, field.key AS name, arg_max(field.type, field.id) AS kind
+    FROM messages, json_each(doc) AS field GROUP BY message_id, broker_time, field.key
+    UNION ALL
+    SELECT broker_time, name, 'ABSENT' FROM messages, declared WHERE NOT list_contains(json_keys(doc), name))
+SELECT {utc_date("broker_time")} AS arrival_date, name AS field_name,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+            ELSE lower(kind) END AS json_type,
+       name IN (SELECT name FROM declared) AS declared, count(*) AS messages, min(broker_time) AS first_seen
+FROM fields GROUP BY ALL
+"""
