@@ -26,6 +26,11 @@ def from_micros(value: int | None) -> datetime | None:
     return None if value is None else EPOCH + timedelta(microseconds=value)
 
 
+def start_of_day(moment: datetime | None) -> datetime | None:
+    """The UTC midnight at or before a moment that has a zone."""
+    return None if moment is None else EPOCH + (moment - EPOCH) // DAY * DAY
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal. A moment without a zone is taken as UTC."""
     if moment is None:

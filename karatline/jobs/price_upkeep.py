@@ -24,7 +24,7 @@ from karatline.sources.messages import (
 )
 from karatline.sources.polls import check_polls, requested_prices
 from karatline.sources.schemas import RAW_PRICES
-from karatline.sources.tables import ROWS_PER_FILE, DatedTable, Dates, price_table, quarantine_table
+from karatline.sources.tables import DatedTable, Dates, files_needed, price_table, quarantine_table
 
 # One scheduled poll gives one price per metal, whatever was retried or replayed.
 NATURAL_KEY = ["airflow_run_id", "metal"]
@@ -65,6 +65,12 @@ def store_by_key(prices: DataFrame, table: DatedTable, set_aside_path: str) -> N
         table.replace_all(deduplicate(prices.where(~_lacks_key())))
 
 
+def rows_of_same_polls(table: DatedTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows that can share a key with `incoming`. For a small backlog the table is not shuffled."""
+    polls = materialize(incoming.select("airflow_run_id").distinct())
+    return look_up(table.read(incoming.sparkSession), polls, ["airflow_run_id"], "semi")
+
+
 def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTable) -> DataFrame:
     """Upsert messages into a table that has one row per poll and metal. The later poll time wins.
 
@@ -73,16 +79,15 @@ def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTabl
     """
     spark = messages.sparkSession
     table.recover(spark)
-    stored = table.read(spark).groupBy(*NATURAL_KEY).agg(F.max("ingestion_timestamp").alias("stored_time"))
-    is_new = F.col("stored_time").isNull()
     with cached(without_valid_payloads(also_reject(decode_messages(messages), no_key=_lacks_key()))) as decoded:
         quarantine.append_missing(rejected_messages(decoded), ["message_id"])
-        incoming = as_price_rows(decoded, F.current_timestamp())
-        changes = materialize(
-            latest_per_key(incoming, NATURAL_KEY, tick_order("message_id"))
-            .join(stored, NATURAL_KEY, "left")
-            .where(is_new | (F.col("ingestion_timestamp") > F.col("stored_time")))
-        )
+        rows = as_price_rows(decoded, F.current_timestamp())
+        incoming = materialize(latest_per_key(rows, NATURAL_KEY, tick_order("message_id")))
+    stored_time, is_new = F.max("ingestion_timestamp").alias("stored_time"), F.col("stored_time").isNull()
+    stored = rows_of_same_polls(table, incoming).groupBy(*NATURAL_KEY).agg(stored_time)
+    changes = materialize(
+        incoming.join(stored, NATURAL_KEY, "left").where(is_new | (F.col("ingestion_timestamp") > F.col("stored_time")))
+    )
     old_and_new = F.explode(F.array_compact(F.array("stored_time", "ingestion_timestamp")))
     dates = table.dates_of(changes.select(old_and_new.alias(table.time_column)))
     kept = table.read_dates(spark, dates).join(changes, NATURAL_KEY, "anti")
@@ -102,10 +107,10 @@ def backfill_from_polls(
     table.recover(spark)
     polled = responses.where(F.col("airflow_run_id").isNotNull())
     offered = requested_prices(check_polls(polled), default_metals).where(F.col("price_usd").isNotNull())
-    candidates = latest_per_key(
-        offered.select(*NATURAL_KEY, *_PRICE_COLUMNS, "poll_id"), NATURAL_KEY, tick_order("poll_id")
-    )
-    missing = candidates.join(table.read(spark).select(*NATURAL_KEY).distinct(), NATURAL_KEY, "anti")
+    quotes = offered.select(*NATURAL_KEY, *_PRICE_COLUMNS, "poll_id")
+    candidates = materialize(latest_per_key(quotes, NATURAL_KEY, tick_order("poll_id")))
+    stored = rows_of_same_polls(table, candidates).select(*NATURAL_KEY).distinct()
+    missing = candidates.join(stored, NATURAL_KEY, "anti")
     table.append(missing.withColumns({"event_id": stable_id("backfill", *NATURAL_KEY), "processed_at": loaded_at}))
     return table.read(spark).where(F.col("processed_at") == loaded_at)
 
@@ -130,9 +135,9 @@ def compact_prices(spark: SparkSession, table: DatedTable, dates: Dates | None =
         return table.read(spark) if dates is None else table.read_dates(spark, dates)
 
     before = materialize(_partition_sizes(current(), day, "event_id"))
-    is_untidy = (F.col("rows") > F.col("distinct")) | (F.col("files") > F.ceil(F.col("rows") / ROWS_PER_FILE))
-    expected = dict(before.where(is_untidy).select(day, "distinct").collect())
-    table.replace_dates(table.read_dates(spark, expected).dropDuplicates(["event_id"]), expected, expected)
+    untidy = [size for size in before.collect() if size.rows > size.distinct or size.files > files_needed(size.rows)]
+    expected, most_files = ({size[day]: size[figure] for size in untidy} for figure in ("distinct", "files"))
+    table.replace_dates(table.read_dates(spark, expected).dropDuplicates(["event_id"]), expected, expected, most_files)
 
     after = _partition_sizes(current(), day, "metal").toDF(day, "rows_after", "files_after", "metals")
     return look_up(before.toDF(day, "rows_before", "files_before", "events"), after, [day]).select(

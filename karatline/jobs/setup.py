@@ -45,9 +45,13 @@ def _quoted(text: str) -> str:
 
 
 def _recreate(table: CatalogTable, database: str, rows: DataFrame) -> None:
-    spark, name, storage = rows.sparkSession, f"`{database}`.{table.name}", table.storage
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    storage.replace_all(rows)
+    rows.sparkSession.sql(f"DROP TABLE IF EXISTS `{database}`.{table.name}")
+    table.storage.replace_all(rows)
+    _declare(rows.sparkSession, table, database)
+
+
+def _declare(spark: SparkSession, table: CatalogTable, database: str) -> None:
+    name, storage = f"`{database}`.{table.name}", table.storage
     spark.sql(
         f"""
         CREATE TABLE {name} (
@@ -61,7 +65,20 @@ def _recreate(table: CatalogTable, database: str, rows: DataFrame) -> None:
         TBLPROPERTIES ('layer' = '{table.layer}', 'clustered_by' = '{storage.cluster_column}')
         """
     )
-    spark.catalog.recoverPartitions(name)
+    storage.register_as(spark, name)
+
+
+def _create_database(target: Dataset, database: str) -> None:
+    location = _quoted(files.qualify(target.spark, target.folder))
+    target.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+
+
+def attach_tables(target: Dataset, database: str) -> None:
+    """Name the tables of an earlier setup in a catalog that lacks them, as one without a metastore does."""
+    _create_database(target, database)
+    for table in catalog_tables(target):
+        if not target.spark.catalog.tableExists(f"`{database}`.{table.name}"):
+            _declare(target.spark, table, database)
 
 
 def recreate_tables(target: Dataset, database: str, sources: Dataset | None = None) -> None:
@@ -71,7 +88,7 @@ def recreate_tables(target: Dataset, database: str, sources: Dataset | None = No
     rows = {
         table.name: sources[table.name] if sources else literal_frame(spark, table.storage.schema) for table in tables
     }
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(files.qualify(spark, target.folder))}")
+    _create_database(target, database)
     side_by_side(spark, lambda table: _recreate(table, database, rows[table.name]), tables)
 
 
@@ -97,8 +114,13 @@ def describe_partitions(target: Dataset, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(partitions, catalog_tables(target)))
 
 
+def new_database(spark: SparkSession) -> tuple[Dataset, str]:
+    """An unused folder and database name for a set of working tables."""
+    return Dataset(spark, work_folder(spark, "tables")), f"karatline_{uuid4().hex}"
+
+
 def query_recreate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load both tables in a new database, and describe their partitions."""
-    target, database = Dataset(spark, work_folder(spark, "tables")), f"karatline_{uuid4().hex}"
+    target, database = new_database(spark)
     recreate_tables(target, database, Dataset(spark, folder))
     return describe_partitions(target, database)

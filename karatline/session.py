@@ -79,11 +79,11 @@ def short_lived_intermediates() -> Iterator[None]:
         yield
 
 
-def side_by_side[T](spark: SparkSession, action: Callable[[T], object], items: Collection[T]) -> None:
+def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Run a Spark action for each of a few items at once, so that small jobs do not queue behind each other."""
     with ThreadPoolExecutor(len(items)) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]:
-            done.result()
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [done.result() for done in started]
 
 
 @contextmanager

@@ -94,6 +94,15 @@ STORED_REPLIES = T.StructType(
     ).fields
 )
 
+STORED_VECTORS = T.StructType(
+    CONTEXT_VECTORS.fields
+    + _schema(
+        ("price_usd", _NUMBER, "That row's price"),
+        ("session_pct_change", _NUMBER, "Its six-hour change when it was embedded, unrounded"),
+        ("load_no", T.IntegerType(), "The load after which it was embedded"),
+    ).fields
+)
+
 QUARANTINE = _schema(
     ("message_id", _COUNT, "The message that was not used"),
     ("broker_time", _TIME, "When it arrived"),

@@ -2,21 +2,24 @@
 
 import math
 import secrets
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from itertools import chain
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from karatline.functions.times import instant, utc_date
+from karatline.operators.cuts import even_cuts, with_piece
 from karatline.operators.frames import literal_frame
+from karatline.session import materialize
 from karatline.sources import files, schemas
 from karatline.sources.dataset import read_if_written
 
 ROWS_PER_FILE = 2_000_000
+_SAMPLES_PER_FILE = 128
 
 # Rows without a time share one partition, whose date is None.
 Dates = Collection[date | None]
@@ -27,6 +30,11 @@ def _partition_name(day: date | None) -> str:
     return str(day or _NULL_PARTITION)
 
 
+def files_needed(rows: int) -> int:
+    """The number of files of a tidy date."""
+    return math.ceil(rows / ROWS_PER_FILE)
+
+
 class RowCountMismatch(RuntimeError):
     """New contents did not have the expected number of rows, and were not put in place."""
 
@@ -84,6 +92,18 @@ class DatedTable:
         # Under the default attempt number, the commit would also publish what a killed append left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).save(self.path, mode="append", **attempt)
+        self.update_catalog(rows.sparkSession)
+
+    def register_as(self, spark: SparkSession, name: str) -> None:
+        """Note, beside the data, that a catalog table reads it, so that every job which writes here updates it."""
+        files.write_note(spark, f"{self.path}/_catalog.json", name)
+        self.update_catalog(spark)
+
+    def update_catalog(self, spark: SparkSession) -> None:
+        """Add new dates to the catalog table, if there is one, and make this session forget its list of files."""
+        name = files.read_note(spark, f"{self.path}/_catalog.json")
+        if name and spark.catalog.tableExists(name):
+            spark.catalog.recoverPartitions(name)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose `key` is not yet on their date, so a repeat adds nothing."""
@@ -94,12 +114,17 @@ class DatedTable:
         self.append(rows)
 
     def replace_dates(
-        self, rows: DataFrame, dates: Dates, expected_rows: Mapping[date | None, int] | None = None
+        self,
+        rows: DataFrame,
+        dates: Dates,
+        expected_rows: Mapping[date | None, int] | None = None,
+        most_files: Mapping[date | None, int] | None = None,
     ) -> None:
         """Make `rows` the contents of `dates`, and leave all other dates untouched.
 
         `rows` may be computed from the table. They are first staged in full beside it, so a
-        stop while partitions are swapped loses nothing: `recover` completes the swap.
+        stop while partitions are swapped loses nothing: `recover` completes the swap. A date
+        gets a file for every `ROWS_PER_FILE` rows, unless `most_files` allows it fewer.
         """
         if not dates:
             return
@@ -113,7 +138,8 @@ class DatedTable:
         if expected_rows is not None and counts != dict(expected_rows):
             staging.remove()
             raise RowCountMismatch(f"Expected {dict(expected_rows)} rows, staged {counts}.")
-        plan = {_partition_name(day): counts.get(day, 0) for day in dates}
+        wanted = {day: files_needed(counts.get(day, 0)) for day in dates}
+        plan = {_partition_name(day): min(count, (most_files or wanted)[day]) for day, count in wanted.items()}
         files.write_note(spark, f"{staging.path}/plan.json", plan)
         self._swap_in(spark, staging.path, plan)
         staging.remove()
@@ -145,40 +171,42 @@ class DatedTable:
                 yield folder, plan
 
     def _swap_in(self, spark: SparkSession, folder: str, plan: Mapping[str, int]) -> None:
-        staged = self._read_folder(spark, f"{folder}/rows")
-        files_per_date = {day: math.ceil(count / ROWS_PER_FILE) for day, count in plan.items()}
-        writer = self._writer(staged, files_per_date)
-        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
+        """Replace the dates of `plan`, which says how many files each may have, by the staged rows."""
+        writer = self._sorted_writer(self._dealt_to_files(self._read_folder(spark, f"{folder}/rows"), plan))
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         # A dynamic overwrite never reaches a date that is left without rows.
         nothing = literal_frame(spark, self.schema)
         for day in (day for day, count in plan.items() if count == 0):
             nothing.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
+        self.update_catalog(spark)
         files.write_note(spark, f"{folder}/done.json", True)
 
     def _read_folder(self, spark: SparkSession, folder: str) -> DataFrame:
         return read_if_written(spark, folder, StructType([*self.schema]).add(self.date_column, "date"))
 
-    def _writer(self, rows: DataFrame, files_per_date: Mapping[str, int] | None = None) -> DataFrameWriter:
-        """Arrange rows in few files per date, each sorted by the cluster key.
+    def _dealt_to_files(self, rows: DataFrame, plan: Mapping[str, int]) -> DataFrame:
+        """One task per planned file, each with a range of cluster key and time, so that a dominant key is split."""
 
-        Where a date's size is known, its keys are dealt out over that many files. The
-        rebalance then splits whatever is still too large, such as a dominant key.
-        """
-        group = F.lit(0)
-        large = {day: count for day, count in (files_per_date or {}).items() if count > 1}
-        if large:
+        def of_date(numbers: Iterable[int]) -> Column:
             day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
-            count = F.try_element_at(F.create_map(*map(F.lit, chain(*large.items()))), day)
-            group = F.pmod(F.xxhash64(self.cluster_column), F.coalesce(count, F.lit(1)))
-        return (
-            self.conform(rows)
-            .withColumn("_group", group)
-            .hint("rebalance", self.date_column, "_group")
-            .drop("_group")
-            .sortWithinPartitions(self.date_column, self.cluster_column, self.time_column)
-            .write.format("parquet")
-            .partitionBy(self.date_column)
-        )
+            return F.create_map(*map(F.lit, chain(*zip(plan, numbers))))[day]
+
+        keys, most_files, placed = [self.date_column], max(plan.values()), rows.withColumn("_file", F.lit(0))
+        if most_files > 1:
+            place = F.struct(self.cluster_column, self.time_column, F.xxhash64(*rows.columns).alias("tie"))
+            sample = rows.sample(min(1.0, _SAMPLES_PER_FILE / ROWS_PER_FILE), seed=0)
+            cuts = materialize(even_cuts(sample, keys, place, of_date(plan.values())))
+            placed = with_piece(rows, cuts, keys, place, most_files - 1, "_file")
+        task = of_date(accumulate(plan.values(), initial=0)) + F.col("_file")
+        return placed.repartitionById(max(sum(plan.values()), 1), task).drop("_file")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Few files per date. The rebalance splits a date that is too large for one task."""
+        return self._sorted_writer(self.conform(rows).hint("rebalance", self.date_column))
+
+    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(self.date_column, self.cluster_column, self.time_column)
+        return ordered.write.format("parquet").partitionBy(self.date_column)
 
 
 def price_table(path: str, schema: StructType = schemas.STORED_PRICES) -> DatedTable:
@@ -196,6 +224,11 @@ def reply_table(path: str) -> DatedTable:
     return DatedTable(path, schemas.STORED_REPLIES, "run_at", "run_date", "run_id")
 
 
+def vector_table(path: str) -> DatedTable:
+    """A table of embedded price lines, laid out like the prices."""
+    return price_table(path, schemas.STORED_VECTORS)
+
+
 def quarantine_table(path: str) -> DatedTable:
     """A table of rejected messages: partitioned by arrival date, clustered by reason."""
     return DatedTable(path, schemas.QUARANTINE, "broker_time", "arrival_date", "reason")
