@@ -36,6 +36,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.listStatus(location))
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the Parquet files of one folder into another, under their own names."""
+    for path in (path for path in children(spark, source) if path.endswith(".parquet")):
+        system, file = _locate(spark, path)
+        if not system.rename(file, _locate(spark, f"{target}/{file.getName()}")[1]):
+            raise OSError(f"Could not move {path} to {target}.")
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small value as a JSON file."""
     system, location = _locate(spark, path)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from karatline.sources import files
 from karatline.sources.dataset import stream_files
 from karatline.sources.schemas import PRICE_MESSAGES
 
@@ -19,8 +20,8 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """Stream the messages, from the earliest on."""
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """Prepare to write a stream of messages."""
+    def publish(self, messages: DataFrame, checkpoint: str, batch_id: int) -> None:
+        """Send a batch of the stream that keeps its position at `checkpoint`. The batch may be a repeat."""
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,14 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         return stream_files(spark, self.path, PRICE_MESSAGES, batch_size)
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select(*PRICE_MESSAGES.names).writeStream.format("parquet").option("path", self.path)
+    def publish(self, messages: DataFrame, checkpoint: str, batch_id: int) -> None:
+        """The files are written out of sight and then moved in. A repeat only moves those that are left."""
+        spark, note = messages.sparkSession, f"{checkpoint}/staged_batch.json"
+        staging = f"{self.path}/_staging/{uuid5(NAMESPACE_URL, files.qualify(spark, checkpoint))}"
+        if files.read_note(spark, note) != batch_id:
+            messages.select(*PRICE_MESSAGES.names).write.parquet(staging, mode="overwrite")
+            files.write_note(spark, note, batch_id)
+        files.move_data_files(spark, staging, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PRICE_MESSAGES).parquet(self.path)
@@ -61,9 +68,9 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(batch_size)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+    def publish(self, messages: DataFrame, checkpoint: str, batch_id: int) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        return messages.select(F.col("payload").alias("value")).writeStream.format("kafka").options(**options)
+        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,35 +1,22 @@
-"""Live results that depend on a metal's earlier prices: spikes, silences, breadth, the snapshot."""
-
-from datetime import datetime
+"""Live alerts that depend on a metal's previous price, however old: spikes and silences."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import is_spike, session_pct, spike_pattern, trend_icon
-from karatline.functions.times import floor_time, instant, shift
-from karatline.operators.bars import along_bars, bar_measures, bars, tick_changes, tick_order, with_returns
-from karatline.operators.joins import look_up
-from karatline.operators.ranking import latest_per_key
-from karatline.rules import FRESHNESS, POLL_INTERVAL, SESSION, SPIKE_PCT
+from karatline.functions.prices import is_spike
+from karatline.functions.times import instant, shift
+from karatline.operators.bars import along_bars, bars, tick_changes
+from karatline.rules import FRESHNESS
 from karatline.sources.dataset import newest
-from karatline.streaming.carry import CarryMonitor
-from karatline.streaming.monitor import screen_ticks_of_any_age
+from karatline.streaming.periods import OPEN_PERIOD, SeriesMonitor, period_of
 
 # Messages with the same poll time are ordered by this column.
 _TIE = "message_id"
 
 
 def _spikes(ticks: DataFrame) -> DataFrame:
-    return (
-        tick_changes(ticks, _TIE)
-        .where(is_spike("pct_change"))
-        .select(
-            *ticks.columns,
-            "previous_price",
-            F.round("pct_change", 4).alias("pct_change"),
-            F.col("ingestion_timestamp").alias("settles_at"),
-        )
-    )
+    spikes = tick_changes(ticks, _TIE).where(is_spike("pct_change"))
+    return spikes.select(*ticks.columns, "previous_price", F.round("pct_change", 4).alias("pct_change"))
 
 
 def _silences(ticks: DataFrame) -> DataFrame:
@@ -45,67 +32,12 @@ def _silences(ticks: DataFrame) -> DataFrame:
             F.col("close_price").alias("last_price"),
         )
         .where(heard_until > shift("last_seen", FRESHNESS))
-        .withColumn("settles_at", F.col("resumed_at"))
-    )
-
-
-def _open_ticks_and_last_final(ticks: DataFrame, settled: datetime) -> DataFrame:
-    is_final = F.col("ingestion_timestamp") < instant(settled)
-    return ticks.where(~is_final).unionByName(latest_per_key(ticks.where(is_final), ["metal"], tick_order(_TIE)))
-
-
-def _breadth(ticks: DataFrame) -> DataFrame:
-    change = F.col("return_pct")
-    pattern = spike_pattern(F.col("spiking_up") + F.col("spiking_down"), F.col("metals_compared"))
-    return (
-        with_returns(bars(ticks, POLL_INTERVAL, _TIE))
-        .where(change.isNotNull())
-        .groupBy("bar_start")
-        .agg(
-            F.count("*").alias("metals_compared"),
-            F.count_if(change > SPIKE_PCT).alias("spiking_up"),
-            F.count_if(change < -SPIKE_PCT).alias("spiking_down"),
-        )
-        .withColumns({"pattern": pattern, "settles_at": shift("bar_start", POLL_INTERVAL)})
+        .withColumn("period", F.coalesce(period_of("resumed_at"), F.lit(OPEN_PERIOD)))
     )
 
 
-def _open_buckets_and_one_before(ticks: DataFrame, settled: datetime) -> DataFrame:
-    oldest_needed = floor_time(shift(instant(settled), POLL_INTERVAL, -2), POLL_INTERVAL)
-    return ticks.where(F.col("ingestion_timestamp") >= oldest_needed)
-
-
-def _current_sessions(ticks: DataFrame, _settled: datetime | None = None) -> DataFrame:
-    """Each metal's ticks of the six hours before its own newest one."""
-    ends = ticks.groupBy("metal").agg(F.max("ingestion_timestamp").alias("session_end"))
-    in_session = F.col("ingestion_timestamp") >= shift("session_end", -SESSION)
-    return look_up(ticks, ends, ["metal"]).where(in_session).select(*ticks.columns)
-
-
-def _snapshot(ticks: DataFrame) -> DataFrame:
-    change = session_pct("open_price", "close_price")
-    return (
-        _current_sessions(ticks)
-        .groupBy("metal")
-        .agg(*bar_measures(tick_order(_TIE)))
-        .select(
-            "metal",
-            F.col("close_price").alias("price_usd"),
-            F.col("last_time").alias("ingestion_timestamp"),
-            F.col("open_price").alias("session_open"),
-            change.alias("session_pct_change"),
-            trend_icon(change).alias("trend_icon"),
-            instant(None).alias("settles_at"),
-        )
-    )
-
-
-SPIKE_ALERTS = CarryMonitor(evaluate=_spikes, retain=_open_ticks_and_last_final)
-SILENCE_ALERTS = CarryMonitor(evaluate=_silences, retain=_open_ticks_and_last_final)
-SPIKE_BREADTH = CarryMonitor(evaluate=_breadth, retain=_open_buckets_and_one_before)
-LIVE_SNAPSHOT = CarryMonitor(
-    evaluate=_snapshot, retain=_current_sessions, screen=screen_ticks_of_any_age, settles=False
-)
+SPIKE_ALERTS = SeriesMonitor(evaluate=_spikes)
+SILENCE_ALERTS = SeriesMonitor(evaluate=_silences)
 
 
 def query_stream_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,13 +48,3 @@ def query_stream_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def query_stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each time a metal had no price for over 30 minutes, and when it returned."""
     return SILENCE_ALERTS.drain_dataset(spark, folder)
-
-
-def query_stream_spike_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    """For every 5 minutes, how much of the market spiked and in which direction."""
-    return SPIKE_BREADTH.drain_dataset(spark, folder)
-
-
-def query_stream_market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Each metal's newest price and session change, kept from the topic."""
-    return LIVE_SNAPSHOT.drain_dataset(spark, folder)

@@ -13,6 +13,19 @@ from karatline.sources.topics import FolderTopic, Topic
 from karatline.streaming.runner import DRAIN, Pace, start_writing, wait_for
 
 
+def store_messages(decoded: DataFrame, prices: DatedTable, quarantine: DatedTable, is_repeat: bool) -> None:
+    """Append the valid messages to `prices` and the others to `quarantine`. A repeat skips those already there."""
+    outputs = (
+        (prices, as_price_rows(decoded, F.current_timestamp()), "event_id"),
+        (quarantine, rejected_messages(decoded), "message_id"),
+    )
+    for table, rows, key in outputs:
+        if is_repeat:
+            table.append_missing(rows, [key])
+        else:
+            table.append(rows)
+
+
 def start_loading(
     spark: SparkSession,
     topic: Topic,
@@ -29,15 +42,9 @@ def start_loading(
 
     def write(batch: DataFrame, is_repeat: bool) -> None:
         with cached(without_valid_payloads(decode_messages(batch))) as decoded:
-            outputs = (
-                (prices, as_price_rows(decoded, F.current_timestamp()), "event_id"),
-                (quarantine, rejected_messages(decoded), "message_id"),
-            )
-            for table, rows, key in outputs:
-                if is_repeat:
-                    table.append_missing(rows, [key])
-                else:
-                    table.append(rows)
+            store_messages(decoded, prices, quarantine, is_repeat)
+        # A batch runs in a copy of the session, so the caller's own has to be told as well.
+        prices.update_catalog(spark)
 
     return start_writing(topic.subscribe(spark, pace.batch_size), write, checkpoint, pace)
 

@@ -1,30 +1,34 @@
-"""What all live monitors share: screening messages, setting the rejected aside, and logging batches.
+"""What all live monitors share: screening messages, setting the rejected aside, and applying each batch.
 
-Whether a message is late depends on the message alone, so batch sizes and restarts cannot
-change a result. Messages are expected in order of arrival, give or take a monitor's `slack`.
+Whether a message is late depends on the message alone, and a monitor never closes a period for
+good. So neither batch sizes, nor restarts, nor a partition that lags can change a result. That
+rules out watermarks, which follow the fastest partition and drop what a slower one delivers.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from karatline.functions.prices import is_sound
 from karatline.functions.times import shift
+from karatline.operators.frames import literal_frame
 from karatline.rules import ALLOWED_LATENESS
-from karatline.session import work_folder
+from karatline.session import cached, short_lived_intermediates, work_folder
 from karatline.sources.dataset import Dataset, read_if_written
-from karatline.sources.messages import also_reject, decode_messages
-from karatline.sources.schemas import QUARANTINE
+from karatline.sources.messages import (
+    also_reject,
+    decode_messages,
+    rejected_messages,
+    valid_messages,
+    without_valid_payloads,
+)
+from karatline.sources.schemas import PRICE_MESSAGES, QUARANTINE
 from karatline.sources.topics import FolderTopic, Topic
-from karatline.streaming.runner import DRAIN, Pace, wait_for
-
-ARRIVAL_SLACK = timedelta(minutes=1)
+from karatline.streaming.runner import DRAIN, Pace, start, wait_for, write_batch
 
 
 def screen_records(messages: DataFrame) -> DataFrame:
@@ -46,36 +50,36 @@ def _require_tick(decoded: DataFrame) -> DataFrame:
     return also_reject(decoded, no_metal=F.col("metal").isNull(), bad_price=~is_sound(F.col("price_usd")))
 
 
-def write_batch(rows: DataFrame, log: str, batch_id: int) -> None:
-    """Add a batch to a log. A replayed batch replaces its earlier attempt."""
-    rows.hint("rebalance").write.parquet(f"{log}/batch_id={batch_id}", mode="overwrite")
-
-
-def read_batches(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
-    return read_if_written(spark, log, StructType([*schema]).add("batch_id", "long"))
+def no_messages(spark: SparkSession) -> DataFrame:
+    """An empty batch of decoded messages, from which a monitor derives the layout of its tables."""
+    return decode_messages(literal_frame(spark, PRICE_MESSAGES))
 
 
 @dataclass(frozen=True, kw_only=True)
 class Monitor(ABC):
-    """A result that is kept current from the topic, in a folder of its own."""
+    """A table at `folder/result` that is kept current from the topic."""
 
     screen: Callable[[DataFrame], DataFrame] = screen_ticks
-    # How far one partition of the topic may lag behind the others. More slack means more state.
-    slack: timedelta = ARRIVAL_SLACK
-
-    @property
-    def settling_time(self) -> timedelta:
-        """This long after a poll time, no message for it can still be on time."""
-        return ALLOWED_LATENESS + self.slack
 
     @abstractmethod
-    def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
-        """Start the monitor, or resume it where it stopped."""
+    def apply(self, accepted: DataFrame, batch_id: int, folder: str) -> None:
+        """Bring the result up to date with a batch. After a failure it is called again with the same batch."""
 
     @abstractmethod
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The result so far, the newest periods included."""
 
+    def start(self, spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN) -> list[StreamingQuery]:
+        """Start the monitor, or resume it where it stopped."""
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            with cached(without_valid_payloads(self.screen(batch))) as messages, short_lived_intermediates():
+                write_batch(rejected_messages(messages), f"{folder}/set_aside", batch_id)
+                self.apply(valid_messages(messages), batch_id, folder)
+
+        writer = topic.subscribe(spark, pace.batch_size).writeStream.foreachBatch(advance)
+        return [start(writer, f"{folder}/checkpoint", pace)]
+
     def set_aside(self, spark: SparkSession, folder: str) -> DataFrame:
         """The messages that `screen` has rejected, with the reason."""
         return read_if_written(spark, f"{folder}/set_aside", QUARANTINE).select(*QUARANTINE.names)

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from karatline.rules import MAIN_METALS
-from karatline.session import work_folder
+from karatline.session import cached, work_folder
 from karatline.sources.dataset import Dataset, stream_files
 from karatline.sources.messages import FIELDS, decode_messages, encode_payload
 from karatline.sources.polls import ACCEPTED, check_polls, requested_prices
 from karatline.sources.schemas import POLL_RESPONSES
 from karatline.sources.topics import FolderTopic, Topic
-from karatline.streaming.runner import DRAIN, Pace, start, wait_for
+from karatline.streaming.runner import DRAIN, Pace, start, wait_for, write_batch
+
+FOLDER_PARTITIONS = 16
+# Room for a million entries in a poll's list of metals.
+_ENTRY_BITS = 20
 
 
 def poll_messages(entries: DataFrame) -> DataFrame:
     """A message for every requested metal that its response has a rate for, even a null one.
 
-    A folder has no offsets, so there the id is a hash of the message's place in its poll.
+    A folder has no offsets, so there ids rise with the poll's id and the metal's place in its list.
     """
     return entries.where(F.col("listed")).select(
-        F.xxhash64("poll_id", "entry_no").alias("message_id"),
-        F.lit(0).alias("topic_partition"),
+        (F.shiftleft("poll_id", _ENTRY_BITS) + F.col("entry_no")).alias("message_id"),
+        F.pmod("poll_id", F.lit(FOLDER_PARTITIONS)).cast("int").alias("topic_partition"),
         F.current_timestamp().alias("broker_time"),
         encode_payload().alias("payload"),
     )
@@ -51,13 +55,15 @@ def start_publishing(
 
     The position is saved in `folder`, so a rerun goes on with the responses not yet published.
     """
+    checkpoint = f"{folder}/checkpoints/messages"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(requested_prices(check_polls(batch), default_metals)) as entries:
+            topic.publish(poll_messages(entries), checkpoint, batch_id)
+            write_batch(poll_problems(entries), f"{folder}/problems", batch_id)
+
     responses = stream_files(spark, responses_path, POLL_RESPONSES, pace.batch_size)
-    entries = requested_prices(check_polls(responses), default_metals)
-    problems = poll_problems(entries).writeStream.format("parquet").option("path", f"{folder}/problems")
-    return [
-        start(topic.publisher(poll_messages(entries)), f"{folder}/checkpoints/messages", pace),
-        start(problems, f"{folder}/checkpoints/problems", pace),
-    ]
+    return [start(responses.writeStream.foreachBatch(publish), checkpoint, pace)]
 
 
 def query_publish_poll_records(spark: SparkSession, folder: str) -> DataFrame:

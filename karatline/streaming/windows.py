@@ -1,87 +1,101 @@
-"""Live results that Spark's own stateful operators keep: distinct records, bars, sessions, ratios."""
+"""Live results per window of poll time: distinct records, bars, sessions, ratios and the breadth of spikes."""
 
 from datetime import timedelta
-from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.prices import pct_change, session_pct, trend
-from karatline.operators.bars import bar_measures
+from karatline.functions.prices import pct_change, session_pct, spike_pattern, trend
+from karatline.functions.times import floor_time, shift
+from karatline.operators.bars import by_metal_and_session, with_returns
+from karatline.operators.ranking import latest_per_key
 from karatline.plans.market.gold import pair_prices
-from karatline.rules import GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER
-from karatline.sources.messages import FIELDS
+from karatline.rules import GOLD, POLL_INTERVAL, RUN_INTERVAL, SESSION, SILVER, SPIKE_PCT
 from karatline.streaming.monitor import screen_records
-from karatline.streaming.watermark import Watermark, WatermarkMonitor
+from karatline.streaming.periods import PERIOD, RecordMonitor, WindowMonitor, period_of
 
+_POLL = ("airflow_run_id", "ingestion_timestamp")
 
-def _window(length: timedelta, every: timedelta) -> Column:
-    return F.window("ingestion_timestamp", *(f"{span.total_seconds():.0f} seconds" for span in (length, every)))
 
-
-def _distinct_records(records: DataFrame, watermark: Watermark) -> DataFrame:
-    """The records that are new in a batch.
-
-    Unlike `dropDuplicates`, an aggregate thins out a flood of copies before the shuffle. On a
-    stream the current time is that of the batch, and stays the same if the batch is replayed.
-    """
+def _partial_bars(ticks: DataFrame, width: timedelta = POLL_INTERVAL) -> DataFrame:
+    """One batch's share of each bar. Its first and last tick are kept whole, so that shares merge in any order."""
+    tick = F.struct("ingestion_timestamp", "message_id", "price_usd")
     return (
-        watermark(records.select(*FIELDS))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*FIELDS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*FIELDS)
+        ticks.groupBy("metal", floor_time("ingestion_timestamp", width).alias("bar_start"))
+        .agg(
+            F.min(tick).alias("first"),
+            F.max(tick).alias("last"),
+            F.max("price_usd").alias("high_price"),
+            F.min("price_usd").alias("low_price"),
+            F.count("*").alias("message_count"),
+        )
+        .select("*", period_of("bar_start"))
     )
 
 
-def _window_bars(ticks: DataFrame, watermark: Watermark, window: Column) -> DataFrame:
-    rows = watermark(ticks.select("message_id", "metal", "ingestion_timestamp", "price_usd"))
-    # Time and id as one number, unlike a struct, let Spark aggregate without sorting.
-    order = F.unix_micros("ingestion_timestamp").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("message_id")
-    bars = rows.withColumn("order", order).groupBy("metal", window).agg(*bar_measures(F.col("order")))
-    return bars.withColumnRenamed("row_count", "message_count")
+def _merged(shares: GroupedData) -> DataFrame:
+    return shares.agg(
+        F.min("first")["price_usd"].alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max("last")["price_usd"].alias("close_price"),
+        F.sum("message_count").alias("message_count"),
+    )
 
 
-def _bars(ticks: DataFrame, watermark: Watermark) -> DataFrame:
-    return _window_bars(ticks, watermark, _window(POLL_INTERVAL, POLL_INTERVAL)).select(
-        "metal",
-        F.col("window.start").alias("bar_start"),
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "message_count",
-    )
+def _bars(shares: DataFrame) -> DataFrame:
+    return _merged(shares.groupBy("metal", "bar_start")).select("*", period_of("bar_start"))
 
 
-def _sessions(ticks: DataFrame, watermark: Watermark) -> DataFrame:
-    return _window_bars(ticks, watermark, _window(SESSION, RUN_INTERVAL)).select(
+def _sessions(shares: DataFrame) -> DataFrame:
+    return _merged(by_metal_and_session(shares)).select(
         "metal",
-        F.col("window.end").alias("session_end"),
+        "session_end",
         "open_price",
         "close_price",
         "message_count",
         session_pct("open_price", "close_price").alias("session_pct_change"),
         trend(pct_change("open_price", "close_price")).alias("trend"),
+        period_of(shift("session_end", -RUN_INTERVAL)),
     )
 
 
-def _ratios(ticks: DataFrame, watermark: Watermark) -> DataFrame:
-    # An aggregate per poll, unlike a join of two streams, shows a lone price at once.
-    sides = ticks.where(F.col("metal").isin(GOLD, SILVER) & F.col("airflow_run_id").isNotNull())
+def _breadth(shares: DataFrame) -> DataFrame:
+    change = F.col("return_pct")
+    pattern = spike_pattern(F.col("spiking_up") + F.col("spiking_down"), F.col("metals_compared"))
     return (
-        watermark(sides.select("message_id", *FIELDS))
-        .groupBy("airflow_run_id", "ingestion_timestamp")
-        .agg(*pair_prices("message_id"))
-        .withColumn("ratio", F.col("xau_price") / F.col("xag_price"))
+        with_returns(_bars(shares))
+        .where(change.isNotNull())
+        .groupBy("bar_start")
+        .agg(
+            F.count("*").alias("metals_compared"),
+            F.count_if(change > SPIKE_PCT).alias("spiking_up"),
+            F.count_if(change < -SPIKE_PCT).alias("spiking_down"),
+        )
+        .select("*", pattern.alias("pattern"), period_of("bar_start"))
     )
 
 
-DISTINCT_RECORDS = WatermarkMonitor(plan=_distinct_records, screen=screen_records)
-LIVE_BARS = WatermarkMonitor(plan=_bars, key=("metal", "bar_start"))
-LIVE_SESSIONS = WatermarkMonitor(plan=_sessions, key=("metal", "session_end"))
-LIVE_RATIOS = WatermarkMonitor(plan=_ratios, key=("airflow_run_id", "ingestion_timestamp"))
+def _poll_sides(ticks: DataFrame) -> DataFrame:
+    sides = ticks.where(F.col("metal").isin(GOLD, SILVER) & F.col("airflow_run_id").isNotNull())
+    quotes = sides.select(*_POLL, "metal", "message_id", "price_usd")
+    return latest_per_key(quotes, [*_POLL, "metal"], F.col("message_id")).select("*", period_of("ingestion_timestamp"))
+
+
+def _ratios(sides: DataFrame) -> DataFrame:
+    # An aggregate per poll, unlike a join of two streams, shows a lone price at once and waits for nothing.
+    ratio = (F.col("xau_price") / F.col("xag_price")).alias("ratio")
+    return sides.groupBy(*_POLL).agg(*pair_prices("message_id")).select("*", ratio, period_of("ingestion_timestamp"))
+
+
+DISTINCT_RECORDS = RecordMonitor(screen=screen_records)
+LIVE_BARS = WindowMonitor(condense=_partial_bars, evaluate=_bars)
+LIVE_SESSIONS = WindowMonitor(
+    condense=partial(_partial_bars, width=RUN_INTERVAL), evaluate=_sessions, reach=SESSION // PERIOD - 1
+)
+LIVE_RATIOS = WindowMonitor(condense=_poll_sides, evaluate=_ratios)
+SPIKE_BREADTH = WindowMonitor(condense=_partial_bars, evaluate=_breadth, reach=1)
 
 
 def query_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +116,8 @@ def query_stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
 def query_stream_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll's gold and silver price and their ratio, kept from the topic."""
     return LIVE_RATIOS.drain_dataset(spark, folder)
+
+
+def query_stream_spike_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 5 minutes, how much of the market spiked and in which direction."""
+    return SPIKE_BREADTH.drain_dataset(spark, folder)

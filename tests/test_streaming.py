@@ -3,9 +3,8 @@
 import signal
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import timedelta
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from karatline.sources import files
 from karatline.sources.messages import decode_messages
 from karatline.sources.tables import DatedTable, analysis_table, price_table, quarantine_table
 from karatline.sources.topics import FolderTopic
-from karatline.streaming import alerts, runner, sql, windows
+from karatline.streaming import alerts, publish, runner, snapshot, sql, windows
 from karatline.streaming.answers import start_appending_answers
 from karatline.streaming.load import start_loading
 from karatline.streaming.publish import start_publishing
@@ -26,11 +25,13 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    executed_plan,
     land,
     message,
     response,
     rows_of,
     settings,
+    write_dataset,
 )
 
 ONE_FILE_AT_A_TIME = Pace(batch_size=1)
@@ -42,14 +43,14 @@ MONITORS = {
     "ratio": (windows.LIVE_RATIOS, sql.LIVE_RATIOS),
     "spikes": (alerts.SPIKE_ALERTS, sql.SPIKE_ALERTS),
     "silence": (alerts.SILENCE_ALERTS, sql.SILENCE_ALERTS),
-    "breadth": (alerts.SPIKE_BREADTH, sql.SPIKE_BREADTH),
-    "snapshot": (alerts.LIVE_SNAPSHOT, sql.LIVE_SNAPSHOT),
+    "breadth": (windows.SPIKE_BREADTH, sql.SPIKE_BREADTH),
+    "snapshot": (snapshot.LIVE_SNAPSHOT, sql.LIVE_SNAPSHOT),
 }
 
 
 @pytest.fixture(scope="module", autouse=True)
-def few_state_stores(spark):
-    """Every shuffle partition writes its own state files in every batch."""
+def few_partitions(spark):
+    """Batches are many and tiny."""
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
@@ -57,16 +58,27 @@ def few_state_stores(spark):
 def feed(spark, monitor, folder, *batches):
     """Land more messages, then start the monitor afresh and let it drain them one batch at a time."""
     land(folder / "topic", "price_messages", batches)
-    queries = monitor.start(spark, FolderTopic(str(folder / "topic")), str(folder), ONE_FILE_AT_A_TIME)
-    wait_for(queries)
-    return queries
+    wait_for(monitor.start(spark, FolderTopic(str(folder / "topic")), str(folder), ONE_FILE_AT_A_TIME))
 
 
-@pytest.fixture(scope="module")
-def restarted_monitors(spark, odd, tmp_path_factory):
-    """Each monitor's result after four batches with a restart in the middle."""
-    messages = rows_of(pq.read_table(f"{odd}/price_messages.parquet"))
-    batches = list(batched(messages, len(messages) // 4 + 1))
+def in_arrival_order(messages):
+    return list(batched(messages, len(messages) // 4 + 1))
+
+
+def one_partition_after_another(messages):
+    return [[row for row in messages if row[1] == partition] for partition in {row[1] for row in messages}]
+
+
+def lagging_partition(_):
+    """One partition runs half an hour ahead for two batches before another delivers its on-time message."""
+    return [[message(1, "XAU", 110, at(30))], [message(2, "XAU", 110, at(35))], [message(3, "XAU", 100, at(0))]]
+
+
+@pytest.fixture(scope="module", params=[in_arrival_order, one_partition_after_another, lagging_partition])
+def restarted_monitors(request, spark, odd, tmp_path_factory):
+    """A dataset of all messages, and each monitor's result after their batches with a restart in the middle."""
+    batches = request.param(rows_of(pq.read_table(f"{odd}/price_messages.parquet")))
+    whole = write_dataset(tmp_path_factory.mktemp("topic"), {"price_messages": chain(*batches)})
 
     def run(monitor, folder):
         feed(spark, monitor, folder, *batches[:2])
@@ -74,12 +86,13 @@ def restarted_monitors(spark, odd, tmp_path_factory):
         return monitor.read(spark, str(folder))
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, MONITORS[name][0], tmp_path_factory.mktemp(name)) for name in MONITORS}
+        return whole, {name: pool.submit(run, MONITORS[name][0], tmp_path_factory.mktemp(name)) for name in MONITORS}
 
 
 @pytest.mark.parametrize("name", MONITORS)
-def test_batches_and_a_restart_change_nothing(restarted_monitors, odd, name):
-    assert_matches_sql(restarted_monitors[name].result(), odd, MONITORS[name][1])
+def test_batches_their_order_and_a_restart_change_nothing(restarted_monitors, name):
+    whole, results = restarted_monitors
+    assert_matches_sql(results[name].result(), whole, MONITORS[name][1])
 
 
 @pytest.mark.parametrize("name", MONITORS)
@@ -88,13 +101,15 @@ def test_a_monitor_that_has_not_run_has_no_rows(spark, empty, tmp_path, name):
     assert_matches_sql(monitor.read(spark, str(tmp_path)), empty, statement)
 
 
-def test_dedup_forgets_old_records_and_sets_late_ones_aside(spark, tmp_path):
+def test_dedup_only_appends_and_sets_late_records_aside(spark, tmp_path):
     monitor = windows.DISTINCT_RECORDS
     old = [message(n, "XAU", 100 + n, at(n)) for n in range(5)]
     later = [message(5, "XAU", 100, at(0), delay=60), message(6, "XAU", None, at(60)), message(7, "XAU", 1, at(60))]
-    result_query, _ = feed(spark, monitor, tmp_path, old, later)
+    feed(spark, monitor, tmp_path, old)
+    before = set(tmp_path.glob("result/*/*/*.parquet"))
+    feed(spark, monitor, tmp_path, [*later, message(8, "XAU", 100, at(0), delay=10)])
 
-    assert result_query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert before < set(tmp_path.glob("result/*/*/*.parquet"))
     assert monitor.read(spark, str(tmp_path)).count() == 6
     aside = monitor.set_aside(spark, str(tmp_path))
     assert_same_rows(aside.select("message_id", "reason"), [(5, "late"), (6, "missing_price")])
@@ -107,21 +122,25 @@ def test_a_producer_with_a_fast_clock_does_not_make_others_late(spark, tmp_path)
     assert_same_rows(bars.select("metal", "message_count"), [("XAG", 1), ("XAU", 2)])
 
 
-# One partition runs half an hour ahead for two batches before another delivers its on-time message.
-LAGGING = [message(1, "XAU", 110, at(30))], [message(2, "XAU", 110, at(35))], [message(3, "XAU", 100, at(0))]
-
+@pytest.mark.parametrize(("name", "log"), [("dedup", "result"), ("bars", "log"), ("spikes", "log")])
+def test_a_batch_reads_nothing_of_periods_long_past(spark, tmp_path, name, log):
+    monitor = MONITORS[name][0]
+    feed(spark, monitor, tmp_path, [message(1, "XAU", 100, at(0))])
+    [old] = tmp_path.glob(f"{log}/*/*/*.parquet")
+    feed(spark, monitor, tmp_path, [message(2, "XAG", 30, at(200))])
+    content = old.read_bytes()
+    old.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    feed(spark, monitor, tmp_path, [message(3, "XAU", 110, at(400))])
+    old.write_bytes(content)
+    assert monitor.read(spark, str(tmp_path)).count() == (1 if name == "spikes" else 3)
 
-def test_a_message_from_a_partition_that_lags_too_far_is_set_aside(spark, tmp_path):
-    feed(spark, alerts.SPIKE_ALERTS, tmp_path, *LAGGING[1:])
-    aside = alerts.SPIKE_ALERTS.set_aside(spark, str(tmp_path))
-    assert rows_of(aside.select("message_id", "reason")) == [(3, "overtaken")]
 
-
-@pytest.mark.parametrize(("name", "rows"), [("bars", 3), ("spikes", 1)])
-def test_more_slack_waits_for_a_lagging_partition(spark, tmp_path, name, rows):
-    monitor = replace(MONITORS[name][0], slack=timedelta(hours=1))
-    feed(spark, monitor, tmp_path, *LAGGING)
-    assert monitor.read(spark, str(tmp_path)).count() == rows
+def test_a_lagging_partition_takes_back_a_silence(spark, tmp_path):
+    monitor = alerts.SILENCE_ALERTS
+    feed(spark, monitor, tmp_path, [message(3 * n, "XAU", 1, at(n)) for n in (0, 60, 90)])
+    assert rows_of(monitor.read(spark, str(tmp_path))) == [("XAU", at(0), at(60), 1.0)]
+    feed(spark, monitor, tmp_path, [message(600, "XAU", 1, at(120))], [message(1, "XAU", 1, at(30))])
+    assert rows_of(monitor.read(spark, str(tmp_path))) == []
 
 
 def test_a_lone_gold_price_is_shown_and_then_paired(spark, tmp_path):
@@ -152,20 +171,41 @@ def test_a_batch_that_fails_at_its_very_end_is_replayed_without_repeating_alerts
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "write_note", fail)
         feed(spark, monitor, tmp_path, second)
-    assert rows_of(monitor.read(spark, str(tmp_path)).select("message_id")) == [(2,)]
 
-    feed(spark, monitor, tmp_path)
+    feed(spark, monitor, tmp_path, [message(6, "XAU", 99, at(200))])
     assert_same_rows(monitor.read(spark, str(tmp_path)).select("message_id", "pct_change"), [(3, 10.0), (4, -10.0)])
-    assert_same_rows(monitor.carried(spark, str(tmp_path)).select("message_id"), [(2,), (4,)])
+    assert_same_rows(monitor.last_prices(spark, str(tmp_path)).select("message_id"), [(4,)])
     assert rows_of(monitor.set_aside(spark, str(tmp_path)).select("message_id", "reason")) == [(5, "late")]
 
 
-def test_the_snapshot_takes_late_prices_and_forgets_those_before_the_session(spark, tmp_path):
-    monitor = alerts.LIVE_SNAPSHOT
-    on_time = [message(1, "XAU", 50, at(0)), message(2, "XAU", 110, at(400))]
-    feed(spark, monitor, tmp_path, on_time, [message(3, "XAU", 100, at(40), delay=500)])
-    assert rows_of(monitor.read(spark, str(tmp_path))) == [("XAU", 110.0, at(400), 100.0, 10.0, "▲")]
-    assert_same_rows(monitor.carried(spark, str(tmp_path)).select("message_id"), [(2,), (3,)])
+def test_the_snapshot_takes_late_prices_and_forgets_dates_before_the_session(spark, tmp_path):
+    monitor = snapshot.LIVE_SNAPSHOT
+    first = [message(0, "XAG", 30, at(-20)), message(1, "XAU", 50, at(-10)), message(2, "XAU", 55, at(300))]
+    feed(spark, monitor, tmp_path, first, [message(3, "XAU", 110, at(400))])
+    silver = ("XAG", 30.0, at(-20), 30.0, 0.0, "▬")
+    assert_same_rows(monitor.read(spark, str(tmp_path)), [silver, ("XAU", 110.0, at(400), 55.0, 100.0, "▲")])
+
+    candidates = monitor.candidates(str(tmp_path))
+    before = data_files(candidates.path)["2025-03-01"]
+    feed(spark, monitor, tmp_path, [message(n, "XAU", 100, at(n), delay=500) for n in (39, 40)])
+    table = spark.read.parquet(str(tmp_path / "result")).drop("first", "last")
+    assert_same_rows(table, [silver, ("XAU", 110.0, at(400), 100.0, 10.0, "▲")])
+    assert_same_rows(candidates.read(spark).select("message_id"), [(0,), (2,), (3,), (40,)])
+    assert before < data_files(candidates.path)["2025-03-01"]
+
+
+def test_a_publisher_that_fails_after_sending_does_not_send_again(spark, tmp_path, monkeypatch):
+    landing, topic, parsed = tmp_path / "landing", FolderTopic(str(tmp_path / "topic")), []
+    land(landing, "poll_responses", [[response(1, at(0), None, XAU=1, XAG=2)]])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(publish, "write_batch")
+        wait_for(start_publishing(spark, str(landing), topic, str(tmp_path)))
+    sent = topic.read(spark).inputFiles()
+
+    monkeypatch.setattr(publish, "write_batch", lambda problems, *_: parsed.append(executed_plan(problems)))
+    wait_for(start_publishing(spark, str(landing), topic, str(tmp_path)))
+    assert topic.read(spark).inputFiles() == sent and topic.read(spark).count() == 2
+    assert "from_json" not in parsed[0].partition("InMemoryRelation")[0]
 
 
 def test_publishing_resumes_and_reports_rejected_polls_and_absent_metals(spark, tmp_path):
