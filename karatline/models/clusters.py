@@ -5,8 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from karatline.operators.cells import as_matrix, cell_sums, k_means, nearest, sample_vectors
+from karatline.operators.cells import as_matrix, cell_sums, fit_parts, nearest
 from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval.search import usable_vectors
 from karatline.rules import EMBEDDING_SIZE
@@ -14,7 +15,6 @@ from karatline.session import work_folder
 from karatline.sources.dataset import read_table
 
 CLUSTERS = 16
-_SEEDING_SAMPLE = 4096
 # Clustering ends when a pass moves at most this share of the rows.
 _STABLE_SHARE = 0.02
 _MAX_PASSES = 100
@@ -43,17 +43,18 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
 def fit_clusters(vectors: DataFrame, rows: int, count: int = CLUSTERS) -> tuple[np.ndarray, np.ndarray]:
     """K-means over all rows: the centres that assign rows, and the means of the rows so assigned.
 
-    Spark ML's k-means depends on how its input is partitioned. Seeding from a sample chosen
-    by hash gives the same clusters on any cluster of machines.
+    Spark ML's k-means depends on how its input is partitioned. Seeding by `fit_parts`, which
+    does not, gives the same clusters on any cluster of machines.
     """
-    assigning = k_means(sample_vectors(vectors, rows, _SEEDING_SAMPLE), count)
+    seeds = fit_parts(vectors.withColumn("cell", F.lit(0).cast("long")), count)
+    assigning = as_matrix(seeds.toArrow().sort_by("part")["embedding"])
     means, _ = _lloyd_pass(vectors, assigning, assigning)
     for _ in range(_MAX_PASSES):
         next_means, moved = _lloyd_pass(vectors, means, assigning)
         if moved <= _STABLE_SHARE * rows:
-            break
+            return assigning, means
         assigning, means = means, next_means
-    return assigning, means
+    raise RuntimeError(f"The clusters have not settled after {_MAX_PASSES} passes.")
 
 
 def cluster_vectors(

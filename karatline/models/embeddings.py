@@ -3,14 +3,18 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, Word2Vec
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.replies import topic_of
+from karatline.models.word_network import as_table, sentence_sums, train_vectors
 from karatline.operators.bars import TICK_COLUMNS, ticks
 from karatline.operators.frames import literal_frame, spread
 from karatline.plans.answers.parsing import Questions, question_list
@@ -19,42 +23,58 @@ from karatline.plans.retrieval.prompts import numbered_questions
 from karatline.plans.retrieval.search import ALL_QUESTIONS, Targets, question_targets
 from karatline.rules import EMBEDDING_SIZE
 from karatline.session import materialize, work_folder
+from karatline.sources import files
 from karatline.sources.dataset import Dataset, read_table
-from karatline.sources.schemas import CONTEXT_VECTORS, QUESTION_VECTORS
+from karatline.sources.schemas import QUESTION_VECTORS
+from karatline.sources.tables import vector_table
 
 # Takes rows with a text `line` and gives them with its `embedding`.
 Encoder = Callable[[DataFrame], DataFrame]
 
-_HASHED_SIZE = 64
+# Word2Vec trains a copy of the network on each of this many parts of the lines. It shapes the
+# vectors, so it does not follow the size of the cluster; raise it for a large history.
+TRAINING_PARTS = 16
+
+_HASHED_SIZE = 128
 # Words are hashed into a vocabulary of this size, so the network does not grow with the symbols.
 _VOCABULARY = 1 << 16
-# Each task trains its own copy of the network, and learns too little from fewer words.
-_MIN_WORDS_PER_TASK = 50_000
-_SEED = 7
+# How often a symbol counts. It is what a line shares with a question about its metal.
+_SYMBOL_WEIGHT = 4
+# Hashed into few dimensions, two words may coincide. This many hashes of all its words keep lines apart even then.
+_SIGNATURE_WORDS = 3
+
+
+def _word(*parts: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*map(F.lit, parts)), _VOCABULARY).cast("int")
 
 
 def line_words(line: str) -> Column:
-    """What a text says, as hashed words. A price line's numbers are graded, so that similar ones share a word."""
+    """All that a text says, as hashed words.
+
+    A price line gives its symbol, its date, and every pair of digits of its time, price and change
+    with its place. Price and change are also graded, so that similar ones share a word.
+    """
     text = F.col(line)
 
     def field(label: str, ending: str = " | ") -> Column:
         return F.substring_index(F.substring_index(text, label, -1), ending, 1)
 
-    def word(spelling: Column, kind: str = "") -> Column:
-        return F.pmod(F.xxhash64(F.lit(kind), spelling), _VOCABULARY).cast("string")
-
-    time, metal = field("Time: "), field("Metal: ")
-    price, change = field("Price: $").try_cast("double"), field("Change: ", "%").try_cast("double")
-    facts = F.array(
-        # The bare symbol is the word that a line shares with a question about its metal.
-        word(metal),
-        word(metal, "metal"),
-        word(F.substring_index(time, " ", 1), "day"),
-        word(F.substring_index(time, " ", -1).substr(1, 2), "hour"),
-        word(F.floor(F.log2(price) * 4), "price"),
+    def digits(kind: str, number: Column) -> Column:
+        pairs = F.regexp_extract_all(number, F.lit(r"[-.]?\d{1,2}"), 0)
+        return F.transform(pairs, lambda pair, place: _word(kind, place, pair))
+
+    time, price, change = field("Time: ", "+"), field("Price: $"), field("Change: ", "%")
+    facts = F.concat(
+        F.array_repeat(_word(field("Metal: ")), _SYMBOL_WEIGHT),
+        F.array(_word("day", F.substring_index(time, " ", 1))),
+        digits("time", F.split_part(time, F.lit(" "), F.lit(2))),
+        digits("price", price),
+        F.array(_word("price grade", F.floor(F.log2(price.try_cast("double")) * 4))),
     )
-    move = F.when(text.contains("Change: "), F.array(word((F.asinh(10 * change) * 2).try_cast("long"), "change")))
-    prose = F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\d]*"), 0), lambda spelling: word(spelling))
+    grade = _word("change grade", (F.asinh(10 * change.try_cast("double")) * 2).try_cast("long"))
+    move = F.when(text.contains("Change: "), F.array_append(digits("change", change), grade))
+    spellings, symbols = (F.regexp_extract_all(text, F.lit(form), 0) for form in (r"[\p{L}\d]+", r"\b[A-Z\d]{3,}\b"))
+    prose = F.transform(F.concat(spellings, *[symbols] * (_SYMBOL_WEIGHT - 1)), lambda spelling: _word(spelling))
     return F.when(text.startswith("Time: "), F.concat(facts, F.coalesce(move, F.array()))).otherwise(prose)
 
 
@@ -65,7 +85,7 @@ def as_words(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineEncoder:
-    """A fitted model from a line's words to a unit vector."""
+    """A fitted TF-IDF model from a line's words to a unit vector."""
 
     model: PipelineModel
 
@@ -84,27 +104,47 @@ class LineEncoder:
     @classmethod
     def fit_tf_idf(cls, lines: DataFrame) -> "LineEncoder":
         """Hashed words, weighted by their rarity. It only counts, so every fit gives the same model."""
-        hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_SIZE)
-        counts = hashing.transform(as_words(lines))
+        signature = ", ".join(f"hash({seed}, words)" for seed in range(_SIGNATURE_WORDS))
+        signing = SQLTransformer(statement=f"SELECT *, concat(words, array({signature})) AS terms FROM __THIS__")
+        hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_SIZE)
+        counts = hashing.transform(signing.transform(as_words(lines)))
         # An empty table has no frequencies. The added 1 keeps a word that is in every line.
         rarity = [0.0] * _HASHED_SIZE if lines.isEmpty() else IDF(inputCol="counts", outputCol="idf").fit(counts).idf
         weighting = ElementwiseProduct(scalingVec=[1 + idf for idf in rarity], inputCol="counts", outputCol="raw")
-        return cls(PipelineModel([hashing, weighting, Normalizer(inputCol="raw", outputCol="unit")]))
+        return cls(PipelineModel([signing, hashing, weighting, Normalizer(inputCol="raw", outputCol="unit")]))
+
+
+@dataclass(frozen=True)
+class NetworkEncoder:
+    """Word2Vec vectors, one row per word of the hashed vocabulary. A text is the sum of its words, at unit length."""
+
+    table: np.ndarray
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        table = self.table
+
+        @F.arrow_udf("array<float>")
+        def embed(words: pa.Array) -> pa.Array:
+            sums = sentence_sums(table, words)
+            units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+            return pa.FixedSizeListArray.from_arrays(units.ravel(), table.shape[1]).cast(pa.list_(pa.float32()))
+
+        return as_words(lines).withColumn("embedding", embed("words")).drop("words")
+
+    @classmethod
+    def fit(cls, lines: DataFrame, store: Dataset, parts: int = TRAINING_PARTS) -> "NetworkEncoder":
+        """Train on the distinct lines, and save the result as the encoder of a vector store."""
+        name, sentences = f"encoder-{uuid4().hex}", as_words(lines)
+        train_vectors(sentences, _VOCABULARY, EMBEDDING_SIZE, parts).write.parquet(f"{store.folder}/{name}")
+        # Only now that it is saved in full does the store get to know it.
+        files.write_note(store.spark, f"{store.folder}/encoder.json", name)
+        return cls.of_store(store)
 
     @classmethod
-    def fit_word2vec(cls, lines: DataFrame) -> "LineEncoder":
-        """A skip-gram network trained on the distinct lines; a text is the mean of its words."""
-        sentences = materialize(as_words(lines).select("words").distinct())
-        words = sentences.agg(F.sum(F.size("words"))).first()[0]
-        network = Word2Vec(
-            inputCol="words",
-            outputCol="raw",
-            vectorSize=EMBEDDING_SIZE,
-            minCount=1,
-            numPartitions=min(words // _MIN_WORDS_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism),
-            seed=_SEED,
-        )
-        return cls(PipelineModel([network.fit(sentences), Normalizer(inputCol="raw", outputCol="unit")]))
+    def of_store(cls, store: Dataset) -> "NetworkEncoder | None":
+        if name := files.read_note(store.spark, f"{store.folder}/encoder.json"):
+            return cls(as_table(store.spark.read.parquet(f"{store.folder}/{name}"), _VOCABULARY, EMBEDDING_SIZE))
+        return None
 
 
 def question_lines(spark: SparkSession, questions: Questions) -> DataFrame:
@@ -116,11 +156,8 @@ def question_lines(spark: SparkSession, questions: Questions) -> DataFrame:
 
 def write_vector_store(lines: DataFrame, questions: DataFrame, encoder: Encoder, store: Dataset) -> None:
     """Embed price lines and questions alike, into the two tables that the searches read."""
-    for table, rows, layout in (
-        ("context_vectors", lines, CONTEXT_VECTORS),
-        ("question_vectors", questions, QUESTION_VECTORS),
-    ):
-        encoder(rows).select(*layout.names).write.parquet(store.path(table))
+    vector_table(store.path("context_vectors")).create(encoder(lines))
+    encoder(questions).select(*QUESTION_VECTORS.names).write.parquet(store.path("question_vectors"))
 
 
 def embed_session(
@@ -143,12 +180,11 @@ def write_text_vectors(prices: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(vectors.schema).parquet(f"{folder}/vectors")
 
 
-def embed_with_word2vec(prices: DataFrame, questions: Questions, store: Dataset) -> None:
+def embed_with_word2vec(prices: DataFrame, questions: Questions, store: Dataset, parts: int = TRAINING_PARTS) -> None:
     """Train a network on every price line and the questions, and fill `store` with their vectors."""
     lines = spread(materialize(as_words(history_lines(prices))))
     asked = as_words(question_lines(store.spark, questions))
-    encoder = LineEncoder.fit_word2vec(lines.select("words").union(asked.select("words")))
-    encoder.save(f"{store.folder}/model")
+    encoder = NetworkEncoder.fit(lines.select("words").union(asked.select("words")), store, parts)
     write_vector_store(lines, asked, encoder, store)
 
 

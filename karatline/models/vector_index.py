@@ -1,69 +1,63 @@
 """Approximate searches of the vector store: a stored index, and history for the newest lines."""
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatline.functions.times import instant, shift
-from karatline.operators.cells import fit_cells, nearest, with_cells
 from karatline.operators.frames import literal_frame
-from karatline.operators.neighbours import nearest_neighbours
-from karatline.operators.ranking import top_per_group
-from karatline.plans.retrieval.search import NEAREST_FIRST, Targets, question_targets, usable_vectors, with_distances
+from karatline.operators.neighbours import ROWS_PER_LEAF, CellTree, nearest_in_visits, nearest_neighbours
+from karatline.plans.retrieval.search import Targets, question_targets, usable_vectors
 from karatline.rules import EMBEDDING_SIZE, FRESHNESS, RETRIEVAL_DEPTH
-from karatline.session import materialize, work_folder
+from karatline.session import work_folder
 from karatline.sources import files
 from karatline.sources.dataset import Dataset, newest, read_table
 
-_LAYOUT = "event_id string, embedding array<float>, cell long"
+_CELLS = "id string, embedding array<float>, cell long, branch long"
 _RESULT = "topic string, rank int, event_id string, distance double"
-_MIN_CELLS_PROBED = 12
-_FIRST_SHARE_PROBED = 1 / 16
-# A search is wide enough once the farther half of its cells gives at most this share of the hits.
+# A search is wide enough once the farther half of its leaves gives at most this share of the hits.
 _OUTER_HIT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An inverted-file index in `folder`: vectors partitioned by their nearest k-means centre."""
+    """A tree of k-means cells in `folder`, with the vectors stored in the order of their leaves."""
 
     folder: str
 
-    def build(self, vectors: DataFrame, size: int = EMBEDDING_SIZE) -> None:
+    def build(self, vectors: DataFrame, size: int = EMBEDDING_SIZE, rows_per_leaf: int = ROWS_PER_LEAF) -> None:
         """Store all usable vectors. The folder must not hold an index yet."""
-        usable = usable_vectors(vectors, size).select("event_id", "embedding")
-        rows = usable.count()
-        centres = fit_cells(usable, rows) if rows else np.zeros((0, 1))
-        placed = with_cells(usable, centres).drop("cell_distance").hint("rebalance", "cell")
-        placed.write.parquet(f"{self.folder}/cells", partitionBy="cell")
-        files.write_note(vectors.sparkSession, f"{self.folder}/centres.json", centres.tolist())
+        usable = usable_vectors(vectors, size).select(F.col("event_id").alias("id"), "embedding")
+        tree, placed = CellTree.fit(usable, rows_per_leaf)
+        branch = F.call_function("div", F.col("cell"), F.lit(tree.leaf_numbers_per_branch))
+        ordered = placed.withColumn("branch", branch).orderBy("branch", "cell", "id")
+        ordered.write.parquet(f"{self.folder}/cells", partitionBy="branch")
+        tree.centres.write.parquet(f"{self.folder}/centres")
+        files.write_note(vectors.sparkSession, f"{self.folder}/depth.json", tree.depth)
 
     def search(self, spark: SparkSession, targets: Targets, depth: int = RETRIEVAL_DEPTH) -> DataFrame:
-        """About the `depth` nearest vectors to each topic, reading only the cells around it.
+        """About the `depth` nearest vectors to each topic, each scored only on the leaves around it.
 
-        If the outer cells still give hits, or there are too few, the search is widened.
+        If the outer leaves still give hits, the search is widened.
         """
-        centres = np.array(files.read_note(spark, f"{self.folder}/centres.json"))
-        if not len(centres):
-            return literal_frame(spark, _RESULT)
-        by_nearness = nearest(np.array(list(targets.values())), centres, len(centres))[0]
-        visits = dict(zip(targets, by_nearness.tolist()))
-        index = spark.read.schema(_LAYOUT).parquet(f"{self.folder}/cells")
-        width = max(_MIN_CELLS_PROBED, math.ceil(len(centres) * _FIRST_SHARE_PROBED))
+        centres = spark.read.parquet(f"{self.folder}/centres")
+        tree = CellTree(centres, files.read_note(spark, f"{self.folder}/depth.json"))
+        topics, width = literal_frame(spark, "id string, embedding array<double>", targets.items()), depth
         while True:
-            probed = sorted({cell for cells in visits.values() for cell in cells[:width]})
-            scored = with_distances(index.where(F.col("cell").isin(probed)), targets, depth)
-            found = materialize(top_per_group(scored, ["topic"], NEAREST_FIRST, depth))
-            hits = found.select("topic", "cell").collect()
-            outer = sum(visits[hit.topic].index(hit.cell) >= width / 2 for hit in hits)
-            is_enough = len(hits) == depth * len(targets) and outer <= _OUTER_HIT_SHARE * len(hits)
-            if is_enough or len(probed) == len(centres):
-                return found.select("topic", "rank", "event_id", "distance")
+            visits = tree.visits(topics, width)
+            ranks = {(topic, leaf): rank for topic, leaf, rank in visits.select("id", "cell", "rank").collect()}
+            vectors = self.read_leaves(spark, tree, {leaf for _, leaf in ranks})
+            hits = nearest_in_visits(visits, vectors, depth).collect()
+            if sum(ranks[hit.id, hit.cell] > width / 2 for hit in hits) <= _OUTER_HIT_SHARE * len(hits):
+                return literal_frame(spark, _RESULT, [(hit.id, hit.rank, hit.target_id, hit.distance) for hit in hits])
             width *= 2
 
+    def read_leaves(self, spark: SparkSession, tree: CellTree, leaves: set[int]) -> DataFrame:
+        """The vectors of some leaves. Other branches are pruned, and Parquet statistics skip other leaves."""
+        in_branches = F.col("branch").isin({leaf // tree.leaf_numbers_per_branch for leaf in leaves})
+        return spark.read.schema(_CELLS).parquet(f"{self.folder}/cells").where(in_branches & F.col("cell").isin(leaves))
+
 
 def similar_history(vectors: DataFrame, depth: int = RETRIEVAL_DEPTH, size: int = EMBEDDING_SIZE) -> DataFrame:
     """For every line of the last 30 minutes, about the `depth` most similar earlier lines."""

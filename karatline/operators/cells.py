@@ -1,18 +1,16 @@
-"""Dividing a vector space into cells around k-means centres."""
-
-import math
-from collections.abc import Iterator
+"""Dividing a vector space into cells around k-means centres that are fitted on all rows."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-MAX_CELLS = 1024
-SAMPLES_PER_CENTRE = 32
-_SAMPLE_ITERATIONS = 25
+from karatline.operators.joins import look_up
+from karatline.session import materialize
+
+ROWS_PER_TILE = 8192
+_LLOYD_STEPS = 15
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -20,10 +18,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def repeat_rows(rows: pa.RecordBatch | pa.Table, times: int) -> pa.RecordBatch | pa.Table:
-    return rows.take(np.arange(len(rows)).repeat(times))
-
-
 def nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the places of its `count` nearest `others` and the distances, nearest first."""
     # Centring keeps the matrix product precise where the points lie close together.
@@ -41,51 +35,44 @@ def cell_sums(points: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
     return np.stack([np.bincount(cells, column, count) for column in points.T], axis=1)
 
 
-def k_means(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` centres for a small sample in random order, starting from its first points."""
-    _, firsts = np.unique(sample, axis=0, return_index=True)
-    centres = sample[np.sort(firsts)[:count]]
-    for _ in range(_SAMPLE_ITERATIONS):
-        cells = nearest(sample, centres, 1)[0][:, 0]
-        sizes = np.bincount(cells, minlength=len(centres))[:, None]
-        moved = np.where(sizes > 0, cell_sums(sample, cells, len(centres)) / np.maximum(sizes, 1), centres)
-        if np.array_equal(moved, centres):
+def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to `count` centres of distinct, weighted points in random order, and the weight of each."""
+    centres = points[:count]
+    for _ in range(_LLOYD_STEPS):
+        cells = nearest(points, centres, 1)[0][:, 0]
+        totals = np.bincount(cells, weights, len(centres))[:, None]
+        means = cell_sums(points * weights[:, None], cells, len(centres)) / np.maximum(totals, 1)
+        centres, earlier = np.where(totals > 0, means, centres), centres
+        if np.array_equal(centres, earlier):
             break
-        centres = moved
-    return centres
-
-
-def sample_vectors(vectors: DataFrame, rows: int, size: int) -> np.ndarray:
-    """Up to `size` distinct embeddings of a table with `rows` rows, which must not be empty.
-
-    They are chosen by hash, so the sample is the same however the table is partitioned.
-    """
-    lot = F.xxhash64("embedding") / float(1 << 64) + 0.5
-    share = 2 * size / rows
-    while True:
-        drawn = vectors.select("embedding").where(lot <= share).distinct()
-        sample = drawn.orderBy(lot, "embedding").limit(size).toArrow()["embedding"]
-        if len(sample) == size or share >= 1:
-            return as_matrix(sample)
-        share *= 16
+    return centres, totals[:, 0]
 
 
-def fit_cells(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Centres for an index over `rows` vectors. They steer searches, so a sample is enough."""
-    count = min(MAX_CELLS, math.ceil(math.sqrt(rows) / 2))
-    return k_means(sample_vectors(vectors, rows, count * SAMPLES_PER_CENTRE), count)
+def fit_parts(vectors: DataFrame, parts: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """For each `cell` of the vectors, up to `parts` k-means centres: their `part` from 0 and their `embedding`.
 
-
-def with_cells(vectors: DataFrame, centres: np.ndarray, count: int = 1) -> DataFrame:
-    """Repeat each row for its `count` nearest centres, as `cell` and `cell_distance`.
-
-    There are at most `MAX_CELLS` centres, so they travel with the task.
+    Every row counts. A cell is cut into tiles by hash, each tile is reduced to its own weighted
+    centres, and so on until one tile is left (Guha et al., "Clustering Data Streams", 2003).
+    The centres do not depend on how the input is partitioned.
     """
+    if rows_per_tile < 4 * parts:
+        raise ValueError("A tile must hold at least four times as many rows as there are parts.")
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, distances = nearest(as_matrix(batch["embedding"]), centres, count)
-            placed = repeat_rows(batch, cells.shape[1]).append_column("cell", pa.array(cells.ravel()))
-            yield placed.append_column("cell_distance", pa.array(distances.ravel()))
+    def condense(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("lot")
+        centres, weights = _k_means(as_matrix(tile["embedding"]), np.asarray(tile["weight"]), parts)
+        numbers = np.arange(len(centres))
+        cells = tile["cell"].take(numbers)
+        return pa.table({"cell": cells, "part": numbers, "embedding": list(centres), "weight": weights})
 
-    return vectors.mapInArrow(assign, StructType([*vectors.schema]).add("cell", "long").add("cell_distance", "double"))
+    points = vectors.select("cell", "embedding", F.lit(1.0).alias("weight"))
+    while True:
+        tiles = materialize(points.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_tile).alias("tiles")))
+        distinct = points.groupBy("cell", "embedding").agg(F.sum("weight").alias("weight"))
+        points = materialize(
+            look_up(distinct.withColumn("lot", F.xxhash64("embedding")), tiles, ["cell"])
+            .groupBy("cell", F.pmod("lot", "tiles"))
+            .applyInArrow(condense, "cell long, part long, embedding array<double>, weight double")
+        )
+        if tiles.where(F.col("tiles") > 1).isEmpty():
+            return points.drop("weight")

@@ -1,129 +1,125 @@
-"""An approximate nearest-neighbour join between two large tables of vectors.
+"""Approximate nearest neighbours through a tree of k-means cells.
 
-Both sides are placed in k-means cells, and a probe is compared only with the targets in its
-nearest few cells. Crowded cells are divided again, level by level, so the work per probe
-stays level as the targets grow.
+The tree grows in depth with the vectors, so its leaves stay small and the work per probe stays
+nearly level. Its centres are a table like the vectors; nothing is gathered on the driver.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatline.operators.cells import as_matrix, fit_cells, k_means, nearest, repeat_rows, sample_vectors, with_cells
+from karatline.operators.cells import ROWS_PER_TILE, as_matrix, fit_parts, nearest
 from karatline.operators.frames import literal_frame
 from karatline.operators.ranking import top_per_group
 from karatline.session import materialize
 
-ROWS_PER_CELL = 8192
+ROWS_PER_LEAF = 64
+
+_NEIGHBOURS = "id string, rank int, target_id string, distance double"
+# The root is cell 1, and the parts of cell n are numbered from 32 n on.
+_ROOT, _MAX_PARTS = 1, 32
 _PROBES_PER_TILE = 2048
-_BRANCHES = 32
-_SAMPLES_PER_SPLIT = 1000
-_MAX_LEVELS = 8
 _CALIBRATION_PROBES = 64
-_MIN_CELLS_PROBED = 3
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The `centres` of all cells that hold a vector: each one's `level` from 0, parent `cell`, `id` and `embedding`."""
+
+    centres: DataFrame
+    depth: int
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, rows_per_leaf: int = ROWS_PER_LEAF) -> tuple[Self, DataFrame]:
+        """The tree for vectors with a unique `id` and an `embedding`, and the vectors with their leaf as `cell`."""
+        leaves = max(vectors.count() / rows_per_leaf, 1)
+        depth = max(math.ceil(math.log(leaves, _MAX_PARTS)), 1)
+        parts, placed, levels = min(math.ceil(leaves ** (1 / depth)), _MAX_PARTS), _at_root(vectors), []
+        for level in range(depth):
+            own = (F.col("cell") * _MAX_PARTS + F.col("part")).alias("id")
+            centres = fit_parts(placed, parts).select(F.lit(level).alias("level"), "cell", own, "embedding")
+            placed = materialize(_descend(placed, centres, 1).drop("distance"))
+            levels.append(centres.join(placed.select(F.col("cell").alias("id")).distinct(), "id", "semi"))
+        return cls(materialize(reduce(DataFrame.unionByName, levels)), depth), placed
+
+    @property
+    def leaf_numbers_per_branch(self) -> int:
+        """A leaf's number divided by this is that of its cell on the first level."""
+        return _MAX_PARTS ** (self.depth - 1)
+
+    def visits(self, probes: DataFrame, width: int) -> DataFrame:
+        """Each probe in up to `width` leaves, with their `rank`: on every level it goes on in that many cells."""
+        visits = _at_root(probes)
+        for level in range(self.depth):
+            options = _descend(visits, self.centres.where(F.col("level") == level), width)
+            visits = materialize(top_per_group(options, ["id"], ["distance", "cell"], width))
+        return visits
+
+
+def nearest_in_visits(visits: DataFrame, placed: DataFrame, count: int) -> DataFrame:
+    """Each probe's `count` nearest vectors in the leaves that it visits itself, with the leaf as `cell`."""
+    found = _nearest_in_cells(visits.select("id", "cell", "embedding"), placed, count, ["id", "cell"])
+    return top_per_group(found, ["id"], ["distance", "target_id"], count)
 
 
 def nearest_neighbours(
-    probes: DataFrame, targets: DataFrame, count: int, recall: float = 0.95, rows_per_cell: int = ROWS_PER_CELL
+    probes: DataFrame, targets: DataFrame, count: int, recall: float = 0.95, rows_per_leaf: int = ROWS_PER_LEAF
 ) -> DataFrame:
     """For each probe its `count` nearest targets, about `recall` of them the true ones.
 
     Both sides have a unique text `id` and an `embedding`. The result has `id`, `rank`,
     `target_id` and the true `distance`; a probe gets `count` targets if there are that many.
     """
-    target_rows, probe_rows = targets.count(), probes.count()
-    if not target_rows or not probe_rows:
-        return literal_frame(probes.sparkSession, "id string, rank int, target_id string, distance double")
-    centres = fit_cells(targets, target_rows)
-    targets = materialize(with_cells(targets, centres).drop("cell_distance"))
-    # Every cell that is in use holds a target, so this many cells hold enough of them.
-    sizes = dict(targets.groupBy("cell").count().collect())
-    enough = int(np.searchsorted(np.cumsum(sorted(sizes.values())), count)) + 1
-    used = np.array(sorted(sizes))
-    sample = sample_vectors(probes, probe_rows, _CALIBRATION_PROBES)
-    width = max(enough, _MIN_CELLS_PROBED, _cells_needed(sample, targets, centres, used, count, recall))
-    # Both sides of a cogroup need keys of the same type, or equal cells go to different tasks.
-    cell = F.get(F.lit(used.tolist()), F.col("cell").cast("int")).cast("long")
-    probes = materialize(with_cells(probes, centres[used], width).withColumn("cell", cell))
-
-    if max(sizes.values()) > rows_per_cell:
-        probes, targets = _divide_crowded(probes, targets, count, max(width, count), rows_per_cell)
-    candidates = _nearest_in_cells(probes, targets, count, rows_per_cell)
-    ranked = top_per_group(candidates, ["id"], ["distance", "target_id"], count)
-    return ranked.select("id", "rank", "target_id", "distance")
+    sample = materialize(probes.orderBy(F.xxhash64("id")).limit(_CALIBRATION_PROBES))
+    # Of equal vectors, only the first few can ever be returned.
+    targets = materialize(top_per_group(targets, ["embedding"], ["id"], count).drop("rank"))
+    if sample.isEmpty() or targets.isEmpty():
+        return literal_frame(probes.sparkSession, _NEIGHBOURS)
+    tree, placed = CellTree.fit(targets, rows_per_leaf)
+    # Every leaf holds a target, so `count` leaves hold enough. More are visited until the sample's recall is met.
+    needed, width = _true_leaves(sample, placed, count), count
+    while True:
+        visited = set(tree.visits(sample, width).select("id", "cell").collect())
+        if sum(leaf in visited for leaf in needed) >= recall * len(needed):
+            break
+        width *= 2
+    return nearest_in_visits(tree.visits(probes, width), placed, count).select("id", "rank", "target_id", "distance")
 
 
-def _cells_needed(
-    sample: np.ndarray, targets: DataFrame, centres: np.ndarray, used: np.ndarray, count: int, recall: float
-) -> int:
-    """How many cells a probe must visit to reach `recall`, by an exact search for a few probes."""
+def _true_leaves(sample: DataFrame, placed: DataFrame, count: int) -> list[tuple[str, int]]:
+    """By an exact search for a few probes: each one's id with the leaf of each of its nearest targets."""
+    probes = sample.toArrow()
+    ids, points = probes["id"].combine_chunks(), as_matrix(probes["embedding"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, distances = nearest(sample, as_matrix(batch["embedding"]), count)
-            yield pa.record_batch(
-                {
-                    "probe": np.arange(len(sample)).repeat(places.shape[1]),
-                    "cell": batch["cell"].to_numpy()[places.ravel()],
-                    "distance": distances.ravel(),
-                }
-            )
+            places, distances = nearest(points, as_matrix(batch["embedding"]), count)
+            asking = ids.take(np.arange(len(ids)).repeat(places.shape[1]))
+            yield pa.record_batch({"id": asking, "cell": batch["cell"].take(places.ravel()), "gap": distances.ravel()})
 
-    found = targets.select("cell", "embedding").mapInArrow(search, "probe long, cell long, distance double")
-    visiting_order = [used[places].tolist() for places in nearest(sample, centres[used], len(used))[0]]
-    truth = top_per_group(found, ["probe"], ["distance", "cell"], count).collect()
-    return math.ceil(np.quantile([visiting_order[row.probe].index(row.cell) + 1 for row in truth], recall))
+    found = placed.select("cell", "embedding").mapInArrow(search, "id string, cell long, gap double")
+    return top_per_group(found, ["id"], ["gap", "cell"], count).select("id", "cell").collect()
 
 
-def _divide_crowded(
-    probes: DataFrame, targets: DataFrame, count: int, width: int, rows_per_cell: int
-) -> tuple[DataFrame, DataFrame]:
-    """Move both sides down into finer cells until none is crowded; a probe keeps `width` cells."""
-    # Equal vectors cannot be divided, but only the first few of them can ever be returned.
-    targets = materialize(top_per_group(targets, ["embedding"], ["id"], count).drop("rank"))
-    for _ in range(_MAX_LEVELS):
-        sizes = targets.groupBy("cell").count().where(F.col("count") > rows_per_cell)
-        crowded = materialize(sizes.join(probes, "cell", "semi").select("cell"))
-        if crowded.isEmpty():
-            break
-        inside = targets.join(crowded, "cell", "semi")
-        centres = materialize(_split_centres(inside))
-        moved = _descend(inside, centres, 1).drop("cell_distance")
-        targets = materialize(targets.join(crowded, "cell", "anti").unionByName(moved))
-        in_use = centres.join(targets.select(F.col("cell").cast("string").alias("id")).distinct(), "id", "semi")
-        visits = probes.join(crowded, "cell", "anti").unionByName(_descend(probes, in_use, width))
-        probes = materialize(top_per_group(visits, ["id"], ["cell_distance", "cell"], width).drop("rank"))
-    return probes, targets
+def _at_root(rows: DataFrame) -> DataFrame:
+    # Both sides of a cogroup need keys of the same type, or equal cells go to different tasks.
+    return rows.select("id", "embedding", F.lit(_ROOT).cast("long").alias("cell"))
 
 
 def _descend(rows: DataFrame, centres: DataFrame, keep: int) -> DataFrame:
     """Move each row from its cell into the `keep` nearest parts of that cell."""
-    return _nearest_in_cells(rows, centres, keep, _BRANCHES, keep_vectors=True).select(
-        "id", "embedding", F.col("target_id").cast("long").alias("cell"), F.col("distance").alias("cell_distance")
-    )
-
+    return _nearest_in_cells(rows, centres, keep, ["id", "embedding"]).withColumnRenamed("target_id", "cell")
 
-def _split_centres(targets: DataFrame) -> DataFrame:
-    """For each cell, the centres of its parts, with the part's new cell number as `id`."""
 
-    def split(sample: pa.Table) -> pa.Table:
-        centres = k_means(as_matrix(sample.sort_by("rank")["embedding"]), _BRANCHES)
-        parts = np.arange(len(centres))
-        return pa.table({"cell": sample["cell"].take(parts), "part": parts, "embedding": list(centres)})
-
-    samples = top_per_group(targets, ["cell"], [F.xxhash64("id", "cell"), "id"], _SAMPLES_PER_SPLIT)
-    parts = samples.groupBy("cell").applyInArrow(split, "cell long, part long, embedding array<double>")
-    return parts.select("cell", F.xxhash64("cell", "part").cast("string").alias("id"), "embedding")
-
-
-def _nearest_in_cells(
-    probes: DataFrame, targets: DataFrame, count: int, rows_per_cell: int, keep_vectors: bool = False
-) -> DataFrame:
-    """Each probe's `count` nearest targets in every tile of its cell.
+def _nearest_in_cells(probes: DataFrame, targets: DataFrame, count: int, kept: list[str]) -> DataFrame:
+    """The `kept` columns of each probe with its `count` nearest targets in every tile of its cell.
 
     A cell is cut into tiles of bounded size on both sides, so a task's matrices stay small.
     """
@@ -131,7 +127,7 @@ def _nearest_in_cells(
     def shards(rows: DataFrame, size: int, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    tiles = materialize(shards(probes, _PROBES_PER_TILE, "across").join(shards(targets, rows_per_cell, "down"), "cell"))
+    tiles = materialize(shards(probes, _PROBES_PER_TILE, "across").join(shards(targets, ROWS_PER_TILE, "down"), "cell"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -146,16 +142,14 @@ def _nearest_in_cells(
             .groupBy("cell", "across_shard", "down_shard")
         )
 
-    kept = ["id", "embedding"] if keep_vectors else ["id"]
-
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
             return pa.table({})
         offered = offered.sort_by("id")
         places, distances = nearest(as_matrix(asking["embedding"]), as_matrix(offered["embedding"]), count)
-        found = repeat_rows(asking.select(kept), places.shape[1])
+        found = asking.select(kept).take(np.arange(len(asking)).repeat(places.shape[1]))
         found = found.append_column("target_id", offered["id"].take(places.ravel()))
         return found.append_column("distance", pa.array(distances.ravel()))
 
-    layout = f"{probes.select(*kept).schema.toDDL()}, target_id string, distance double"
+    layout = probes.select(*kept).schema.add("target_id", targets.schema["id"].dataType).add("distance", "double")
     return tiled(probes, "across", "down").cogroup(tiled(targets, "down", "across")).applyInArrow(search, layout)

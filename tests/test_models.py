@@ -14,8 +14,9 @@ from karatline.models import embeddings
 from karatline.models.answer_topics import classify_answers, find_shifted_answers
 from karatline.models.clusters import cluster_vectors
 from karatline.models.spike_forecast import forecast_spikes, spike_examples, train_spike_model
-from karatline.models.sql import FORECAST_LABELS
+from karatline.models.sql import EMBEDDED_PRICES, FORECAST_LABELS
 from karatline.models.vector_index import VectorIndex, query_indexed_retrieval, query_similar_history
+from karatline.models.vector_store import VectorStore, query_refresh_vector_store
 from karatline.operators.frames import literal_frame
 from karatline.plans.retrieval import sql as retrieval_sql
 from karatline.plans.retrieval.lines import price_line
@@ -23,7 +24,8 @@ from karatline.plans.retrieval.search import query_retrieve_nearest_lines, usabl
 from karatline.queries import named_queries
 from karatline.rules import DEFAULT_QUESTIONS, TOPICS
 from karatline.sources.dataset import Dataset, read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, tick
+from karatline.sources.tables import DatedTable
+from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, rows_of, run_sql, tick
 from tests.tiny_encoder import write_tiny_encoder
 
 
@@ -90,6 +92,45 @@ def test_with_word2vec_the_question_on_gold_retrieves_gold(spark, sample, tmp_pa
     assert set(retrieved["metal"][retrieved["topic"] == "momentum"]) == {"XAU"}
 
 
+@pytest.mark.parametrize("model", ["tf-idf", "word2vec"])
+def test_every_digit_of_a_line_counts_however_the_lines_are_partitioned(spark, tmp_path, model):
+    network = partial(embeddings.NetworkEncoder.fit, store=Dataset(spark, str(tmp_path)))
+    fit = embeddings.LineEncoder.fit_tf_idf if model == "tf-idf" else network
+    line = "Time: 2025-03-01 08:05:09.120000+00:00 | Metal: XAU | Price: $3101.25 | Change: 0.125%"
+    edits = [("", ""), (":05:", ":06:"), (":09.", ":10."), ("120000", "120001"), (".25 ", ".26 "), (" 0.1", " -0.1")]
+    lines = literal_frame(spark, "number int, line string", enumerate(line.replace(*edit) for edit in edits))
+    vectors, again = (sorted(rows_of(fit(lines.repartition(parts))(lines))) for parts in (1, 5))
+    assert len({tuple(vector) for _, vector in vectors}) == len(edits) and vectors == again
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sample"])
+def test_a_refreshed_store_has_every_price_once_in_one_space(request, spark, dataset):
+    folder = request.getfixturevalue(dataset)
+    store = query_refresh_vector_store(spark, folder).toArrow()
+    assert_matches_sql(store, folder, EMBEDDED_PRICES, ignoring=["embedding"])
+    rows = store.to_pandas()
+    lines = rows.round({"price_usd": 2}).drop_duplicates(["metal", "ingestion_timestamp", "price_usd"])
+    assert len(np.unique(matrix(rows["embedding"]), axis=0)) >= 0.99 * len(lines)
+    assert closeness_within_metals(rows.sample(min(len(rows), 2000), random_state=0)) > 0.05
+
+
+def test_a_refresh_appends_only_what_is_missing_with_the_saved_encoder(spark, tmp_path, monkeypatch):
+    store, first = VectorStore(Dataset(spark, str(tmp_path))), [tick("a", "XAU", 100.0, at(0))]
+    assert store.refresh(frame(spark, "raw_prices", first), DEFAULT_QUESTIONS) == 1
+    before = data_files(store.lines.path)["2025-03-01"]
+    prices = frame(spark, "raw_prices", [*first, tick("b", "XAU", 55.0, at(5)), tick("late", "XAU", 50.0, at(-5))] * 2)
+    monkeypatch.delattr(embeddings.NetworkEncoder, "fit")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="append"):
+        patch.delattr(DatedTable, "append")
+        store.refresh(prices, DEFAULT_QUESTIONS)
+
+    assert [store.refresh(prices, DEFAULT_QUESTIONS) for _ in range(2)] == [2, 0]
+    changes = store.lines.read(spark).select("event_id", "session_pct_change")
+    assert_same_rows(changes, [("a", 0.0), ("b", 10.0), ("late", 0.0)])
+    assert before < data_files(store.lines.path)["2025-03-01"]
+    assert_same_rows(store.retrieve(at(360)).select("event_id"), [("a",), ("b",)])
+
+
 def test_a_session_can_be_embedded_by_an_outside_model(spark):
     encoder = embedding_model(lambda: lambda texts: [[float("XAG" in text), 1.0] for text in texts])
     rows = [tick("old", "XAU", 1.0, at(-400)), tick("a", "XAU", 1.0, at(0)), tick("b", "XAG", 1.0, at(0))]
@@ -118,6 +159,29 @@ def test_the_index_finds_most_of_the_true_nearest_lines(request, spark, dataset)
     assert (found["distance_true"] <= found["topic"].map(limits)).mean() >= 0.8
 
 
+def test_a_search_reads_an_ever_smaller_share_of_a_growing_index(spark, tmp_path, monkeypatch):
+    read_leaves, shares = VectorIndex.read_leaves, {}
+    for size in (2_000, 20_000):
+        points, index = np.random.default_rng(size).random((size, 3)), VectorIndex(str(tmp_path / str(size)))
+        rows = [(str(number), None, None, point) for number, point in enumerate(points.tolist())]
+        index.build(frame(spark, "context_vectors", rows), size=3)
+
+        def counting(*arguments, size=size):
+            shares[size] = shares.get(size, 0) + read_leaves(*arguments).count() / size
+            return read_leaves(*arguments)
+
+        monkeypatch.setattr(VectorIndex, "read_leaves", counting)
+        found = [int(row.event_id) for row in index.search(spark, {"middle": [0.5] * 3}).orderBy("rank").collect()]
+        assert found == np.linalg.norm(points - 0.5, axis=1).argsort()[:15].tolist()
+    assert shares[20_000] < min(0.1, shares[2_000] / 5)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("karatline.models.clusters._MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_vectors(read_table(spark, odd, "context_vectors"), str(tmp_path / "centres"))
+
+
 def test_a_small_index_returns_all_it_has(spark, tmp_path):
     index, unit = VectorIndex(str(tmp_path)), [1.0] + [0.0] * 31
     rows = [("b", None, None, unit), ("a", None, None, unit), ("c", None, None, [])]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from karatline.operators.cells import fit_parts
 from karatline.operators.frames import literal_frame, spread
 from karatline.operators.graphs import connected_components
 from karatline.operators.joins import look_up, salted_join
@@ -17,7 +18,9 @@ from karatline.operators.series import (
     Order,
     as_of_join,
     select_by_previous,
+    self_as_of_join,
     with_previous,
+    with_range_ends,
     with_running_max,
 )
 from karatline.operators.spectral import leading_direction, used_places
@@ -79,6 +82,36 @@ def test_a_series_that_is_crowded_at_one_position_is_spread_over_tasks(spark, ma
     assert np.bincount(tasks).max() < 4000 / 3
 
 
+def test_a_crowded_series_is_planned_in_one_pass(spark, small_slices):
+    rows, rows_read = crowded_ticks(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    prices = frame(spark, "raw_prices", rows)
+    order = Order.by_time(["metal"], "ingestion_timestamp", F.col("event_id"))
+    with_previous(prices.mapInArrow(counting, prices.schema), order, F.col("price_usd"), "previous")
+    assert rows_read.value == len(rows)
+
+
+def test_a_join_of_prices_with_themselves_scans_them_twice_at_most(spark, odd):
+    prices = spark.read.parquet(f"{odd}/raw_prices.parquet").dropna()
+    joined = self_as_of_join(prices, keys=["metal"], at=F.col("api_timestamp"), name="quote")
+    assert executed_plan(joined).count("FileScan") == 2
+
+
+def test_range_ends_include_both_bounds(spark, small_slices):
+    quotes, spans = crowded_ticks(), [(17, 17), (-4000, 4000), (18, 16), (4000, 5000), (-5000, 20)]
+    series, ranges = in_order(quotes, "XAU"), [(f"{n}", "XAU", at(a), at(b)) for n, (a, b) in enumerate(spans)]
+    table = literal_frame(spark, "name string, metal string, start timestamp, end timestamp", ranges)
+    result = with_range_ends(table, frame(spark, "raw_prices", quotes), keys=["metal"], range_id=F.col("name"))
+    openings = [next((row[2] for row in series if row[4] >= start), None) for *_, start, _ in ranges]
+    closings = [next((row[2] for row in series[::-1] if row[4] <= end), None) for *_, end in ranges]
+    assert rows_of(result.orderBy("name").select("opening.price", "closing.price")) == list(zip(openings, closings))
+
+
 def test_running_max_looks_at_all_earlier_slices(spark, small_slices):
     values = random.Random(5).choices(range(10_000), k=200)
     rows = literal_frame(spark, "place long, value long", [(place**3, value) for place, value in enumerate(values)])
@@ -123,11 +156,13 @@ def test_exact_median_handles_even_counts_repeats_and_large_groups(spark, small_
     assert_same_rows(exact_median(rows, ["name"], "value"), expected)
 
 
-def test_connected_components_follow_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("links_per_tile", [5, 1000])
+def test_connected_components_follow_chains_hubs_and_cycles(spark, links_per_tile):
     chain = random.Random(7).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 130)), (200, 201), (201, 202), (202, 200)]
     expected = [(node, node // 100 * 100) for node in {end for link in links for end in link}]
-    assert_same_rows(connected_components(literal_frame(spark, "left long, right long", links)), expected)
+    table = literal_frame(spark, "left long, right long", links)
+    assert_same_rows(connected_components(table, links_per_tile), expected)
 
 
 def test_look_up_matches_null_keys(spark):
@@ -175,12 +210,19 @@ def test_leading_direction_is_found_despite_a_close_second_and_far_apart_places(
     assert np.linalg.norm(direction * np.sign(direction @ right[:, 0]) - right[:, 0]) < 1e-4
 
 
+def test_centres_come_from_all_rows_through_several_levels_of_tiles(spark, many_tasks):
+    points = np.random.default_rng(3).standard_normal((500, 2)).round(1)
+    rows = literal_frame(spark, "cell long, embedding array<double>", zip([0, 1] * 250, points.tolist()))
+    centres = dict(fit_parts(rows, 1, rows_per_tile=8).select("cell", "embedding").collect())
+    assert centres == {cell: pytest.approx(points[cell::2].mean(axis=0).tolist()) for cell in (0, 1)}
+
+
 def vector_frame(spark, points):
     return literal_frame(spark, "id string, embedding array<float>", [(f"{n:05}", p) for n, p in enumerate(points)])
 
 
-@pytest.mark.parametrize("rows_per_cell", [10_000, 100])
-def test_nearest_neighbours_are_mostly_the_true_ones(spark, many_tasks, rows_per_cell):
+@pytest.mark.parametrize("rows_per_leaf", [100, 8])
+def test_nearest_neighbours_are_mostly_the_true_ones(spark, many_tasks, rows_per_leaf):
     dice = np.random.default_rng(9)
     centres = dice.standard_normal((12, 8))
     points = (centres[dice.integers(12, size=2100)] + 0.3 * dice.standard_normal((2100, 8))).astype(np.float32)
@@ -189,7 +231,7 @@ def test_nearest_neighbours_are_mostly_the_true_ones(spark, many_tasks, rows_per
     truth = np.linalg.norm(probes[:, None].astype(float) - targets, axis=2)
 
     sides = (vector_frame(spark, side.tolist()) for side in (probes, targets))
-    found = rows_of(nearest_neighbours(*sides, count=5, rows_per_cell=rows_per_cell))
+    found = rows_of(nearest_neighbours(*sides, count=5, rows_per_leaf=rows_per_leaf))
     assert sorted((int(probe), rank) for probe, rank, *_ in found) == [(p, r) for p in range(100) for r in range(1, 6)]
     assert len({(probe, target) for probe, _, target, _ in found}) == 500
     assert all(distance == pytest.approx(truth[int(probe), int(target)]) for probe, _, target, distance in found)
