@@ -7,7 +7,6 @@ import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -15,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from karatline.jobs import answer_upkeep, language_models, price_upkeep
 from karatline.jobs.analysis import DEFAULT_INSTRUCTION, MarketAnalysis, answer_prompts
+from karatline.jobs.backlog import drain_backlog
 from karatline.jobs.export import describe_exports, export_reports, restore_analysis
 from karatline.jobs.price_path import polls_to_snapshot
+from karatline.jobs.saved_queries import SAVED_QUERIES, saved_query
 from karatline.jobs.session_report import write_session_report
-from karatline.jobs.setup import describe_partitions, recreate_tables
+from karatline.jobs.setup import attach_tables, describe_partitions, recreate_tables
 from karatline.jobs.spike_table import SpikeTable
 from karatline.models import embeddings
 from karatline.models.answer_topics import find_shifted_answers
 from karatline.models.clusters import cluster_vectors
 from karatline.models.spike_forecast import forecast_spikes
 from karatline.models.vector_index import VectorIndex
+from karatline.models.vector_store import VectorStore
 from karatline.plans.answers.parsing import question_list
 from karatline.plans.market.snapshot import lookback, market_snapshot
-from karatline.plans.retrieval.lines import history_lines
 from karatline.plans.retrieval.prompts import write_prompts
 from karatline.plans.retrieval.search import ALL_QUESTIONS, question_targets
 from karatline.queries import named_queries
@@ -35,11 +36,10 @@ from karatline.rules import EMBEDDING_SIZE, MAIN_METALS
 from karatline.session import build_session
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.tables import analysis_table, price_table, quarantine_table, reply_table
-from karatline.sources.topics import topic_at
-from karatline.streaming import alerts, windows
+from karatline.sources.topics import FolderTopic, topic_at
+from karatline.streaming import alerts, snapshot, windows
 from karatline.streaming.answers import start_appending_answers
 from karatline.streaming.load import start_loading
-from karatline.streaming.monitor import ARRIVAL_SLACK
 from karatline.streaming.publish import start_publishing
 from karatline.streaming.runner import Pace, run_to_end
 
@@ -50,8 +50,8 @@ MONITORS = {
     "ratio": windows.LIVE_RATIOS,
     "spikes": alerts.SPIKE_ALERTS,
     "silence": alerts.SILENCE_ALERTS,
-    "breadth": alerts.SPIKE_BREADTH,
-    "snapshot": alerts.LIVE_SNAPSHOT,
+    "breadth": windows.SPIKE_BREADTH,
+    "snapshot": snapshot.LIVE_SNAPSHOT,
 }
 
 # The table that each model learns from, and the function that fits it and saves it in a folder.
@@ -79,15 +79,18 @@ _OPTIONS = {
     "exports": {"help": "folder of JSON exports"},
     "database": {"help": "catalog database for the tables"},
     "name": {"help": "a name that `list-queries` shows"},
+    "report": {"choices": SAVED_QUERIES, "help": "the saved query to run"},
     "watch": {"choices": MONITORS, "help": "the result to keep current"},
     "learner": {"choices": LEARNERS, "help": "the model to fit"},
     "metals": {"type": lambda text: text.split(","), "help": "symbols of a poll without its own list, with commas"},
     "dimensions": {"type": int, "help": "length of the stored vectors"},
     "batch_size": {"type": int, "help": "most files (messages, for Kafka) in a batch"},
     "every": {"type": _seconds, "help": "keep running, with a batch every so many seconds; else drain and end"},
-    "slack": {"type": _seconds, "help": "seconds that one partition of the topic may lag behind the others"},
+    "training_parts": {"type": int, "help": "tasks that train the encoder of a new store"},
+    "records": {"type": int, "help": "valid messages in a batch"},
+    "parallel_requests": {"type": int, "help": "how many prompts are sent at a time; default one per core"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO 8601 time, UTC unless it has an offset; default now"},
-    "since": {"type": datetime.fromisoformat, "help": "apply the rows loaded since then; without it, build afresh"},
+    "since": {"type": datetime.fromisoformat, "help": "consider only the rows loaded since then; default all"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
     "instruction": {"help": "opening instruction of the prompt"},
     "model_url": {"help": "a model server's /v1/chat/completions address"},
@@ -95,6 +98,7 @@ _OPTIONS = {
     "embedding_url": {"help": "a model server's /v1/embeddings address"},
     "embedding_model": {"help": "the encoder's name on that server, or else its folder of ONNX files"},
     "anchored": {"action": "store_true", "help": "split replies only at numbers that start a line"},
+    "rehearse": {"action": "store_true", "help": "ask no model, and store the dataset's newest reply as this run's"},
     "json_lines": {"action": "store_true", "help": "the files hold one object per line, not one array each"},
 }
 
@@ -111,8 +115,15 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=80)
 
 
-def _remote_model(url: str, name: str) -> language_models.Model:
-    return language_models.completion_model(partial(language_models.http_completion, url, name))
+def _show_or_store(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
+def _remote_model(url: str, name: str, parallel_requests: int | None) -> language_models.Model:
+    return language_models.completion_model(partial(language_models.http_completion, url, name), parallel_requests)
 
 
 def _encoder(url: str | None, model: str) -> embeddings.Encoder:
@@ -160,6 +171,23 @@ def run_load(
     run_to_end(start, Pace(batch_size, every))
 
 
+@command
+def run_drain(spark: SparkSession, *, topic: str, prices: str, state: str, records: int) -> None:
+    """Load a folder topic's backlog in batches of so many records, and show each partition's progress."""
+    tables = price_table(prices), quarantine_table(f"{state}/quarantine")
+    log = drain_backlog(FolderTopic(topic).read(spark), *tables, f"{state}/backlog", records)
+    _show(log.orderBy("batch_no", "topic_partition", ascending=[False, True]))
+
+
+@command
+def run_saved_query(
+    spark: SparkSession, *, report: str, data: str, database: str = "karatline", output: str | None = None
+) -> None:
+    """Run a saved SQL query on the tables that `setup` made in the dataset folder."""
+    attach_tables(Dataset(spark, data), database)
+    _show_or_store(saved_query(spark, database, report), output)
+
+
 @command
 def run_price_path(spark: SparkSession, *, responses: str, state: str, metals: Sequence[str] = MAIN_METALS) -> None:
     """Publish, load and show the market snapshot in one go."""
@@ -186,8 +214,11 @@ def run_analyse(
     embedding_model: str = "",
     instruction: str = DEFAULT_INSTRUCTION,
     anchored: bool = False,
+    rehearse: bool = False,
 ) -> None:
-    """Run one analysis. Without models, the dataset's vectors and its newest reply stand in."""
+    """Run one analysis. Without an encoder, the lines are retrieved from the dataset's vector store."""
+    if bool(model_url) == rehearse:
+        raise SystemExit("Give either --model-url, or --rehearse to store an old reply in tables meant for trials.")
     dataset, as_of = Dataset(spark, data), as_of or datetime.now(UTC)
     prices, questions = dataset["raw_prices"], question_list(dataset)
     if embedding_model:
@@ -197,7 +228,7 @@ def run_analyse(
         vectors = lookback(dataset["context_vectors"], as_of)
         target = question_targets(dataset["question_vectors"], ALL_QUESTIONS)
     if model_url:
-        source = _remote_model(model_url, model)
+        source = _remote_model(model_url, model, parallel_requests=1)
     else:
         source = language_models.newest_stored_reply(dataset["model_replies"])
     tables = reply_table(replies), analysis_table(analysis)
@@ -225,16 +256,20 @@ def run_append_answers(
 
 @command
 def run_embed(
-    spark: SparkSession, *, data: str, output: str, embedding_url: str | None = None, embedding_model: str = ""
+    spark: SparkSession,
+    *,
+    data: str,
+    output: str,
+    since: datetime | None = None,
+    embedding_url: str | None = None,
+    embedding_model: str = "",
+    training_parts: int = embeddings.TRAINING_PARTS,
 ) -> None:
-    """Write a vector store of all price lines and the questions, by the given encoder or else by Word2Vec."""
-    dataset, store = Dataset(spark, data), Dataset(spark, output)
-    prices, questions = dataset["raw_prices"], question_list(dataset)
-    if embedding_model:
-        asked, encoder = embeddings.question_lines(spark, questions), _encoder(embedding_url, embedding_model)
-        embeddings.write_vector_store(history_lines(prices), asked, encoder, store)
-    else:
-        embeddings.embed_with_word2vec(prices, questions, store)
+    """Add the price lines that a vector store lacks, by the given encoder or else by the store's own."""
+    dataset, encoder = Dataset(spark, data), _encoder(embedding_url, embedding_model) if embedding_model else None
+    store = VectorStore(Dataset(spark, output), encoder, training_parts)
+    added = store.refresh(dataset["raw_prices"], question_list(dataset), since)
+    print(f"Embedded {added} lines.")
 
 
 @command
@@ -244,9 +279,12 @@ def run_write_prompts(spark: SparkSession, *, data: str, output: str, instructio
 
 
 @command
-def run_answer_prompts(spark: SparkSession, *, prompts: str, replies: str, model_url: str, model: str) -> None:
+def run_answer_prompts(
+    spark: SparkSession, *, prompts: str, replies: str, model_url: str, model: str, parallel_requests: int | None = None
+) -> None:
     """Put the stored prompts that have no reply yet to a language model."""
-    answer_prompts(spark.read.parquet(prompts), _remote_model(model_url, model), reply_table(replies))
+    source = _remote_model(model_url, model, parallel_requests)
+    answer_prompts(spark.read.parquet(prompts), source, reply_table(replies))
 
 
 @command
@@ -324,10 +362,9 @@ def run_monitor(
     state: str,
     batch_size: int | None = None,
     every: timedelta | None = None,
-    slack: timedelta = ARRIVAL_SLACK,
 ) -> None:
     """Keep a live result current from the topic."""
-    monitor, folder = replace(MONITORS[watch], slack=slack), f"{state}/{watch}"
+    monitor, folder = MONITORS[watch], f"{state}/{watch}"
     run_to_end(partial(monitor.start, spark, topic_at(topic), folder), Pace(batch_size, every))
     _show(monitor.read(spark, folder))
 
@@ -358,11 +395,7 @@ def run_query(spark: SparkSession, *, name: str, data: str, output: str | None =
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name!r}; `list-queries` shows them all.")
-    result = queries[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _show_or_store(queries[name](spark, data), output)
 
 
 @command

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from karatline.functions.text import stable_id
 from karatline.functions.times import EPOCH, instant, micros, utc_date
 from karatline.jobs.language_models import Model, newest_stored_reply
+from karatline.operators.bars import TICK_COLUMNS
 from karatline.plans.answers.parsing import Questions, analysis_rows, question_list
 from karatline.plans.market.snapshot import freshness_gate, lookback, session_prices, with_session_open
-from karatline.plans.retrieval.prompts import joined_nearest_first, prompt_text, scored_rows
-from karatline.plans.retrieval.search import ALL_QUESTIONS, NEAREST_FIRST, Targets, question_targets
+from karatline.plans.retrieval.prompts import joined_nearest_first, prompt_text
+from karatline.plans.retrieval.search import ALL_QUESTIONS, NEAREST_FIRST, Targets, question_targets, with_distances
 from karatline.rules import RETRIEVAL_DEPTH
-from karatline.session import work_folder
+from karatline.session import materialize, work_folder
 from karatline.sources.dataset import Dataset, newest, time_span
 from karatline.sources.tables import DatedTable, analysis_table, reply_table
 
@@ -60,10 +61,15 @@ class MarketAnalysis:
         return run_id
 
     def prompt(self, prices: DataFrame, vectors: DataFrame, as_of: datetime) -> DataFrame:
-        """One row: the `prompt` for the session before `as_of`, its `retrieved_ids` and data window."""
+        """One row: the `prompt` for the session before `as_of`, its `retrieved_ids` and data window.
+
+        Only the vectors of the session's rows are scored, and of a dated store only those dates are read.
+        """
         context = lookback(prices, as_of)
         start, end = time_span(context, "ingestion_timestamp")
-        nearest = scored_rows(context, vectors, self.target).orderBy(*NEAREST_FIRST).limit(RETRIEVAL_DEPTH)
+        stored = lookback(vectors, as_of) if "ingestion_date" in vectors.columns else vectors
+        embedded = context.select(*TICK_COLUMNS).distinct().join(stored.select("event_id", "embedding"), "event_id")
+        nearest = with_distances(embedded, self.target, RETRIEVAL_DEPTH).orderBy(*NEAREST_FIRST).limit(RETRIEVAL_DEPTH)
         return with_session_open(nearest, session_prices(prices, as_of)).agg(
             prompt_text(self.questions, self.instruction).alias("prompt"),
             joined_nearest_first("event_id", ",").alias("retrieved_ids"),
@@ -76,14 +82,15 @@ def answer_prompts(prompts: DataFrame, model: Model, replies: DatedTable) -> Non
     """Put each stored session prompt to the model, and keep its reply as a run at the session's end.
 
     Replies are saved day by day, and runs that have one are skipped, so a stopped job loses
-    at most one day of the model's work.
+    at most one day of the model's work. The open prompts are first stored in order of time, so
+    each day reads only its own.
     """
     spark = prompts.sparkSession
     run = {"run_id": stable_id("prompted run", F.unix_micros("session_end")), "run_at": F.col("session_end")}
-    runs = prompts.withColumns(run)
+    unanswered = prompts.withColumns(run).join(replies.read(spark), "run_id", "anti")
+    runs = materialize(unanswered.withColumn("day", utc_date("run_at")).orderBy("run_at"))
     for day in sorted(replies.dates_of(runs)):
-        answered = replies.read_dates(spark, [day])
-        replies.append(model(runs.where(utc_date("run_at") == day).join(answered, "run_id", "anti")))
+        replies.append(model(runs.where(F.col("day") == day)))
 
 
 def query_run_market_analysis(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,8 @@ def newest_stored_reply(replies: DataFrame) -> Model:
     return answer
 
 
-def completion_model(connect: Callable[[], Complete], parallel_requests: int = 4) -> Model:
-    """A model that runs on the executors. `connect` is called once per task."""
+def completion_model(connect: Callable[[], Complete], parallel_requests: int | None = None) -> Model:
+    """A model that is asked from `parallel_requests` tasks, by default one per core. Each calls `connect` once."""
 
     @F.pandas_udf("string")
     def reply_to(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -42,7 +42,12 @@ def completion_model(connect: Callable[[], Complete], parallel_requests: int = 4
 
     # Marked as not repeatable, so that Spark never plans a second call for the same prompt.
     ask = reply_to.asNondeterministic()
-    return lambda prompts: prompts.repartition(parallel_requests).withColumn("reply", ask("prompt"))
+
+    def answer(prompts: DataFrame) -> DataFrame:
+        tasks = parallel_requests or prompts.sparkSession.sparkContext.defaultParallelism
+        return prompts.repartition(tasks).withColumn("reply", ask("prompt"))
+
+    return answer
 
 
 def _post(url: str, body: dict) -> dict:

@@ -1,6 +1,13 @@
 """What the batch jobs have written, in plain SQL for DuckDB. Columns with new ids or free text are left out."""
 
-from karatline.plans.answers.sql import LATEST_SESSION, MOMENTUM_TRACKER, PARSED_REPLIES, RATIO_HISTORY
+from karatline.plans.answers.sql import (
+    INCOMPLETE_SESSIONS,
+    LATEST_SESSION,
+    MOMENTUM_TRACKER,
+    PARSED_REPLIES,
+    RATIO_HISTORY,
+)
+from karatline.plans.market.sql import MARKET_SNAPSHOT, VOLATILITY_SPIKES
 from karatline.plans.retrieval.sql import SCORED
 from karatline.sources.sql import (
     MESSAGES,
@@ -158,3 +165,37 @@ SELECT question_no, question, coalesce(loose_answer, 'N/A') AS answer,
 FROM analysis_questions LEFT JOIN answers USING (question_no)
 WHERE EXISTS (FROM context WHERE ingestion_timestamp >= as_of - INTERVAL 30 MINUTE)
 """
+
+BACKLOG_LOG = f"""
+WITH {MESSAGES},
+batches AS (
+    SELECT *, count(price_usd) OVER earlier // greatest((count(*) OVER () + 3) // 4, 4) + 1 AS batch_no
+    FROM messages WINDOW earlier AS (ORDER BY broker_time, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT batch_no, topic_partition, count(price_usd) AS loaded, count(*) - count(price_usd) AS rejected,
+       max(message_id) AS last_message_id,
+       (sum(count(*)) OVER (PARTITION BY topic_partition ORDER BY batch_no DESC) - count(*))::BIGINT AS waiting
+FROM batches GROUP BY batch_no, topic_partition
+"""
+
+_SAVED_QUERIES = {
+    "latest_session": (LATEST_SESSION, "run_at"),
+    "momentum_tracker": (MOMENTUM_TRACKER, "run_at"),
+    "ratio_history": (RATIO_HISTORY, "run_at"),
+    "incomplete_sessions": (INCOMPLETE_SESSIONS, "run_at"),
+    "market_snapshot": (MARKET_SNAPSHOT, "ingestion_timestamp"),
+    "volatility_spikes": (VOLATILITY_SPIKES, "ingestion_timestamp"),
+}
+
+
+def _loaded(table: str, time: str, load_no: int) -> str:
+    last_day = f"(SELECT max({utc_date(time)}) FROM {table})"
+    return f"{table} AS (SELECT * FROM {table} WHERE {load_no} = 2 OR {utc_date(time)} < {last_day})"
+
+
+SAVED_QUERY_SUMMARIES = " UNION ALL ".join(
+    f"""(
+WITH {_loaded("raw_prices", "processed_at", load_no)}, {_loaded("enriched_analysis", "run_at", load_no)}
+SELECT {load_no} AS load_no, '{name}' AS query_name, count(*) AS row_count, max({time}) AS newest FROM ({query}))"""
+    for load_no in (1, 2)
+    for name, (query, time) in _SAVED_QUERIES.items()
+)

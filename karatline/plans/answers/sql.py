@@ -153,3 +153,17 @@ SELECT run_id, claimed, {change_where("ingestion_timestamp < middle")} AS first_
 FROM claims LEFT JOIN (FROM ticks WHERE metal = 'XAU') ON ingestion_timestamp BETWEEN window_start AND window_end
 GROUP BY run_id, claimed
 """
+
+LATE_CONTEXT_AUDIT = """
+WITH runs AS (
+    SELECT run_id, min(run_at) AS run_at, min(data_window_start) AS opens, max(data_window_end) AS closes,
+           opens IS NOT NULL AND closes IS NOT NULL AS has_window
+    FROM enriched_analysis GROUP BY run_id),
+records AS (
+    SELECT ingestion_timestamp, min(processed_at) AS loaded_at
+    FROM raw_prices GROUP BY airflow_run_id, metal, ingestion_timestamp)
+SELECT run_id, run_at, CASE WHEN has_window THEN count(loaded_at) END AS window_records,
+       CASE WHEN has_window THEN count(*) FILTER (loaded_at > run_at) END AS late_records, max(loaded_at) AS complete_at
+FROM runs LEFT JOIN records ON ingestion_timestamp BETWEEN opens AND closes
+GROUP BY run_id, run_at, has_window
+"""

@@ -25,6 +25,8 @@ def at(minutes: float = 0, **more: float) -> datetime:
 
 
 def shared_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample dataset {name}.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -16,6 +16,8 @@ from tests.support import assert_matches_sql
 SQL = {
     "polls_to_snapshot": jobs_sql.SNAPSHOT_OF_POLLS,
     "recreate_tables": jobs_sql.TABLE_PARTITIONS,
+    "query_live_tables": jobs_sql.SAVED_QUERY_SUMMARIES,
+    "drain_topic_backlog": jobs_sql.BACKLOG_LOG,
     "export_saved_reports": jobs_sql.EXPORT_SUMMARY,
     "merge_messages_into_prices": jobs_sql.MERGED_PRICES,
     "incremental_spikes": jobs_sql.SPIKE_TABLE_CHANGES,
@@ -66,6 +68,7 @@ SQL = {
     "poll_lineage": quality_sql.POLL_LINEAGE,
     "reconcile_topic_and_table": quality_sql.TOPIC_AND_TABLE_MISMATCHES,
     "out_of_order_messages": quality_sql.OUT_OF_ORDER_MESSAGES,
+    "message_schema_drift": quality_sql.MESSAGE_SCHEMA_DRIFT,
     "price_table_quality": quality_sql.PRICE_TABLE_QUALITY,
     "bad_ticks": quality_sql.BAD_TICKS,
     "api_clock_repair": quality_sql.API_CLOCK_REPAIR,
@@ -84,6 +87,7 @@ SQL = {
     "answer_price_grounding": answers_sql.PRICE_GROUNDING,
     "trend_claim_check": answers_sql.TREND_CLAIM_CHECK,
     "momentum_claim_check": answers_sql.MOMENTUM_CLAIM_CHECK,
+    "late_context_audit": answers_sql.LATE_CONTEXT_AUDIT,
     "vector_store_audit": retrieval_sql.VECTOR_STORE_AUDIT,
     "context_lines": retrieval_sql.CONTEXT_LINES,
     "retrieve_nearest_lines": retrieval_sql.NEAREST_LINES,

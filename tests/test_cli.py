@@ -3,17 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from karatline.cli import main
 from karatline.jobs import sql as jobs_sql
+from karatline.jobs.saved_queries import SAVED_QUERIES
 from karatline.plans.market import sql as market_sql
+from karatline.plans.quality.delivery import out_of_order_messages
+from karatline.queries import named_queries
 from karatline.rules import DEFAULT_QUESTIONS
+from karatline.sources.topics import FolderTopic
 from tests.support import assert_matches_sql, assert_same_rows, at, land, response, run_sql
 
 
 @pytest.fixture
-def run(spark, capsys):
-    """Run a command line in the test session, and give what it printed."""
+def run(spark, capsys, monkeypatch):
+    """Run a command line in the test session, whichever other tests have made active, and give what it printed."""
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: spark)
 
     def run_command(line):
         main(line.split())
@@ -52,6 +58,9 @@ def test_a_new_installation_goes_from_responses_to_exported_answers(spark, run,
     assert re.search(r"XAU\|\s+101.0\|\s+1.0\|", run(f"snapshot --data {data} --as-of 2025-03-01T00:30"))
     run(f"embed --data {data} --output {data}")
     analyse = f"analyse --data {data} --analysis {analysis} --replies {state}/replies"
+    with pytest.raises(SystemExit, match="--rehearse"):
+        run(analyse)
+    analyse += " --rehearse"
     assert "No fresh prices" in run(analyse)
     assert "Stored run" in run(f"{analyse} --as-of 2025-03-01T01:30+01:00")
     run(f"export --data {data} --output {tmp_path}/exports")
@@ -61,6 +70,28 @@ def test_a_new_installation_goes_from_responses_to_exported_answers(spark, run,
     assert_same_rows(exported, list(zip(DEFAULT_QUESTIONS.values(), ["Gold spiked.", *["N/A"] * 4])))
 
 
+def test_published_polls_arrive_in_order_and_can_be_queried_by_name_at_once(spark, run, tmp_path):
+    data, topic, state = tmp_path / "data", tmp_path / "topic", tmp_path / "state"
+    run(f"setup --output {data} --database live_test")
+    for polls in (range(100), range(100, 200)):
+        assert spark.table("live_test.raw_prices").count() == 2 * polls.start
+        land(tmp_path / "landing", "poll_responses", [[response(n, at(10 * n), None, XAU=1, XAG=2) for n in polls]])
+        run(f"publish --responses {tmp_path}/landing --topic {topic} --state {state}")
+        run(f"load --topic {topic} --prices {data}/raw_prices.parquet --state {state}")
+    assert spark.table("live_test.raw_prices").count() == 400
+
+    delivery = out_of_order_messages(FolderTopic(str(topic)).read(spark)).collect()
+    assert sum(row.messages for row in delivery) == 400 and not any(row.out_of_order for row in delivery)
+    assert len({row.topic_partition for row in delivery}) > 1
+
+
+def test_saved_sql_gives_the_rows_of_the_named_queries_also_in_a_new_catalog(spark, run, odd, tmp_path):
+    run(f"setup --data {odd} --output {tmp_path}/data --database first_catalog")
+    for name in SAVED_QUERIES:
+        run(f"saved-query --report {name} --data {tmp_path}/data --database second_catalog --output {tmp_path}/{name}")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), named_queries()[name](spark, odd))
+
+
 def test_queries_read_partitioned_tables_like_flat_ones(spark, run, odd, tmp_path):
     run(f"setup --data {odd} --output {tmp_path}/data --database partitioned_test")
     statements = {"market_snapshot": market_sql.MARKET_SNAPSHOT, "incremental_spikes": jobs_sql.SPIKE_TABLE_CHANGES}
@@ -82,6 +113,7 @@ def test_merge_fills_its_table_on_first_use_and_can_be_repeated(spark, run, odd,
         ("price-path --responses {data}/poll_responses.parquet --state {out}", "raw_prices"),
         ("monitor --watch ratio --topic {data}/price_messages.parquet --state {out}", "ratio/result"),
         ("append-answers --data {data} --replies {data}/model_replies.parquet --analysis {out}/a --state {out}", "a"),
+        ("drain --topic {data}/price_messages.parquet --prices {out}/p --state {out} --records 5000", "p"),
         ("compute-answers --data {data} --analysis {out}/analysis", "analysis"),
         ("repair --data {data} --analysis {out}/analysis", "analysis"),
         ("write-prompts --data {data} --output {out}/prompts", "prompts"),

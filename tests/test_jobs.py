@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from karatline.jobs import language_models
+from karatline.jobs import analysis, backlog, language_models, price_upkeep
 from karatline.jobs.analysis import MarketAnalysis, answer_prompts
 from karatline.jobs.answer_upkeep import repair_analysis
 from karatline.jobs.export import export_reports, restore_analysis
@@ -21,9 +21,22 @@ from karatline.jobs.spike_table import SpikeTable
 from karatline.operators.frames import literal_frame
 from karatline.plans.answers.reports import answer_audit
 from karatline.rules import DEFAULT_QUESTIONS
+from karatline.sources import tables
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.tables import DatedTable, analysis_table, price_table, quarantine_table, reply_table
-from tests.support import assert_same_rows, at, data_files, frame, land, message, response, rows_of, tick
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    executed_plan,
+    frame,
+    land,
+    message,
+    response,
+    rows_of,
+    settings,
+    tick,
+)
 
 DAY = 1440
 QUESTIONS = {1: "First?", 2: "Second?"}
@@ -145,6 +158,49 @@ def test_compaction_rewrites_only_untidy_dates(spark, tmp_path):
     assert data_files(table.path) == compacted
 
 
+@pytest.mark.parametrize(("files_before", "files_after"), [(2, 2), (8, 4)])
+def test_a_large_date_never_gains_files_and_stays_compacted(spark, tmp_path, monkeypatch, files_before, files_after):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 1000)
+    table = price_table(str(tmp_path / "prices"))
+    rows = [tick(str(n), "XAU" if n % 4 else f"X{n % 37}", 1.0, at(n / 10)) for n in range(4000)]
+    fragments = table.conform(frame(spark, "raw_prices", [*rows, rows[0]])).repartition(files_before)
+    fragments.write.parquet(table.path, partitionBy=table.date_column)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        assert rows_of(compact_prices(spark, table)) == [(date(2025, 3, 1), 4001, 4000, 38, files_before, files_after)]
+        compacted = data_files(table.path)
+        compact_prices(spark, table)
+    assert data_files(table.path) == compacted
+    assert table.read(spark).where("metal = 'XAU'").select("_metadata.file_name").distinct().count() > 1
+
+
+def test_merge_and_backfill_filter_the_table_before_any_shuffle(spark, tmp_path):
+    table = price_table(str(tmp_path / "prices"))
+    table.create(frame(spark, "raw_prices", [tick(str(n), "XAU", 1.0, at(n), f"run{n}") for n in range(50)]))
+    candidates = price_upkeep.rows_of_same_polls(table, frame(spark, "raw_prices", [tick("x", "XAG", 2, None, "run7")]))
+    assert candidates.count() == 1 and "Exchange hashpartitioning" not in executed_plan(candidates)
+
+
+def test_a_stopped_drain_resumes_inside_its_batch_and_later_takes_a_lagging_partition(spark, tmp_path, monkeypatch):
+    prices, quarantine = price_table(str(tmp_path / "prices")), quarantine_table(str(tmp_path / "quarantine"))
+    sent, store = [message(n, "XAU", None if n in (2, 5) else n, at(n)) for n in range(6)], backlog.store_messages
+
+    def drain(messages):
+        return backlog.drain_backlog(frame(spark, "price_messages", messages), prices, quarantine, f"{tmp_path}/log", 2)
+
+    def stop_after_second_batch(*arguments, is_repeat):
+        store(*arguments, is_repeat)
+        if not is_repeat:
+            raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(backlog, "store_messages", stop_after_second_batch)
+        drain(sent)
+    log = [(1, 0, 1, 0, 0, 1), (1, 1, 1, 0, 1, 1), (2, 2, 0, 1, 2, 1), (2, 0, 1, 0, 3, 0), (2, 1, 1, 0, 4, 0)]
+    assert_same_rows(drain(sent), [*log, (3, 2, 0, 1, 5, 0)])
+    assert rows_of(drain([*sent, message(6, "XAU", 6, at(3.5))]).where("batch_no > 3")) == [(4, 0, 1, 0, 6, 0)]
+    assert_same_rows(prices.read(spark).select("message_id"), [(0,), (1,), (3,), (4,), (6,)])
+
+
 def test_compacting_a_table_that_was_never_written_reports_nothing(spark, tmp_path):
     assert rows_of(compact_prices(spark, price_table(str(tmp_path / "prices")))) == []
 
@@ -244,8 +300,8 @@ def analysis_job(tmp_path, calls):
         calls.append(prompts)
         return prompts.withColumn("reply", F.lit("1. Gold rose."))
 
-    tables = reply_table(str(tmp_path / "replies")), analysis_table(str(tmp_path / "analysis"))
-    return MarketAnalysis(QUESTIONS, {"all": [0.0, 0.0]}, model, *tables, instruction="Be brief.")
+    outputs = reply_table(str(tmp_path / "replies")), analysis_table(str(tmp_path / "analysis"))
+    return MarketAnalysis(QUESTIONS, {"all": [0.0, 0.0]}, model, *outputs, instruction="Be brief.")
 
 
 def test_an_analysis_without_fresh_prices_writes_nothing(analysis_job, market, calls, tmp_path):
@@ -253,6 +309,17 @@ def test_an_analysis_without_fresh_prices_writes_nothing(analysis_job, market, c
     assert not calls and not list(tmp_path.iterdir())
 
 
+def test_an_analysis_scores_only_the_vectors_of_its_session(analysis_job, market, monkeypatch):
+    scored, with_distances = [], analysis.with_distances
+
+    def watching(vectors, *arguments):
+        scored.extend(row.event_id for row in vectors.collect())
+        return with_distances(vectors, *arguments)
+
+    monkeypatch.setattr(analysis, "with_distances", watching)
+    assert analysis_job.prompt(*market, at(30)).first().retrieved_ids == "b,a" and sorted(scored) == ["a", "b"]
+
+
 def test_a_retried_analysis_leaves_one_run_and_asks_the_model_once(spark, analysis_job, market, calls, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(DatedTable, "append_missing", stop)
