@@ -33,8 +33,9 @@ from karatline.llm.corpus import (
 from karatline.llm.subwords import Subwords
 from karatline.llm.texts import Texts, text_portions
 
-# Bounds the word counts that travel with every task. The rarer words are looked up by a join.
+# These bound the word counts that travel with every task. Rarer and longer words are looked up by a join.
 MAX_COMMON_WORDS = 500_000
+MAX_COMMON_WORD_BYTES = 64
 
 # The larger a portion, the smaller the share of its words that are distinct.
 _PORTION_BYTES = 8 << 20
@@ -142,7 +143,8 @@ def encode_documents(
     That is `subword_ids`, packed as binary, and `words`: how many there are, the summed log counts of
     the common ones, the rare ones themselves, and a number by which their counts find their way back.
     """
-    common = heaviest(counts.table, F.col("tally"), max_common_words).toArrow()
+    short = counts.table.where(F.length("word") <= MAX_COMMON_WORD_BYTES)
+    common = heaviest(short, F.col("tally"), max_common_words).toArrow()
     common_words, log_counts = common["word"].combine_chunks(), np.log10(np.append(common["tally"], 0) + 1.0)
 
     def measure(texts: pa.Array) -> pa.StructArray:
