@@ -10,8 +10,9 @@ own, stay as they are (Berglund and van der Merwe, "Formalizing BPE Tokenization
 are relaxed by that test, which gives exactly the pieces that merging would.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,6 +23,7 @@ from karatline.llm.piece_model import Algorithm, Kind, PieceModel
 # Characters are their code points plus one, so that zero can separate the strings.
 _BEYOND_ALL = 0x110001
 _UNKNOWN_PENALTY = 10
+_MAX_WAVES = 64
 _REMEMBERED_PAIRS = 1_048_573
 
 
@@ -87,12 +89,42 @@ class _Merges:
 
 @dataclass(frozen=True)
 class _Edges:
-    """Occurrences of pieces. Those of one round end equally far from a cut, a position that no edge spans."""
+    """Occurrences of pieces."""
 
     starts: np.ndarray
     ends: np.ndarray
     pieces: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "_Edges":
+        return _Edges(self.starts[chosen], self.ends[chosen], self.pieces[chosen])
+
+    def one_by_one(self) -> Iterator[tuple[int, int, int]]:
+        return zip(*map(memoryview, (self.starts, self.ends, self.pieces)))
+
+
+@dataclass(frozen=True)
+class _Schedule:
+    """The edges by how far they end from the last cut, a position that no edge spans.
+
+    Edges that end equally far form one of the `waves`, and do not depend on each other. The
+    `tail` is what lies further on, in long runs, where a wave would hold next to nothing.
+    """
+
+    is_cut: np.ndarray
+    waves: list[_Edges]
+    tail: _Edges
+
+    @classmethod
+    def of(cls, edges: _Edges, size: int) -> "_Schedule":
+        places, reach = np.arange(size + 1), np.zeros(size + 1, np.int64)
+        np.maximum.at(reach, edges.starts + 1, edges.ends)
+        is_cut = np.maximum.accumulate(reach) == places
+        since_cut = places + 1 - np.maximum.accumulate(places * is_cut)
+        depths = since_cut.astype(np.min_scalar_type(since_cut.max()))[edges.ends - 1]
+        order = np.argsort(depths, kind="stable")
+        *waves, tail = map(edges.take, np.split(order, run_offsets(depths[order])[1 : _MAX_WAVES + 1]))
+        return cls(is_cut, waves, tail)
+
 
 class Lattice:
     """Finds the best path of a model's pieces through strings."""
@@ -124,13 +156,13 @@ class Lattice:
 
     def best_path(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of each piece. A character without a piece, or a separator, is one unknown piece."""
-        rounds, is_cut = self._rounds(self._occurrences(chars), len(chars))
-        arrivals = self._relax_by_merges(rounds, is_cut) if self._merges else self._relax_by_scores(rounds, is_cut)
-        on_path, ends = np.zeros(len(is_cut), bool), np.flatnonzero(is_cut)[1:]
+        schedule = _Schedule.of(self._occurrences(chars), len(chars))
+        arrivals = self._relax_by_merges(schedule) if self._merges else self._relax_by_scores(schedule)
+        on_path, ends = np.zeros(len(arrivals), bool), np.flatnonzero(schedule.is_cut)[1:]
         while len(ends):
             on_path[ends] = True
             ends = ends - self._lengths[arrivals[ends]]
-            ends = ends[~is_cut[ends]]
+            ends = ends[~schedule.is_cut[ends]]
         ends = np.flatnonzero(on_path)
         return np.append(0, ends[:-1]), arrivals[ends]
 
@@ -148,32 +180,30 @@ class Lattice:
         starts, pieces = np.append(strays, starts), np.append(np.full(len(strays), self._unknown, np.int32), pieces)
         return _Edges(starts, starts + self._lengths[pieces], pieces)
 
-    @staticmethod
-    def _rounds(edges: _Edges, size: int) -> tuple[list[_Edges], np.ndarray]:
-        places, reach = np.arange(size + 1), np.zeros(size + 1, np.int64)
-        np.maximum.at(reach, edges.starts + 1, edges.ends)
-        is_cut = np.maximum.accumulate(reach) == places
-        since_cut = places + 1 - np.maximum.accumulate(places * is_cut)
-        depths = since_cut.astype(np.min_scalar_type(since_cut.max()))[edges.ends - 1]
-        order = np.argsort(depths, kind="stable")
-        parts = np.split(order, run_offsets(depths[order])[1:-1])
-        return [_Edges(edges.starts[part], edges.ends[part], edges.pieces[part]) for part in parts], is_cut
-
-    def _relax_by_scores(self, rounds: list[_Edges], is_cut: np.ndarray) -> np.ndarray:
+    def _relax_by_scores(self, schedule: _Schedule) -> np.ndarray:
+        is_cut = schedule.is_cut
         arrivals, best = np.full(len(is_cut), self._unknown), np.full(len(is_cut), -np.inf)
-        for edges in rounds:
+        for edges in schedule.waves:
             scores = np.where(is_cut[edges.starts], 0, best[edges.starts]) + self._scores[edges.pieces]
             np.maximum.at(best, edges.ends, scores)
             wins = scores == best[edges.ends]
             arrivals[edges.ends[wins]] = edges.pieces[wins]
+        for start, end, piece in schedule.tail.one_by_one():
+            if (score := self._scores[piece] + (0 if is_cut[start] else best[start])) >= best[end]:
+                best[end], arrivals[end] = score, piece
         return arrivals
 
-    def _relax_by_merges(self, rounds: list[_Edges], is_cut: np.ndarray) -> np.ndarray:
+    def _relax_by_merges(self, schedule: _Schedule) -> np.ndarray:
+        is_cut, size = schedule.is_cut, self._merges.size
         arrivals = np.full(len(is_cut), self._unknown)
-        for edges in rounds:
+        for edges in schedule.waves:
             before = np.where(is_cut[edges.starts], self._unknown, arrivals[edges.starts])
-            wins = np.flatnonzero(self._stay_apart(before * self._merges.size + edges.pieces))
+            wins = np.flatnonzero(self._stay_apart(before * size + edges.pieces))
             arrivals[edges.ends[wins]] = edges.pieces[wins]
+        stays_apart = cache(lambda pair: self._stay_apart(np.array([pair])).item())
+        for start, end, piece in schedule.tail.one_by_one():
+            if is_cut[start] or stays_apart(arrivals.item(start) * size + piece):
+                arrivals[end] = piece
         return arrivals
 
     def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:

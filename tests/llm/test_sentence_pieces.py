@@ -34,7 +34,7 @@ def library(content) -> SentencePieceProcessor:
 
 def jumbles(model: PieceModel, count: int) -> list[tuple[int, str]]:
     """Random pieces and runs glued together, so that many merges compete and tie."""
-    chance, extras = random.Random(5), [" ", "  ", " " * 37, "\n", "𝔘", "-" * 41, "aa", "<s>"]
+    chance, extras = random.Random(5), [" ", "  ", " " * 37, "\n", "𝔘", "-" * 81, "aa", "<s>"]
     choices = (chance.choices(model.pieces[259:], k=12) + chance.choices(extras, k=4) for _ in range(count))
     return [(100 + number, "".join(chance.sample(parts, len(parts)))) for number, parts in enumerate(choices)]
 
