@@ -21,13 +21,14 @@ from karatline.llm.arrays import (
     list_array,
     numpy_columns,
     opens_run,
+    ranges,
     run_offsets,
     scramble,
     struct_array,
 )
-from karatline.llm.corpus import attach, document_portions, store
+from karatline.llm.corpus import PORTION_BYTES, annotate, attach, document_portions, store
 from karatline.llm.packing import Buckets
-from karatline.llm.texts import Texts
+from karatline.llm.texts import Texts, text_portions
 
 SPANS = "array<struct<start: int, end: int>>"
 PLACE = [("bucket", pa.int32()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("position", pa.int32())]
@@ -128,8 +129,12 @@ def merged_spans(packs: DataFrame, findings: Buckets) -> DataFrame:
             yield _spans_by_document(_confirmed(bucket))
 
     pieces = findings.process(packs, settle, f"doc_id bigint, text_hash bigint, spans {SPANS}")
-    gathered = pieces.groupBy(*_identity()).agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
-    return store(gathered.withColumn("spans", _merged(F.col("spans"))))
+    gathered = F.flatten(F.collect_list("spans"))
+    bounds = pieces.groupBy(*_identity()).agg(*(F.sort_array(gathered[side]).alias(side) for side in ("start", "end")))
+    # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
+    starts = F.filter("start", lambda start, n: F.coalesce(start > F.get("end", n - 1), F.lit(True)))
+    ends = F.filter("end", lambda end, n: F.coalesce(end < F.get("start", n + 1), F.lit(True)))
+    return store(bounds.select(*_identity(), F.arrays_zip(starts, ends).cast(SPANS).alias("spans")))
 
 
 def with_spans(documents: DataFrame, name: str, spans: DataFrame) -> DataFrame:
@@ -163,16 +168,26 @@ def _spans_by_document(found: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": ids[leading], "text_hash": hashes[leading], "spans": spans})
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
+def in_spans(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """Which tokens, of texts that lie end to end at `offsets`, are inside their text's spans."""
+    starts, ends = (np.asarray(field) for field in spans.flatten().flatten())
+    inside = np.zeros(offsets[-1], bool)
+    inside[ranges(np.repeat(offsets[:-1], np.asarray(spans.value_lengths())) + starts, ends - starts)] = True
+    return inside
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        replaced = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span["start"] <= last["end"], replaced).otherwise(F.array_append(merged, span))
 
-    return F.aggregate(spans, F.array().cast(SPANS), add)
+def cut_out(
+    documents: DataFrame, repeats: DataFrame, cut: Callable[[Texts, pa.ListArray], pa.StructArray], fields: str
+) -> DataFrame:
+    """Add `removed_spans`, `n_removed`, and the `fields` that `cut` makes of texts and those spans."""
+
+    def in_portions(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
+        for texts, spans in (batch.flatten() for batch in batches):
+            for part in text_portions(texts, PORTION_BYTES):
+                yield cut(Texts.of(texts[part]), spans[part])
+
+    marked = with_spans(documents, "removed_spans", repeats).withColumn("n_removed", covered(F.col("removed_spans")))
+    return annotate(marked, F.struct("text", "removed_spans"), in_portions, fields)
 
 
 def covered(spans: Column) -> Column:

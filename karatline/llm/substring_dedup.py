@@ -26,13 +26,13 @@ from karatline.llm.arrays import (
     list_array,
     numpy_columns,
     offsets_of,
-    ranges,
+    portions,
     scramble,
     segment_sums,
     sliding_min,
     struct_array,
 )
-from karatline.llm.corpus import PORTION_BYTES, annotate, heaviest, read_documents, store, task_count
+from karatline.llm.corpus import heaviest, read_documents, store, task_count
 from karatline.llm.packing import PACKS, Buckets
 from karatline.llm.repeats import (
     FINDINGS,
@@ -41,7 +41,9 @@ from karatline.llm.repeats import (
     certain,
     comparable_texts,
     covered,
+    cut_out,
     distinct_portions,
+    in_spans,
     judge_windows,
     merged_spans,
     share_of,
@@ -49,7 +51,7 @@ from karatline.llm.repeats import (
     text_bytes,
     with_spans,
 )
-from karatline.llm.texts import RollingHash, Texts, Words, text_portions
+from karatline.llm.texts import RollingHash, Texts, Words
 
 WINDOW_WORDS = 50
 BYTES_PER_BUCKET = 6 << 20
@@ -135,14 +137,6 @@ def _hits(probes: pa.RecordBatch, findings: Buckets) -> pa.RecordBatch:
     return certain(findings, hits, np.asarray(hits["position"]), np.ones(len(hits), np.int32))
 
 
-def _word_mask(spans: pa.ListArray, words: Words) -> np.ndarray:
-    """Which words lie in their text's spans."""
-    starts, ends = (np.asarray(field) for field in spans.flatten().flatten())
-    inside = np.zeros(len(words), bool)
-    inside[ranges(np.repeat(words.offsets[:-1], np.asarray(spans.value_lengths())) + starts, ends - starts)] = True
-    return inside
-
-
 def _sites(
     batches: Iterable[pa.RecordBatch], window: int, crowds: _Crowds, meeting: Buckets
 ) -> Iterator[pa.RecordBatch]:
@@ -150,7 +144,7 @@ def _sites(
     block = window // 2
     for part in distinct_portions(batches):
         words = Texts.of(part["text"]).words()
-        hits, rolling = np.flatnonzero(_word_mask(part["hits"], words)), RollingHash(words)
+        hits, rolling = np.flatnonzero(in_spans(part["hits"], words.offsets)), RollingHash(words)
         ranked = np.full(len(words), _NO_HIT)
         ranked[hits] = rolling.of(hits, block) >> 33 << 32 | hits.view(np.uint64)
         window_starts = np.flatnonzero(words.remaining >= window)
@@ -158,21 +152,20 @@ def _sites(
         anchored = lowest != _NO_HIT
         anchors, leads = sites_of(window_starts[anchored], lowest[anchored].astype(np.uint32).astype(np.int64))
         places, hashes = _places(part, words, anchors), scramble(rolling.of(anchors, block))
-        spreads = crowds.spreads(hashes)
-        context = _phrases(words.spaced(), anchors - leads["max_lead"], anchors - leads["min_lead"] + window)
-        yield meeting.records(
-            bucket=meeting.by_hash(scramble(hashes + _lots(places) % spreads)),
-            divided=spreads > 1,
-            context=context.to_arrow(),
-            **places,
-            **leads,
-        )
+        spreads, spaced = crowds.spreads(hashes), words.spaced()
+        buckets = meeting.by_hash(scramble(hashes + _lots(places) % spreads))
+        columns = {"bucket": buckets, "divided": spreads > 1, **places, **leads}
+        starts, ends = anchors - leads["max_lead"], anchors - leads["min_lead"] + window
+        for some in portions(spaced.offsets[ends] - spaced.offsets[starts], BYTES_PER_BUCKET):
+            context = _phrases(spaced, starts[some], ends[some]).to_arrow()
+            yield meeting.records(context=context, **{name: values[some] for name, values in columns.items()})
 
 
 def _phrases(spaced: Texts, starts: np.ndarray, ends: np.ndarray) -> Texts:
     """The words from each start to its end."""
-    lengths = spaced.offsets[ends] - spaced.offsets[starts]
-    return Texts(spaced.data[ranges(spaced.offsets[starts], lengths)], offsets_of(lengths))
+    line, firsts, lasts = memoryview(spaced.data), spaced.offsets[starts], spaced.offsets[ends]
+    joined = b"".join([line[first:last] for first, last in zip(firsts.tolist(), lasts.tolist())])
+    return Texts(np.frombuffer(joined, np.uint8), offsets_of(lasts - firsts))
 
 
 def _extend(sites: pa.RecordBatch, window: int, findings: Buckets) -> Iterator[pa.RecordBatch]:
@@ -202,15 +195,12 @@ def _extend(sites: pa.RecordBatch, window: int, findings: Buckets) -> Iterator[p
     return judge_windows(sites, np.asarray(sites["divided"]), window, classify, spell, findings)
 
 
-def _cut(batches: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
-    for batch in batches:
-        texts, spans = batch.flatten()
-        for part in text_portions(texts, PORTION_BYTES):
-            words = Texts.of(texts[part]).words()
-            stays = ~_word_mask(spans[part], words)
-            kept = list_array(offsets_of(segment_sums(stays, words.offsets)), words.to_arrow().filter(stays))
-            joined = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
-            yield struct_array(n_words=words.counts, kept_text=joined.view(pa.large_string()))
+def _cut(texts: Texts, spans: pa.ListArray) -> pa.StructArray:
+    words = texts.words()
+    stays = ~in_spans(spans, words.offsets)
+    kept = list_array(offsets_of(segment_sums(stays, words.offsets)), words.to_arrow().filter(stays))
+    joined = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
+    return struct_array(n_words=words.counts, kept_text=joined.view(pa.large_string()))
 
 
 def remove_repeated_words(
@@ -252,8 +242,7 @@ def remove_repeated_words(
 
     touched = with_spans(texts, "hits", hits).where(F.size("hits") > 0)
     repeats = merged_spans(meeting.process(touched.mapInArrow(gather, PACKS), extend, PACKS), findings)
-    marked = with_spans(documents, "removed_spans", repeats).withColumn("n_removed", covered(F.col("removed_spans")))
-    return annotate(marked, F.struct("text", "removed_spans"), _cut, "n_words bigint, kept_text string")
+    return cut_out(documents, repeats, _cut, "n_words bigint, kept_text string")
 
 
 def query_repeated_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.llm.arrays import eight_bytes_from, numpy_columns, ranges, scramble, sliding_min
+from karatline.llm.arrays import (
+    eight_bytes_from,
+    numpy_columns,
+    offsets_of,
+    ranges,
+    scramble,
+    segment_sums,
+    sliding_min,
+    struct_array,
+)
 from karatline.llm.corpus import read_documents, store, task_count
 from karatline.llm.multikey import common_prefixes, multikey_order
 from karatline.llm.packing import PACKS, Buckets
@@ -30,14 +39,14 @@ from karatline.llm.repeats import (
     FINDINGS,
     SITE,
     comparable_texts,
-    covered,
+    cut_out,
     distinct_portions,
+    in_spans,
     judge_windows,
     merged_spans,
     share_of,
     sites_of,
     text_bytes,
-    with_spans,
 )
 from karatline.llm.texts import Texts
 
@@ -145,7 +154,7 @@ def _matrix(values: pa.Array) -> np.ndarray:
 def _splitters(texts: DataFrame, suffixes: _Suffixes, size: int, buckets: int) -> np.ndarray:
     """Sorted keys that cut the anchors of `size` bytes of text into about `buckets` even ranges.
 
-    Spark sorts the sample, and only every so many of its keys reach the driver.
+    Spark sorts the sample, and only every so many of its keys are collected.
     """
     expected = size * _SAMPLED_SHARE * 2 / (suffixes.reach + 2)
     step = max(1, int(expected / (buckets * _SAMPLES_PER_BUCKET)))
@@ -204,20 +213,13 @@ def remove_repeated_bytes(
     turns = (range(first, len(splitters) + 1, passes) for first in range(passes))
     found = [_sort_ranges(texts, suffixes, splitters, chosen, findings) for chosen in turns if chosen]
     repeats = merged_spans(reduce(DataFrame.union, found), findings)
-    content, spans = F.coalesce("text", F.lit("")).cast("binary"), F.col("removed_spans")
-    return with_spans(documents, "removed_spans", repeats).withColumns(
-        {
-            "n_bytes": F.length(content).cast("bigint"),
-            "n_removed": covered(spans),
-            "kept_bytes": _without(content, spans),
-        }
-    )
+    return cut_out(documents, repeats, _cut, "n_bytes bigint, kept_bytes binary")
 
 
-def _without(content: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start))
-    return F.aggregate(gaps, F.lit(b""), lambda kept, gap: F.concat(kept, gap))
+def _cut(texts: Texts, spans: pa.ListArray) -> pa.StructArray:
+    stays = ~in_spans(spans, texts.offsets)
+    kept = Texts(texts.data[stays], offsets_of(segment_sums(stays, texts.offsets)))
+    return struct_array(n_bytes=np.diff(texts.offsets), kept_bytes=kept.to_arrow())
 
 
 def query_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
