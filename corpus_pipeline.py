@@ -1,9 +1,13 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes the session, what the stage before has kept, and the dataset's folder. All but
-the last return the columns of the documents.
+the last return the columns of the documents. To run them all:
+
+    spark-submit corpus_pipeline.py DATASET_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from karatline.llm.pii import find_personal_data, fit_detector
 from karatline.llm.quality import apply_quality_rules
 from karatline.llm.sentence_pieces import encode_pieces, load_piece_model
 from karatline.llm.simhash import drop_near_copies
+from karatline.session import build_session
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -63,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a dataset's documents into training tokens.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
