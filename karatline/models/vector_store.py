@@ -19,7 +19,7 @@ from karatline.plans.retrieval.lines import context_line
 from karatline.plans.retrieval.search import ALL_QUESTIONS, nearest_lines, question_targets
 from karatline.rules import SESSION
 from karatline.session import materialize, work_folder
-from karatline.sources.dataset import Dataset, newest, time_span
+from karatline.sources.dataset import Dataset, newest, read_if_written, time_span
 from karatline.sources.schemas import QUESTION_VECTORS
 from karatline.sources.tables import DatedTable, vector_table
 
@@ -68,8 +68,7 @@ class VectorStore:
         change = pct_change("session_open", "price_usd").alias("session_pct_change")
         lines = materialize(opened.select(*TICK_COLUMNS, change, context_line().alias("line")))
         encoder = self.encoder or self._saved_encoder(lines)
-        asked = encoder(question_lines(self.data.spark, questions)).select(*QUESTION_VECTORS.names)
-        asked.write.parquet(self.data.path("question_vectors"), mode="overwrite")
+        self._add_questions(questions, encoder)
         self.lines.append(encoder(spread(lines)).withColumn("load_no", F.lit(load_no)))
         return lines.count()
 
@@ -78,6 +77,12 @@ class VectorStore:
         target = question_targets(self.data["question_vectors"], ALL_QUESTIONS)
         return nearest_lines(lookback(self.lines.read(self.data.spark), as_of), target)
 
+    def _add_questions(self, questions: Questions, encoder: Encoder) -> None:
+        spark, path = self.data.spark, self.data.path("question_vectors")
+        missing = question_lines(spark, questions).join(read_if_written(spark, path, QUESTION_VECTORS), "topic", "anti")
+        if not missing.isEmpty():
+            encoder(missing).select(*QUESTION_VECTORS.names).write.parquet(path, mode="append")
+
     def _saved_encoder(self, lines: DataFrame) -> NetworkEncoder:
         if saved := NetworkEncoder.of_store(self.data):
             return saved

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours through a tree of k-means cells.
 
 The tree grows in depth with the vectors, so its leaves stay small and the work per probe stays
-nearly level. Its centres are a table like the vectors; nothing is gathered on the driver.
+nearly level. Its centres are a table like the vectors; they are never collected.
 """
 
 import math
