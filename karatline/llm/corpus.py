@@ -156,6 +156,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column], values: S
     return joined.withColumns({name: F.col(names[name]) for name in values}).drop(*names.values())
 
 
+def draw(rows: DataFrame, lot: Column, population: int, size: int) -> pa.Table:
+    """Up to `size` distinct rows of `population`: those whose 64-bit hash `lot` is lowest.
+
+    Rows that have no real chance are dropped where they are read, so what is gathered does not grow with the tasks.
+    """
+    hopeful = rows.withColumn("lot", lot).where(F.col("lot") / 2.0**64 + 0.5 <= 2 * size / max(population, 1))
+    return hopeful.distinct().orderBy("lot").limit(size).toArrow().sort_by("lot").drop_columns("lot")
+
+
 def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
     """At most `limit` rows: all whose positive `weight` reaches a threshold, which a small histogram yields."""
     grade = F.floor(F.log2(weight) * 16)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karatline.llm.arrays import numpy_columns
-from karatline.llm.corpus import groups_of, store
+from karatline.llm.corpus import draw, groups_of, store
 from karatline.llm.vector_bundles import angles, by_length, map_leaves, matrix_of
 
 # Covers the rounding of angles near zero.
@@ -132,7 +132,7 @@ def _local_join(nodes: DataFrame, graph: DataFrame, last_step: int, size: int, r
 def _audit_pairs(bundles: DataFrame, threshold: float, size: int) -> DataFrame:
     """By brute force, for each of `size` random vectors, its `node` with each bundle to which it has a link."""
     vectors = bundles.select("node", F.inline("members")).select("node", "member", "vector")
-    drawn = vectors.orderBy(F.xxhash64("vector")).limit(size).toArrow().combine_chunks().to_batches()
+    drawn = draw(vectors, F.xxhash64("vector"), vectors.count(), size).combine_chunks().to_batches()
     probes = {len(part["vector"][0]): part for batch in drawn for part in by_length(batch, "vector")}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

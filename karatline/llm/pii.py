@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from karatline.llm.arrays import struct_array
 from karatline.llm.boosting import BoostedTrees, fit_calibration, sigmoid
-from karatline.llm.corpus import annotate_texts, read_documents
+from karatline.llm.corpus import annotate_texts, draw, read_documents, valid_text
 from karatline.llm.pii_candidates import BASE_KINDS, KINDS, TRIGGER, Span, base_spans, candidate_spans, features
 from karatline.llm.pii_examples import Example, planted_examples
 
@@ -79,9 +79,9 @@ def fit_detector(documents: DataFrame, max_examples: int = MAX_EXAMPLES, seed: i
     """
     lot = F.xxhash64("text", F.lit(seed))
     start = F.pmod(lot, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    passages = documents.select(lot.alias("lot"), F.substring("text", start, _PASSAGE_CHARS).alias("passage")).dropna()
-    chosen = [row.passage for row in passages.orderBy("lot").take(max_examples)]
-    return Detector.fit(planted_examples(chosen, max_examples, seed))
+    passages = documents.select(lot.alias("lot"), F.substring(valid_text(), start, _PASSAGE_CHARS).alias("passage"))
+    chosen = draw(passages, F.col("lot"), documents.count(), max_examples)["passage"].drop_null()
+    return Detector.fit(planted_examples(chosen.to_pylist(), max_examples, seed))
 
 
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
