@@ -24,8 +24,6 @@ from karatline.operators.joins import look_up
 
 _STRATUM = ["source", "length_class"]
 _CLASSES_PER_DOUBLING = 8
-# Ranks are found within slots of this fraction of the log odds, so no task sorts a whole stratum.
-_SLOTS_PER_UNIT = 1024
 _ROW_NUMBER_BITS = 33
 
 
@@ -89,10 +87,11 @@ def mix_sources(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def _targets(units: DataFrame, mix: Mix) -> DataFrame:
     """Each source's `source_size` and `target`."""
-    sources = _weighted(units.groupBy("source").agg(F.sum("words").alias("source_size")), mix.weights)
+    sizes = units.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = store(_weighted(sizes, mix.weights).withColumn("pool", F.lit(0)))
     budget = F.lit(mix.volume * (sources.agg(F.sum("source_size")).first()[0] or 0))
     limit = (mix.max_copies * F.col("source_size")).cast("double")
-    shares = _capped_shares(sources.withColumn("pool", F.lit(0)), ["pool"], F.col("weight"), limit, budget)
+    shares = _capped_shares(sources, ["pool"], F.col("weight"), limit, budget)
     return shares.select("source", "source_size", F.col("share").alias("target"))
 
 
@@ -100,7 +99,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     spark = sources.sparkSession
     if isinstance(weights, Mapping):
         named = literal_frame(spark, "source string, weight double", weights.items())
-        return store(look_up(sources, named, ["source"]).fillna({"weight": 0.0}))
+        return look_up(sources, named, ["source"]).fillna({"weight": 0.0})
     # A source's place is its number within its sorted partition, after the rows of all earlier partitions.
     ordered = store(sources.orderBy(F.asc_nulls_last("source")).withColumn("number", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("part", F.shiftright("number", _ROW_NUMBER_BITS))
@@ -130,7 +129,7 @@ def _capped_shares(rows: DataFrame, keys: list[str], weight: Column, cap: Column
 
 
 def _sample_sizes(units: DataFrame, targets: DataFrame) -> DataFrame:
-    """The `sample_size` of each stratum. What rounding leaves over is passed on to the next shorter one.
+    """The `units` and `sample_size` of each stratum. What rounding leaves over is passed on to the next shorter one.
 
     A source has at most 8 strata for each of the 63 doublings of a length.
     """
@@ -150,11 +149,14 @@ def _sample_sizes(units: DataFrame, targets: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("sizes"))
     sizes = F.aggregate("strata", start, allot)["sizes"].alias("sample_size")
     sources = look_up(strata.groupBy("source").agg(listed.alias("strata")), targets, ["source"])
-    return sources.select(*targets.columns, F.inline(F.arrays_zip(F.col("strata.length_class"), sizes)))
+    return sources.select(*targets.columns, F.inline(F.arrays_zip("strata.length_class", "strata.units", sizes)))
 
 
 def _with_pareto_ranks(units: DataFrame, seed: int) -> DataFrame:
-    """Add each unit's `rank` in its stratum, from 1, given its inclusion probability as `share`."""
+    """Add each unit's `rank` in its stratum, from 1, given its inclusion probability as `share`.
+
+    A stratum is ranked in slots of the ratio. Their number and their sizes both grow only as its square root.
+    """
 
     def log_odds(chance: Column) -> Column:
         bounded = F.least(F.greatest(chance, F.lit(1e-300)), F.lit(1 - 2**-53))
@@ -162,7 +164,7 @@ def _with_pareto_ranks(units: DataFrame, seed: int) -> DataFrame:
 
     draw = (F.shiftrightunsigned(F.xxhash64(*_identity(), F.lit(seed)), 12) + 0.5) / 2**52
     ratio = F.when(F.col("share") >= 1, -1000.0).otherwise(log_odds(draw) - log_odds(F.col("share")))
-    slotted = units.withColumn("ratio", ratio).withColumn("slot", F.floor(F.col("ratio") * _SLOTS_PER_UNIT))
+    slotted = units.withColumn("ratio", ratio).withColumn("slot", F.floor(F.col("ratio") * F.sqrt("units") / 8))
     slot = [*_STRATUM, "slot"]
     earlier = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("slot")) - F.col("count")
     slots = slotted.groupBy(*slot).count().select(*slot, earlier.alias("earlier"))
