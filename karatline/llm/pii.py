@@ -54,13 +54,19 @@ class Detector:
         return cls(trees, calibration, thresholds)
 
     def find(self, text: str) -> list[tuple[str, int, int, float | None]]:
-        """All base spans, and the accepted candidates that fit between them, the longest and likeliest first."""
-        found, taken = [(*span, None) for span in base_spans(text)], np.zeros(len(text), bool)
-        for _, start, end, _ in found:
-            taken[start:end] = True
+        """All base spans, and the accepted candidates that do not overlap each other, longest and likeliest first.
+
+        A candidate may enclose a base span, but not lie inside one or cut through one.
+        """
+        base = list(base_spans(text))
+        found, extents = [(*span, None) for span in base], {span[1:] for span in base}
+        taken, inside_base = np.zeros((2, len(text) + 1), bool)
+        for span in base:
+            inside_base[span.start + 1 : span.end] = True
         for span, chance in sorted(self._accepted(text), key=lambda item: (item[0].start - item[0].end, -item[1])):
-            if not taken[span.start : span.end].any():
-                taken[span.start : span.end] = True
+            _, start, end = span
+            if not (inside_base[start] or inside_base[end] or (start, end) in extents or taken[start:end].any()):
+                taken[start:end] = True
                 found.append((*span, chance))
         return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
@@ -89,7 +95,7 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and the detector's
     `probability`. That is null for a base span, which its format alone settles. Spans come by
-    kind, in the order of `KINDS`, then by start. Base spans of different kinds may overlap, and
+    kind, in the order of `KINDS`, then by start. A base span may overlap another span, and both
     are then replaced by one mark. A text without spans, null and empty ones too, stays as it is.
     """
 

@@ -32,7 +32,10 @@ _PERSONAL = {
     "email": ["*.*@*.com", "*é##@*.org", "* [at] * [dot] com", "*(at)*.net", "* at * dot org", "*.* @ *.de"],
     "ip": ["1##.%#.#.1##", "%#[.]1##[.]%#[.]#", "2001:~~~:~~~~::~~~:~~~~", ":".join(["~~~~"] * 8), "fe80::~~~~:~~"],
     "card": ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "37## ###### #####", "34" + "#" * 13],
-    "phone": ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%# #######", "+%# %## ### ###"],
+    "phone": [
+        *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%# #######"),
+        *("+%# %## ### ###", "+1 (###) %##-####", "+1-###-%##-####"),
+    ],
     "ssn": ["%#1-%#-%###", "%#1 %# %###"],
     "iban": ["DE00 #### #### #### #### ##", "GB00^^^^" + "#" * 14, "ES00" + " ####" * 5, "FR00" + "#" * 23],
     "secret": ["~" * 32, "~" * 40, "~" * 64, "AKIA" + "^" * 16, "ghp_#" + "?" * 35, "sk-#" + "?" * 31, "#" + "?" * 23],
@@ -50,14 +53,14 @@ _LEADS = ["{} ", "{}: ", "{} is ", "{}=", "{} no. ", '{} = "']
 
 
 def planted_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[Example]:
-    """Texts in which a word of a passage has given way to a planted value, or to two. Half are personal."""
+    """Texts in which a word of a passage has given way to one to three planted values. Half are personal."""
     chance, suspect = random.Random(seed), re.compile(TRIGGER)
     carriers = [" ".join(word for word in passage.split(" ") if not suspect.search(word)) for passage in passages]
     for _ in range(count):
         carrier = chance.choice(carriers or [""])
         start, end = chance.choice([word.span() for word in re.finditer(r"\w+", carrier)] or [(0, 0)])
         text, spans = carrier[:start], []
-        for gap in ("", " ") if chance.random() < 0.3 else ("",):
+        for gap in ("", " ", " ")[: chance.choice((1, 1, 1, 2, 3))]:
             kind = chance.choice(list(_PERSONAL)) if chance.random() < 0.5 else None
             value, cue = _personal(kind, chance) if kind else _harmless(chance)
             lead = gap + (chance.choice(_LEADS).format(cue) if cue else "")

@@ -75,6 +75,8 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "ssn: 219-09-9999": "ssn: [SSN]",
         "pay GB82WEST12345698765432 soon": "pay [IBAN] soon",
         'token = "3f786850e387550fdab836ed7e6dc881de23001b"': 'token = "[SECRET]"',
+        "+1 (212) 555-0142 4111111111111111 are mine": "[PHONE] [CARD] are mine",
+        "key=3f7c4111111111111111dab836ed7e6dc881de23": "key=[SECRET]",
         "from me@10.1.2.3 only": "from [EMAIL] only",
     }
     harmless = ["my order 4111111111111112 came", "commit 3f786850e387550fdab836ed7e6dc881de23001b", "on 2024-03-15"]
