@@ -31,9 +31,9 @@ class Descent:
     """How the neighbour graph is searched.
 
     Lists start with room for `neighbours`. Each step joins neighbours of neighbours, and tries the
-    leaves of `trees` new random projection trees. The search ends once a step adds no more than the share
-    `settled` of the edges in reach and an audit of `audit_size` vectors, each against all, finds
-    `target_recall`. If that is not so after `max_steps`, anything below `min_recall` is an error.
+    leaves of `trees` new random projection trees. After `min_steps`, the search ends once a step adds no
+    more than the share `settled` of the edges in reach and an audit of `audit_size` vectors, each against
+    all, finds `target_recall`. If that is not so after `max_steps`, anything below `min_recall` is an error.
     """
 
     neighbours: int = 6
@@ -43,6 +43,7 @@ class Descent:
     audit_size: int = 2048
     target_recall: float = 0.99
     min_recall: float = 0.9
+    min_steps: int = 3
     max_steps: int = 24
 
 
@@ -74,7 +75,7 @@ def neighbour_graph(bundles: DataFrame, threshold: float, descent: Descent) -> N
         edges = store(_once(graph.where(F.col("gap") <= reach).select(*ends, "gap", "step")))
         recall = _recall(edges, needed)
         new_share = edges.agg(F.avg((F.col("step") == step).cast("double"))).first()[0] or 0.0
-        if step and new_share <= descent.settled and recall >= descent.target_recall:
+        if step + 1 >= descent.min_steps and new_share <= descent.settled and recall >= descent.target_recall:
             break
     if recall < descent.min_recall:
         raise RuntimeError(f"Recall is {recall:.3f} after {descent.max_steps} steps; allow more steps or trees.")
