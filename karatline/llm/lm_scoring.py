@@ -58,7 +58,7 @@ class Training:
     the results are averaged. Short phases come first, while the tasks could still drift apart.
     """
 
-    width: int = 8
+    width: int = 16
     stride: int = 12
     overlap: int = 4
     classes: int = 20
