@@ -58,12 +58,13 @@ def unused_name() -> str:
 def store(rows: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind `rows` at once, as they can be as large as the corpus."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, earlier)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def task_count(spark: SparkSession, work: float, most: float, least: float = 1) -> int:

@@ -26,7 +26,7 @@ from karatline.llm.arrays import (
     scramble,
     struct_array,
 )
-from karatline.llm.corpus import PORTION_BYTES, annotate, attach, document_portions, store
+from karatline.llm.corpus import PORTION_BYTES, annotate, attach, document_portions, store, task_count
 from karatline.llm.packing import Buckets
 from karatline.llm.texts import Texts, text_portions
 
@@ -37,6 +37,7 @@ SITE = [*PLACE, ("min_lead", pa.uint8()), ("max_lead", pa.uint8())]
 FINDINGS = pa.schema([*PLACE, ("length", pa.int32()), ("window", pa.large_binary())])
 
 _SHARE_STEPS = 1 << 30
+_BYTES_WORTH_A_TASK = 1 << 16
 
 
 def _identity() -> dict[str, Column]:
@@ -54,6 +55,10 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def bucket_count(texts: DataFrame, size: float, bytes_per_bucket: int) -> int:
+    return task_count(texts.sparkSession, size, bytes_per_bucket, least=_BYTES_WORTH_A_TASK)
+
+
 def share_of(texts: DataFrame, share: float) -> DataFrame:
     """The same random share of the documents on every run, for planning how to spread the work."""
     return texts.where(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(_SHARE_STEPS)) < share * _SHARE_STEPS)

@@ -21,6 +21,8 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 FINGERPRINTS_PER_INDEX = 200_000
 
+_ENTRIES_WORTH_A_TASK = 256
+
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add `fingerprint`, the 64 bits of the text's SimHash as a bigint.
@@ -123,7 +125,7 @@ def close_fingerprints(
             yield pa.record_batch({"left": nodes[members], "right": nodes[roots]})
 
     entries = fingerprints.count() * (max_distance + 1)
-    shards = task_count(fingerprints.sparkSession, entries, fingerprints_per_index)
+    shards = task_count(fingerprints.sparkSession, entries, fingerprints_per_index, least=_ENTRIES_WORTH_A_TASK)
     return (
         _candidate_groups(fingerprints, max_distance + 1, fingerprints_per_index)
         .select("fingerprint", F.xxhash64("mask", "shared").alias("group"))

@@ -32,13 +32,14 @@ from karatline.llm.arrays import (
     sliding_min,
     struct_array,
 )
-from karatline.llm.corpus import heaviest, read_documents, store, task_count
+from karatline.llm.corpus import heaviest, read_documents, store
 from karatline.llm.packing import PACKS, Buckets
 from karatline.llm.repeats import (
     FINDINGS,
     PLACE,
     SITE,
     certain,
+    bucket_count,
     comparable_texts,
     covered,
     cut_out,
@@ -217,11 +218,11 @@ def remove_repeated_words(
     """
     if not 2 <= window <= 510:
         raise ValueError("window must be from 2 to 510 words.")
-    spark, texts, block = documents.sparkSession, comparable_texts(documents), window // 2
+    texts, block = comparable_texts(documents), window // 2
     size = text_bytes(texts)
     crowds = _crowded_blocks(texts, block, bytes_per_bucket / _BYTES_PER_HIT)
-    index = Buckets(_PROBES, task_count(spark, size, bytes_per_bucket))
-    findings = Buckets(FINDINGS, task_count(spark, size, 2 * bytes_per_bucket))
+    index = Buckets(_PROBES, bucket_count(texts, size, bytes_per_bucket))
+    findings = Buckets(FINDINGS, bucket_count(texts, size, 2 * bytes_per_bucket))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return index.pack(_probes(batches, block, crowds, index))
@@ -232,7 +233,7 @@ def remove_repeated_words(
     hits = merged_spans(index.process(texts.mapInArrow(probe, PACKS), match, PACKS), findings)
     # A run of hits has a site about every half block.
     sites = hits.agg(F.sum(F.size("spans") + 2 * covered(F.col("spans")) / block)).first()[0] or 0
-    meeting = Buckets(_HITS, task_count(spark, sites * _BYTES_PER_HIT, 2 * bytes_per_bucket))
+    meeting = Buckets(_HITS, bucket_count(texts, sites * _BYTES_PER_HIT, 2 * bytes_per_bucket))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return meeting.pack(_sites(batches, window, crowds, meeting))

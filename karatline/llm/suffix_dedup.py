@@ -32,12 +32,13 @@ from karatline.llm.arrays import (
     sliding_min,
     struct_array,
 )
-from karatline.llm.corpus import read_documents, store, task_count
+from karatline.llm.corpus import read_documents, store
 from karatline.llm.multikey import common_prefixes, multikey_order
 from karatline.llm.packing import PACKS, Buckets
 from karatline.llm.repeats import (
     FINDINGS,
     SITE,
+    bucket_count,
     comparable_texts,
     cut_out,
     distinct_portions,
@@ -207,9 +208,9 @@ def remove_repeated_bytes(
         raise ValueError(f"window must be from {_LEADING + 1} to {_LEADING + 255} bytes.")
     texts, suffixes = comparable_texts(documents), _Suffixes(window)
     size = text_bytes(texts)
-    wanted = min(task_count(documents.sparkSession, size, bytes_per_bucket), MAX_BUCKETS)
+    wanted = min(bucket_count(texts, size, bytes_per_bucket), MAX_BUCKETS)
     splitters = _splitters(texts, suffixes, size, wanted)
-    findings = Buckets(FINDINGS, task_count(documents.sparkSession, size, 4 * bytes_per_bucket))
+    findings = Buckets(FINDINGS, bucket_count(texts, size, 4 * bytes_per_bucket))
     turns = (range(first, len(splitters) + 1, passes) for first in range(passes))
     found = [_sort_ranges(texts, suffixes, splitters, chosen, findings) for chosen in turns if chosen]
     repeats = merged_spans(reduce(DataFrame.union, found), findings)
