@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from karatline.functions.prices import is_finite, is_spike, pct_change, spike_pattern
 from karatline.functions.statistics import quantile_estimates
 from karatline.functions.times import floor_time, period_number, shift
-from karatline.operators.bars import TICK_COLUMNS, tick_changes, tick_order, tick_spikes, ticks, with_returns
+from karatline.operators.bars import TICK_COLUMNS, closes, tick_changes, tick_order, tick_spikes, ticks, with_returns
 from karatline.operators.joins import look_up
 from karatline.operators.series import as_of_join
 from karatline.rules import FRESHNESS, IMPLAUSIBLE_PCT, POLL_INTERVAL, RUN_INTERVAL, SPIKE_PCT
@@ -112,22 +112,13 @@ def spike_follow_through(prices: DataFrame) -> DataFrame:
 def coordinated_spikes(prices: DataFrame) -> DataFrame:
     """For each poll with a spike: was it isolated to one of its metals, partial or coordinated?
 
-    The prices are read once. Members, poll starts and closes all use the same column of the same
-    unfiltered aggregate, so Spark shares its shuffle among them.
+    Members and poll starts share one scan and its shuffle. The closes have a scan of their own,
+    because they shrink to bars before theirs, which is cheaper than sending whole ticks along.
     """
-    tick, bucket = F.struct("ingestion_timestamp", "event_id", "price_usd"), F.col("bucket")
-    quotes = (
-        ticks(prices)
-        .groupBy("airflow_run_id", "metal", floor_time("ingestion_timestamp", POLL_INTERVAL))
-        .agg(F.max(tick).alias("last"))
-        .withColumn("bucket", floor_time("last.ingestion_timestamp", POLL_INTERVAL))
-    )
-    closing = quotes.groupBy("metal", bucket.alias("bar_start")).agg(F.max("last")["price_usd"].alias("close_price"))
-    returns = with_returns(closing).where(F.col("return_pct").isNotNull())
-    # Rows without a run id get no start, and so meet no return.
-    joined_at = F.min(F.when(F.col("airflow_run_id").isNotNull(), bucket)).alias("joined_at")
-    members = quotes.groupBy("airflow_run_id", "metal").agg(joined_at).where(F.col("joined_at").isNotNull())
+    joined_at = floor_time(F.min("ingestion_timestamp"), POLL_INTERVAL).alias("joined_at")
+    members = ticks(prices).groupBy("airflow_run_id", "metal").agg(joined_at).dropna()
     polls = members.groupBy("airflow_run_id").agg(F.min("joined_at").alias("bar_start"))
+    returns = with_returns(closes(prices)).where(F.col("return_pct").isNotNull())
     compared = (
         look_up(members, polls, ["airflow_run_id"])
         .join(returns, ["metal", "bar_start"])

@@ -55,7 +55,8 @@ def requested_prices(
     rate_key = json_key(F.concat(F.lit(_RATE_PREFIX), F.col("metal")))
     return (
         polls.select("*", F.posexplode_outer(asked).alias("entry_no", "metal"))
-        .withColumn("listed", F.coalesce(F.map_contains_key("rates", rate_key), F.lit(False)))
-        .withColumn("price_usd", json_number(F.try_element_at("rates", rate_key)))
-        .drop("rates", "body", "metals")
+        .withColumn("rate", F.try_element_at("rates", rate_key))
+        .withColumn("listed", F.col("rate").isNotNull() | F.map_contains_key("rates", rate_key).eqNullSafe(True))
+        .withColumn("price_usd", json_number(F.col("rate")))
+        .drop("rate", "rates", "body", "metals")
     )

@@ -1,13 +1,14 @@
 """The fetch job: landed provider responses become one message per requested metal."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from karatline.rules import MAIN_METALS
-from karatline.session import cached, work_folder
+from karatline.session import cached, side_by_side, work_folder
 from karatline.sources.dataset import Dataset, stream_files
 from karatline.sources.messages import FIELDS, decode_messages, encode_payload
 from karatline.sources.polls import ACCEPTED, check_polls, requested_prices
@@ -59,8 +60,9 @@ def start_publishing(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(requested_prices(check_polls(batch), default_metals)) as entries:
-            topic.publish(poll_messages(entries), checkpoint, batch_id)
-            write_batch(poll_problems(entries), f"{folder}/problems", batch_id)
+            send = partial(topic.publish, poll_messages(entries), checkpoint)
+            report = partial(write_batch, poll_problems(entries), f"{folder}/problems")
+            side_by_side(batch.sparkSession, lambda write: write(batch_id), [send, report])
 
     responses = stream_files(spark, responses_path, POLL_RESPONSES, pace.batch_size)
     return [start(responses.writeStream.foreachBatch(publish), checkpoint, pace)]

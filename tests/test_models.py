@@ -111,7 +111,10 @@ def test_a_refreshed_store_has_every_price_once_in_one_space(request, spark, dat
     rows = store.to_pandas()
     lines = rows.round({"price_usd": 2}).drop_duplicates(["metal", "ingestion_timestamp", "price_usd"])
     assert len(np.unique(matrix(rows["embedding"]), axis=0)) >= 0.99 * len(lines)
-    assert closeness_within_metals(rows.sample(min(len(rows), 2000), random_state=0)) > 0.05
+    first, second = (rows[rows["load_no"] == load].sample(1000, replace=True, random_state=0) for load in (1, 2))
+    cosines = matrix(first["embedding"]) @ matrix(second["embedding"]).T
+    same_metal = first["metal"].to_numpy()[:, None] == second["metal"].to_numpy()
+    assert cosines[same_metal].mean() - cosines[~same_metal].mean() > 0.05
 
 
 def test_a_refresh_appends_only_what_is_missing_with_the_saved_encoder(spark, tmp_path, monkeypatch):

@@ -61,6 +61,10 @@ def feed(spark, monitor, folder, *batches):
     wait_for(monitor.start(spark, FolderTopic(str(folder / "topic")), str(folder), ONE_FILE_AT_A_TIME))
 
 
+def lose_the_connection(*_):
+    raise RuntimeError("lost the connection")
+
+
 def in_arrival_order(messages):
     return list(batched(messages, len(messages) // 4 + 1))
 
@@ -160,16 +164,13 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_when_prices_resume(spark,
 
 
 def test_a_batch_that_fails_at_its_very_end_is_replayed_without_repeating_alerts(spark, tmp_path, monkeypatch):
-    def fail(*_):
-        raise RuntimeError("lost the connection")
-
     monitor = alerts.SPIKE_ALERTS
     feed(spark, monitor, tmp_path, [message(1, "XAU", 100, at(0)), message(2, "XAU", 110, at(8))])
     # The message in between takes the alert from the one after it.
     in_between = message(3, "XAU", 110, at(4), delay=5)
     second = [in_between, message(4, "XAU", 99, at(60)), message(5, "XAU", 1, at(0), delay=60)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "write_note", fail)
+        patch.setattr(files, "write_note", lose_the_connection)
         feed(spark, monitor, tmp_path, second)
 
     feed(spark, monitor, tmp_path, [message(6, "XAU", 99, at(200))])
@@ -198,7 +199,7 @@ def test_a_publisher_that_fails_after_sending_does_not_send_again(spark, tmp_pat
     landing, topic, parsed = tmp_path / "landing", FolderTopic(str(tmp_path / "topic")), []
     land(landing, "poll_responses", [[response(1, at(0), None, XAU=1, XAG=2)]])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(publish, "write_batch")
+        patch.setattr(publish, "write_batch", lose_the_connection)
         wait_for(start_publishing(spark, str(landing), topic, str(tmp_path)))
     sent = topic.read(spark).inputFiles()
 

@@ -56,8 +56,8 @@ def test_coordinated_spikes_need_more_than_the_threshold_and_ties_go_to_the_smal
     assert_same_rows(spikes.coordinated_spikes(table), [(run, at(5), *rest) for run, *rest in expected])
 
 
-def test_coordinated_spikes_read_the_prices_once(spark, sample):
-    assert executed_plan(spikes.query_coordinated_spikes(spark, sample)).count("FileScan") == 1
+def test_coordinated_spikes_scan_once_for_polls_and_once_for_closes(spark, sample):
+    assert executed_plan(spikes.query_coordinated_spikes(spark, sample)).count("FileScan") == 2
 
 
 def test_momentum_accelerates_only_if_the_second_half_is_strictly_larger(spark):
