@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from karatline.llm.arrays import list_array, offsets_of, segment_sums, struct_array
 from karatline.llm.attention import END, Adam, AttentionNetwork, Windows
 from karatline.llm.corpus import (
+    PORTION_BYTES,
     annotate,
     annotate_texts,
     document_portions,
@@ -38,7 +39,7 @@ MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 64
 
 # The larger a portion, the smaller the share of its words that are distinct.
-_PORTION_BYTES = 8 << 20
+_TEXT_PORTION_BYTES = 8 << 20
 _ENCODED_PORTION_BYTES = 4 << 20
 _WINDOWS_AT_A_TIME = 1024
 _MIN_STEPS_PER_PORTION = 64
@@ -107,9 +108,12 @@ class LanguageModel:
 
 def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of some texts, the number of each occurrence, and the offsets of each text's."""
-    words = Texts.of(texts).lowered().words()
-    coded = words.to_arrow().dictionary_encode()
-    return coded.dictionary.cast(pa.binary()), np.asarray(coded.indices), words.offsets
+    # Arrow would otherwise hold on to the large tables of the portions before.
+    pa.default_memory_pool().release_unused()
+    parts = (Texts.of(texts[part]).lowered().words() for part in text_portions(texts, PORTION_BYTES))
+    spellings, counts = zip(*((words.to_arrow().cast(pa.binary()), words.counts) for words in parts))
+    coded = pa.concat_arrays(spellings).dictionary_encode()
+    return coded.dictionary, np.asarray(coded.indices), offsets_of(np.concatenate(counts))
 
 
 def _unpacked(batches: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,7 +128,7 @@ def count_words(documents: DataFrame) -> WordCounts:
     """Count the words of all texts. Tasks add up their own first, so a frequent word is no hot key."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for part in document_portions(batches, _PORTION_BYTES):
+        for part in document_portions(batches, _TEXT_PORTION_BYTES):
             distinct, numbers, _ = _numbered_words(part["text"])
             yield pa.table({"word": distinct, "tally": np.bincount(numbers)})
 
@@ -159,7 +163,7 @@ def encode_documents(
         )
 
     fields = "subword_ids binary, words struct<count: bigint, common: double, rare: array<binary>>"
-    encoded = annotate_texts(documents, measure, fields, _PORTION_BYTES).drop("text")
+    encoded = annotate_texts(documents, measure, fields, _TEXT_PORTION_BYTES).drop("text")
     return store(encoded.withColumn("words", F.col("words").withField("row", F.monotonically_increasing_id())))
 
 
