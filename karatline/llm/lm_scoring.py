@@ -59,7 +59,7 @@ class Training:
     the results are averaged. Short phases come first, while the tasks could still drift apart.
     """
 
-    width: int = 16
+    width: int = 8
     stride: int = 12
     overlap: int = 4
     classes: int = 20
