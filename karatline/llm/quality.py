@@ -22,6 +22,8 @@ class QualityRules:
 
     The limits on symbols and lines are those of Rae et al., "Scaling Language Models" (2021).
     Those on n-grams, by length, are twice theirs, because first occurrences count here too.
+    Lines that recur have their own limit and are allowed for on top of those, or a short text
+    would fail for a heading that returns at its end.
     """
 
     min_words: int = 50
@@ -41,13 +43,13 @@ class QualityRules:
 
     def faults(self) -> dict[str, Column]:
         """Each rule by name, with the condition under which a text breaks it."""
-        chars = F.col("word_chars")
+        chars, in_lines = F.col("word_chars"), F.col("recurring_line_chars")
         return {
             **self.base_faults(),
             "symbols": F.col("n_symbols") > self.max_symbols_per_word * F.col("n_words"),
             "dup_line_chars": F.col("dup_line_chars") > self.max_dup_line_char_share * chars,
             **{
-                f"dup_{length}gram_chars": F.col(f"dup_{length}gram_chars") > share * chars
+                f"dup_{length}gram_chars": F.col(f"dup_{length}gram_chars") > share * chars + in_lines
                 for length, share in self.max_dup_ngram_char_shares.items()
             },
         }
@@ -58,6 +60,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
     - `n_words`, `word_chars` (code points in words) and `n_symbols` (characters of `SYMBOLS`);
     - `n_lines` (lines with a word), and `n_dup_lines` and `dup_line_chars` for those equal to an earlier one;
+    - `recurring_line_chars`: the characters of all lines that occur twice or more, the first time included;
     - `n_repeat_words`: words inside a sequence of three that occurs twice or more, the first time included;
     - `dup_<n>gram_chars`: the characters of such words for each length of the rules;
     - `failed_rules` (their names), `base_failed` (too short, or mostly repeated words) and `kept`.
@@ -67,7 +70,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     """
     lengths = sorted({REPEAT_WORDS, *rules.max_dup_ngram_char_shares})
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "dup_line_chars", "n_repeat_words"]
-    names += [f"dup_{length}gram_chars" for length in lengths]
+    names += ["recurring_line_chars", *(f"dup_{length}gram_chars" for length in lengths)]
 
     def measure(texts: pa.Array) -> pa.StructArray:
         measures = _measures(Texts.of(texts).words(), lengths)
@@ -133,6 +136,7 @@ def _line_measures(words: Words, chars: np.ndarray) -> dict[str, np.ndarray]:
         "n_lines": np.diff(offsets),
         "n_dup_lines": segment_sums(repeated, offsets),
         "dup_line_chars": segment_sums(sizes * repeated, offsets),
+        "recurring_line_chars": segment_sums(sizes * _is_repeated(keys), offsets),
     }
 
 

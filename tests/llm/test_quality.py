@@ -63,6 +63,15 @@ def test_each_rule_rejects_just_beyond_its_limit(spark):
     assert [failed[n] for n in (2, 4, 6, 8)] == [["too_short"], ["dup_10gram_chars"], ["dup_line_chars"], ["symbols"]]
 
 
+def test_a_recurring_line_is_judged_by_the_line_rule_alone(spark):
+    heading, body = prose(1, 12), prose(2, 60)
+    texts = {1: f"{heading}\n{body}\n{heading}", 2: f"{heading} {body} {heading}", 3: f"{heading}\n" * 4 + body}
+    judged = {row.doc_id: row for row in apply_quality_rules(corpus(spark, texts.items())).collect()}
+    assert judged[1].kept and judged[1].recurring_line_chars == 2 * len(heading.replace(" ", ""))
+    assert judged[1].dup_10gram_chars == judged[2].dup_10gram_chars and "dup_10gram_chars" in judged[2].failed_rules
+    assert judged[3].failed_rules == ["dup_line_chars"]
+
+
 def test_rules_can_be_changed(spark):
     rules = QualityRules(min_words=1, max_dup_ngram_char_shares={2: 0.5})
     judged = apply_quality_rules(corpus(spark, [(1, "a b c a b"), (2, "a b c d")]), rules)
