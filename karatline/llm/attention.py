@@ -6,6 +6,9 @@ the key projection folds into the query's, and the output projection into the va
 symbol is predicted in two steps, a frequency class and then a member of it (Mikolov et al., 2011),
 each by a softmax that starts from the symbols' frequencies in the corpus.
 
+An input need not be the symbol itself: there may be further embeddings, which the caller uses for a
+symbol together with the one before it.
+
 The model is as small as it is because every token of the corpus goes through it, forwards and back.
 """
 
@@ -37,13 +40,19 @@ class Windows:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, symbols: np.ndarray, offsets: np.ndarray, stride: int, overlap: int) -> tuple[Self, np.ndarray]:
-        """The windows of texts that lie end to end, and the offsets of each text's windows."""
+    def of(
+        cls, symbols: np.ndarray, offsets: np.ndarray, stride: int, overlap: int, inputs: np.ndarray | None = None
+    ) -> tuple[Self, np.ndarray]:
+        """The windows of texts that lie end to end, and the offsets of each text's windows.
+
+        Later positions see each symbol as its entry in `inputs`, or else as itself.
+        """
         lengths = np.diff(offsets)
         rows = offsets_of(lengths // stride + 1)
         places = ranges(rows[:-1] * stride, lengths)
         seen, targets = np.full((rows[-1], stride), END, np.int16), np.full((rows[-1], stride), -1, np.int16)
-        seen.reshape(-1)[1:][places] = targets.reshape(-1)[places] = symbols
+        seen.reshape(-1)[1:][places] = symbols if inputs is None else inputs
+        targets.reshape(-1)[places] = symbols
         targets.reshape(-1)[rows[:-1] * stride + lengths] = END
         earlier = np.roll(seen[:, stride - overlap :], 1, axis=0)
         earlier[rows[:-1]] = END
@@ -78,9 +87,14 @@ class _Activations(NamedTuple):
 
 
 class AttentionNetwork:
-    """The shape of the model, for symbols with the given positive `frequencies`. Its weights are one flat vector."""
+    """The shape of the model, for symbols with the given positive `frequencies`. Its weights are one flat vector.
 
-    def __init__(self, frequencies: np.ndarray, width: int, stride: int, overlap: int, classes: int) -> None:
+    The `extra_inputs` are numbered after the symbols. They have embeddings but are never predicted.
+    """
+
+    def __init__(
+        self, frequencies: np.ndarray, width: int, stride: int, overlap: int, classes: int, extra_inputs: int = 0
+    ) -> None:
         self.width, self.stride, self.overlap = width, stride, overlap
         roots = np.sqrt(frequencies)
         grades = ((np.cumsum(roots) - roots) / roots.sum() * classes).astype(np.intp)
@@ -90,8 +104,8 @@ class AttentionNetwork:
         self._class_priors = (totals / totals.sum()).astype(np.float32)
         self._symbol_priors = (frequencies / totals[self._class_of]).astype(np.float32)
         self._distances = np.arange(overlap, overlap + stride)[:, None] - np.arange(overlap + stride)
-        table, square = (len(frequencies), width), (width, width)
-        self._shapes = [table, square, square, (overlap + stride,), (len(totals), width), table]
+        inputs, outputs, square = (len(frequencies) + extra_inputs, width), (len(frequencies), width), (width, width)
+        self._shapes = [inputs, square, square, (overlap + stride,), (len(totals), width), outputs]
         self._bounds = np.cumsum([np.prod(shape) for shape in self._shapes]).tolist()
 
     def initial_weights(self, seed: int) -> np.ndarray:

@@ -5,7 +5,7 @@ Both models see a text as its words, with A to Z in lower case, followed by an e
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.llm.arrays import list_array, offsets_of, segment_sums, struct_array
+from karatline.llm.alphabet import NO_PAIR, PAIR_KEYS, Alphabet
+from karatline.llm.arrays import list_array, numpy_columns, offsets_of, segment_sums, struct_array
 from karatline.llm.attention import END, Adam, AttentionNetwork, Windows
 from karatline.llm.corpus import (
     PORTION_BYTES,
@@ -44,6 +45,8 @@ _ENCODED_PORTION_BYTES = 4 << 20
 _WINDOWS_AT_A_TIME = 1024
 _MIN_STEPS_PER_PORTION = 64
 _WEIGHT_SLICES = 16
+# A rarer pair would learn too little to be a better input than its last subword.
+_MIN_PAIR_COUNT = 256
 
 
 @dataclass(frozen=True)
@@ -52,24 +55,28 @@ class Training:
 
     Embeddings have an even `width`, and a window has `overlap` old and `stride` new tokens. The
     `max_symbols` most frequent subwords have weights of their own. The others share one symbol,
-    whose probability they divide by their frequencies.
+    whose probability they divide by their frequencies. Up to `max_pairs` frequent pairs of subwords
+    within a word have embeddings too.
 
     Training is one pass over all documents, in `phases` of (share of the documents, learning
     rate). In a phase every task descends from the same weights over its own documents, and
     the results are averaged. Short phases come first, while the tasks could still drift apart.
     """
 
-    width: int = 8
+    width: int = 16
     stride: int = 12
     overlap: int = 4
     classes: int = 20
     max_symbols: int = 2_048
-    phases: tuple[tuple[float, float], ...] = ((1 / 64, 0.04), (7 / 64, 0.03), (56 / 64, 0.015))
+    max_pairs: int = 2_048
+    phases: tuple[tuple[float, float], ...] = ((1 / 64, 0.04), (7 / 64, 0.04), (24 / 64, 0.03), (32 / 64, 0.02))
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.width % 2 or self.overlap > self.stride or self.classes > 256 or self.max_symbols > 32_000:
-            raise ValueError("Needs an even width, overlap <= stride, classes <= 256 and max_symbols <= 32000.")
+        if self.width % 2 or self.overlap > self.stride or self.classes > 256:
+            raise ValueError("Needs an even width, overlap <= stride and classes <= 256.")
+        if self.max_symbols + self.max_pairs > 32_000:
+            raise ValueError("max_symbols and max_pairs may add up to 32000 at most.")
 
 
 @dataclass(frozen=True)
@@ -84,16 +91,15 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network with its weights; and for each subword id its symbol and the log of its share of that symbol."""
+    """The network with its weights, and the alphabet in which it sees subwords."""
 
-    id_type: np.dtype
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    alphabet: Alphabet
     network: AttentionNetwork
     weights: np.ndarray
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[Windows, np.ndarray]:
-        return Windows.of(self.symbols.take(ids), offsets, self.network.stride, self.network.overlap)
+        symbols, inputs = self.alphabet.symbols.take(ids), self.alphabet.inputs(ids)
+        return Windows.of(symbols, offsets, self.network.stride, self.network.overlap, inputs)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of texts whose subword ids lie end to end."""
@@ -102,7 +108,7 @@ class LanguageModel:
         for start in range(0, len(windows), _WINDOWS_AT_A_TIME):
             batch = slice(start, start + _WINDOWS_AT_A_TIME)
             logs[batch] = self.network.log_probabilities(self.weights, windows[batch])
-        shares = segment_sums(self.log_shares.take(ids), offsets, np.float64)
+        shares = segment_sums(self.alphabet.log_shares.take(ids), offsets, np.float64)
         return (segment_sums(logs.ravel(), rows * self.network.stride, np.float64) + shares) / math.log(10)
 
 
@@ -172,15 +178,16 @@ def fit_language_model(encoded: DataFrame, subwords: Subwords, training: Trainin
 
     As with any parallel descent, the weights depend a little on how the documents are partitioned.
     """
-    frequencies = _subword_frequencies(encoded, subwords.id_type, len(subwords))
-    own = np.argsort(-frequencies, kind="stable")[: min(training.max_symbols, len(frequencies) - 1)]
-    symbols = np.full(len(frequencies), len(own) + 1, np.int16)
-    symbols[own] = np.arange(1, len(own) + 1)
-    totals = np.bincount(symbols, frequencies)
+    # A little is added to every count, so that no subword is impossible.
+    frequencies = _tallies(encoded, subwords.id_type, np.asarray, len(subwords)) + 0.1
+    alphabet = Alphabet.of(subwords, frequencies, training.max_symbols)
+    pair_counts = _tallies(encoded, subwords.id_type, alphabet.pair_keys, PAIR_KEYS)
+    pair_counts[NO_PAIR] = 0
+    pairs = np.argsort(-pair_counts, kind="stable")[: min(training.max_pairs, (pair_counts >= _MIN_PAIR_COUNT).sum())]
+    totals = np.bincount(alphabet.symbols, frequencies)
     totals[END] = encoded.count() + 1
-    network = AttentionNetwork(totals, training.width, training.stride, training.overlap, training.classes)
-    log_shares = np.log(frequencies / totals[symbols]).astype(np.float32)
-    model = LanguageModel(subwords.id_type, symbols, log_shares, network, network.initial_weights(training.seed))
+    network = AttentionNetwork(totals, training.width, training.stride, training.overlap, training.classes, len(pairs))
+    model = LanguageModel(replace(alphabet, pairs=pairs), network, network.initial_weights(training.seed))
 
     lot, done = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(training.seed)), 11) / 2**53, 0.0
     for share, rate in training.phases:
@@ -189,19 +196,20 @@ def fit_language_model(encoded: DataFrame, subwords: Subwords, training: Trainin
     return model
 
 
-def _subword_frequencies(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
-    """How often each subword occurs, and a little more, so that none is impossible."""
+def _tallies(
+    encoded: DataFrame, id_type: np.dtype, keys_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """How often each number below `size` occurs among those that `keys_of` makes of all subword ids."""
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for ids, _ in _unpacked((batch[0] for batch in batches), id_type):
-            counts += np.bincount(ids, minlength=size)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "tally": counts[counts > 0]})
+            counts += np.bincount(keys_of(ids), minlength=size)
+        yield pa.record_batch({"key": np.flatnonzero(counts), "tally": counts[counts > 0]})
 
-    partial, frequencies = encoded.select("subword_ids").mapInArrow(tallies, "id bigint, tally bigint"), np.zeros(size)
-    for number, tally in partial.groupBy("id").sum("tally").collect():
-        frequencies[number] = tally
-    return frequencies + 0.1
+    partial = encoded.select("subword_ids").mapInArrow(count, "key bigint, tally bigint")
+    summed = partial.groupBy("key").agg(F.sum("tally").alias("tally")).toArrow()
+    return np.bincount(*numpy_columns(summed, "key", "tally"), minlength=size)
 
 
 def _trained(model: LanguageModel, encoded: DataFrame, rate: float, seed: int) -> LanguageModel:
@@ -210,7 +218,7 @@ def _trained(model: LanguageModel, encoded: DataFrame, rate: float, seed: int) -
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, weights, seen = model.network, model.weights, 0
         optimiser, chance = Adam(len(weights), rate), np.random.default_rng(seed)
-        for ids, offsets in _unpacked((batch[0] for batch in batches), model.id_type):
+        for ids, offsets in _unpacked((batch[0] for batch in batches), model.alphabet.id_type):
             windows, _ = model.windows(ids, offsets)
             steps = max(len(windows) // _WINDOWS_AT_A_TIME, min(_MIN_STEPS_PER_PORTION, len(windows) // 16), 1)
             for rows in np.array_split(chance.permutation(len(windows)), steps):
@@ -237,7 +245,7 @@ def score_documents(encoded: DataFrame, model: LanguageModel, counts: WordCounts
     """
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        for ids, offsets in _unpacked(batches, model.id_type):
+        for ids, offsets in _unpacked(batches, model.alphabet.id_type):
             yield struct_array(n_subwords=np.diff(offsets) + 1, score=model.log10_probabilities(ids, offsets))
 
     row, rare_known, rare_score = (unused_name() for _ in range(3))

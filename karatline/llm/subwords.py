@@ -24,6 +24,8 @@ class Subwords:
         self._ranks = {base64.b64decode(spelling): int(rank) for spelling, rank in entries}
         self._lengths = np.zeros(max(self._ranks.values()) + 1, np.int64)
         self._lengths[list(self._ranks.values())] = list(map(len, self._ranks))
+        self.continues_word = np.ones(len(self._lengths), bool)
+        self.continues_word[[rank for spelling, rank in self._ranks.items() if spelling.startswith(b" ")]] = False
         self.id_type = np.min_scalar_type(len(self._lengths))
 
     def __len__(self) -> int:

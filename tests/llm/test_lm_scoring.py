@@ -1,11 +1,13 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from karatline.llm.alphabet import NO_PAIR, Alphabet
 from karatline.llm.attention import END, AttentionNetwork, Windows
 from karatline.llm.lm_scoring import (
     count_words,
@@ -81,6 +83,20 @@ def test_words_get_the_same_subwords_together_and_alone():
     assert subwords.of(pa.array(words)).to_pylist() == [subwords.of(pa.array([word]))[0].as_py() for word in words]
 
 
+def test_pairs_stay_inside_words_and_never_show_a_token_before_it_is_scored():
+    subwords = Subwords()
+    words = subwords.of(pa.array([word.encode() for word in prose(1, 30).split()]))
+    ids, starts = np.asarray(words.values), np.asarray(words.offsets)[:-1]
+    plain = Alphabet.of(subwords, np.bincount(ids, minlength=len(subwords)) + 0.1, max_symbols=100)
+    paired = replace(plain, pairs=np.setdiff1d(plain.pair_keys(ids), NO_PAIR))
+    symbols, inputs = plain.inputs(ids), paired.inputs(ids)
+    assert np.flatnonzero(inputs == symbols).tolist() == starts.tolist()
+    assert np.unique(np.delete(inputs, starts)).tolist() == list(range(102, 102 + len(paired.pairs)))
+    assert all(paired.inputs(ids[:end]).tolist() == inputs[:end].tolist() for end in range(len(ids)))
+    window, _ = Windows.of(symbols, np.array([0, len(ids)]), len(ids) + 1, 0, inputs)
+    assert window.inputs.tolist() == [[END, *inputs]] and window.targets.tolist() == [[*symbols, END]]
+
+
 def test_sample_has_the_plain_baseline_and_a_model_that_generalises(spark, sample):
     texts, rows = dict(sample_rows(sample)), query_document_scores(spark, sample).collect()
     held_out = {number for number in texts if zlib.crc32(str(number).encode()) % 7 == 2}
