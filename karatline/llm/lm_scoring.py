@@ -63,10 +63,10 @@ class Training:
     the results are averaged. Short phases come first, while the tasks could still drift apart.
     """
 
-    width: int = 16
+    width: int = 12
     stride: int = 12
     overlap: int = 4
-    classes: int = 20
+    classes: int = 12
     max_symbols: int = 2_048
     max_pairs: int = 2_048
     phases: tuple[tuple[float, float], ...] = ((1 / 64, 0.04), (7 / 64, 0.04), (24 / 64, 0.03), (32 / 64, 0.02))
