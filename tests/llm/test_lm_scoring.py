@@ -18,6 +18,7 @@ from karatline.llm.lm_scoring import (
 )
 from karatline.llm.subwords import Subwords
 from tests.llm.support import corpus, lower_ascii, odd_documents, prose, sample_rows, with_clashes, words_of
+from tests.support import shared_dataset
 
 SYMBOLS = 9
 NETWORK = AttentionNetwork(np.arange(SYMBOLS, 0, -1.0), width=4, stride=4, overlap=2, classes=3)
@@ -112,6 +113,12 @@ def test_sample_has_the_plain_baseline_and_a_model_that_generalises(spark, sampl
     assert sum(row.score for row in rows if row.held_out) > 0.85 * (tallies * np.log10(tallies / tallies.sum())).sum()
 
 
+def test_with_enough_text_the_model_predicts_held_out_documents_better_than_word_counts(spark):
+    held_out = query_document_scores(spark, shared_dataset("sf0.1")).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert score > base_score
+
+
 @pytest.mark.parametrize("training", [[], [(n, prose(n, 300)) for n in range(200)] + odd_documents()[:12]], ids=len)
 def test_odd_rows_with_few_common_words(spark, training):
     rows = [*odd_documents(), (20, prose(500, 200)), (21, prose(500, 200)[::-1])]
