@@ -18,7 +18,7 @@ from karatline.plans.market.snapshot import lookback
 from karatline.plans.retrieval.lines import context_line
 from karatline.plans.retrieval.search import ALL_QUESTIONS, nearest_lines, question_targets
 from karatline.rules import SESSION
-from karatline.session import materialize, work_folder
+from karatline.session import DENSE_COMPRESSION, materialize, work_folder
 from karatline.sources.dataset import Dataset, newest, read_if_written, time_span
 from karatline.sources.schemas import QUESTION_VECTORS
 from karatline.sources.tables import DatedTable, vector_table
@@ -51,11 +51,11 @@ class VectorStore:
         are read. Stored vectors never change, so a stopped or repeated refresh adds just what is missing.
         """
         offered = ticks(prices.where(F.col("processed_at") >= instant(since)) if since else prices)
-        stored = self.lines.read_dates(self.data.spark, self.lines.dates_of(offered))
-        missing = materialize(offered.select(*TICK_COLUMNS).distinct().join(stored, "event_id", "anti"))
+        missing = self._without_vector(offered.select(*TICK_COLUMNS))
         earliest, _ = time_span(missing, "ingestion_timestamp")
         if earliest is None:
             return 0
+        # The join's one shuffle also drops copies and brings the rows of a date together.
         opened = as_of_join(
             missing,
             ticks(lookback(prices, earliest)),
@@ -64,19 +64,25 @@ class VectorStore:
             probe_id=F.col("event_id"),
             name="opening",
             forward=True,
-        ).withColumn("session_open", F.col("opening.price"))
-        change = pct_change("session_open", "price_usd").alias("session_pct_change")
-        lines = materialize(opened.select(*TICK_COLUMNS, change, context_line().alias("line")))
-        encoder = self.encoder or self._saved_encoder(lines)
+            in_ranges=True,
+        ).select(*TICK_COLUMNS, F.col("opening.price").alias("session_open"))
+        added = materialize(opened, DENSE_COMPRESSION)
+        dealt = spread(added, ranges_of="ingestion_timestamp")
+        encoder = self.encoder or self._saved_encoder(_as_lines(dealt))
         self._add_questions(questions, encoder)
-        self.lines.append(encoder(spread(lines)).withColumn("load_no", F.lit(load_no)))
-        return lines.count()
+        self.lines.append(dealt, widen=lambda rows: encoder(_as_lines(rows)).withColumn("load_no", F.lit(load_no)))
+        return added.count()
 
     def retrieve(self, as_of: datetime | None) -> DataFrame:
         """The 15 lines of the six hours before `as_of` that are nearest to the joined questions."""
         target = question_targets(self.data["question_vectors"], ALL_QUESTIONS)
         return nearest_lines(lookback(self.lines.read(self.data.spark), as_of), target)
 
+    def _without_vector(self, offered: DataFrame) -> DataFrame:
+        """The rows that the store lacks. If it has nothing on their dates, that is all, and no copy is written."""
+        stored = self.lines.read_dates(self.data.spark, self.lines.dates_of(offered))
+        return offered if stored.isEmpty() else materialize(offered.join(stored, "event_id", "anti"), DENSE_COMPRESSION)
+
     def _add_questions(self, questions: Questions, encoder: Encoder) -> None:
         spark, path = self.data.spark, self.data.path("question_vectors")
         missing = question_lines(spark, questions).join(read_if_written(spark, path, QUESTION_VECTORS), "topic", "anti")
@@ -88,7 +94,13 @@ class VectorStore:
             return saved
         if "context_vectors" in self.data or "question_vectors" in self.data:
             raise ValueError(f"{self.data.folder} holds vectors of another encoder; give that one.")
-        return NetworkEncoder.fit(spread(lines), self.data, self.training_parts)
+        return NetworkEncoder.fit(lines, self.data, self.training_parts)
+
+
+def _as_lines(opened: DataFrame) -> DataFrame:
+    """Replace each price's `session_open` by its change since then and its text."""
+    change = pct_change("session_open", "price_usd")
+    return opened.withColumns({"session_pct_change": change, "line": context_line()}).drop("session_open")
 
 
 def query_refresh_vector_store(spark: SparkSession, folder: str) -> DataFrame:

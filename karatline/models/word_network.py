@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karatline.operators.cells import as_matrix, cell_sums
+from karatline.operators.frames import with_columns_once
 
 _LINES_PER_STEP = 100
 _NOISE_WORDS = 5
@@ -41,7 +42,8 @@ def train_vectors(sentences: DataFrame, vocabulary: int, size: int, parts: int)
         if len(met := np.flatnonzero(uses)):
             yield pa.record_batch({"word": met, "uses": uses[met], "total": list(inputs[met] * uses[met, None])})
 
-    distinct = sentences.where(F.size("words") > 0).select("words").repartition(parts, "words").distinct()
+    worded = with_columns_once(sentences.select("words"), length=F.size("words")).where(F.col("length") > 0)
+    distinct = worded.select("words").repartition(parts, "words").distinct()
     ordered = distinct.sortWithinPartitions(F.xxhash64("words"))
     copies = ordered.mapInArrow(train, "word bigint, uses double, total array<double>")
     # Sorted first, the sum is the same in whatever order the tasks finish.

@@ -26,6 +26,12 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small read out to all cores, ahead of costly work per row. A large one is not shuffled."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
+def spread(scan: DataFrame, ranges_of: str | None = None) -> DataFrame:
+    """Deal a small read out to all cores, ahead of costly work per row. A large one is not shuffled.
+
+    With `ranges_of`, each core gets one range of that column.
+    """
+    if not leaves_cores_idle(scan):
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartitionByRange(cores, ranges_of) if ranges_of else scan.repartition(cores)

@@ -35,7 +35,8 @@ class Order:
     """How rows form series: by `keys`, ordered by a bigint `position`, then by `tie`.
 
     Null positions come first. Rows that agree in all three are copies and count once.
-    `slice_width` is the range of positions that a slice spans unless it is crowded.
+    `slice_width` is the range of positions that a slice spans unless it is crowded. With `in_ranges`,
+    each partition of the result holds consecutive slices, for the price of one more read of the rows.
     """
 
     keys: Sequence[str]
@@ -43,6 +44,7 @@ class Order:
     tie: Column
     slice_width: int
     descending: bool = False
+    in_ranges: bool = False
 
     @classmethod
     def by_time(cls, keys: Sequence[str], time: Column | str, tie: Column, descending: bool = False) -> "Order":
@@ -104,6 +106,7 @@ def as_of_join(
     probe_id: Column,
     name: str,
     forward: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Add `name` to each probe: the `time` and `price` of the last quote at or before `at`.
 
@@ -111,9 +114,10 @@ def as_of_join(
     same `keys`, ordered by time and then event id. `at` must not be null, and the text
     `probe_id` tells apart the probes of one series and time. Both sides are merged into one
     series, so the cost is that of a sort however many quotes a time range holds.
+    With `in_ranges`, the same shuffle leaves each partition with one range of `at`.
     """
     merged = _with_quotes(probes.withColumn("_entry", _probe(at, probe_id, forward)), quotes, keys)
-    return _match(merged, keys, name, forward).select(*probes.columns, name)
+    return _match(merged, keys, name, forward, in_ranges).select(*probes.columns, name)
 
 
 def self_as_of_join(
@@ -167,9 +171,10 @@ def _entry_order(keys: Sequence[str], descending: bool = False) -> Order:
     return Order.by_time(keys, "_entry.at", F.col("_entry.id"), descending)
 
 
-def _match(entries: DataFrame, keys: Sequence[str], name: str, forward: bool) -> DataFrame:
-    quote = F.col("_entry.quote")
-    return with_previous(entries, _entry_order(keys, forward), quote, name).where(quote.isNull())
+def _match(entries: DataFrame, keys: Sequence[str], name: str, forward: bool, in_ranges: bool = False) -> DataFrame:
+    quote, order = F.col("_entry.quote"), replace(_entry_order(keys, forward), in_ranges=in_ranges)
+    # With the probes marked beforehand, the entry itself need not go through the shuffle.
+    return with_previous(entries.withColumn("_is_probe", quote.isNull()), order, quote, name).where("_is_probe")
 
 
 def _look_back(
@@ -195,9 +200,11 @@ def _look_back(
         .withColumns(over_earlier(_SLICE, _PIECE))
     )
     is_copy = _repeats_row_before(order.window(_POSITION, _TIE, within_slice=True))
+    led = sliced.unionByName(leaders, allowMissingColumns=True)
+    if order.in_ranges:
+        led = led.repartitionByRange(_SLICE, *order.keys, _PIECE)
     return (
-        sliced.unionByName(leaders, allowMissingColumns=True)
-        .withColumns({**over_earlier(_POSITION, _TIE, within_slice=True), "_is_copy": is_copy})
+        led.withColumns({**over_earlier(_POSITION, _TIE, within_slice=True), "_is_copy": is_copy})
         .where(F.col(_POSITION).isNotNull() & ~F.col("_is_copy"))
         .select(*rows.columns, *orders)
     )

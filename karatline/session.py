@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from karatline.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Unlike Parquet's usual Snappy, this also shrinks values that never repeat, such as ids and vectors.
+DENSE_COMPRESSION = "zstd"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,7 +56,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage and read them back.
 
     The result survives the loss of executors and later changes to its inputs. Spark also
@@ -63,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = NewFolder(spark, f"{_shared_folder(spark)}/intermediates")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     if (scope := _SHORT_LIVED.get()) is None:
         folder.remove_on_exit()
     else:

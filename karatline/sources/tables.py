@@ -2,8 +2,8 @@
 
 import math
 import secrets
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from itertools import accumulate, chain
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from karatline.functions.times import instant, utc_date
 from karatline.operators.cuts import even_cuts, with_piece
 from karatline.operators.frames import literal_frame
-from karatline.session import materialize
+from karatline.session import DENSE_COMPRESSION, materialize
 from karatline.sources import files, schemas
 from karatline.sources.dataset import read_if_written
 
@@ -25,6 +25,9 @@ _SAMPLES_PER_FILE = 128
 Dates = Collection[date | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Takes rows and gives them with more columns.
+Widening = Callable[[DataFrame], DataFrame]
+
 
 def _partition_name(day: date | None) -> str:
     return str(day or _NULL_PARTITION)
@@ -52,6 +55,7 @@ class DatedTable:
     time_column: str
     date_column: str
     cluster_column: str
+    compression: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with their date; none if the table has not been written yet."""
@@ -77,21 +81,22 @@ class DatedTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in this table's layout; columns that they lack are null."""
-        columns = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in self.schema
-        ]
-        return rows.select(*columns).withColumn(self.date_column, utc_date(self.time_column))
+        return self._with_date(rows.select(*self._columns_from(rows)))
 
-    def create(self, rows: DataFrame) -> None:
-        """Write `rows` as a new table. Fails if anything is at `path` already."""
-        self._writer(rows).save(self.path)
+    def create(self, rows: DataFrame, widen: Widening | None = None) -> None:
+        """Write `rows` as a new table, as `append` would. Fails if anything is at `path` already."""
+        self._writer(rows, widen).save(self.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, widen: Widening | None = None) -> None:
+        """Add `rows`, in few files per date.
+
+        `widen` adds bulky columns last of all, so that they are neither shuffled nor sorted. The rows
+        then stay in their partitions, which should be ranges of time: each writes a file per date.
+        """
         self._recover_before_appending(rows)
         # Under the default attempt number, the commit would also publish what a killed append left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).save(self.path, mode="append", **attempt)
+        self._writer(rows, widen).save(self.path, mode="append", **attempt)
         self.update_catalog(rows.sparkSession)
 
     def register_as(self, spark: SparkSession, name: str) -> None:
@@ -200,13 +205,31 @@ class DatedTable:
         task = of_date(accumulate(plan.values(), initial=0)) + F.col("_file")
         return placed.repartitionById(max(sum(plan.values()), 1), task).drop("_file")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _columns_from(self, rows: DataFrame) -> list[Column]:
+        return [
+            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in self.schema
+        ]
+
+    def _with_date(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.date_column, utc_date(self.time_column))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.date_column, self.cluster_column, self.time_column)
+
+    def _writer(self, rows: DataFrame, widen: Widening | None) -> DataFrameWriter:
         """Few files per date. The rebalance splits a date that is too large for one task."""
-        return self._sorted_writer(self.conform(rows).hint("rebalance", self.date_column))
+        if widen is None:
+            return self._sorted_writer(self.conform(rows).hint("rebalance", self.date_column))
+        wide = widen(self._sorted(self._with_date(rows)))
+        return self._plain_writer(wide.select(*self._columns_from(wide), self.date_column))
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(self.date_column, self.cluster_column, self.time_column)
-        return ordered.write.format("parquet").partitionBy(self.date_column)
+        return self._plain_writer(self._sorted(rows))
+
+    def _plain_writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("parquet").partitionBy(self.date_column)
+        return writer.option("compression", self.compression) if self.compression else writer
 
 
 def price_table(path: str, schema: StructType = schemas.STORED_PRICES) -> DatedTable:
@@ -226,7 +249,7 @@ def reply_table(path: str) -> DatedTable:
 
 def vector_table(path: str) -> DatedTable:
     """A table of embedded price lines, laid out like the prices."""
-    return price_table(path, schemas.STORED_VECTORS)
+    return replace(price_table(path, schemas.STORED_VECTORS), compression=DENSE_COMPRESSION)
 
 
 def quarantine_table(path: str) -> DatedTable:

@@ -3,11 +3,14 @@
 import json
 import random
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from karatline.jobs.language_models import embedding_model, onnx_embedding
 from karatline.models import embeddings
@@ -25,7 +28,7 @@ from karatline.queries import named_queries
 from karatline.rules import DEFAULT_QUESTIONS, TOPICS
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.tables import DatedTable
-from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, rows_of, run_sql, tick
+from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, rows_of, run_sql, settings, tick
 from tests.tiny_encoder import write_tiny_encoder
 
 
@@ -134,6 +137,39 @@ def test_a_refresh_appends_only_what_is_missing_with_the_saved_encoder(spark, tm
     assert_same_rows(store.retrieve(at(360)).select("event_id"), [("a",), ("b",)])
 
 
+def embed_as_origin(lines):
+    """An encoder whose vector tells which task made it, and after how many others."""
+    origin = F.array(F.spark_partition_id(), F.monotonically_increasing_id() % (1 << 33))
+    return lines.withColumn("embedding", origin.cast("array<float>"))
+
+
+def scattered_prices(spark):
+    """240 prices of ten days, each twice, with all days in every partition."""
+    rows = [tick(f"e{hour}", ("XAU", "XAG", "XAU")[hour % 3], 1.0 + hour, at(hours=hour)) for hour in range(240)]
+    return frame(spark, "raw_prices", random.Random(0).sample(rows * 2, 480))
+
+
+def assert_stored_as_embedded(folder):
+    """Each file holds consecutive vectors of the task that wrote it, by metal and time, and the files are few."""
+    stored = {path: pq.read_table(path).to_pandas() for path in Path(folder).glob("*=*/*.parquet")}
+    assert sum(map(len, stored.values())) == 240 and len(stored) < 20
+    for path, rows in stored.items():
+        tasks, numbers = matrix(rows["embedding"]).T
+        assert set(tasks) == {int(path.name.split("-")[1])} and (np.diff(numbers) == 1).all()
+        assert rows.set_index(["metal", "ingestion_timestamp"]).index.is_monotonic_increasing
+
+
+LAYOUTS = [{}, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_refresh_neither_shuffles_nor_sorts_its_vectors(spark, tmp_path, layout):
+    store = VectorStore(Dataset(spark, str(tmp_path)), embed_as_origin)
+    with settings(spark, layout):
+        assert store.refresh(scattered_prices(spark), DEFAULT_QUESTIONS) == 240
+    assert_stored_as_embedded(store.lines.path)
+
+
 def test_a_session_can_be_embedded_by_an_outside_model(spark):
     encoder = embedding_model(lambda: lambda texts: [[float("XAG" in text), 1.0] for text in texts])
     rows = [tick("old", "XAU", 1.0, at(-400)), tick("a", "XAU", 1.0, at(0)), tick("b", "XAG", 1.0, at(0))]
