@@ -22,7 +22,7 @@ from karatline.plans.retrieval.lines import context_lines, history_lines, price_
 from karatline.plans.retrieval.prompts import numbered_questions
 from karatline.plans.retrieval.search import ALL_QUESTIONS, Targets, question_targets
 from karatline.rules import EMBEDDING_SIZE
-from karatline.session import materialize, work_folder
+from karatline.session import DENSE_COMPRESSION, materialize, work_folder
 from karatline.sources import files
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.schemas import QUESTION_VECTORS
@@ -155,8 +155,11 @@ def question_lines(spark: SparkSession, questions: Questions) -> DataFrame:
 
 
 def write_vector_store(lines: DataFrame, questions: DataFrame, encoder: Encoder, store: Dataset) -> None:
-    """Embed price lines and questions alike, into the two tables that the searches read."""
-    vector_table(store.path("context_vectors")).create(encoder(lines))
+    """Embed price lines and questions alike, into the two tables that the searches read.
+
+    A vector is stored by the task that made it, so `lines` in ranges of time give the fewest files.
+    """
+    vector_table(store.path("context_vectors")).create(lines, widen=encoder)
     encoder(questions).select(*QUESTION_VECTORS.names).write.parquet(store.path("question_vectors"))
 
 
@@ -182,7 +185,7 @@ def write_text_vectors(prices: DataFrame, folder: str) -> DataFrame:
 
 def embed_with_word2vec(prices: DataFrame, questions: Questions, store: Dataset, parts: int = TRAINING_PARTS) -> None:
     """Train a network on every price line and the questions, and fill `store` with their vectors."""
-    lines = spread(materialize(as_words(history_lines(prices))))
+    lines = spread(materialize(as_words(history_lines(prices)), DENSE_COMPRESSION), ranges_of="ingestion_timestamp")
     asked = as_words(question_lines(store.spark, questions))
     encoder = NetworkEncoder.fit(lines.select("words").union(asked.select("words")), store, parts)
     write_vector_store(lines, asked, encoder, store)

@@ -129,13 +129,14 @@ def self_as_of_join(
     forward: bool = False,
     is_probe: Column | bool = True,
     is_quote: Column | bool = True,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """`as_of_join` of the price rows that are probes with those that are quotes. Both sides come from one scan."""
     probe, quote = F.when(F.lit(is_probe), _probe(at, F.col("event_id"), forward)), F.when(F.lit(is_quote), _quote())
     entries = rows.withColumn("_entry", F.explode(F.array(probe, quote))).where(F.col("_entry").isNotNull())
     # A quote needs none of the row's other columns, so they do not go through the shuffle.
     own = {column: F.when(F.col("_entry.quote").isNull(), rows[column]) for column in rows.drop(*keys).columns}
-    return _match(entries.withColumns(own), keys, name, forward).select(*rows.columns, name)
+    return _match(entries.withColumns(own), keys, name, forward, in_ranges).select(*rows.columns, name)
 
 
 def with_range_ends(ranges: DataFrame, quotes: DataFrame, *, keys: Sequence[str], range_id: Column) -> DataFrame:
@@ -171,7 +172,7 @@ def _entry_order(keys: Sequence[str], descending: bool = False) -> Order:
     return Order.by_time(keys, "_entry.at", F.col("_entry.id"), descending)
 
 
-def _match(entries: DataFrame, keys: Sequence[str], name: str, forward: bool, in_ranges: bool = False) -> DataFrame:
+def _match(entries: DataFrame, keys: Sequence[str], name: str, forward: bool, in_ranges: bool) -> DataFrame:
     quote, order = F.col("_entry.quote"), replace(_entry_order(keys, forward), in_ranges=in_ranges)
     # With the probes marked beforehand, the entry itself need not go through the shuffle.
     return with_previous(entries.withColumn("_is_probe", quote.isNull()), order, quote, name).where("_is_probe")

@@ -42,7 +42,7 @@ def context_lines(prices: DataFrame, as_of: datetime | None) -> DataFrame:
 
 
 def history_lines(prices: DataFrame) -> DataFrame:
-    """The line of every distinct price row, with its change over the six hours before it."""
+    """The line of every distinct price row, with its change over the six hours before it, in ranges of time."""
     rows, is_timed = prices.select(*TICK_COLUMNS), F.col("ingestion_timestamp").isNotNull()
     opened = self_as_of_join(
         rows.where(is_timed),
@@ -51,6 +51,7 @@ def history_lines(prices: DataFrame) -> DataFrame:
         name="opening",
         forward=True,
         is_quote=is_finite(F.col("price_usd")),
+        in_ranges=True,
     )
     return (
         opened.unionByName(rows.where(~is_timed).distinct(), allowMissingColumns=True)

@@ -170,6 +170,15 @@ def test_a_refresh_neither_shuffles_nor_sorts_its_vectors(spark, tmp_path, layou
     assert_stored_as_embedded(store.lines.path)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_embedding_a_history_neither_shuffles_nor_sorts_its_vectors(spark, tmp_path, monkeypatch, layout):
+    store = Dataset(spark, str(tmp_path))
+    monkeypatch.setattr(embeddings.NetworkEncoder, "fit", lambda *_: embed_as_origin)
+    with settings(spark, layout):
+        embeddings.embed_with_word2vec(scattered_prices(spark), DEFAULT_QUESTIONS, store)
+    assert_stored_as_embedded(store.path("context_vectors"))
+
+
 def test_a_session_can_be_embedded_by_an_outside_model(spark):
     encoder = embedding_model(lambda: lambda texts: [[float("XAG" in text), 1.0] for text in texts])
     rows = [tick("old", "XAU", 1.0, at(-400)), tick("a", "XAU", 1.0, at(0)), tick("b", "XAG", 1.0, at(0))]
