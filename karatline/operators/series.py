@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from karatline.functions.times import micros
@@ -56,6 +56,11 @@ class Order:
         return Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first if self.descending else F.asc, order))
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """About how many rows one task may be given to sort together."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
+
+
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add `name`: the last non-null `value` among the earlier rows of the series."""
     return _look_back(rows, {name: order}, value, _last_in_slice, partial(F.last, ignorenulls=True))
@@ -222,7 +227,7 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
     One pass draws a sample, which shows both which slices are crowded and where to cut them,
     even within one position. Only copies cannot be parted; where they abound, they are dropped first.
     """
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
+    limit = rows_per_slice(rows.sparkSession)
     position, cell, place = F.col(_POSITION), [*order.keys, _SLICE], F.struct(_POSITION, _TIE)
     rows = rows.withColumns({_POSITION: F.coalesce(order.position, F.lit(_NULL_POSITION)), _TIE: order.tie})
     rows = rows.withColumn(_SLICE, position - F.pmod(position, F.lit(order.slice_width)))

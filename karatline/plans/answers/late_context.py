@@ -1,21 +1,18 @@
 """Which analysis runs could not see all prices of their own data window, because some were loaded later?
 
-Joining runs to the prices in their windows would multiply the two. Instead, time is divided into
-nested spans, sixteen to a span of the next level. Any window is the union of a few of them, and
-each span is summarised once for all the runs that use it.
+Joining runs to the prices in their windows would multiply the two. Instead, each record is a point,
+with its poll time as place and its load time as value, and each window is tallied as a range of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.operators.joins import look_up
-from karatline.operators.series import Order, with_running_sum
+from karatline.operators.ranges import range_tallies
 from karatline.session import materialize
 from karatline.sources.dataset import Dataset
 
-# A span of level `bits` holds the microseconds that agree but for that many low bits.
-_SPAN = ["bits", "span"]
-_BITS_PER_LEVEL = 4
+# In microseconds. With these for unknown times, such a load is never late, and such a run misses nothing.
+_BEFORE_ALL, _AFTER_ALL = -(1 << 62), 1 << 62
 
 
 def late_context_audit(analysis: DataFrame, prices: DataFrame) -> DataFrame:
@@ -27,84 +24,25 @@ def late_context_audit(analysis: DataFrame, prices: DataFrame) -> DataFrame:
     runs = materialize(
         analysis.groupBy("run_id").agg(
             F.min("run_at").alias("run_at"),
-            F.unix_micros(F.min("data_window_start")).alias("start"),
-            (F.unix_micros(F.max("data_window_end")) + 1).alias("stop"),
+            F.unix_micros(F.min("data_window_start")).alias("first"),
+            F.unix_micros(F.max("data_window_end")).alias("last"),
         )
     )
     loads = materialize(
         prices.where(F.col("ingestion_timestamp").isNotNull())
-        .groupBy("airflow_run_id", "metal", F.unix_micros("ingestion_timestamp").alias("time"))
-        .agg(F.min("processed_at").alias("loaded_at"))
-        .select("time", "loaded_at")
+        .groupBy("airflow_run_id", "metal", F.unix_micros("ingestion_timestamp").alias("place"))
+        .agg(F.coalesce(F.unix_micros(F.min("processed_at")), F.lit(_BEFORE_ALL)).alias("value"))
+        .select("place", "value")
     )
-    longest = max(runs.agg(F.max(F.col("stop") - F.col("start"))).first()[0] or 1, 1)
-    levels = F.explode(F.lit(list(range(0, longest.bit_length(), _BITS_PER_LEVEL))))
-    covers = materialize(look_up(_window_spans(runs, levels), _span_summaries(loads, levels), _SPAN, "inner"))
-
-    late = F.when(F.col("first_load") > F.col("run_at"), F.col("records")).otherwise(F.col("later_loads"))
-    totals = (
-        look_up(covers, _later_loads(covers, _with_spans(loads, levels)), [*_SPAN, "run_at"])
-        .groupBy("run_id")
-        .agg(F.sum("records").alias("records"), F.sum(late).alias("late"), F.max("last_load").alias("complete_at"))
-    )
-    none = F.when(F.col("start").isNotNull() & F.col("stop").isNotNull(), 0)
-    return runs.join(totals, "run_id", "left").select(
+    windows = runs.withColumn("limit", F.coalesce(F.unix_micros("run_at"), F.lit(_AFTER_ALL)))
+    none = F.when(F.col("first").isNotNull() & F.col("last").isNotNull(), 0)
+    return runs.join(range_tallies(loads, windows, "run_id"), "run_id", "left").select(
         "run_id",
         "run_at",
-        F.coalesce("records", none).alias("window_records"),
-        F.coalesce("late", none).alias("late_records"),
-        "complete_at",
-    )
-
-
-def _shifted(value: Column, more_bits: int = 0) -> Column:
-    return F.call_function("shiftright", value, F.col("bits") + more_bits)
-
-
-def _with_spans(rows: DataFrame, levels: Column) -> DataFrame:
-    return rows.withColumn("bits", levels).withColumn("span", _shifted(F.col("time")))
-
-
-def _span_summaries(loads: DataFrame, levels: Column) -> DataFrame:
-    instants = loads.groupBy("time").agg(
-        F.count("*").alias("records"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
-    )
-    return (
-        _with_spans(instants, levels)
-        .groupBy(*_SPAN)
-        .agg(F.sum("records").alias("records"), F.min("first").alias("first_load"), F.max("last").alias("last_load"))
-    )
-
-
-def _window_spans(runs: DataFrame, levels: Column) -> DataFrame:
-    """Each run with the spans that lie inside its window, while the spans around them do not."""
-
-    def between(first: Column, beyond: Column) -> Column:
-        return F.when(first < beyond, F.sequence(first, beyond - 1)).otherwise(F.array())
-
-    start, stop, parts = F.col("start"), F.col("stop"), 1 << _BITS_PER_LEVEL
-    first, beyond = -_shifted(-start), _shifted(stop)
-    inner_first, inner_beyond = -_shifted(-start, _BITS_PER_LEVEL) * parts, _shifted(stop, _BITS_PER_LEVEL) * parts
-    left, right = between(first, F.least(inner_first, beyond)), between(F.greatest(inner_first, inner_beyond), beyond)
-    spans = F.explode(F.concat(left, right)).alias("span")
-    return runs.where(start < stop).withColumn("bits", levels).select("run_id", "run_at", "bits", spans)
-
-
-def _later_loads(covers: DataFrame, loads: DataFrame) -> DataFrame:
-    """For the few spans that were partly loaded at some `run_at`: how many of their records came later."""
-    is_partial = (F.col("first_load") <= F.col("run_at")) & (F.col("run_at") < F.col("last_load"))
-    asked = covers.where(is_partial).select(*_SPAN, F.col("run_at").alias("at")).distinct()
-    arrivals = (
-        look_up(loads, materialize(asked.groupBy(*_SPAN).agg(F.min("at").alias("earliest"))), _SPAN, "inner")
-        .where(F.col("loaded_at") > F.col("earliest"))
-        .groupBy(*_SPAN, F.col("loaded_at").alias("at"))
-        .count()
+        F.coalesce("inside", none).alias("window_records"),
+        F.coalesce("above", none).alias("late_records"),
+        F.timestamp_micros(F.nullif("greatest", F.lit(_BEFORE_ALL))).alias("complete_at"),
     )
-    is_question = F.col("count").isNull()
-    newest_first = Order.by_time(_SPAN, "at", is_question, descending=True)
-    merged = materialize(arrivals.unionByName(asked, allowMissingColumns=True))
-    counted = with_running_sum(merged, newest_first, F.col("count"), "later_loads").where(is_question)
-    return counted.select(*_SPAN, F.col("at").alias("run_at"), "later_loads")
 
 
 def query_late_context_audit(spark: SparkSession, folder: str) -> DataFrame:

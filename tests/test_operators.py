@@ -12,6 +12,7 @@ from karatline.operators.frames import literal_frame, spread
 from karatline.operators.graphs import connected_components
 from karatline.operators.joins import look_up, salted_join
 from karatline.operators.neighbours import nearest_neighbours
+from karatline.operators.ranges import range_tallies
 from karatline.operators.ranking import exact_median
 from karatline.operators.series import (
     ROWS_PER_SLICE_SETTING,
@@ -143,6 +144,25 @@ def test_as_of_join_finds_the_nearest_quote_on_its_side(spark, small_slices, for
     assert_same_rows(result.select("probe", "quote.price"), [(name, brute_force(*rest)) for name, *rest in probes])
 
 
+def test_range_tallies_equal_a_plain_join_even_where_most_points_coincide(spark, small_slices):
+    dice = random.Random(5)
+
+    def number():
+        return dice.choice([17, dice.randrange(-40, 40), dice.randrange(-3000, 3000)])
+
+    points = [(number(), number()) for _ in range(300)]
+    ranges, expected = [(name, number(), number(), number()) for name in range(200)], []
+    for name, first, last, limit in ranges:
+        if inside := [value for place, value in points if first <= place <= last]:
+            expected.append((name, len(inside), sum(value > limit for value in inside), max(inside)))
+    result = range_tallies(
+        literal_frame(spark, "place bigint, value bigint", points),
+        literal_frame(spark, "name int, first bigint, last bigint, limit bigint", ranges),
+        "name",
+    )
+    assert_same_rows(result, expected)
+
+
 def test_exact_median_handles_even_counts_repeats_and_large_groups(spark, small_slices):
     dice = random.Random(6)
     groups = {

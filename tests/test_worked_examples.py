@@ -159,6 +159,15 @@ def test_a_record_is_late_only_if_its_first_copy_was_loaded_after_the_run(spark)
     assert_same_rows(late_context_audit(runs, frame(spark, "raw_prices", rows)), expected)
 
 
+def test_overlapping_windows_do_not_multiply_the_rows_that_the_late_audit_keeps(spark, tmp_path, monkeypatch):
+    rows = [(f"e{n}", "XAU", 1.0, None, at(n), at(n + 1000 * (n % 2)), None) for n in range(400)]
+    runs = answers(spark, *((f"run{n}", "", n, n + 359) for n in range(40)))
+    monkeypatch.setattr("karatline.session._shared_folder", lambda _: str(tmp_path))
+    audit = late_context_audit(runs, frame(spark, "raw_prices", rows))
+    assert_same_rows(audit, [(f"run{n}", at(n + 359), 360, 180, at(n + 1359 - n % 2)) for n in range(40)])
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() <= 400 + 40
+
+
 def test_the_store_audit_counts_each_price_once_and_orphans_on_their_own_date(spark):
     rows = [tick(name, "XAU", 1.0, at(0)) for name in ("good", "good", "short", "nan", "none")]
     stored = {"good": [1.0, 0.0], "short": [1.0], "nan": [math.nan, 0.0], "orphan": [1.0, 0.0]}
