Stop rereading the price history in query_live_tables

Symptom: The saved spike and snapshot queries each read the whole price table twice after every load.
Evidence: On 1.72 million prices, query_live_tables read 19,207,456 rows. Spikes scanned again for the hourly closes and joined them to every price; the snapshot scanned every date for six hours of rows.
Fix: Each now passes over the full history once. Spikes take an hour's close from the window that already orders that hour, and the snapshot reads prices only from the dates of its session.
Effect: at 1 GB of input CPU 656 -> 515 s, shuffle 6.26 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 2.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2501 -> 2001 s, shuffle 37.76 -> 32.45 GB, spill 0.00 -> 0.00 GB, read 34.13 -> 15.88 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 619 -> 531 s, shuffle 6.22 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 2.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatline.functions.times import HOUR, from_micros, instant, micros, start_of_day
+from karatline.functions.times import DAY, HOUR, from_micros, instant, micros, start_of_day
 from karatline.jobs.setup import catalog_tables, new_database, recreate_tables
 from karatline.operators.frames import literal_frame
 from karatline.plans.answers.reports import MOMENTUM_QUESTION, RATIO_QUESTION
@@ -11,8 +11,8 @@ from karatline.rules import QUESTIONS_PER_RUN, SESSION, SPIKE_PCT
 from karatline.session import side_by_side
 from karatline.sources.dataset import Dataset, newest
 
-_FINITE_PRICES = """
-    SELECT event_id, metal, ingestion_timestamp, price_usd FROM {prices} WHERE abs(price_usd) < double('infinity')"""
+_IS_FINITE = "abs(price_usd) < double('infinity')"
+_IN_HOUR = "PARTITION BY metal, hour ORDER BY ingestion_timestamp, event_id, price_usd"
 
 
 def _answer_history(question_like: str, name: str) -> str:
@@ -32,13 +32,16 @@ SAVED_QUERIES = {
         SELECT run_id, min(run_at) AS run_at, count(*) AS completed_questions,
                {QUESTIONS_PER_RUN} - count(*) AS failed_questions
         FROM {{analysis}} GROUP BY run_id HAVING failed_questions > 0 ORDER BY run_at DESC, run_id""",
+    # The condition on the date keeps the scan away from partitions that end before the session starts.
     "market_snapshot": f"""
-        WITH sessions AS (
+        WITH session_start AS (
+            SELECT timestamp_micros(unix_micros(max(ingestion_timestamp)) - {micros(SESSION)}) FROM {{prices}}),
+        sessions AS (
             SELECT metal, min(struct(ingestion_timestamp, event_id, price_usd)).price_usd AS opening,
                    max(struct(ingestion_timestamp, event_id, price_usd)) AS newest
-            FROM ({_FINITE_PRICES})
-            WHERE ingestion_timestamp >= (
-                SELECT timestamp_micros(unix_micros(max(ingestion_timestamp)) - {micros(SESSION)}) FROM {{prices}})
+            FROM {{prices}}
+            WHERE {_IS_FINITE} AND ingestion_timestamp >= (SELECT * FROM session_start)
+              AND (unix_date(ingestion_date) + 1) * {micros(DAY)} > unix_micros((SELECT * FROM session_start))
             GROUP BY metal)
         SELECT metal, newest.price_usd,
                round(try_divide(newest.price_usd - opening, opening) * 100, 3) AS session_pct_change,
@@ -46,20 +49,23 @@ SAVED_QUERIES = {
                CASE WHEN session_pct_change > 0 THEN '▲' WHEN session_pct_change < 0 THEN '▼' ELSE '▬' END AS trend_icon
         FROM sessions ORDER BY session_pct_change DESC NULLS LAST, metal""",
     # A metal is compared hour by hour, each hour starting from the close before it, so gold is no single task.
+    # Only each hour's first price, which has nothing `before` it, goes to its metal's task to fetch that close.
     "volatility_spikes": f"""
-        WITH ticks AS (SELECT *, unix_micros(ingestion_timestamp) DIV {micros(HOUR)} AS hour FROM ({_FINITE_PRICES})),
-        hours AS (
-            SELECT metal AS of_metal, hour AS of_hour,
-                   lag(max(struct(ingestion_timestamp, event_id, price_usd)).price_usd)
-                       OVER (PARTITION BY metal ORDER BY hour) AS close_before
-            FROM ticks GROUP BY metal, hour),
+        WITH ticks AS (
+            SELECT *, unix_micros(ingestion_timestamp) DIV {micros(HOUR)} AS hour
+            FROM (SELECT DISTINCT event_id, metal, ingestion_timestamp, price_usd FROM {{prices}} WHERE {_IS_FINITE})),
         compared AS (
-            SELECT *, lag(price_usd) OVER (PARTITION BY metal, hour ORDER BY ingestion_timestamp, event_id) AS before
-            FROM (SELECT DISTINCT * FROM ticks)),
+            SELECT *, lag(price_usd) OVER ({_IN_HOUR}) AS before,
+                   last(price_usd) OVER ({_IN_HOUR} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS close
+            FROM ticks),
+        candidates AS (
+            SELECT *, before IS NULL AS is_first FROM compared
+            WHERE before IS NULL OR abs(try_divide(price_usd - before, before) * 100) > {SPIKE_PCT}D),
         changes AS (
-            SELECT compared.*, coalesce(before, close_before) AS previous,
+            SELECT *, lag(close) OVER (PARTITION BY metal, is_first, if(is_first, 0, hour) ORDER BY hour) AS last_close,
+                   coalesce(before, last_close) AS previous,
                    try_divide(price_usd - previous, previous) * 100 AS change
-            FROM compared JOIN hours ON metal <=> of_metal AND hour <=> of_hour)
+            FROM candidates)
         SELECT event_id, metal, ingestion_timestamp, price_usd, round(change, 4) AS pct_change
         FROM changes WHERE abs(change) > {SPIKE_PCT}D ORDER BY ingestion_timestamp DESC NULLS LAST, event_id""",
 }
