@@ -115,11 +115,13 @@ def backfill_from_polls(
     return table.read(spark).where(F.col("processed_at") == loaded_at)
 
 
-def _partition_sizes(rows: DataFrame, date_column: str, distinct: str) -> DataFrame:
-    """Per date, the number of `rows`, of `files`, and of `distinct` values in one column."""
-    per_file = rows.select(date_column, F.input_file_name().alias("file")).groupBy(date_column, "file").count()
-    per_date = per_file.groupBy(date_column).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-    return look_up(per_date, rows.groupBy(date_column).agg(F.count_distinct(distinct).alias("distinct")), [date_column])
+def _partition_sizes(rows: DataFrame, table: DatedTable, distinct: str) -> DataFrame:
+    """Per date, from one scan of `table`: the number of `rows`, of `files` with rows, and of `distinct` values."""
+    # Each file is counted by its first row. A table that was never written has no file metadata.
+    starts_file = F.col("_metadata.row_index") == 0 if table.exists(rows.sparkSession) else F.lit(False)
+    return rows.groupBy(table.date_column).agg(
+        F.count("*").alias("rows"), F.count_if(starts_file).alias("files"), F.count_distinct(distinct).alias("distinct")
+    )
 
 
 def compact_prices(spark: SparkSession, table: DatedTable, dates: Dates | None = None) -> DataFrame:
@@ -134,12 +136,12 @@ def compact_prices(spark: SparkSession, table: DatedTable, dates: Dates | None =
     def current() -> DataFrame:
         return table.read(spark) if dates is None else table.read_dates(spark, dates)
 
-    before = materialize(_partition_sizes(current(), day, "event_id"))
+    before = materialize(_partition_sizes(current(), table, "event_id"))
     untidy = [size for size in before.collect() if size.rows > size.distinct or size.files > files_needed(size.rows)]
     expected, most_files = ({size[day]: size[figure] for size in untidy} for figure in ("distinct", "files"))
     table.replace_dates(table.read_dates(spark, expected).dropDuplicates(["event_id"]), expected, expected, most_files)
 
-    after = _partition_sizes(current(), day, "metal").toDF(day, "rows_after", "files_after", "metals")
+    after = _partition_sizes(current(), table, "metal").toDF(day, "rows_after", "files_after", "metals")
     return look_up(before.toDF(day, "rows_before", "files_before", "events"), after, [day]).select(
         day, "rows_before", "rows_after", "metals", "files_before", "files_after"
     )

@@ -5,6 +5,7 @@ import json
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from karatline.jobs.spike_table import SpikeTable
 from karatline.operators.frames import literal_frame
 from karatline.plans.answers.reports import answer_audit
 from karatline.rules import DEFAULT_QUESTIONS
+from karatline.session import materialize
 from karatline.sources import tables
 from karatline.sources.dataset import Dataset, read_table
 from karatline.sources.tables import DatedTable, analysis_table, price_table, quarantine_table, reply_table
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     data_files,
@@ -54,6 +57,19 @@ def changed_dates(table, before):
     return sorted(day for day, names in data_files(table.path).items() if names != before.get(day))
 
 
+@pytest.fixture
+def intermediates(monkeypatch):
+    """The plan and the stored rows of each intermediate result that the upkeep of prices writes."""
+    written = []
+
+    def watching(rows):
+        written.append((executed_plan(rows), materialize(rows)))
+        return written[-1][1]
+
+    monkeypatch.setattr(price_upkeep, "materialize", watching)
+    return written
+
+
 def test_setup_creates_described_and_labelled_tables_and_replaces_earlier_ones(spark, odd, tmp_path):
     target = Dataset(spark, str(tmp_path / "tables"))
     recreate_tables(target, "setup_test", Dataset(spark, odd))
@@ -158,6 +174,35 @@ def test_compaction_rewrites_only_untidy_dates(spark, tmp_path):
     assert data_files(table.path) == compacted
 
 
+def test_compaction_sizes_the_table_in_one_scan_before_and_one_after(spark, tmp_path, intermediates):
+    table = price_table(str(tmp_path / "prices"))
+    table.create(frame(spark, "raw_prices", [tick("a", "XAU", 1.0, at(0))] * 2))
+    after = executed_plan(compact_prices(spark, table))
+    [(before, _)] = intermediates
+    assert (before.count(table.path), after.count(table.path)) == (1, 1)
+
+
+def test_compaction_counts_a_split_file_once_and_an_empty_one_never(spark, tmp_path):
+    table, march = price_table(str(tmp_path / "prices")), date(2025, 3, 1)
+    first = [tick("a", None, 1.0, at(0)), tick("b", None, 2.0, None), tick("not asked for", "XAU", 3.0, at(-5))]
+    table.create(frame(spark, "raw_prices", first * 2))
+    rows = [tick(str(n % 900), "XAU" if n % 2 else "", 1.0, at(0)) for n in range(1000)]
+    for name, held in (("split", rows), ("empty", [])):
+        path = f"{table.path}/ingestion_date={march}/{name}.parquet"
+        pq.write_table(arrow_table("raw_prices", held), path, row_group_size=100)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        report = compact_prices(spark, table, [march, None])
+        assert_same_rows(report, [(march, 1002, 901, 2, 2, 1), (None, 2, 1, 0, 1, 1)])
+    assert compact_prices(spark, table, []).isEmpty()
+
+
+def test_compacting_a_table_without_rows_reports_nothing(spark, tmp_path):
+    table = price_table(str(tmp_path / "prices"))
+    table.create(frame(spark, "raw_prices", []))
+    assert rows_of(compact_prices(spark, table)) == []
+
+
 @pytest.mark.parametrize(("files_before", "files_after"), [(2, 2), (8, 4)])
 def test_a_large_date_never_gains_files_and_stays_compacted(spark, tmp_path, monkeypatch, files_before, files_after):
     monkeypatch.setattr(tables, "ROWS_PER_FILE", 1000)
