@@ -20,6 +20,7 @@ from karatline.sources.messages import (
     as_price_rows,
     decode_messages,
     rejected_messages,
+    valid_messages,
     without_valid_payloads,
 )
 from karatline.sources.polls import check_polls, requested_prices
@@ -79,19 +80,19 @@ def merge_messages(messages: DataFrame, table: DatedTable, quarantine: DatedTabl
     """
     spark = messages.sparkSession
     table.recover(spark)
+    stored_time, is_new = F.max("ingestion_timestamp").alias("stored_time"), F.col("stored_time").isNull()
+    is_later = F.col("ingestion_timestamp") > F.col("stored_time")
     with cached(without_valid_payloads(also_reject(decode_messages(messages), no_key=_lacks_key()))) as decoded:
         quarantine.append_missing(rejected_messages(decoded), ["message_id"])
-        rows = as_price_rows(decoded, F.current_timestamp())
-        incoming = materialize(latest_per_key(rows, NATURAL_KEY, tick_order("message_id")))
-    stored_time, is_new = F.max("ingestion_timestamp").alias("stored_time"), F.col("stored_time").isNull()
-    stored = rows_of_same_polls(table, incoming).groupBy(*NATURAL_KEY).agg(stored_time)
-    changes = materialize(
-        incoming.join(stored, NATURAL_KEY, "left").where(is_new | (F.col("ingestion_timestamp") > F.col("stored_time")))
-    )
+        valid = valid_messages(decoded).drop("broker_time", "payload")
+        # Both sides leave their aggregation partitioned by key, so the join needs no shuffle of its own.
+        incoming = latest_per_key(valid, NATURAL_KEY, tick_order("message_id"))
+        stored = rows_of_same_polls(table, valid).groupBy(*NATURAL_KEY).agg(stored_time)
+        changes = materialize(incoming.join(stored, NATURAL_KEY, "left").where(is_new | is_later))
     old_and_new = F.explode(F.array_compact(F.array("stored_time", "ingestion_timestamp")))
     dates = table.dates_of(changes.select(old_and_new.alias(table.time_column)))
-    kept = table.read_dates(spark, dates).join(changes, NATURAL_KEY, "anti")
-    table.replace_dates(kept.unionByName(table.conform(changes)), dates)
+    kept = table.read_dates(spark, dates).join(changes.where(~is_new), NATURAL_KEY, "anti")
+    table.replace_dates(kept.unionByName(table.conform(as_price_rows(changes, F.current_timestamp()))), dates)
     return changes.select(*NATURAL_KEY, F.when(is_new, "inserted").otherwise("updated").alias("action"))
 
 

@@ -25,6 +25,7 @@ from karatline.rules import DEFAULT_QUESTIONS
 from karatline.session import materialize
 from karatline.sources import tables
 from karatline.sources.dataset import Dataset, read_table
+from karatline.sources.messages import as_price_rows, decode_messages
 from karatline.sources.tables import DatedTable, analysis_table, price_table, quarantine_table, reply_table
 from tests.support import (
     arrow_table,
@@ -147,6 +148,36 @@ def test_a_merge_replaces_all_stored_copies_of_a_key_by_one_row(spark, tmp_path)
     assert rows_of(table.read(spark).select("price_usd")) == [(2.0,)]
 
 
+def test_a_merge_shuffles_its_messages_once_and_stores_only_those_that_win(spark, tmp_path, intermediates):
+    table = price_table(str(tmp_path / "prices"))
+    table.create(frame(spark, "raw_prices", [tick("a", "XAU", 1.0, at(0), "run")]))
+    sent = frame(spark, "price_messages", [message(1, "XAU", 1, at(0)), message(2, "XAG", 2, at(0))])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merge_messages(sent, table, quarantine_table(str(tmp_path / "quarantine")))
+
+    priced = [(plan, rows) for plan, rows in intermediates if "price_usd" in rows.columns]
+    assert [rows_of(rows.select("message_id")) for _, rows in priced] == [[(2,)]]
+    # One shuffle for the messages and one for the stored keys.
+    assert priced[0][0].count("Exchange hashpartitioning(airflow_run_id") == 2
+
+
+def test_a_merge_copes_with_ties_repeats_nulls_and_an_empty_backlog(spark, tmp_path):
+    table, quarantine = price_table(str(tmp_path / "prices")), quarantine_table(str(tmp_path / "quarantine"))
+    stored = [tick("a", "XAU", 1.0, at(0), "run"), tick("b", "XAG", 2.0, None, "run"), tick("c", None, 3.0, at(0))]
+    table.create(frame(spark, "raw_prices", stored * 2))
+    # Made up for this test, the damaged payloads included.
+    winners = [message(2, "XAU", 20, at(1)), message(3, "XAG", 30, at(1)), message(4, "", 40, at(1), "")]
+    others = [message(1, "XAU", 10, at(1)), message(5, None, 50, at(1)), (6, 0, at(1), None), (7, 0, at(1), "")]
+
+    assert merge_messages(frame(spark, "price_messages", []), table, quarantine).isEmpty()
+    actions = merge_messages(frame(spark, "price_messages", winners * 2 + others), table, quarantine)
+    assert_same_rows(actions, [("run", "XAU", "updated"), ("run", "XAG", "inserted"), ("", "", "inserted")])
+    as_loaded = as_price_rows(decode_messages(frame(spark, "price_messages", winners)), F.current_timestamp())
+    expected = rows_of(as_loaded.select("event_id", "price_usd")) + [("b", 2.0), ("c", 3.0)] * 2
+    assert_same_rows(table.read(spark).select("event_id", "price_usd"), expected)
+    assert_same_rows(quarantine.read(spark).select("message_id"), [(5,), (6,), (7,)])
+
+
 def test_a_backfill_only_adds_files_and_a_second_one_adds_nothing(spark, tmp_path):
     table = price_table(str(tmp_path / "prices"))
     table.create(frame(spark, "raw_prices", [tick("a", "XAU", 1.0, at(0), "run")]))
